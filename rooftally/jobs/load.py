@@ -17,6 +17,7 @@ from rooftally.sources.stage import BY_NAME, MISSING, WHOLE, Delivery, Matching,
 from rooftally.sources.warehouse import WarehouseTable
 
 OnError = Literal["skip_file", "abort_folder", "abort"]
+ON_ERROR = get_args(OnError)
 
 
 class LoadAbortedError(RuntimeError):
@@ -40,8 +41,8 @@ def load(
     A bad file keeps out itself (``skip_file``), every file in its folder (``abort_folder``), or
     everything (``abort``, which raises ``LoadAbortedError``).
     """
-    if on_error not in get_args(OnError):
-        raise ValueError(f"on_error must be one of {get_args(OnError)}, not {on_error!r}")
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
     if not replace and table.has_loads():
         held = table.history().where(F.col("status") == "loaded")
         keys = (stage.keys() if keys is None else keys).join(held, "object_key", "left_anti")

@@ -96,7 +96,7 @@ def drop_bias(extract: DataFrame) -> DataFrame:
 
 def comma_changes(extract: DataFrame) -> DataFrame:
     """The city names that lose commas, with how many spellings and cities end up under each."""
-    spellings = core_text(extract).where(present("city")).groupBy("state_code", "city", "table_id").count()
+    spellings = extract.where(F.col("city") != "").groupBy("state_code", "city", "table_id").count()
     return (
         spellings.groupBy("state_code", without_commas("city").alias("clean_city"))
         .agg(

@@ -89,8 +89,7 @@ def inferred_types(extract: DataFrame) -> dict[str, str]:
 def with_inferred_types(extract: DataFrame) -> DataFrame:
     """The extract with each column converted to its inferred type. No value is lost."""
     types = inferred_types(extract)
-    text = extract.select(*(as_text(name).alias(name) for name in extract.columns))
-    return text.select(*(parse(name, types[name]).alias(name) for name in extract.columns))
+    return extract.select(*(as_text(name).cast(types[name]).alias(name) for name in extract.columns))
 
 
 def profile_columns(extract: DataFrame) -> DataFrame:

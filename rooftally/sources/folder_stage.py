@@ -62,7 +62,7 @@ class FolderStage:
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
         self.spark.catalog.createTable(
             name,
-            path=qualified(self.spark, self.location),
+            path=literal_path(qualified(self.spark, self.location)),
             source="parquet",
             schema=StructType.fromDDL(ddl(types)),
             **self._options(),

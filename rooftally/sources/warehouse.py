@@ -63,7 +63,7 @@ class WarehouseTable:
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
         self.spark.catalog.createTable(
             self.name,
-            path=self._folder(version, "rows"),
+            path=files.literal_path(self._folder(version, "rows")),
             source="parquet",
             schema=StructType.fromDDL(ddl(self.types)),
             recursiveFileLookup="true",
