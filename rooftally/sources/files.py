@@ -7,10 +7,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rooftally.functions.keys import SUCCESS_MARKER
+from rooftally.functions.keys import DATA_SUFFIX, SUCCESS_MARKER
 
-# Compressed input that one task should handle.
+# Compressed input that one task should handle, and the least that Spark gives a task by default.
 TASK_BYTES = 64 * 2**20
+MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -94,18 +95,28 @@ def overwrite_partitions(rows: DataFrame, folder: str, column: str, *, keep_othe
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few pieces to keep every core busy with parsing.
+    """Repartition a scan that would leave most cores idle while its rows are parsed.
 
-    That is the case for a handful of gzip files, which cannot be split, and for small Parquet
-    files of one row group. Any larger input is left as it is and is not shuffled.
+    That is the case for a handful of gzip files or Parquet row groups, neither of which can be
+    split. Any input with enough pieces is left as it is and is not shuffled.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if not 0 < len(files) < cores:
+    paths = [unquote(uri) for uri in scan.inputFiles()]
+    if not 0 < len(paths) < cores / 2:
         return scan
-    located = (_locate(spark, unquote(uri)) for uri in files)
-    pieces = math.ceil(sum(system.getFileStatus(location).getLen() for system, location in located) / TASK_BYTES)
-    if pieces > cores and not any(uri.endswith(".gz") for uri in files):
+    sizes, pieces = zip(*(_size_and_pieces(spark, path) for path in paths), strict=True)
+    if sum(pieces) >= cores / 2:
         return scan
-    return scan.repartition(max(cores, pieces))
+    return scan.repartition(max(cores, math.ceil(sum(sizes) / TASK_BYTES)))
+
+
+def _size_and_pieces(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's length, and the number of tasks that can share the reading of it."""
+    system, location = _locate(spark, path)
+    size = system.getFileStatus(location).getLen()
+    splits = 1 if path.endswith(".gz") else math.ceil(size / MIN_SPLIT_BYTES)
+    if splits > 1 and path.endswith(DATA_SUFFIX):
+        footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(system.getConf(), location)
+        splits = min(splits, footer.getBlocks().size())
+    return size, splits
