@@ -16,7 +16,8 @@ _FIELD = rf"({_QUOTED}|{_QUOTED_ENDING_IN_BACKSLASH}|{_PLAIN})\t"
 
 def split_fields(line: Column | str) -> Column:
     """A line's fields, still in their quotes. Empty fields count, trailing ones too."""
-    return F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_FIELD), 1)
+    return F.when(F.contains(line, F.lit('"')), minding_quotes).otherwise(F.split(line, "\t"))
 
 
 def unquote(field: Column) -> Column:

@@ -25,6 +25,11 @@ def present(*names: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
+def filled(*names: str) -> Column:
+    """True when none of the text columns is null or empty, and false otherwise."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL AND {quoted(name)} <> ''" for name in names))
+
+
 def bit_mask(conditions: Iterable[Column]) -> Column:
     """Pack up to 63 conditions into one integer, the first in the lowest bit."""
     return sum(F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))

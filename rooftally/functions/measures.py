@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Distinct-count sketches of 2**14 registers have a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

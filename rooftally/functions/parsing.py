@@ -58,9 +58,13 @@ def parse(name: str, data_type: str, forms: Mapping[str, str] = EXTRACT_FORMS) -
 
 
 def as_text(name: str) -> Column:
-    """A column of any type as text, with empty text turned into null."""
-    text = f"CAST({quoted(name)} AS string)"
-    return F.expr(f"CASE WHEN {text} <> '' THEN {text} END")
+    """A column of any type as text."""
+    return F.expr(f"CAST({quoted(name)} AS string)")
+
+
+def empty_as_null(text: Column) -> Column:
+    """The text, or null if it is empty. A delimited file cannot tell the two apart."""
+    return F.when(text != "", text)
 
 
 def is_decimal(name: str) -> Column:

@@ -4,18 +4,23 @@ A file is loaded whole or not at all, and never silently skipped: every file tha
 gets a row in the table's history, with the reason if it was left out.
 """
 
+import logging
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftally.functions.keys import folder
 from rooftally.operators.skew import Lookup
+from rooftally.operators.versions import greatest_rows
 from rooftally.schema import DATE_COLUMNS
+from rooftally.sources.files import no_rows
 from rooftally.sources.scratch import materialize
 from rooftally.sources.stage import BY_NAME, MISSING, WHOLE, Delivery, Matching, Stage
 from rooftally.sources.warehouse import WarehouseTable
 
+log = logging.getLogger(__name__)
+
 OnError = Literal["skip_file", "abort_folder", "abort"]
 ON_ERROR = get_args(OnError)
 
@@ -38,41 +43,72 @@ def load(
     Files that the table already holds are passed over, so repeating a load adds nothing. With
     ``replace`` the files become the table's whole content, unless they yield no row at all.
 
-    A bad file keeps out itself (``skip_file``), every file in its folder (``abort_folder``), or
-    everything (``abort``, which raises ``LoadAbortedError``).
+    A file is bad if it is unreadable or any of its values does not convert. It then keeps out
+    itself (``skip_file``), every file in its folder (``abort_folder``), or everything (``abort``,
+    which raises ``LoadAbortedError``).
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
     if not replace and table.has_loads():
-        held = table.history().where(F.col("status") == "loaded")
+        held = table.history().where(_is_loaded())
         keys = (stage.keys() if keys is None else keys).join(held, "object_key", "left_anti")
     delivery = stage.open(keys, matching, table.types)
 
-    def accepted_rows(history: DataFrame) -> DataFrame | None:
-        refused = Lookup(history.where(F.col("status") != "loaded").select("object_key"), ["object_key"])
-        if refused.row_count and on_error == "abort":
-            first = history.where(F.col("status") != "loaded").orderBy("object_key").first()
-            raise LoadAbortedError(f"{refused.row_count} bad file(s), first {first.object_key}: {first.reason}")
-        if replace and history.where(F.col("rows_loaded") > 0).isEmpty():
-            return None
-        return refused.attach(delivery.records, "left_anti") if refused.row_count else delivery.records
-
-    outcomes = _file_outcomes(delivery)
-    if on_error == "abort_folder":
-        outcomes = _abort_bad_folders(materialize(outcomes))
-    rows_loaded = F.when(F.col("status") == "loaded", F.col("rows_staged")).otherwise(0)
-    return table.write_load(outcomes.withColumn("rows_loaded", rows_loaded), accepted_rows, replace=replace)
+    pending, tally = table.begin_load(replace=replace), Observation()
+    history = pending.record(
+        _file_outcomes(delivery, on_error).observe(
+            tally,
+            F.count("*").alias("files"),
+            F.count_if(~_is_loaded()).alias("refused"),
+            F.sum("rows_loaded").alias("rows"),
+        )
+    )
+    totals, refused = tally.get, history.where(~_is_loaded())
+    if totals["refused"] and on_error == "abort":
+        first = refused.orderBy("object_key").first()
+        raise LoadAbortedError(f"{totals['refused']} bad file(s), first {first.object_key}: {first.reason}")
+    if not totals["files"]:
+        return no_rows(table.spark, history.schema)
+    if replace and not totals["rows"]:
+        log.warning("%s keeps its content, because no staged row can be loaded", table.name)
+        return materialize(history)
+
+    rows = delivery.records
+    if totals["refused"]:
+        log.warning("%s: %s of %s files are left out; see its history", table.name, totals["refused"], totals["files"])
+        rows = Lookup(refused.select("object_key"), ["object_key"]).attach(rows, "left_anti")
+    pending.commit(rows)
+    return history
 
 
 def reload_timestamp_files(stage: Stage, objects: DataFrame, table: WarehouseTable) -> DataFrame:
-    """Load those of ``objects`` that hold their periods as timestamps, keeping only the dates."""
-    has_timestamps = F.exists(
-        "file_columns", lambda column: F.lower(column["col_name"]).isin(*DATE_COLUMNS) & (column["col_type"] == "timestamp")
-    )
-    keys = objects.where(has_timestamps).select("object_key")
+    """Load those of ``objects`` that hold their periods as timestamps, keeping only the dates.
+
+    An ordinary load skips such files, because cutting off a time could hide a real mistake.
+    """
+
+    def is_timed_period(column: Column) -> Column:
+        return F.lower(column["col_name"]).isin(*DATE_COLUMNS) & (column["col_type"] == "timestamp")
+
+    keys = objects.where(F.exists("file_columns", is_timed_period)).select("object_key")
     return load(stage, table, Matching("name", cut_timestamps=DATE_COLUMNS), keys=keys)
 
 
+def last_outcomes(table: WarehouseTable) -> DataFrame:
+    """Each file's row of the table's history from the last load that looked at it."""
+    return greatest_rows(table.history(), ["object_key"], ["load"]).drop("load")
+
+
+def compact(table: WarehouseTable) -> None:
+    """Rewrite the many small loads that a feed leaves as one, with full-sized files.
+
+    The rows and their origins stay the same, and the table still knows which files it holds.
+    """
+    pending = table.begin_load(replace=True)
+    pending.record(last_outcomes(table))
+    pending.commit(table.read(with_origin=True).hint("rebalance"))
+
+
 def folder_outcomes(history: DataFrame) -> DataFrame:
     """Sum up, per folder, the history of a load under the ``abort_folder`` policy."""
     is_bad = F.col("status").isin("skipped", "missing")
@@ -86,37 +122,40 @@ def folder_outcomes(history: DataFrame) -> DataFrame:
     )
 
 
+def _is_loaded() -> Column:
+    return F.col("status") == "loaded"
+
+
 def _explain(row_no: Column, fault: Column) -> Column:
     bad_value = F.format_string("'%s' in %s is no %s", fault["bad_value"], fault["column_name"], fault["expected_type"])
     what = F.when(fault["column_name"] == WHOLE, "the record is no JSON object").otherwise(bad_value)
     return F.concat(F.lit("row "), row_no.cast("string"), F.lit(": "), what)
 
 
-def _file_outcomes(delivery: Delivery) -> DataFrame:
-    """Per file: ``status``, ``reason`` and ``rows_staged``. Only columns that can fail are read."""
+def _file_outcomes(delivery: Delivery, on_error: OnError) -> DataFrame:
+    """The history row of each file. Of the records, only the columns that can fail are read."""
     fault = F.get("faults", 0)
-    checked = delivery.records.groupBy("object_key").agg(
-        F.count("*").alias("records"),
-        F.min(F.when(fault.isNotNull(), F.struct("row_no", fault.alias("fault")))).alias("first"),
+    checked = delivery.records.select(
+        "object_key", "row_no", F.when(fault.isNotNull(), F.struct("row_no", fault.alias("fault"))).alias("failure")
+    )
+    files = (
+        checked.unionByName(delivery.files, allowMissingColumns=True)
+        .groupBy("object_key")
+        .agg(F.count("row_no").alias("rows_staged"), F.max("problem").alias("problem"), F.min("failure").alias("first"))
     )
     reason = F.coalesce("problem", _explain(F.col("first.row_no"), F.col("first.fault")))
     status = F.when(F.col("problem") == MISSING, "missing").when(reason.isNotNull(), "skipped").otherwise("loaded")
-    return delivery.files.join(checked, "object_key", "left").select(
-        "object_key", status.alias("status"), reason.alias("reason"), F.zeroifnull("records").alias("rows_staged")
-    )
+    outcomes = files.select("object_key", status.alias("status"), reason.alias("reason"), "rows_staged")
+    if on_error == "abort_folder":
+        outcomes = _abort_bad_folders(materialize(outcomes))
+    return outcomes.withColumn("rows_loaded", F.when(_is_loaded(), F.col("rows_staged")).otherwise(0))
 
 
 def _abort_bad_folders(outcomes: DataFrame) -> DataFrame:
     outcomes = outcomes.withColumn("folder", folder())
-    culprits = outcomes.where(F.col("status") != "loaded").groupBy("folder").agg(F.min("object_key").alias("culprit"))
-    held_back = (F.col("status") == "loaded") & F.col("culprit").isNotNull()
-    return (
-        Lookup(culprits, ["folder"])
-        .attach(outcomes, "left")
-        .withColumns(
-            {
-                "status": F.when(held_back, "aborted").otherwise(F.col("status")),
-                "reason": F.coalesce("reason", F.concat(F.lit("its folder holds the bad file "), "culprit")),
-            }
-        )
-    )
+    culprits = outcomes.where(~_is_loaded()).groupBy("folder").agg(F.min("object_key").alias("culprit"))
+    held_back = {
+        "status": F.when(_is_loaded() & F.col("culprit").isNotNull(), "aborted").otherwise(F.col("status")),
+        "reason": F.coalesce("reason", F.concat(F.lit("its folder holds the bad file "), "culprit")),
+    }
+    return Lookup(culprits, ["folder"]).attach(outcomes, "left").withColumns(held_back)

@@ -64,7 +64,7 @@ def run_month(
     def load_and_check() -> Counts:
         if not counts["staged_rows"]:
             return {"loaded_rows": 0}
-        load(FolderStage(spark, staged_path), table, on_error="abort", replace=replace)
+        load(FolderStage(spark, staged_path, one_schema=True), table, on_error="abort", replace=replace)
         loaded_rows = table.read().count() - counts["earlier_rows"]
         if loaded_rows != counts["staged_rows"]:
             raise CountMismatchError(f"{counts['staged_rows']} rows were staged, but {loaded_rows} were loaded")

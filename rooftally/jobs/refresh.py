@@ -24,7 +24,7 @@ YEAR_FOLDER = "period_begin_in_years"
 def stage_and_load(rows: DataFrame, staged_path: str, table: WarehouseTable, *, replace: bool = False) -> DataFrame:
     """Overwrite the stage with typed rows and load it. An empty stage never replaces anything."""
     overwrite_parquet(rows.withColumns(calendar_columns()), staged_path)
-    return load(FolderStage(rows.sparkSession, staged_path), table, on_error="abort", replace=replace)
+    return load(FolderStage(rows.sparkSession, staged_path, one_schema=True), table, on_error="abort", replace=replace)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, merged_path: str, quarantine_path: str) -> DataFrame:

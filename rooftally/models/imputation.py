@@ -10,14 +10,15 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.logic import bit_mask, names_where
-from rooftally.functions.measures import finite, positive
+from rooftally.functions.logic import bit_mask, names_where, present
+from rooftally.functions.measures import finite
 from rooftally.operators.skew import Lookup
 from rooftally.schema import MEASURES, METRO, SERIES
-from rooftally.sources.scratch import materialize_measured
+from rooftally.sources.scratch import materialize, materialize_measured
 
 # Modelled as they are. All other measures vary by factors, and are modelled as log(1 + value).
 SHARES = ("sold_above_list",)
@@ -33,46 +34,66 @@ class Level(NamedTuple):
     """A grouping whose mean residual becomes part of the estimate."""
 
     keys: tuple[str, ...]
-    doubt: float
-    """The mean is shrunk towards zero as if the group had this many more rows without a residual."""
+    shrinkage: float
+    """The mean is pulled towards zero as if the group had this many more rows without a residual."""
 
 
-LEVELS = (
-    Level(("property_type_id",), doubt=0.1),
-    Level(SERIES, doubt=0.1),
-    Level(("period_begin",), doubt=3.0),
-    Level((METRO, "period_begin"), doubt=10.0),
-)
+# In each pair, the coarse level stands in where the fine one has few values or none.
+MARKET_LEVELS = (Level(("property_type_id",), shrinkage=0.1), Level(SERIES, shrinkage=0.1))
+TIME_LEVELS = (Level(("period_begin",), shrinkage=3.0), Level((METRO, "period_begin"), shrinkage=10.0))
 
 
-def _to_scale(name: str) -> Column:
+def _scaled(name: str) -> str:
+    """SQL for a measure on the model's scale; null where it is missing or impossible."""
     if name in SHARES:
-        return F.when(F.col(name).between(0, 1), F.col(name))
-    return F.log1p(F.when(F.col(name) >= 0, F.col(name)) if name in MAY_BE_ZERO else positive(name))
+        return f"if({name} BETWEEN 0 AND 1, {name}, NULL)"
+    return f"if({name} {'>=' if name in MAY_BE_ZERO else '>'} 0, log1p({name}), NULL)"
 
 
-def _from_scale(name: str, estimate: Column) -> Column:
+def _unscaled(name: str, estimate: Column) -> Column:
     value = F.least(estimate, F.lit(1.0)) if name in SHARES else F.expm1(estimate)
     return F.when(estimate.isNotNull(), F.greatest(value, F.lit(0.0)))
 
 
-def _residual(name: str) -> Column:
-    return F.col(f"scaled_{name}") - F.col(f"expected_{name}")
+def _residual(name: str) -> str:
+    return f"(scaled_{name} - expected_{name})"
 
 
 def _add_level(rows: DataFrame, level: Level) -> DataFrame:
-    effects = rows.groupBy(*level.keys).agg(
-        *((F.sum(_residual(name)) / (F.count(_residual(name)) + level.doubt)).alias(f"effect_{name}") for name in MEASURES)
+    """Move each group's mean residual into its rows' ``expected_<measure>``."""
+    means = (
+        F.expr(f"sum({_residual(name)}) / (count({_residual(name)}) + {level.shrinkage}D) AS effect_{name}")
+        for name in MEASURES
     )
+    effects = rows.groupBy(*level.keys).agg(*means)
     refined = {f"expected_{name}": F.expr(f"expected_{name} + zeroifnull(effect_{name})") for name in MEASURES}
     return Lookup(effects, level.keys).attach(rows, "left").withColumns(refined).select(*rows.columns)
 
 
+def _with_residuals(typed: DataFrame) -> DataFrame:
+    """Add the arrays ``expected`` and ``residuals``, and the bit set of the measures that are ``known``."""
+    usable = typed.withColumns({name: finite(name) for name in MEASURES})
+    rows, means = materialize_measured(
+        usable.withColumns({f"scaled_{name}": F.expr(_scaled(name)) for name in MEASURES}),
+        **{name: F.avg(f"scaled_{name}") for name in MEASURES},
+    )
+    rows = rows.withColumns({f"expected_{name}": F.lit(means[name]).cast("double") for name in MEASURES})
+    for coarse, fine in (MARKET_LEVELS, TIME_LEVELS):
+        # The fine join may shuffle, so its result is stored instead of being repeated by later steps.
+        rows = materialize(_add_level(_add_level(rows, coarse), fine))
+    return rows.select(
+        *typed.columns,
+        F.array(*(f"expected_{name}" for name in MEASURES)).alias("expected"),
+        F.array(*(F.expr(f"zeroifnull({_residual(name)})") for name in MEASURES)).alias("residuals"),
+        bit_mask(present(f"scaled_{name}") for name in MEASURES).alias("known"),
+    )
+
+
 def _residual_weights(covariance: np.ndarray, known: int) -> list[list[float]]:
     """For each measure, the weights of the residuals in the bit set ``known`` that best predict its own."""
-    spread = np.sqrt(np.diag(covariance))
-    used = [i for i in range(len(MEASURES)) if known >> i & 1 and spread[i] > 0]
-    among_used = covariance[np.ix_(used, used)] + RIDGE * np.diag(spread[used] ** 2)
+    variance = np.diag(covariance)
+    used = [i for i in range(len(MEASURES)) if known >> i & 1 and variance[i] > 0]
+    among_used = covariance[np.ix_(used, used)] + RIDGE * np.diag(variance[used])
     weights = np.zeros_like(covariance)
     weights[:, used] = np.linalg.solve(among_used, covariance[used]).T
     return weights.tolist()
@@ -87,8 +108,19 @@ def _learn_weights(rows: DataFrame) -> DataFrame:
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
     for number, (i, j) in enumerate(pairs):
         covariance[i, j] = covariance[j, i] = sum(sums[number] for sums in patterns.values())
-    weights = [(known, _residual_weights(covariance, known)) for known in patterns]
-    return rows.sparkSession.createDataFrame(weights, "known int, weights array<array<double>>")
+    weights = [{"known": known, "weights": _residual_weights(covariance, known)} for known in patterns]
+    schema = pa.schema({"known": pa.int32(), "weights": pa.list_(pa.list_(pa.float64()))})
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))
+
+
+def _estimates() -> Column:
+    """For each measure, its expected value plus the weighted residuals of the row's known measures."""
+
+    def estimate(expected: Column, weights: Column) -> Column:
+        terms = F.zip_with(weights, "residuals", lambda weight, residual: weight * residual)
+        return F.aggregate(terms, expected, lambda total, term: total + term)
+
+    return F.zip_with("expected", "weights", estimate)
 
 
 def impute_measures(typed: DataFrame) -> DataFrame:
@@ -96,26 +128,10 @@ def impute_measures(typed: DataFrame) -> DataFrame:
 
     Known values never change. A measure that no row has stays null.
     """
-    rows = typed.withColumns({name: finite(name) for name in MEASURES})
-    rows, means = materialize_measured(
-        rows.withColumns({f"scaled_{name}": _to_scale(name) for name in MEASURES}),
-        **{name: F.avg(f"scaled_{name}") for name in MEASURES},
-    )
-    rows = rows.withColumns({f"expected_{name}": F.lit(means[name]).cast("double") for name in MEASURES})
-    for level in LEVELS:
-        rows = _add_level(rows, level)
-
-    rows = rows.withColumns(
-        {
-            "known": bit_mask(_residual(name).isNotNull() for name in MEASURES),
-            "residuals": F.array(*(F.zeroifnull(_residual(name)) for name in MEASURES)),
-        }
-    )
-    estimates = {}
-    for i, name in enumerate(MEASURES):
-        from_row = " + ".join(f"weights[{i}][{j}] * residuals[{j}]" for j in range(len(MEASURES)))
-        estimates[f"estimate_{name}"] = F.when(F.col(name).isNull(), _from_scale(name, F.expr(f"expected_{name} + {from_row}")))
-    estimated = rows.join(F.broadcast(_learn_weights(rows)), "known").withColumns(estimates)
-    filled = estimated.withColumns({name: F.coalesce(name, f"estimate_{name}") for name in MEASURES})
-    imputed = names_where({name: F.col(f"estimate_{name}").isNotNull() for name in MEASURES})
-    return filled.select(*typed.columns, imputed.alias("imputed_columns"))
+    rows = _with_residuals(typed)
+    weighted = rows.join(F.broadcast(_learn_weights(rows)), "known")
+    estimated = weighted.withColumn("estimates", F.when(~present(*MEASURES), _estimates()))
+    estimates = {name: F.col("estimates")[i] for i, name in enumerate(MEASURES)}
+    filled = {name: F.coalesce(name, _unscaled(name, estimates[name])) for name in MEASURES}
+    imputed = names_where({name: F.col(name).isNull() & estimates[name].isNotNull() for name in MEASURES})
+    return estimated.withColumns({**filled, "imputed_columns": imputed}).select(*typed.columns, "imputed_columns")

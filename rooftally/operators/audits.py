@@ -3,82 +3,90 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.arrays import text_array, value_named
 from rooftally.functions.calendar import month_name
-from rooftally.functions.logic import any_of, bit_mask, present
-from rooftally.functions.parsing import is_nan_text, parse
+from rooftally.functions.logic import any_of, bit_mask, filled
+from rooftally.functions.parsing import empty_as_null, is_nan_text, parse
 from rooftally.operators.cleaning import core_text, holds_number, without_commas
 from rooftally.schema import CORE_COLUMNS, INTEGER_COLUMNS, MEASURES, WAREHOUSE_TYPES
 
 
 def _is_missing(name: str) -> Column:
-    """Null or empty, or the text NaN in a measure."""
-    value = F.col(name)
-    return value.isNull() | value.eqNullSafe("NaN") if name in MEASURES else value.isNull()
+    """Null or empty, or the text NaN in a measure. Malformed text is not missing."""
+    blanks = "'', 'NaN'" if name in MEASURES else "''"
+    return F.expr(f"{name} IS NULL OR {name} IN ({blanks})")
 
 
-def size_report(extract: DataFrame) -> DataFrame:
-    """Rows and columns of the raw extract, and after cleaning under each of the three readings.
+def _rows_by_reading(extract: DataFrame) -> DataFrame:
+    """One row, with the number of rows that are ``raw`` and that each reading keeps.
 
     Whether NaN drops a row under ``inferred`` is known only once all rows are seen. Rows are
     therefore counted by the set of measures in which they hold NaN, which leaves at most 4,096
     counts to settle at the end.
     """
     flags = core_text(extract).select(
-        present(*CORE_COLUMNS).alias("complete"),
+        filled(*CORE_COLUMNS).alias("complete"),
+        bit_mask(map(filled, MEASURES)).alias("values"),
         bit_mask(map(is_nan_text, MEASURES)).alias("nans"),
         bit_mask(~holds_number(name) for name in MEASURES + INTEGER_COLUMNS).alias("non_numbers"),
     )
     kinds = flags.groupBy("complete", "nans", (F.col("non_numbers") == 0).alias("all_numbers")).agg(
         F.count("*").alias("rows"),
-        F.bit_or(F.col("non_numbers") - F.col("nans")).alias("strays"),
+        F.expr("bit_or(values & non_numbers & ~nans)").alias("strays"),
     )
+    complete, rows = F.col("complete"), F.col("rows")
     totals = kinds.agg(
-        F.sum("rows").alias("raw"),
-        F.sum(F.when(F.col("complete"), F.col("rows"))).alias("text"),
-        F.sum(F.when(F.col("complete") & F.col("all_numbers"), F.col("rows"))).alias("typed"),
-        F.collect_list(F.when(F.col("complete"), F.struct("nans", "rows"))).alias("complete_kinds"),
+        F.sum(rows).alias("raw"),
+        F.sum(F.when(complete, rows)).alias("text"),
+        F.sum(F.when(complete & F.col("all_numbers"), rows)).alias("typed"),
+        F.collect_list(F.when(complete, F.struct("nans", "rows"))).alias("complete_kinds"),
         F.bitwise_not(F.bit_or("strays")).alias("numeric_measures"),
     )
     kept = F.filter("complete_kinds", lambda kind: kind["nans"].bitwiseAND(F.col("numeric_measures")) == 0)
     inferred = F.aggregate(kept, F.lit(0).cast("bigint"), lambda total, kind: total + kind["rows"])
-    widths = {"raw": len(extract.columns)} | dict.fromkeys(("text", "inferred", "typed"), len(WAREHOUSE_TYPES))
-    lines = [
-        F.struct(
-            F.lit(reading).alias("reading"),
-            F.col(reading).alias("row_count"),
-            F.lit(width).alias("column_count"),
-            (F.col("raw") - F.col(reading)).alias("dropped_rows"),
-        )
-        for reading, width in widths.items()
-    ]
-    return totals.withColumn("inferred", inferred).fillna(0).select(F.inline(F.array(*lines)))
+    return totals.select("raw", "text", inferred.alias("inferred"), "typed").fillna(0)
+
+
+def size_report(extract: DataFrame) -> DataFrame:
+    """Rows and columns of the raw extract, and after cleaning under each of the three readings."""
+    counts = _rows_by_reading(extract)
+    readings = counts.withColumn("raw_rows", F.col("raw")).unpivot("raw_rows", counts.columns, "reading", "row_count")
+    return readings.select(
+        "reading",
+        "row_count",
+        F.when(F.col("reading") == "raw", len(extract.columns)).otherwise(len(WAREHOUSE_TYPES)).alias("column_count"),
+        (F.col("raw_rows") - F.col("row_count")).alias("dropped_rows"),
+    )
 
 
 def drop_causes(extract: DataFrame) -> DataFrame:
-    """Per core column: how often it is missing, how often it alone is, and what is missing with it."""
+    """Per core column: how often it is missing, how often it alone is, and what is most often missing with it.
+
+    ``sole_cause_rows`` is the number of rows that cleaning would keep if the column were optional.
+    Rows are first counted by their pattern of missing columns, of which there are few.
+    """
+    names = text_array(CORE_COLUMNS)
     patterns = core_text(extract).groupBy(bit_mask(map(_is_missing, CORE_COLUMNS)).alias("pattern")).count()
     # A pattern of no rows keeps all columns in the report of an empty extract.
     patterns = patterns.union(extract.sparkSession.sql("SELECT 0 AS pattern, 0L AS count"))
-    cells = patterns.select("*", F.posexplode(F.lit(list(CORE_COLUMNS))).alias("bit", "column_name"))
+    cells = patterns.select("*", F.posexplode(names).alias("bit", "column_name"))
     cells = cells.withColumn("missing", F.getbit("pattern", "bit") * F.col("count"))
-    alone = F.when(F.bit_count("pattern") == 1, F.col("missing")).otherwise(0)
-    together = [F.expr(f"sum(if(bit = {other}, 0, missing * getbit(pattern, {other})))") for other in range(len(CORE_COLUMNS))]
+    together = (f"sum(if(bit = {other}, 0, missing * getbit(pattern, {other})))" for other in range(len(CORE_COLUMNS)))
     figures = cells.groupBy("column_name").agg(
         F.sum("missing").alias("missing_rows"),
-        F.sum(alone).alias("sole_cause_rows"),
+        F.sum(F.when(F.bit_count("pattern") == 1, F.col("missing")).otherwise(0)).alias("sole_cause_rows"),
         F.try_divide(F.sum("missing"), F.sum("count")).alias("missing_share"),
-        F.array(*together).alias("together"),
+        F.array(*map(F.expr, together)).alias("together"),
     )
     most = F.array_max("together")
-    companion = F.get(F.lit(list(CORE_COLUMNS)), F.array_position("together", most).cast("int") - 1)
-    return figures.withColumn("usual_companion", F.when(most > 0, companion)).drop("together")
+    companion = F.when(most > 0, value_named(most, "together", names))
+    return figures.withColumn("usual_companion", companion).drop("together")
 
 
 def drop_bias(extract: DataFrame) -> DataFrame:
     """Per state and property type: the share of rows with a missing value, and how their prices differ."""
     rows = core_text(extract).select(
-        "state_code",
-        "property_type",
+        *(empty_as_null(F.col(name)).alias(name) for name in ("state_code", "property_type")),
         any_of(map(_is_missing, CORE_COLUMNS)).alias("dropped"),
         F.nanvl(parse("homes_sold", "double"), F.lit(None)).alias("homes_sold"),
         F.nanvl(parse("median_sale_price", "double"), F.lit(None)).alias("price"),
@@ -95,7 +103,7 @@ def drop_bias(extract: DataFrame) -> DataFrame:
 
 
 def comma_changes(extract: DataFrame) -> DataFrame:
-    """The city names that lose commas, with how many spellings and cities end up under each."""
+    """Per state, the city names that lose commas, with how many spellings and cities end up under each."""
     spellings = extract.where(F.col("city") != "").groupBy("state_code", "city", "table_id").count()
     return (
         spellings.groupBy("state_code", without_commas("city").alias("clean_city"))
@@ -110,18 +118,17 @@ def comma_changes(extract: DataFrame) -> DataFrame:
 
 
 def period_findings(extract: DataFrame) -> DataFrame:
-    """Rows per month by what, if anything, is wrong with their period dates."""
+    """Rows per month by the first thing, if any, that is wrong with their period dates."""
     # Few distinct periods exist, so they are counted first and parsed afterwards.
     periods = core_text(extract).groupBy("period_begin", "period_end").count()
     begin, end = parse("period_begin", "date"), parse("period_end", "date")
     finding = (
-        F.when(~present("period_begin", "period_end"), "missing")
+        F.when(~filled("period_begin", "period_end"), "missing")
         .when(begin.isNull() | end.isNull(), "unreadable")
         .when(end < begin, "reversed")
         .when((F.dayofmonth(begin) != 1) | (end != F.last_day(begin)), "not_a_month")
         .when(F.greatest(F.length("period_begin"), F.length("period_end")) > len("yyyy-MM-dd"), "has_time")
         .otherwise("ok")
     )
-    return periods.groupBy(
-        finding.alias("finding"), F.year(begin).alias("year"), month_name(begin).alias("month_name")
-    ).agg(F.sum("count").alias("row_count"))
+    keys = finding.alias("finding"), F.year(begin).alias("year"), month_name(begin).alias("month_name")
+    return periods.groupBy(*keys).agg(F.sum("count").alias("row_count"))

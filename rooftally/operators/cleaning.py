@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import calendar_columns
-from rooftally.functions.logic import all_of, any_of, names_where, present
+from rooftally.functions.logic import all_of, any_of, filled, names_where
 from rooftally.functions.parsing import as_text, is_decimal, is_nan_text, parse
 from rooftally.operators.inference import inferred_types
 from rooftally.schema import CORE_COLUMNS, CORE_TYPES, DATE_COLUMNS, INTEGER_COLUMNS, MEASURES
@@ -42,7 +42,7 @@ def _core_text_columns(extract: DataFrame) -> list[Column]:
 
 
 def core_text(extract: DataFrame) -> DataFrame:
-    """The core columns, found by name in any case, as text that is never empty."""
+    """The core columns, found by name in any case, as text."""
     return extract.select(*_core_text_columns(extract))
 
 
@@ -63,7 +63,7 @@ def holds_number(name: str) -> Column:
 
 def survives_typed() -> Column:
     """Whether a row of core text survives the ``typed`` reading; never null."""
-    return present(*CORE_COLUMNS) & all_of(map(holds_number, NUMBER_COLUMNS))
+    return filled(*CORE_COLUMNS) & all_of(map(holds_number, NUMBER_COLUMNS))
 
 
 def without_commas(name: str) -> Column:
@@ -77,7 +77,7 @@ def _finished(kept: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
 
 def clean_as_text(extract: DataFrame) -> DataFrame:
     """Clean under the ``text`` reading. Only the two period dates change type."""
-    return _finished(core_text(extract).where(present(*CORE_COLUMNS)), parsed(DATE_COLUMNS))
+    return _finished(core_text(extract).where(filled(*CORE_COLUMNS)), parsed(DATE_COLUMNS))
 
 
 def clean_inferred(extract: DataFrame) -> DataFrame:
@@ -89,12 +89,12 @@ def clean_inferred(extract: DataFrame) -> DataFrame:
     text = core_text(extract)
     types = inferred_types(text.select(*MEASURES))
     has_nan = any_of(is_nan_text(name) for name in MEASURES if types[name] == "double")
-    return _finished(text.where(present(*CORE_COLUMNS) & ~has_nan), parsed(CORE_COLUMNS))
+    return _finished(text.where(filled(*CORE_COLUMNS) & ~has_nan), parsed(CORE_COLUMNS))
 
 
-def clean_typed(extract: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """Clean under the ``typed`` reading, carrying the ``keep`` columns along. Works on streams."""
-    kept = extract.select(*_core_text_columns(extract), *keep).where(survives_typed())
+def clean_typed(extract: DataFrame) -> DataFrame:
+    """Clean under the ``typed`` reading. Works on streams too."""
+    kept = core_text(extract).where(survives_typed())
     numbers = {name: F.col(name).try_cast(CORE_TYPES[name]) for name in NUMBER_COLUMNS}
     return _finished(kept, numbers | parsed([*DATE_COLUMNS, "last_updated"]))
 
@@ -104,7 +104,7 @@ READINGS = {"text": clean_as_text, "inferred": clean_inferred, "typed": clean_ty
 
 def rejected_rows(extract: DataFrame) -> DataFrame:
     """The raw rows that ``clean_typed`` drops, with ``missing_columns`` and ``malformed_columns``."""
-    missing = {name: F.col(name).isNull() for name in CORE_COLUMNS}
+    missing = {name: ~filled(name) for name in CORE_COLUMNS}
     missing |= {name: missing[name] | is_nan_text(name) for name in MEASURES}
     malformed = {name: ~missing[name] & ~holds_number(name) for name in NUMBER_COLUMNS}
     return (

@@ -2,12 +2,17 @@
 
 Spark's own CSV inference can only read files, accepts values such as ``1d`` as numbers, and does
 not say how many values decided a type. Here inference is one aggregation over any DataFrame.
+Values are judged where they are scanned, and only a few counts per column are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.parsing import EXTRACT_FORMS, STAGE_FORMS, as_text, has_form, parse
+from rooftally.functions.arrays import text_array
+from rooftally.functions.measures import SKETCH_BITS
+from rooftally.functions.parsing import EXTRACT_FORMS, STAGE_FORMS, as_text, empty_as_null, has_form, parse
+
+CLASSES = ("int", "bigint", "decimal", "date", "timestamp", "other")
 
 # From narrowest to widest: each type, and the classes of values that it can hold.
 CLASSES_OF_TYPE = {
@@ -17,55 +22,44 @@ CLASSES_OF_TYPE = {
     "date": ("date",),
     "timestamp": ("date", "timestamp"),
 }
-CLASSES = ("int", "bigint", "decimal", "date", "timestamp", "other")
-
-# Sketches of 2**14 registers have a standard error of 0.8%.
-SKETCH_BITS = 14
 
 
 def _cells(extract: DataFrame) -> DataFrame:
-    """One row per value: the ``position`` of its column and the ``value`` as text."""
-    return extract.select(F.posexplode(F.array(*map(as_text, extract.columns))).alias("position", "value"))
+    """One row per cell: the ``position`` of its column, and its ``value`` as text that is never empty."""
+    cells = extract.select(F.posexplode(F.array(*map(as_text, extract.columns))).alias("position", "value"))
+    return cells.withColumn("value", empty_as_null(F.col("value")))
 
 
 def _per_column(extract: DataFrame, figures: DataFrame) -> DataFrame:
     """Name the figures' positions, and keep a row for a column that has no figures."""
-    names = extract.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(extract.columns)).alias("position", "column_name")
-    )
+    one_row = extract.sparkSession.range(1, numPartitions=1)
+    names = one_row.select(F.posexplode(text_array(extract.columns)).alias("position", "column_name"))
     return names.join(figures, "position", "left").drop("position")
 
 
 def _value_class() -> Column:
-    """The index in ``CLASSES`` of the first class that ``value`` fits."""
-    whole = F.col("value").try_cast("bigint")
-    integer_class = (
-        F.when(whole.between(-(2**31), 2**31 - 1), CLASSES.index("int"))
-        .when(whole.isNotNull(), CLASSES.index("bigint"))
-        .otherwise(CLASSES.index("decimal"))
-    )
+    """The first of the ``CLASSES`` that ``value`` fits. Cheap tests spare most values all patterns but one."""
+    value = F.col("value")
+    whole = value.try_cast("bigint")
+    integer_class = F.when(whole.between(-(2**31), 2**31 - 1), "int").when(whole.isNotNull(), "bigint")
     return (
-        F.when(has_form("value", STAGE_FORMS["bigint"]), integer_class)
-        .when(has_form("value", EXTRACT_FORMS["double"]), CLASSES.index("decimal"))
-        .when(parse("value", "date", STAGE_FORMS).isNotNull(), CLASSES.index("date"))
-        .when(parse("value", "timestamp_ntz", STAGE_FORMS).isNotNull(), CLASSES.index("timestamp"))
-        .otherwise(CLASSES.index("other"))
+        F.when((F.ascii(value) > ord("9")) & ~value.startswith("NaN"), "other")
+        .when(~value.contains(".") & has_form("value", STAGE_FORMS["bigint"]), integer_class.otherwise("decimal"))
+        .when(has_form("value", EXTRACT_FORMS["double"]), "decimal")
+        .when(parse("value", "date", STAGE_FORMS).isNotNull(), "date")
+        .when(parse("value", "timestamp_ntz", STAGE_FORMS).isNotNull(), "timestamp")
+        .otherwise("other")
     )
 
 
 def infer_types(extract: DataFrame) -> DataFrame:
-    """Each column's narrowest type, beside the counts of values in each class.
+    """Each column's narrowest type, beside the counts of its values in each class.
 
-    A single stray value makes a column ``string``; the counts show how few it took.
+    A single stray value makes a column ``string``, and the counts show how few it took. Null and
+    empty values say nothing about a type; a column with nothing else is ``string`` too.
     """
-    counts = (
-        _cells(extract)
-        .where(F.col("value").isNotNull())
-        .groupBy("position", _value_class().alias("class"))
-        .count()
-        .groupBy("position")
-        .agg(*(F.sum(F.when(F.col("class") == i, F.col("count"))).alias(name) for i, name in enumerate(CLASSES)))
-    )
+    classed = _cells(extract).where(F.col("value").isNotNull()).select("position", _value_class().alias("class"))
+    counts = classed.groupBy("position").agg(*(F.count_if(F.col("class") == name).alias(name) for name in CLASSES))
     values = sum(map(F.col, CLASSES))
     fitting = [F.when(sum(map(F.col, classes)) == values, name) for name, classes in CLASSES_OF_TYPE.items()]
     return (
@@ -89,21 +83,25 @@ def inferred_types(extract: DataFrame) -> dict[str, str]:
 def with_inferred_types(extract: DataFrame) -> DataFrame:
     """The extract with each column converted to its inferred type. No value is lost."""
     types = inferred_types(extract)
-    return extract.select(*(as_text(name).cast(types[name]).alias(name) for name in extract.columns))
+    return extract.select(*(empty_as_null(as_text(name)).cast(types[name]).alias(name) for name in extract.columns))
 
 
 def profile_columns(extract: DataFrame) -> DataFrame:
-    """Per column: exact counts of nulls and values, exact lengths, and estimated distinct values."""
+    """Per column: exact counts of nulls and values, exact lengths, and estimated distinct values.
+
+    Empty text counts as null. Distinct values go into a sketch of fixed size and are never shuffled.
+    """
+    digest = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
     figures = (
         _cells(extract)
-        .withColumn("length", F.length("value"))
+        .select("position", F.length("value").alias("length"), digest.alias("digest"))
         .groupBy("position")
         .agg(
-            (F.count("*") - F.count("value")).alias("null_rows"),
-            F.count("value").alias("filled_rows"),
+            (F.count("*") - F.count("length")).alias("null_rows"),
+            F.count("length").alias("filled_rows"),
             F.min("length").alias("min_length"),
             F.max("length").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS)).alias("distinct_values"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("digest", SKETCH_BITS)).alias("distinct_values"),
         )
     )
     return _per_column(extract, figures).fillna(0, ["null_rows", "filled_rows", "distinct_values"])

@@ -7,8 +7,9 @@ Headers are joined onto lines wherever those lie, so a very large file is never
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.functions.arrays import index_of, text_array
 from rooftally.functions.delimited import split_fields, unquote
-from rooftally.functions.parsing import as_text
+from rooftally.functions.parsing import empty_as_null
 from rooftally.operators.skew import Lookup
 from rooftally.schema import CORE_COLUMNS
 from rooftally.sources.files import spread
@@ -23,18 +24,17 @@ def _listed(names: Column) -> Column:
 
 
 def _missing_columns(names: str) -> Column:
-    return _listed(F.array_except(F.lit(list(CORE_COLUMNS)), names))
+    return _listed(F.array_except(text_array(CORE_COLUMNS), names))
 
 
 def file_headers(lines: DataFrame) -> Lookup:
-    """Per file: its header's line, where each core column stands (0 if nowhere), and which are missing."""
+    """Per file: its header's line, where each core column stands (-1 if nowhere), and which are missing."""
     headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header"))
     named = headers.select("file_name", "header.line_no", _header_names("header.line_text").alias("names"))
-    positions = F.transform(F.lit(list(CORE_COLUMNS)), lambda name: F.array_position("names", name).cast("int"))
     table = named.select(
         "file_name",
         F.col("line_no").alias("header_line"),
-        positions.alias("positions"),
+        F.transform(text_array(CORE_COLUMNS), lambda name: index_of("names", name)).alias("positions"),
         _missing_columns("names").alias("missing_columns"),
     )
     return Lookup(table, ["file_name"])
@@ -48,22 +48,27 @@ def parse_lines(lines: DataFrame, headers: Lookup | None = None) -> DataFrame:
     """
     headers = headers or file_headers(lines)
     body = headers.attach(spread(lines).where(F.col("line_text") != "")).where(F.col("line_no") > F.col("header_line"))
-    split = body.select("file_name", "line_no", "positions", split_fields("line_text").alias("fields"))
-    picked = split.selectExpr(
-        "file_name", "line_no", *(f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(CORE_COLUMNS))
-    )
-    unquoted = picked.withColumns({name: unquote(F.col(name)) for name in CORE_COLUMNS})
-    return unquoted.withColumns({name: as_text(name) for name in CORE_COLUMNS})
+
+    def core_values(fields: Column) -> Column:
+        texts = F.transform("positions", lambda position: unquote(F.get(fields, position)))
+        return F.transform(texts, empty_as_null)
+
+    # Handing the fields to a lambda splits each line once, instead of once per column.
+    picked = body.withColumn("core", F.transform(F.array(split_fields("line_text")), core_values)[0])
+    return picked.selectExpr("file_name", "line_no", *(f"core[{i}] AS {name}" for i, name in enumerate(CORE_COLUMNS)))
 
 
 def check_files(lines: DataFrame) -> DataFrame:
-    """Per file: missing and repeated header names, and counts of empty, short and long lines."""
+    """Per file: missing and repeated header names, and counts of empty, short and long lines.
+
+    A file is ``usable`` if its header has every core column and no name twice.
+    """
     # Lines are first counted by their number of fields, 0 standing for an empty line. That leaves
     # a few rows per file, among which the header is found without a second scan.
-    width = F.when(F.col("line_text") == "", 0).otherwise(F.size(split_fields("line_text")))
+    field_count = F.when(F.col("line_text") == "", 0).otherwise(F.size(split_fields("line_text")))
     widths = (
         spread(lines)
-        .groupBy("file_name", width.alias("width"))
+        .groupBy("file_name", field_count.alias("width"))
         .agg(F.count("*").alias("lines"), F.min(F.struct("line_no", "line_text")).alias("first"))
         .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
         .select(
@@ -84,7 +89,7 @@ def check_files(lines: DataFrame) -> DataFrame:
         lines_where((width > 0) & (width < expected)).alias("short_lines"),
         lines_where(width > expected).alias("long_lines"),
     )
-    repeated = F.filter("names", lambda name, index: F.array_position("names", name) <= index)
+    repeated = F.filter("names", lambda name, index: index_of("names", name) < index)
     report = files.select(
         "file_name",
         expected.alias("header_fields"),

@@ -20,20 +20,21 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     of a row stand together and get their fair share of picks. Only hashes are sorted; whole rows
     are fetched afterwards.
     """
-    hashed = rows.withColumns(
-        {"stratum": F.struct(*strata), "content": F.xxhash64(F.to_json(F.struct(*rows.columns)), F.lit(seed))}
-    )
+    # A hash skips nulls, so it also needs to be told where they are.
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns), F.lit(seed))
+    hashed = rows.withColumns({"stratum": F.struct(*strata), "content": content})
 
     def count_picks(distinct: DataFrame, groups: Groups) -> DataFrame:
         lined_up = groups.with_running_sums(distinct, position=F.col("count"))
         sized = groups.with_aggregates(lined_up, size=F.sum("count"), mixed=F.bit_xor("content"))
-        steps = sized.withColumns(
-            {"wanted": F.expr(f"CAST((size + {one_in - 1}) div {one_in} AS decimal(18))"), "start": F.pmod("mixed", "size")}
-        )
+        # A decimal, because position times wanted can exceed 64 bits.
+        wanted = F.expr(f"CAST((size + {one_in - 1}) div {one_in} AS decimal(18))")
+        steps = sized.withColumns({"wanted": wanted, "start": F.pmod("mixed", "size")})
         picks = F.expr("(position * wanted + start) div size - ((position - count) * wanted + start) div size")
         return steps.select("stratum", "content", picks.alias("picks")).where(F.col("picks") > 0)
 
-    picked = over_groups(hashed.groupBy("stratum", "content").count(), ["stratum"], "content", count_picks, sized_by=hashed)
+    counted = hashed.groupBy("stratum", "content").count()
+    picked = over_groups(counted, ["stratum"], "content", count_picks, sized_by=hashed)
     chosen = (
         Lookup(picked, ["stratum", "content"])
         .attach(hashed)

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.arrays import text_array, value_named
 from rooftally.schema import WAREHOUSE_TYPES
 from rooftally.sources.stage import WHOLE
 
@@ -16,31 +17,30 @@ def value_errors(records: DataFrame) -> DataFrame:
     return faults.where(F.col("column_name").isNotNull())
 
 
-def _type_in(names: Column, types: Column) -> Column:
-    """The type at the first place where ``column_name`` stands among the names."""
-    return F.get(types, F.array_position(names, F.col("column_name")).cast("int") - 1)
-
-
 def schema_issues(objects: DataFrame, types: Mapping[str, str] = WAREHOUSE_TYPES) -> DataFrame:
-    """One row per file and column on which ``file_columns`` and the table disagree."""
-    table_names = F.lit(list(types))
-    table_types = F.lit([kind.removesuffix("_ntz") for kind in types.values()])
+    """One row per file and column on which ``file_columns`` and the table disagree.
+
+    Names match in any case and order. The ``issue`` is ``missing``, ``extra``, ``timestamp_for_date``
+    or ``type_differs``; a file without a schema gets a single row as ``unreadable``.
+    """
+    name, table_names = F.col("column_name"), text_array(types)
+    table_types = text_array(kind.removesuffix("_ntz") for kind in types.values())
     files = objects.select(
         "object_key",
         F.transform("file_columns", lambda column: F.lower(column["col_name"])).alias("names"),
         F.col("file_columns.col_type").alias("types"),
     )
     columns = files.withColumn("column_name", F.explode_outer(F.array_union("names", table_names))).withColumns(
-        {"file_type": _type_in(F.col("names"), F.col("types")), "table_type": _type_in(table_names, table_types)}
+        {"file_type": value_named(name, "names", "types"), "table_type": value_named(name, table_names, table_types)}
     )
     file_type, table_type = F.col("file_type"), F.col("table_type")
     issue = (
         F.when(F.col("names").isNull(), "unreadable")
         .when(table_type.isNull(), "extra")
-        .when(F.array_position("names", F.col("column_name")) == 0, "missing")
+        .when(F.array_position("names", name) == 0, "missing")
         .when((table_type == "date") & (file_type == "timestamp"), "timestamp_for_date")
         .when(~file_type.eqNullSafe(table_type), "type_differs")
     )
     return columns.select(
-        "object_key", F.coalesce("column_name", F.lit(WHOLE)).alias("column_name"), issue.alias("issue"), file_type, table_type
+        "object_key", F.coalesce(name, F.lit(WHOLE)).alias("column_name"), issue.alias("issue"), file_type, table_type
     ).where(F.col("issue").isNotNull())

@@ -37,7 +37,7 @@ def monthly_rerun_append(spark: SparkSession, data_dir: str, out_dir: str | None
     staged_path, table = f"{out_dir}/staged", WarehouseTable(spark, f"{out_dir}/table").create()
     refresh.stage_and_load(read_table(spark, data_dir, "market_facts"), staged_path, table)
     refresh.stage_and_load(clean_typed(read_table(spark, data_dir, "market_extract")), staged_path, table)
-    load(FolderStage(spark, staged_path), table)
+    load(FolderStage(spark, staged_path, one_schema=True), table)
     return accumulation(table.read(with_origin=True))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import month_start
 from rooftally.functions.logic import present
+from rooftally.functions.measures import SKETCH_BITS
 from rooftally.operators.cleaning import without_commas
 from rooftally.operators.components import connected_components
-from rooftally.operators.inference import SKETCH_BITS
 from rooftally.operators.skew import Lookup
 from rooftally.reports.series import by_month
 from rooftally.schema import METRO

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # HotSpot interprets longer methods instead of compiling them, and wide rows can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,17 +4,21 @@ import math
 import re
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftally.functions.keys import DATA_SUFFIX, SUCCESS_MARKER
 
-# Compressed input that one task should handle, and the least that Spark gives a task by default.
-TASK_BYTES = 64 * 2**20
+# Compressed input: what is not worth a shuffle, the least that Spark gives a task by default, and
+# what one task should handle.
+TINY_BYTES = 256 * 2**10
 MIN_SPLIT_BYTES = 4 * 2**20
+TASK_BYTES = 64 * 2**20
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
@@ -88,10 +92,10 @@ def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
 def overwrite_partitions(rows: DataFrame, folder: str, column: str, *, keep_others: bool = True) -> None:
     """Write one subfolder per value of a column, replacing the subfolders that get rows.
 
-    Rebalancing gives few, full files per value and still splits a value that holds most rows.
+    Nothing is shuffled and each task writes a file per value, so the column should have few values.
     """
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(folder, mode="overwrite")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=column)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def spread(scan: DataFrame) -> DataFrame:
     if not 0 < len(paths) < cores / 2:
         return scan
     sizes, pieces = zip(*(_size_and_pieces(spark, path) for path in paths), strict=True)
-    if sum(pieces) >= cores / 2:
+    if sum(pieces) >= cores / 2 or sum(sizes) < TINY_BYTES:
         return scan
     return scan.repartition(max(cores, math.ceil(sum(sizes) / TASK_BYTES)))
 

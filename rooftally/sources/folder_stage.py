@@ -7,17 +7,29 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from rooftally.functions.keys import DATA_SUFFIX
 from rooftally.functions.parsing import quoted
+from rooftally.operators.skew import Lookup
 from rooftally.schema import ddl
-from rooftally.sources.files import literal_path, no_rows, qualified
+from rooftally.sources.catalog import register_folder
+from rooftally.sources.files import literal_path, no_rows
 from rooftally.sources.footers import with_footers
 from rooftally.sources.scratch import materialize
-from rooftally.sources.stage import MISSING, UNREADABLE, Delivery, Matching, convert, schema_problem, text_column
+from rooftally.sources.stage import (
+    MISSING,
+    UNREADABLE,
+    WRONG_WIDTH,
+    Delivery,
+    Matching,
+    convert,
+    requested_files,
+    schema_problem,
+    text_column,
+)
 
 # File types that are cast straight to a table type. Any other pair goes through text and is checked.
 SAFE_CASTS = {
@@ -34,12 +46,14 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 class FolderStage:
     """The files in and below ``location`` whose names match the glob ``pattern``.
 
-    A file's ``object_key`` is its URI.
+    A file's ``object_key`` is its URI. Set ``one_schema`` for a folder that a single job wrote: it
+    is then read in one plain scan, without a look at each file's footer first.
     """
 
     spark: SparkSession
     location: str
     pattern: str = f"*{DATA_SUFFIX}"
+    one_schema: bool = False
 
     def listing(self) -> DataFrame:
         """``object_key``, ``size_bytes`` and ``modified_at`` of each file. No file is opened."""
@@ -59,57 +73,53 @@ class FolderStage:
 
     def register(self, name: str, types: Mapping[str, str]) -> None:
         """Enter the location, format and pattern in the catalog, for ``scan_stage`` and SQL."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        self.spark.catalog.createTable(
-            name,
-            path=literal_path(qualified(self.spark, self.location)),
-            source="parquet",
-            schema=StructType.fromDDL(ddl(types)),
-            **self._options(),
-        )
+        register_folder(self.spark, name, self.location, types, pathGlobFilter=self.pattern)
 
     def open(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
-        """Read the files with these distinct keys, or all files, in the given column types.
-
-        Spark can only scan files together if their types agree. Tasks read the footers, and the
-        files of each distinct layout then make one scan. As for any scan, Spark is handed the
-        names of the files and nothing else.
-        """
+        """Read the files with these distinct keys, or all files, in the given column types."""
+        read = self._open_together if self.one_schema else self._open_by_layout
+        return read(keys, matching, types)
+
+    def _open_together(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
+        scan = self._scan(self.spark.read.format("parquet"))
+        problem = WRONG_WIDTH if matching.by == "position" and len(scan.columns) != len(types) else None
+        files = self.keys().withColumn("problem", F.lit(problem).cast("string"))
+        records = _convert_scan(scan, matching, types)
+        if keys is None:
+            return Delivery(files, records)
+        chosen = Lookup(requested_files(files, keys), ["object_key"])
+        return Delivery(chosen.table, chosen.attach(records, "left_semi"))
+
+    def _open_by_layout(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
+        """Spark can only scan files together if their types agree, so each layout makes one scan."""
         cores = self.spark.sparkContext.defaultParallelism
         files = materialize(with_footers(self.keys() if keys is None else keys.select("object_key").repartition(cores)))
-        paths = defaultdict(list)
-        for layout, key in files.where(F.col("layout").isNotNull()).select("layout", "object_key").collect():
-            paths[layout].append(literal_path(unquote(key)))
-
-        problem = F.when(~F.col("found"), MISSING)
-        scans = []
-        for layout, names in paths.items():
+        problem, scans = F.when(~F.col("found"), MISSING), []
+        for layout, paths in _paths_by_layout(files).items():
             try:
-                scan = self.spark.read.parquet(*names, recursiveFileLookup=True)
+                scan = self.spark.read.parquet(*paths, recursiveFileLookup=True)
             except AnalysisException as error:
                 if error.getCondition() == "PATH_NOT_FOUND":
                     raise
                 problem = problem.when(F.col("layout") == layout, f"{UNREADABLE}: {error.getCondition()}")
             else:
                 scans.append(_convert_scan(scan, matching, types))
-        records = reduce(DataFrame.unionByName, scans) if scans else self._no_records(matching, types)
-        return Delivery(files.select("object_key", problem.otherwise(schema_problem(matching, types)).alias("problem")), records)
+        if not scans:
+            nothing = no_rows(self.spark, f"object_key string, row_no bigint, {ddl(types)}")
+            scans.append(convert(nothing, matching, types))
+        problem = problem.otherwise(schema_problem(matching, types))
+        return Delivery(files.select("object_key", problem.alias("problem")), reduce(DataFrame.unionByName, scans))
 
-    def _options(self) -> dict[str, str]:
-        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": "true"}
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.load(literal_path(self.location), pathGlobFilter=self.pattern, recursiveFileLookup=True)
 
-    def _list(self, reader) -> DataFrame:
-        files = reader.format("binaryFile").options(**self._options()).load(literal_path(self.location))
-        return files.select(
+    def _list(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._scan(reader.format("binaryFile")).select(
             F.col("_metadata.file_path").alias("object_key"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         )
 
-    def _no_records(self, matching: Matching, types: Mapping[str, str]) -> DataFrame:
-        schema = f"object_key string, row_no bigint, readable boolean, {ddl(types)}"
-        return convert(no_rows(self.spark, schema), matching, types)
-
 
 def scan_stage(spark: SparkSession, name: str) -> DataFrame:
     """The rows of a registered stage, including those of files added since it was registered."""
@@ -117,6 +127,14 @@ def scan_stage(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _paths_by_layout(files: DataFrame) -> dict[str, list[str]]:
+    """The names of the readable files, which Spark needs to plan any scan. No row is fetched."""
+    paths = defaultdict(list)
+    for layout, key in files.where(F.col("layout").isNotNull()).select("layout", "object_key").collect():
+        paths[layout].append(literal_path(unquote(key)))
+    return paths
+
+
 def _source_columns(file_names: list[str], matching: Matching, table_names: list[str]) -> list[str | None]:
     """For each table column, the file column that feeds it."""
     if matching.by == "position":
@@ -128,7 +146,7 @@ def _source_columns(file_names: list[str], matching: Matching, table_names: list
 
 def _convert_scan(scan: DataFrame, matching: Matching, types: Mapping[str, str]) -> DataFrame:
     file_types = dict(scan.dtypes)
-    picks = []
+    picks = ["_metadata.file_path AS object_key", "_metadata.row_index + 1 AS row_no"]
     for (name, kind), source in zip(types.items(), _source_columns(scan.columns, matching, list(types)), strict=True):
         if source is None:
             picks.append(f"CAST(NULL AS {kind}) AS {name}")
@@ -136,5 +154,4 @@ def _convert_scan(scan: DataFrame, matching: Matching, types: Mapping[str, str])
             picks.append(f"CAST({quoted(source)} AS {kind}) AS {name}")
         else:
             picks.append(f"CAST({quoted(source)} AS string) AS {text_column(name)}")
-    picked = scan.selectExpr("_metadata.file_path AS object_key", "_metadata.row_index + 1 AS row_no", "true AS readable", *picks)
-    return convert(picked, matching, types)
+    return convert(scan.selectExpr(*picks), matching, types)

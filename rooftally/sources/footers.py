@@ -11,7 +11,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rooftally.shipping import runs_in_tasks
 
-_FILE_COLUMNS = pa.list_(pa.struct([("col_name", pa.string()), ("col_type", pa.string())]))
+_FOOTER_TYPES = {
+    "found": pa.bool_(),
+    "file_columns": pa.list_(pa.struct([("col_name", pa.string()), ("col_type", pa.string())])),
+    "layout": pa.string(),
+}
 
 # Hadoop's URI schemes for stores that Arrow knows under another one.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -61,7 +65,7 @@ def _append_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         footers = [_read_footer(*locate(uri)) for uri in batch["object_key"].to_pylist()]
-        for index, (name, kind) in enumerate({"found": pa.bool_(), "file_columns": _FILE_COLUMNS, "layout": pa.string()}.items()):
+        for index, (name, kind) in enumerate(_FOOTER_TYPES.items()):
             batch = batch.append_column(name, pa.array([footer[index] for footer in footers], kind))
         yield batch
 

@@ -6,30 +6,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.functions.arrays import text_array, value_named
 from rooftally.functions.keys import STAGE_PREFIX, is_data_file
 from rooftally.operators.skew import Lookup
 from rooftally.schema import WAREHOUSE_TYPES
 from rooftally.sources.files import overwrite_parquet, spread
-from rooftally.sources.scratch import materialize
-from rooftally.sources.stage import BY_NAME, MISSING, Delivery, Matching, convert, schema_problem, text_column
+from rooftally.sources.scratch import new_folder
+from rooftally.sources.stage import BY_NAME, Delivery, Matching, convert, requested_files, schema_problem, text_column
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A field's value that is a number with a fraction or an exponent.
-_FRACTIONAL_VALUE = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+# A number that Java prints differently once parsed: it has an exponent, eight digits before or
+# after the point, three zeros after the point, or a needless zero at its end.
+_RESPELLED_NUMBER = r"[.eE](?<=\d.)(?:(?<!\.)|(?<=\d{8}\.)|\d{8}|000|\d++(?<=\d0))"
 
+# The end of a field's name, and its value if that is a number with a fraction or an exponent.
+_FRACTIONAL_FIELD = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
-def _fields() -> Column:
-    """``payload`` as a map from field names to unquoted text; null unless it is one JSON object.
 
-    Spark's parser would respell ``1.50`` as ``1.5``, so such numbers are put in quotes beforehand,
-    unless that would alter a nested object. It would also ignore anything after the object, which
-    parsing the payload as the only element of a list prevents.
-    """
-    payload = F.col("payload")
-    is_flat = F.locate("{", F.ltrim(payload), 2) == 0
-    literal = F.when(is_flat, F.regexp_replace(payload, _FRACTIONAL_VALUE, '$1"$2"')).otherwise(payload)
-    return F.from_json(F.concat(F.lit("["), literal, F.lit(",null]")), "array<map<string,string>>", STRICT_JSON)
+def _with_numbers_kept(payload: Column) -> Column:
+    """Put numbers in quotes where Spark would respell ``1.50`` as ``1.5``. Nested objects are left alone."""
+    needs_quotes = payload.rlike(_RESPELLED_NUMBER) & (F.locate("{", F.ltrim(payload), 2) == 0)
+    return F.when(needs_quotes, F.regexp_replace(payload, _FRACTIONAL_FIELD, '$1"$2"')).otherwise(payload)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, a map from names to unquoted text that is null unless the payload is one JSON object."""
+    # Spark ignores whatever follows an object, unless the object is parsed as part of a list.
+    as_list = F.concat(F.lit("["), _with_numbers_kept(F.col("payload")), F.lit(",null]"))
+    parsed = records.withColumn("parsed", F.from_json(as_list, "array<map<string,string>>", _STRICT_JSON))
+    return parsed.withColumn("fields", F.when(F.size("parsed") == 2, F.col("parsed")[0]))
 
 
 def convert_payloads(
@@ -38,19 +44,21 @@ def convert_payloads(
     types: Mapping[str, str] = WAREHOUSE_TYPES,
 ) -> DataFrame:
     """Parse each payload once and convert its fields. Matching by position needs ``column_names``."""
-    parsed = records.withColumn("parsed", _fields()).withColumn("fields", F.expr("if(size(parsed) = 2, parsed[0], NULL)"))
+    names, wanted = F.map_keys("fields"), text_array(types)
     if matching.by == "name":
-        parsed = parsed.withColumn("names", F.transform(F.map_keys("fields"), lambda name: F.lower(name)))
-        picks = [f"get(map_values(fields), int(array_position(names, '{name.lower()}')) - 1)" for name in types]
-    elif matching.by == "exact_name":
-        picks = [f"fields['{name}']" for name in types]
-    else:
-        picks = [f"fields[get(column_names, {position})]" for position in range(len(types))]
-    picked = parsed.selectExpr(
+        names, wanted = F.transform(names, lambda name: F.lower(name)), text_array(map(str.lower, types))
+    elif matching.by == "position":
+        wanted = F.col("column_names")
+    fields = _with_fields(records).withColumns({"names": names, "values": F.map_values("fields")})
+
+    # Most records list their fields in the table's order, which spares the search for each name.
+    searched = F.transform(wanted, lambda name: value_named(name, "names", "values"))
+    texts = F.when(F.col("names") == wanted, F.col("values")).otherwise(searched)
+    picked = fields.withColumn("texts", texts).selectExpr(
         "object_key",
         "row_no",
-        "fields IS NOT NULL AS readable",
-        *(f"{pick} AS {text_column(name)}" for pick, name in zip(picks, types, strict=True)),
+        "names IS NULL AS unreadable",
+        *(f"get(texts, {position}) AS {text_column(name)}" for position, name in enumerate(types)),
     )
     return convert(picked, matching, types)
 
@@ -76,25 +84,21 @@ class PayloadStage:
 
     def open(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
         """Read the files with these distinct keys, or all files, in the given column types."""
-        if matching.by == "position" and self.objects is None:
-            raise ValueError("matching by position needs the objects' file_columns")
-        files = self._files(keys, matching, types)
-        records = spread(self.records).where(is_data_file(self.prefix))
+        files, records = self._files(matching, types), spread(self.records).where(is_data_file(self.prefix))
+        if keys is not None:
+            files = requested_files(files, keys)
         if keys is not None or self.objects is not None:
             chosen = Lookup(files, ["object_key"])
             files, records = chosen.table, chosen.attach(records)
-        converted = convert_payloads(records, matching, types)
-        stored = overwrite_parquet(converted, self.converted_folder) if self.converted_folder else materialize(converted)
-        return Delivery(files.select("object_key", "problem"), stored)
+        folder = self.converted_folder or new_folder(records.sparkSession, "converted")
+        converted = overwrite_parquet(convert_payloads(records, matching, types), folder)
+        return Delivery(files.select("object_key", "problem"), converted)
 
-    def _files(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> DataFrame:
+    def _files(self, matching: Matching, types: Mapping[str, str]) -> DataFrame:
         if self.objects is None:
-            files = self.keys().withColumn("problem", F.lit(None).cast("string"))
-        else:
-            names = [F.col("file_columns.col_name").alias("column_names")] if matching.by == "position" else []
-            files = self.objects.where(is_data_file(self.prefix))
-            files = files.select("object_key", schema_problem(matching, types).alias("problem"), *names)
-        if keys is None:
-            return files
-        wanted = keys.select("object_key").join(files.withColumn("found", F.lit(True)), "object_key", "left")
-        return wanted.withColumn("problem", F.when(F.col("found"), F.col("problem")).otherwise(MISSING)).drop("found")
+            if matching.by == "position":
+                raise ValueError("matching by position needs the objects' file_columns")
+            return self.keys().withColumn("problem", F.lit(None).cast("string"))
+        names = [F.col("file_columns.col_name").alias("column_names")] if matching.by == "position" else []
+        files = self.objects.where(is_data_file(self.prefix))
+        return files.select("object_key", schema_problem(matching, types).alias("problem"), *names)

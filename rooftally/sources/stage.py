@@ -17,6 +17,8 @@ WRONG_WIDTH = "the file's number of columns differs from the table's"
 # Stands in for a column name where a fault concerns a whole record or file.
 WHOLE = "*"
 
+_FAULTS = "array<struct<column_name: string, expected_type: string, bad_value: string>>"
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -39,7 +41,7 @@ class Delivery(NamedTuple):
     """One row per file: ``object_key``, and a ``problem`` if it cannot be loaded at all."""
 
     records: DataFrame
-    """``object_key``, ``row_no``, the table's columns, and ``faults`` for values that failed."""
+    """The files' records: ``object_key``, ``row_no``, the table's columns and ``faults``."""
 
 
 class Stage(Protocol):
@@ -58,20 +60,32 @@ def schema_problem(matching: Matching, types: Mapping[str, str]) -> Column:
     return problem.when(F.size("file_columns") != len(types), WRONG_WIDTH) if matching.by == "position" else problem
 
 
+def requested_files(files: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``files`` that have these keys, and a row with the problem ``MISSING`` for each other key."""
+    requested = keys.select("object_key").join(files.withColumn("found", F.lit(True)), "object_key", "left")
+    return requested.withColumn("problem", F.when(F.col("found"), F.col("problem")).otherwise(MISSING)).drop("found")
+
+
 def text_column(name: str) -> str:
     """The name under which ``convert`` expects the staged text of a table column."""
     return f"_text_{name}"
 
 
+def _fault(condition: str, column_name: str, expected_type: str, bad_value: str) -> Column:
+    return F.expr(f"if({condition}, struct('{column_name}', '{expected_type}', {bad_value} AS bad_value), NULL)")
+
+
 def convert(picked: DataFrame, matching: Matching, types: Mapping[str, str]) -> DataFrame:
     """Turn picked values into the records of a ``Delivery``.
 
-    ``picked`` has ``object_key``, ``row_no``, a ``readable`` flag, and every table column either
-    in its final type or as text under ``text_column``. Text that does not convert becomes null and
-    is listed in ``faults`` with its ``column_name``, ``expected_type`` and ``bad_value``.
+    ``picked`` has ``object_key``, ``row_no``, and every table column either in its final type or
+    as text under ``text_column``. Text that does not convert becomes null and is listed in
+    ``faults`` with its ``column_name``, ``expected_type`` and ``bad_value``. So is a whole record
+    whose optional ``unreadable`` flag is set.
     """
-    values = {}
-    faults = [f"if(readable, NULL, ('{WHOLE}' AS column_name, 'object' AS expected_type, string(NULL) AS bad_value))"]
+    values, faults = {}, []
+    if "unreadable" in picked.columns:
+        faults.append(_fault("unreadable", WHOLE, "object", "string(NULL)"))
     for name, kind in types.items():
         text = text_column(name)
         if text not in picked.columns:
@@ -80,8 +94,6 @@ def convert(picked: DataFrame, matching: Matching, types: Mapping[str, str]) ->
         if name in matching.cut_timestamps:
             values[name] = F.coalesce(values[name], parse(text, "timestamp_ntz", STAGE_FORMS).cast("date"))
         if kind != "string":
-            fault = f"('{name}' AS column_name, '{kind}' AS expected_type, {text} AS bad_value)"
-            faults.append(f"if({text} IS NOT NULL AND {name} IS NULL, {fault}, NULL)")
-    return picked.withColumns(values).select(
-        "object_key", "row_no", *types, F.array_compact(F.array(*map(F.expr, faults))).alias("faults")
-    )
+            faults.append(_fault(f"{text} IS NOT NULL AND {name} IS NULL", name, kind, text))
+    found = F.array_compact(F.array(*faults)) if faults else F.array()
+    return picked.withColumns(values).select("object_key", "row_no", *types, found.cast(_FAULTS).alias("faults"))

@@ -1,16 +1,32 @@
-"""The typed warehouse table and the history of its loads."""
+"""The typed warehouse table and the history of its loads.
+
+The table is a set of plain Parquet folders::
+
+    <location>/v<version>/history/load=<n>    what became of each file in load n
+    <location>/v<version>/rows/load=<n>       the rows that load n added
+
+A load counts once Spark has marked its rows folder complete. One that was cut short is
+overwritten by the next, so no row is ever added twice. Resetting or replacing the content starts
+a new version, and readers keep the old one until the new one is complete.
+
+All state is in those folders, so another session continues where this one stopped. One job at a
+time may write to a table.
+"""
 
 import hashlib
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rooftally.functions.keys import SUCCESS_MARKER
+from rooftally.functions.parsing import quoted
 from rooftally.schema import WAREHOUSE_TYPES, ddl
 from rooftally.sources import files
+from rooftally.sources.catalog import register_folder
 
 # One history row per file and load. The status is loaded, skipped, missing or aborted.
 HISTORY_TYPES = {
@@ -24,18 +40,18 @@ HISTORY_TYPES = {
 # Stored beside each loaded row, but no part of the table's declared columns.
 ORIGIN_TYPES = {"object_key": "string", "row_no": "bigint"}
 
+_MARKER_PATH = re.compile(rf"/v(?P<version>\d+)/rows/(?:load=(?P<load>\d+)/)?{SUCCESS_MARKER}$")
 
-class WarehouseTable:
-    """An external Parquet table in the session's catalog, filled one load at a time.
 
-    Each load writes ``<location>/v<version>/history/load=<n>`` and then ``.../rows/load=<n>``,
-    and counts once Spark has marked the second folder complete. A load that was cut short is
-    overwritten by the next one, so no row is ever added twice. Replacing the content starts a
-    new version beside the old one, which stays in use until the new one is complete.
+class _Position(NamedTuple):
+    """A version of the table and a load within it. Both count from 1, and 0 stands for none yet."""
+
+    version: int
+    load: int
 
-    All state is in those folders, so another session continues where this one stopped. One job
-    at a time may write to a table.
-    """
+
+class WarehouseTable:
+    """An external Parquet table at ``location``, known to the session's catalog as ``name``."""
 
     def __init__(
         self,
@@ -51,48 +67,29 @@ class WarehouseTable:
 
     def create(self) -> "WarehouseTable":
         """Make the table empty, with no load history, whether or not it existed."""
-        version, _ = self._state()
-        files.write_marker(self.spark, f"{self._folder(version + 1, 'rows')}/{SUCCESS_MARKER}")
+        folder = self._folder(self._position().version + 1, "rows")
+        files.write_marker(self.spark, f"{folder}/{SUCCESS_MARKER}")
         return self.register()
 
     def register(self) -> "WarehouseTable":
-        """Point the table's name in the catalog at its current content, for SQL and BI tools."""
-        version, _ = self._state()
+        """Point the table's name in the catalog at its current content, creating the table if need be."""
+        version = self._position().version
         if not version:
             return self.create()
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self.name})
-        self.spark.catalog.createTable(
-            self.name,
-            path=files.literal_path(self._folder(version, "rows")),
-            source="parquet",
-            schema=StructType.fromDDL(ddl(self.types)),
-            recursiveFileLookup="true",
-        )
+        register_folder(self.spark, self.name, self._folder(version, "rows"), self.types)
         return self
 
+    def begin_load(self, *, replace: bool = False) -> "PendingLoad":
+        """Start a load that appends to the table, or that becomes its whole content."""
+        version, load = self._position()
+        if replace or not version:
+            version, load = version + 1, 0
+        history_folder, rows_folder = (f"{self._folder(version, part)}/load={load + 1}" for part in ("history", "rows"))
+        return PendingLoad(self, history_folder, rows_folder)
+
     def write(self, rows: DataFrame, *, replace: bool = False) -> None:
         """Append rows that come from no staged file, or make them the table's whole content."""
-        version, load = self._next_load(replace)
-        self._commit(rows, version, load)
-
-    def write_load(
-        self,
-        history: DataFrame,
-        rows_of: Callable[[DataFrame], DataFrame | None],
-        *,
-        replace: bool = False,
-    ) -> DataFrame:
-        """Store a load's history, then the rows that ``rows_of`` picks by it; return the history.
-
-        If ``rows_of`` returns None or raises, the load does not count and the table is unchanged.
-        """
-        version, load = self._next_load(replace)
-        folder = f"{self._folder(version, 'history')}/load={load}"
-        stored = files.overwrite_parquet(history.select(*HISTORY_TYPES), folder)
-        rows = rows_of(stored)
-        if rows is not None:
-            self._commit(rows, version, load)
-        return stored
+        self.begin_load(replace=replace).commit(rows)
 
     def read(self, *, with_origin: bool = False) -> DataFrame:
         """The rows as of now. ``with_origin`` adds each row's ``object_key``, ``row_no`` and ``load``."""
@@ -100,54 +97,64 @@ class WarehouseTable:
         return rows if with_origin else rows.select(*self.types)
 
     def history(self) -> DataFrame:
-        """What became of each file in each load since the table was created or replaced."""
+        """What became of each file in each ``load`` since the table was created or replaced."""
         return self._read("history", HISTORY_TYPES)
 
     def has_loads(self) -> bool:
         """Whether anything was written since the table was created."""
-        return bool(self._state()[1])
+        return self._position().load > 0
 
     def describe(self) -> DataFrame:
         """The catalog's columns and types, with each column's values and the table's rows counted."""
         stored = self.spark.table(self.register().name)
-        counts = stored.agg(F.count("*").alias("number_of_records"), F.array(*map(F.count, stored.columns)).alias("filled"))
-        names, types = map(list, zip(*stored.dtypes, strict=True))
-        return counts.select("number_of_records", F.posexplode("filled").alias("index", "filled_rows")).select(
-            F.get(F.lit(names), "index").alias("col_name"),
-            (F.col("index") + 1).alias("col_position"),
-            F.get(F.lit(types), "index").alias("data_type"),
-            "filled_rows",
-            "number_of_records",
+        columns = (
+            f"struct('{name}' AS col_name, {position} AS col_position, '{kind}' AS data_type, "
+            f"count({quoted(name)}) AS filled_rows, count(*) AS number_of_records)"
+            for position, (name, kind) in enumerate(stored.dtypes, start=1)
         )
+        return stored.agg(F.array(*map(F.expr, columns)).alias("columns")).select(F.inline("columns"))
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions. The table no longer reads them, so they may be expired."""
-        return [f"{self.location}/v{version}" for version in range(1, self._state()[0])]
+        return [f"{self.location}/v{version}" for version in range(1, self._position().version)]
 
     def _folder(self, version: int, part: str) -> str:
         return f"{self.location}/v{version}/{part}"
 
-    def _state(self) -> tuple[int, list[int]]:
-        """The current version, 0 if there is none, and the numbers of its complete loads."""
+    def _position(self) -> _Position:
+        """The last load that is complete."""
         pattern = f"{files.literal_path(self.location)}/v*/rows/{{{SUCCESS_MARKER},load=*/{SUCCESS_MARKER}}}"
-        found = (re.search(r"/v(\d+)/rows/(?:load=(\d+)/)?[^/]+$", path) for path in files.glob(self.spark, pattern))
-        complete = [(int(match[1]), match[2]) for match in found if match]
-        current = max((version for version, _ in complete), default=0)
-        return current, sorted(int(load) for version, load in complete if version == current and load)
-
-    def _next_load(self, replace: bool) -> tuple[int, int]:
-        version, loads = self._state()
-        if replace or not version:
-            return version + 1, 1
-        return version, max(loads, default=0) + 1
-
-    def _commit(self, rows: DataFrame, version: int, load: int) -> None:
-        origin = [name for name in ORIGIN_TYPES if name in rows.columns]
-        typed = rows.selectExpr(*origin, *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()))
-        files.overwrite_parquet(typed, f"{self._folder(version, 'rows')}/load={load}")
-        self.register()
+        markers = filter(None, map(_MARKER_PATH.search, files.glob(self.spark, pattern)))
+        complete = (_Position(int(marker["version"]), int(marker["load"] or 0)) for marker in markers)
+        return max(complete, default=_Position(0, 0))
 
     def _read(self, part: str, types: Mapping[str, str]) -> DataFrame:
-        version, loads = self._state()
+        version, last_load = self._position()
         stored = files.read_parquet(self.spark, self._folder(version, part), ddl({**types, "load": "int"}))
-        return stored.where(F.col("load") <= max(loads, default=0))
+        return stored.where(F.col("load") <= last_load)
+
+
+@dataclass
+class PendingLoad:
+    """A load that leaves the table unchanged unless ``commit`` runs to its end."""
+
+    table: WarehouseTable
+    history_folder: str
+    rows_folder: str
+    has_history: bool = False
+
+    def record(self, history: DataFrame) -> DataFrame:
+        """Store what becomes of each file, and return the stored rows."""
+        self.has_history = True
+        return files.overwrite_parquet(history.select(*HISTORY_TYPES), self.history_folder)
+
+    def commit(self, rows: DataFrame) -> None:
+        """Write the rows in the table's types, with their origin if they have one."""
+        spark = self.table.spark
+        if not self.has_history and files.exists(spark, self.history_folder):
+            # An abandoned load left this behind, and its files must not come to count as loaded.
+            self.record(files.no_rows(spark, ddl(HISTORY_TYPES)))
+        origin = [name for name in ORIGIN_TYPES if name in rows.columns]
+        typed = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in self.table.types.items())
+        files.overwrite_parquet(rows.selectExpr(*origin, *typed), self.rows_folder)
+        self.table.register()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.functions.logic import present
-from rooftally.functions.parsing import as_text
+from rooftally.functions.parsing import empty_as_null
 from rooftally.operators.cleaning import clean_typed
 from rooftally.streaming.running import for_each_batch, read_batches, write_batch
 
@@ -42,7 +42,7 @@ class CleaningStream:
 
     def _clean_batch(self, rows: DataFrame, batch_id: int) -> None:
         staged = write_batch(clean_typed(rows), f"{self.home}/staged", batch_id)
-        seen = rows.groupBy(as_text("state_code").alias("state_code")).agg(F.count("*").alias("rows_seen"))
+        seen = rows.groupBy(empty_as_null(F.col("state_code")).alias("state_code")).agg(F.count("*").alias("rows_seen"))
         kept = staged.groupBy("state_code").agg(
             F.count("*").alias("rows_staged"),
             F.count_if(~present("period_begin", "period_end")).alias("undated_rows"),

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.functions.keys import STAGE_PREFIX, is_data_file
-from rooftally.jobs.load import load
+from rooftally.jobs.load import last_outcomes, load
 from rooftally.operators.inventory import PUT
-from rooftally.operators.versions import greatest_rows
 from rooftally.sources.folder_stage import FolderStage
 from rooftally.sources.stage import BY_NAME, Matching, Stage
 from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming.running import for_each_batch, read_batches, write_batch
 
+_ANNOUNCED = "object_key string, first_put timestamp_ntz"
+
 
 def watch_folder(
     stage: FolderStage,
@@ -52,10 +53,9 @@ class NoticeFeed:
 
     def history(self) -> DataFrame:
         """Per announced file: its ``first_put``, and the ``status`` and ``rows_loaded`` of its last try."""
-        announced = read_batches(self.table.spark, f"{self.home}/announced", "object_key string, first_put timestamp_ntz")
-        tries = self.table.history().select("object_key", "load", "status", "rows_loaded")
+        announced = read_batches(self.table.spark, f"{self.home}/announced", _ANNOUNCED)
         first_puts = announced.groupBy("object_key").agg(F.min("first_put").alias("first_put"))
-        return first_puts.join(greatest_rows(tries, ["object_key"], ["load"]), "object_key").drop("load")
+        return first_puts.join(last_outcomes(self.table).select("object_key", "status", "rows_loaded"), "object_key")
 
     def _load_batch(self, puts: DataFrame, batch_id: int) -> None:
         files = puts.groupBy("object_key").agg(F.min("event_time").alias("first_put"))

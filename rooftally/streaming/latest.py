@@ -1,8 +1,8 @@
 """Keeping the newest row of each observation, and totals over those rows, while publications arrive.
 
 A revision may come at any time, so no watermark could ever expire this state. It is kept in a
-Parquet table with one folder per month instead of a state store, and a batch rewrites only the
-months that it touches.
+plain Parquet table with one folder per year instead of a state store, and a batch reads and
+rewrites only the years that it touches.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rooftally.functions.calendar import month_start
 from rooftally.functions.logic import present
 from rooftally.functions.measures import is_positive, weighted_mean
 from rooftally.operators.versions import greatest_rows
@@ -20,7 +19,7 @@ from rooftally.schema import CORE_TYPES, OBSERVATION, ddl
 from rooftally.sources import files
 from rooftally.streaming.running import for_each_batch
 
-MONTH_FOLDER = "period_month"
+YEAR_FOLDER = "period_year"
 
 _SALE_KEYS = ("state_code", *OBSERVATION)
 _SALE_TYPES = {name: CORE_TYPES[name] for name in (*_SALE_KEYS, "last_updated", "median_sale_price", "homes_sold")}
@@ -33,16 +32,19 @@ _TOTAL_TYPES = {
 }
 
 
-def _write_months(rows: DataFrame, folder: str) -> None:
-    files.overwrite_partitions(rows.withColumn(MONTH_FOLDER, month_start("period_begin")), folder, MONTH_FOLDER)
+def _write_years(rows: DataFrame, folder: str) -> None:
+    files.overwrite_partitions(rows.withColumn(YEAR_FOLDER, F.year("period_begin")), folder, YEAR_FOLDER)
 
 
-def _read_months(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
-    return files.read_parquet(spark, folder, ddl({**types, MONTH_FOLDER: "date"}))
+def _read_years(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
+    return files.read_parquet(spark, folder, ddl({**types, YEAR_FOLDER: "int"}))
 
 
 class LatestRows:
-    """A table under ``home`` with one row per key: the last published, then the greatest."""
+    """The table ``<home>/table``, with one row per key: the last published, then the greatest.
+
+    Rows without a key or a time of publication are ignored.
+    """
 
     def __init__(
         self,
@@ -51,8 +53,12 @@ class LatestRows:
         keys: Sequence[str] = OBSERVATION,
         types: Mapping[str, str] = CORE_TYPES,
     ):
-        self.spark, self.home, self.keys, self.types = spark, home, keys, types
-        self._table, self._pending = f"{home}/table", f"{home}/pending"
+        self.spark = spark
+        self.home = home
+        self.keys = keys
+        self.types = types
+        self._table = f"{home}/table"
+        self._pending = f"{home}/pending"
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """Merge each micro-batch of a stream into the table."""
@@ -60,53 +66,53 @@ class LatestRows:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return _read_months(self.spark, self._table, self.types).drop(MONTH_FOLDER)
+        return _read_years(self.spark, self._table, self.types).drop(YEAR_FOLDER)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge rows in, and return the full new content of the months that they touch.
+        """Merge rows in, and return the full new content of the years that they touch.
 
         The result does not depend on the order of merges, and repeating one changes nothing.
-        Merged months are written aside before they replace the stored ones, so a merge that is
+        Merged years are written aside before they replace the stored ones, so a merge that is
         cut short while replacing them is finished by the next.
         """
         self._publish_pending()
         rows = rows.where(present(*self.keys, "period_begin", "last_updated")).select(*self.types)
-        months = [month for (month,) in rows.select(month_start("period_begin")).distinct().collect()]
-        stored = _read_months(self.spark, self._table, self.types).where(F.col(MONTH_FOLDER).isin(months))
-        merged = greatest_rows(stored.drop(MONTH_FOLDER).unionByName(rows), self.keys, ["last_updated"])
-        merged = files.overwrite_parquet(merged, self._pending)
+        (years,) = rows.agg(F.collect_set(F.year("period_begin"))).first()
+        stored = _read_years(self.spark, self._table, self.types).where(F.col(YEAR_FOLDER).isin(years))
+        newest = greatest_rows(stored.drop(YEAR_FOLDER).unionByName(rows), self.keys, ["last_updated"])
+        merged = files.overwrite_parquet(newest, self._pending)
         self._publish_pending()
         return merged
 
     def _publish_pending(self) -> None:
         published = f"{self._pending}/_PUBLISHED"
         if files.is_complete(self.spark, self._pending) and not files.exists(self.spark, published):
-            _write_months(files.read_parquet(self.spark, self._pending, ddl(self.types)), self._table)
+            _write_years(files.read_parquet(self.spark, self._pending, ddl(self.types)), self._table)
             files.write_marker(self.spark, published)
 
 
 @dataclass(frozen=True)
 class StateMonthTotals:
-    """Sales per state and period under ``home``, in which a revised figure replaces the earlier one."""
+    """Sales per state and period in ``<home>/totals``, where a revised figure replaces the earlier one."""
 
     spark: SparkSession
     home: str
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
-        """Bring the totals up to date with each micro-batch of a stream."""
+        """Bring the totals up to date with each micro-batch. Only rows with a price and sales count."""
         sales = updates.where(is_positive("median_sale_price") & is_positive("homes_sold"))
         return for_each_batch(sales.select(*_SALE_TYPES), self._add_batch, f"{self.home}/checkpoint")
 
     def read(self) -> DataFrame:
         """The stored totals."""
-        return _read_months(self.spark, f"{self.home}/totals", _TOTAL_TYPES).drop(MONTH_FOLDER)
+        return _read_years(self.spark, f"{self.home}/totals", _TOTAL_TYPES).drop(YEAR_FOLDER)
 
     def _add_batch(self, sales: DataFrame, _: int) -> None:
-        # Summing the touched months afresh, unlike adding differences, is safe to repeat and never drifts.
+        # Summing the touched years afresh, unlike adding differences, is safe to repeat and never drifts.
         current = LatestRows(self.spark, f"{self.home}/sales", _SALE_KEYS, _SALE_TYPES).merge(sales)
         totals = current.groupBy("state_code", "period_begin").agg(
             F.count("*").alias("observations"),
             F.sum("homes_sold").alias("homes_sold"),
             weighted_mean("median_sale_price", "homes_sold").alias("weighted_price"),
         )
-        _write_months(totals, f"{self.home}/totals")
+        _write_years(totals, f"{self.home}/totals")

@@ -1,4 +1,8 @@
-"""Streams that watch for trouble: large price revisions, and a slow or repetitive notice feed."""
+"""Streams that watch for trouble: large price revisions, and a slow or repetitive notice feed.
+
+Neither uses a stream's ``dropDuplicates`` or a stream-to-table join. Both send every row of a key
+to one task, and adaptive execution does not split them as it does in a batch.
+"""
 
 from dataclasses import dataclass
 
@@ -8,50 +12,67 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.functions.calendar import seconds_between
 from rooftally.functions.measures import is_positive
+from rooftally.operators.skew import Lookup
 from rooftally.operators.versions import greatest_rows, is_versioned
-from rooftally.schema import OBSERVATION
-from rooftally.sources.files import overwrite_parquet, read_parquet
-from rooftally.sources.scratch import materialize
-from rooftally.streaming.running import for_each_batch
+from rooftally.schema import CORE_TYPES, OBSERVATION, ddl
+from rooftally.sources.files import overwrite_parquet
+from rooftally.streaming.running import for_each_batch, read_batches, write_batch
+
+_ALERT_KEY_TYPES = {name: CORE_TYPES[name] for name in (*OBSERVATION, "last_updated")} | {"new_price": "double"}
+_ALERT_TYPES = _ALERT_KEY_TYPES | {"stored_price": "double", "price_ratio": "double"}
+
+_BLOCK_KEY_TYPES = {"hour_start": "timestamp_ntz", "event_name": "string", "id_block": "bigint"}
+_COUNT_TYPES = {"deliveries": "bigint", "event_count": "bigint", "late_deliveries": "bigint"}
+_FIGURE_TYPES = _COUNT_TYPES | {"max_delay_seconds": "double"}
 
-_ALERTS = """table_id bigint, property_type_id int, period_begin date, last_updated timestamp_ntz,
-    new_price double, stored_price double, price_ratio double"""
-_HOURS = """hour_start timestamp_ntz, event_name string, deliveries bigint, event_count bigint,
-    late_deliveries bigint, max_delay_seconds double"""
+# Events are told apart within blocks of 2**10 consecutive ids, which bounds each entry of the state.
+ID_BLOCK_BITS = 10
 
 
 def _prices(rows: DataFrame, time_name: str, price_name: str) -> DataFrame:
     priced = rows.where(is_versioned() & is_positive("median_sale_price"))
-    return priced.select(*OBSERVATION, F.col("last_updated").alias(time_name), F.col("median_sale_price").alias(price_name))
+    return priced.selectExpr(*OBSERVATION, f"last_updated AS {time_name}", f"median_sale_price AS {price_name}")
 
 
 @dataclass(frozen=True)
 class RevisionAlerts:
-    """Appends an alert under ``home`` when a later publication moves a price by over one part in ``one_in``."""
+    """Appends to ``<home>/alerts`` when a later publication moves a price by over one part in ``one_in``."""
 
     spark: SparkSession
     home: str
     one_in: int = 10
 
     def follow(self, updates: DataFrame, facts: DataFrame) -> DataStreamWriter:
-        """Check a stream of updates against each observation's newest row in the unchanging ``facts``.
+        """Check a stream of updates against each observation's newest priced row in the unchanging ``facts``.
 
-        Repeats are dropped after the filter, so the state holds alerts only, not every update.
+        An observation that is not stored never alerts, and an update that is sent again alerts once.
         """
-        stored = materialize(greatest_rows(_prices(facts, "stored_at", "stored_price"), OBSERVATION, ["stored_at"]))
-        new_price, stored_price = F.col("new_price"), F.col("stored_price")
-        alerts = (
-            _prices(updates, "last_updated", "new_price")
-            .join(stored, list(OBSERVATION))
-            .where((F.col("last_updated") > F.col("stored_at")) & (self.one_in * F.abs(new_price - stored_price) > stored_price))
-            .dropDuplicates([*OBSERVATION, "last_updated", "new_price"])
-            .select(*OBSERVATION, "last_updated", new_price, stored_price, (new_price / stored_price).alias("price_ratio"))
-        )
-        return alerts.writeStream.format("parquet").options(path=f"{self.home}/alerts", checkpointLocation=f"{self.home}/checkpoint")
+        newest = greatest_rows(_prices(facts, "stored_at", "stored_price"), OBSERVATION, ["stored_at"])
+        stored = Lookup(newest, OBSERVATION)
+
+        def check_batch(prices: DataFrame, batch_id: int) -> None:
+            earlier = read_batches(self.spark, self._folder, ddl(_ALERT_TYPES), before=batch_id)
+            alerts = self._large_moves(stored.attach(prices))
+            write_batch(alerts.join(earlier, list(_ALERT_KEY_TYPES), "left_anti"), self._folder, batch_id)
+
+        return for_each_batch(_prices(updates, "last_updated", "new_price"), check_batch, f"{self.home}/checkpoint")
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return read_parquet(self.spark, f"{self.home}/alerts", _ALERTS)
+        return read_batches(self.spark, self._folder, ddl(_ALERT_TYPES))
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.home}/alerts"
+
+    def _large_moves(self, compared: DataFrame) -> DataFrame:
+        new_price, stored_price = F.col("new_price"), F.col("stored_price")
+        return (
+            compared.where(F.col("last_updated") > F.col("stored_at"))
+            .where(self.one_in * F.abs(new_price - stored_price) > stored_price)
+            .select(*_ALERT_KEY_TYPES, stored_price, (new_price / stored_price).alias("price_ratio"))
+            .distinct()
+        )
 
 
 @dataclass(frozen=True)
@@ -63,30 +84,31 @@ class NoticeMonitor:
     late_after_seconds: int = 3600
 
     def follow(self, notices: DataFrame) -> DataStreamWriter:
-        """Count a stream of notices. There is no watermark: late deliveries are what is being watched.
+        """Count a stream of notices, and store the figures that each micro-batch changes.
 
-        A stream cannot count distinct values, so each event's first delivery is picked out and
-        counted beside the deliveries themselves.
+        There is no watermark, because late deliveries are what is being watched.
         """
-        hourly = notices.withColumn("hour_start", F.window("event_time", "1 hour")["start"])
         delay = seconds_between(F.col("event_time"), F.col("received_at"))
-        deliveries = hourly.select("hour_start", "event_name", delay.alias("delay"))
-        events = hourly.select("hour_start", "event_name", "notice_id").dropDuplicates()
-        figures = (
-            deliveries.unionByName(events, allowMissingColumns=True)
-            .groupBy("hour_start", "event_name")
-            .agg(
-                F.count("delay").alias("deliveries"),
-                F.count("notice_id").alias("event_count"),
-                F.count_if(F.col("delay") > self.late_after_seconds).alias("late_deliveries"),
-                F.max("delay").alias("max_delay_seconds"),
-            )
+        blocks = notices.groupBy(
+            F.window("event_time", "1 hour"), "event_name", F.shiftright("notice_id", ID_BLOCK_BITS).alias("id_block")
+        ).agg(
+            F.count("*").alias("deliveries"),
+            F.size(F.collect_set("notice_id")).cast("bigint").alias("event_count"),
+            F.count_if(delay > self.late_after_seconds).alias("late_deliveries"),
+            F.max(delay).alias("max_delay_seconds"),
         )
-        return for_each_batch(figures, self._store, f"{self.home}/checkpoint").outputMode("complete")
+        changed = blocks.withColumn("hour_start", F.col("window.start")).drop("window")
+        return for_each_batch(changed, self._store, f"{self.home}/checkpoint").outputMode("update")
 
     def read(self) -> DataFrame:
-        """The figures after the latest micro-batch."""
-        return read_parquet(self.spark, f"{self.home}/hours", _HOURS)
+        """Per hour and event name so far: deliveries, distinct events, late deliveries and the longest delay."""
+        stored = read_batches(self.spark, f"{self.home}/figures", ddl(_BLOCK_KEY_TYPES | _FIGURE_TYPES))
+        # A block's figures only ever rise, so its greatest are its latest.
+        blocks = stored.groupBy(*_BLOCK_KEY_TYPES).agg(*(F.max(name).alias(name) for name in _FIGURE_TYPES))
+        return blocks.groupBy("hour_start", "event_name").agg(
+            *(F.sum(name).alias(name) for name in _COUNT_TYPES), F.max("max_delay_seconds").alias("max_delay_seconds")
+        )
 
-    def _store(self, figures: DataFrame, _: int) -> None:
-        overwrite_parquet(figures, f"{self.home}/hours")
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        # A stateful batch must be computed even if it was stored before, or its state is not saved.
+        overwrite_parquet(changed, f"{self.home}/figures/batch={batch_id}")

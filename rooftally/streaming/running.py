@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.sources.files import is_complete, overwrite_parquet, read_parquet
@@ -29,9 +30,12 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     The folder belongs to one checkpoint: a new checkpoint numbers its batches from 0 again.
     """
     spark, subfolder = rows.sparkSession, f"{folder}/batch={batch_id}"
-    return read_parquet(spark, subfolder, rows.schema) if is_complete(spark, subfolder) else overwrite_parquet(rows, subfolder)
+    if is_complete(spark, subfolder):
+        return read_parquet(spark, subfolder, rows.schema)
+    return overwrite_parquet(rows, subfolder)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows that ``write_batch`` has stored in a folder."""
-    return read_parquet(spark, folder, schema).drop("batch")
+def read_batches(spark: SparkSession, folder: str, schema: str, *, before: int | None = None) -> DataFrame:
+    """The rows that ``write_batch`` has stored in a folder: all, or those of batches ``before`` an id."""
+    rows = read_parquet(spark, folder, f"{schema}, batch bigint")
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
