@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.jobs.clean import clean_to_stage
-from rooftally.jobs.load import ON_ERROR, load
+import rooftally
+from rooftally.jobs.clean import archive_extract, clean_to_stage, clean_with_quarantine
+from rooftally.jobs.load import ON_ERROR, compact, last_outcomes, load, reload_timestamp_files
 from rooftally.jobs.monthly import run_month
 from rooftally.jobs.refresh import backfill
 from rooftally.operators.cleaning import READINGS
 from rooftally.operators.validation import schema_issues, value_errors
-from rooftally.plans import extracts, models, publications, reports, stage, streams, warehouse
+from rooftally.plans import named_queries
+from rooftally.reports.dashboard import live_tiles
 from rooftally.schema import WAREHOUSE_TYPES
 from rooftally.session import build_session
 from rooftally.sources.extracts import read_extract, read_lines
 from rooftally.sources.folder_stage import FolderStage
+from rooftally.sources.scratch import materialize
 from rooftally.sources.stage import BY_NAME, BY_POSITION, BY_PROJECTION
 from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming.feeds import watch_folder
@@ -26,14 +29,18 @@ from rooftally.streaming.running import drain
 MATCHINGS = {"name": BY_NAME, "projection": BY_PROJECTION, "position": BY_POSITION}
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``rooftally.plans``, by name."""
-    return {
-        name: function
-        for module in (extracts, stage, warehouse, streams, publications, reports, models)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def _table(spark: SparkSession, args: argparse.Namespace) -> WarehouseTable:
+    return WarehouseTable(spark, args.table, args.name)
+
+
+def _show_outcomes(history: DataFrame, args: argparse.Namespace) -> None:
+    history.groupBy("status").sum("rows_staged", "rows_loaded").show()
+    history.where("status <> 'loaded'").select("object_key", "reason").show(args.show, truncate=False)
+
+
+def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land, clean and load one month's extract, and check the counts."""
+    print(run_month(read_extract(spark, args.raw), args.home, _table(spark, args), args.run_id, replace=args.replace))
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,62 +48,91 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     print(clean_to_stage(spark, args.raw, args.staged, args.reading))
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the staged files that the table does not hold yet."""
-    source, table = FolderStage(spark, args.staged), WarehouseTable(spark, args.table, args.name)
-    history = load(source, table, MATCHINGS[args.match], on_error=args.on_error, replace=args.replace)
-    history.groupBy("status").sum("rows_staged", "rows_loaded").show()
-    history.where("status <> 'loaded'").select("object_key", "reason").show(args.show, truncate=False)
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean a gzipped extract, and keep the dropped rows with their reasons."""
+    rejected = clean_with_quarantine(materialize(read_extract(spark, args.raw)), args.staged, args.target)
+    reasons = rejected.groupBy("missing_columns", "malformed_columns").count()
+    reasons.orderBy("count", ascending=False).show(args.show, truncate=False)
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load staged files as they appear."""
-    source, table = FolderStage(spark, args.staged), WarehouseTable(spark, args.table, args.name)
-    feed = watch_folder(source, table, args.checkpoint, MATCHINGS[args.match])
-    if args.every:
-        feed.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        drain(feed)
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep all columns of a gzipped extract as Parquet."""
+    archive_extract(spark, args.raw, args.target)
+
+
+def _list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the staged files that a load would take."""
+    FolderStage(spark, args.staged).listing().show(args.show, truncate=False)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show why a load would skip staged files, without loading anything."""
-    source = FolderStage(spark, args.staged)
-    schema_issues(source.inventory()).show(args.show, truncate=False)
-    value_errors(source.open(None, MATCHINGS[args.match], WAREHOUSE_TYPES).records).show(args.show, truncate=False)
+    stage = FolderStage(spark, args.staged)
+    schema_issues(stage.inventory()).show(args.show, truncate=False)
+    value_errors(stage.open(None, MATCHINGS[args.match], WAREHOUSE_TYPES).records).show(args.show, truncate=False)
 
 
-def _list(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the staged files that a load would take."""
-    FolderStage(spark, args.staged).listing().show(args.show, truncate=False)
+def _create(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the table, or reset it to empty."""
+    _table(spark, args).create()
 
 
-def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land, clean and load one month's extract, and check the counts."""
-    table = WarehouseTable(spark, args.table, args.name)
-    print(run_month(read_extract(spark, args.raw), args.home, table, args.run_id, replace=args.replace))
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the staged files that the table does not hold yet."""
+    stage, table = FolderStage(spark, args.staged), _table(spark, args)
+    _show_outcomes(load(stage, table, MATCHINGS[args.match], on_error=args.on_error, replace=args.replace), args)
+
+
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the staged files that were skipped for holding their periods as timestamps."""
+    stage = FolderStage(spark, args.staged)
+    _show_outcomes(reload_timestamp_files(stage, stage.inventory(), _table(spark, args)), args)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load staged files as they appear."""
+    feed = watch_folder(FolderStage(spark, args.staged), _table(spark, args), args.checkpoint, MATCHINGS[args.match])
+    if args.every:
+        feed.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        drain(feed)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the table from archived extracts with differing headers."""
-    backfill(read_lines(spark, args.raw), WarehouseTable(spark, args.table, args.name)).show(args.show, truncate=False)
+    """Rebuild the table from archived extracts, and show the files that lack a column."""
+    backfill(read_lines(spark, args.raw), _table(spark, args)).show(args.show, truncate=False)
 
 
-def _create(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the table, or reset it to empty."""
-    WarehouseTable(spark, args.table, args.name).create()
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the table's loads as one, and print the folders that may then be expired."""
+    table = _table(spark, args)
+    compact(table)
+    print(*table.superseded_folders(), sep="\n")
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the table's columns, counts and first rows."""
-    table = WarehouseTable(spark, args.table, args.name)
+    table = _table(spark, args)
     table.describe().show(len(table.types), truncate=False)
     table.read().show(args.show)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how many rows were loaded, and which files are still left out and why."""
+    _show_outcomes(last_outcomes(_table(spark, args)), args)
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the dashboard's tiles for the table, the largest first."""
+    rows = _table(spark, args).read()
+    tiles = live_tiles(rows, state_code=args.state, property_type=args.property_type, year=args.year)
+    tiles.orderBy("row_count", ascending=False).show(args.show, truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    result = named_queries()[args.query](spark, args.data)
+    query = named_queries()[args.query]
+    result = query(spark, args.data, **{name: getattr(args, name) for name in _options_of(query)})
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -106,11 +142,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 ARGUMENTS = {
     "raw": {"help": "a gzipped, tab-separated file or a folder of them"},
     "staged": {"help": "the folder of staged Parquet files"},
+    "target": {"help": "the Parquet folder to replace"},
     "table": {"help": "the warehouse table's folder"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
     "home": {"help": "the folder for landed and staged files and for the runs' progress"},
     "run_id": {"help": "names the run, such as 2025-01; give it again to resume"},
-    "query": {"choices": list(named_queries()), "metavar": "query", "help": "one of: %(choices)s"},
     "data": {"help": "the folder that holds the input tables"},
     "--reading": {"choices": list(READINGS), "default": "inferred", "help": "how text is read (default: %(default)s)"},
     "--match": {"choices": list(MATCHINGS), "default": "name", "help": "how columns match (default: %(default)s)"},
@@ -118,34 +154,68 @@ ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "replace the table's content instead of appending"},
     "--name": {"help": "the table's name in the catalog"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
+    "--state": {"help": "only this state code"},
+    "--property-type": {"help": "only this property type"},
+    "--year": {"type": int, "help": "only this year"},
+    "--out-dir": {"help": "where the query keeps what it writes (default: a new scratch folder)"},
+    "--run-id": {"help": "names the run; give it again, with the same --out-dir, to resume"},
+    "--object-key": {"help": "the staged file to read (default: the largest)"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
 }
 
 COMMANDS = {
-    "clean": (_clean, "raw staged --reading"),
-    "load": (_load, "staged table --name --match --on-error --replace --show"),
-    "watch": (_watch, "staged table checkpoint --name --match --every"),
-    "validate": (_validate, "staged --match --show"),
-    "list": (_list, "staged --show"),
-    "monthly": (_monthly, "raw home table run_id --name --replace"),
-    "backfill": (_backfill, "raw table --name --show"),
-    "create": (_create, "table --name"),
-    "describe": (_describe, "table --name --show"),
-    "query": (_query, "query data --save --show"),
+    "monthly": (_monthly, ["raw", "home", "table", "run_id", "--name", "--replace"]),
+    "clean": (_clean, ["raw", "staged", "--reading"]),
+    "quarantine": (_quarantine, ["raw", "staged", "target", "--show"]),
+    "archive": (_archive, ["raw", "target"]),
+    "list": (_list, ["staged", "--show"]),
+    "validate": (_validate, ["staged", "--match", "--show"]),
+    "create": (_create, ["table", "--name"]),
+    "load": (_load, ["staged", "table", "--name", "--match", "--on-error", "--replace", "--show"]),
+    "reload": (_reload, ["staged", "table", "--name", "--show"]),
+    "watch": (_watch, ["staged", "table", "checkpoint", "--name", "--match", "--every"]),
+    "backfill": (_backfill, ["raw", "table", "--name", "--show"]),
+    "compact": (_compact, ["table", "--name"]),
+    "describe": (_describe, ["table", "--name", "--show"]),
+    "history": (_history, ["table", "--name", "--show"]),
+    "dashboard": (_dashboard, ["table", "--name", "--state", "--property-type", "--year", "--show"]),
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    parser = argparse.ArgumentParser(prog="rooftally")
+def _options_of(query: Callable) -> list[str]:
+    """A query's parameters after the session and the data folder."""
+    return list(inspect.signature(query).parameters)[2:]
+
+
+def _help_from(function: Callable) -> dict[str, str]:
+    text = inspect.getdoc(function).replace("``", "")
+    return {"help": text.splitlines()[0], "description": text}
+
+
+def _add_arguments(parser: argparse.ArgumentParser, run: Callable, arguments: Sequence[str]) -> None:
+    parser.set_defaults(run=run)
+    for argument in arguments:
+        parser.add_argument(argument, **ARGUMENTS[argument])
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rooftally", description=rooftally.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument])
-    args = parser.parse_args(argv)
+        _add_arguments(commands.add_parser(name, **_help_from(run)), run, arguments)
+
+    query_command = commands.add_parser("query", **_help_from(_query))
+    queries = query_command.add_subparsers(required=True, metavar="name", dest="query")
+    for name, query in named_queries().items():
+        options = [f"--{option.replace('_', '-')}" for option in _options_of(query)]
+        _add_arguments(queries.add_parser(name, **_help_from(query)), _query, ["data", *options, "--save", "--show"])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)

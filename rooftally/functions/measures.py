@@ -25,6 +25,11 @@ def is_positive(value: Column | str) -> Column:
     return (value > 0) & (value < math.inf)
 
 
+def has_sales() -> Column:
+    """Whether a row has a usable sale price and at least some homes sold at it."""
+    return is_positive("median_sale_price") & is_positive("homes_sold")
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(is_finite(value), _column(value))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators.cleaning import READINGS, clean_typed, core_text, rejected_rows
+from rooftally.operators.cleaning import READINGS, Reading, clean_typed, core_text, rejected_rows
 from rooftally.sources.extracts import read_extract
 from rooftally.sources.files import overwrite_parquet
 from rooftally.sources.scratch import materialize
@@ -24,11 +24,16 @@ class CleaningReport:
     staged_columns: int
 
 
-def clean_to_stage(spark: SparkSession, raw_path: str, staged_path: str, reading: str = "inferred") -> CleaningReport:
+def clean_to_stage(
+    spark: SparkSession,
+    raw_path: str,
+    staged_path: str,
+    reading: Reading = "inferred",
+) -> CleaningReport:
     """Clean the gzipped extract at ``raw_path`` and replace the Parquet folder ``staged_path``.
 
-    ``reading`` is text, inferred or typed; see ``rooftally.operators.cleaning``. The raw files are
-    decompressed once under every reading, and rows are counted while they are written.
+    The readings are described in ``rooftally.operators.cleaning``. The raw files are decompressed
+    once under each of them, and rows are counted while they are written.
     """
     clean = READINGS[reading]
     raw, before, after = read_extract(spark, raw_path), Observation(), Observation()

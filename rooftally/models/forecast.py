@@ -64,7 +64,7 @@ def forecast_sales(facts: DataFrame, test_months: int = 6) -> DataFrame:
             (F.sum(F.col("weight") * F.col("actual")) / F.sum(F.col("weight") * season)).alias("level"),
         )
     )
-    return held_out.join(levels, list(SERIES)).select(*SERIES, "month", "actual", "baseline", (F.col("level") * season).alias("forecast"))
+    return held_out.join(levels, list(SERIES)).withColumn("forecast", F.col("level") * season).drop("level")
 
 
 def _bidding_features(monthly: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def _bidding_features(monthly: DataFrame) -> DataFrame:
     angle = F.month("month") * (2 * math.pi / 12)
     features = [F.avg(margin).over(window) for window in earlier]
     features += [F.avg((margin > 0).cast("double")).over(earlier[2]), F.sin(angle), F.cos(angle)]
-    rows = monthly.select(*SERIES, "month", (F.col("actual") > 1).alias("above_list"), F.array(*features).alias("features"))
+    rows = monthly.withColumns({"above_list": F.col("actual") > 1, "features": F.array(*features)}).drop("actual")
     return rows.where(F.col("features")[0].isNotNull())
 
 
@@ -84,9 +84,10 @@ def _fit_log_odds(train: DataFrame) -> Column:
     if above in (0, months):
         # With one outcome or none there is nothing to tell apart.
         return F.lit(math.log((above + 1) / (months - above + 1)))
-    examples = train.select(F.col("above_list").cast("double").alias("label"), array_to_vector(F.col("features")).alias("features"))
+    features = F.col("features")
+    examples = train.withColumns({"label": F.col("above_list").cast("double"), "features": array_to_vector(features)})
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(examples)
-    return sum((F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    return model.intercept + sum(features[i] * float(weight) for i, weight in enumerate(model.coefficients))
 
 
 def predict_above_list(facts: DataFrame, test_months: int = 6) -> DataFrame:

@@ -1,11 +1,14 @@
 """Filling in missing measures instead of dropping their rows.
 
-A measure is modelled as the level of its series, plus the movement of its metro area in that
-month, plus a residual. Residuals of one row go together: a month with a high list price tends to
-have a high sale price too. Their covariance is learned from all rows, and predicts a row's missing
-residuals from the known ones.
+A measure is modelled as its overall mean, plus the level of its series, plus the movement of its
+metro area in that month, plus a residual. Residuals of one row go together: a month with a high
+list price tends to have a high sale price too. Their covariance is learned from all rows, and
+predicts a row's missing residuals from the known ones.
+
+Fitting carries only keys and residuals, and only incomplete rows are joined with what was fitted.
 """
 
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.logic import bit_mask, names_where, present
 from rooftally.functions.measures import finite
 from rooftally.operators.skew import Lookup
-from rooftally.schema import MEASURES, METRO, SERIES
+from rooftally.schema import MEASURES, METRO, OBSERVATION, SERIES
 from rooftally.sources.scratch import materialize, materialize_measured
 
 # Modelled as they are. All other measures vary by factors, and are modelled as log(1 + value).
@@ -38,16 +41,41 @@ class Level(NamedTuple):
     """The mean is pulled towards zero as if the group had this many more rows without a residual."""
 
 
-# In each pair, the coarse level stands in where the fine one has few values or none.
-MARKET_LEVELS = (Level(("property_type_id",), shrinkage=0.1), Level(SERIES, shrinkage=0.1))
-TIME_LEVELS = (Level(("period_begin",), shrinkage=3.0), Level((METRO, "period_begin"), shrinkage=10.0))
+# Each coarse level stands in where the fine one after it has few values or none.
+LEVELS = (
+    Level(("property_type_id",), shrinkage=0.1),
+    Level(SERIES, shrinkage=0.1),
+    Level(("period_begin",), shrinkage=3.0),
+    Level((METRO, "period_begin"), shrinkage=10.0),
+)
+
+
+@dataclass(frozen=True)
+class _Model:
+    means: dict[str, float | None]
+    effects: list[Lookup]
+    """Per level, each group's ``effect_<measure>``."""
+
+    weights: DataFrame
+    """The ``weights`` of the residuals for each bit set of ``known`` measures; at most 1,024 rows."""
+
 
+def impute_measures(typed: DataFrame) -> DataFrame:
+    """Every row, with estimates for its null, NaN and infinite measures, named in ``imputed_columns``.
 
-def _scaled(name: str) -> str:
-    """SQL for a measure on the model's scale; null where it is missing or impossible."""
+    Known values never change. A measure that no row has stays null.
+    """
+    usable = typed.withColumns({name: finite(name) for name in MEASURES})
+    rows, means = materialize_measured(usable, **{name: F.avg(_scaled(name)) for name in MEASURES})
+    complete = rows.where(present(*MEASURES)).withColumn("imputed_columns", F.lit(""))
+    return complete.unionByName(_fill(rows.where(~present(*MEASURES)), _fit(rows, means)))
+
+
+def _scaled(name: str) -> Column:
+    """A measure on the model's scale; null where it is missing or impossible."""
     if name in SHARES:
-        return f"if({name} BETWEEN 0 AND 1, {name}, NULL)"
-    return f"if({name} {'>=' if name in MAY_BE_ZERO else '>'} 0, log1p({name}), NULL)"
+        return F.expr(f"if({name} BETWEEN 0 AND 1, {name}, NULL)")
+    return F.expr(f"if({name} {'>=' if name in MAY_BE_ZERO else '>'} 0, log1p({name}), NULL)")
 
 
 def _unscaled(name: str, estimate: Column) -> Column:
@@ -55,38 +83,32 @@ def _unscaled(name: str, estimate: Column) -> Column:
     return F.when(estimate.isNotNull(), F.greatest(value, F.lit(0.0)))
 
 
-def _residual(name: str) -> str:
-    return f"(scaled_{name} - expected_{name})"
-
+def _fit(rows: DataFrame, means: dict[str, float | None]) -> _Model:
+    """Take the levels' effects out one after the other. Each measure's column holds what is left of it."""
+    residuals = rows.select(*OBSERVATION, METRO, *((_scaled(name) - means[name]).alias(name) for name in MEASURES))
+    effects = []
+    for level in LEVELS:
+        shrunk = (f"sum({name}) / (count({name}) + {level.shrinkage}D) AS effect_{name}" for name in MEASURES)
+        effects.append(Lookup(residuals.groupBy(*level.keys).agg(*map(F.expr, shrunk)), level.keys))
+        left_over = (f"{name} - zeroifnull(effect_{name}) AS {name}" for name in MEASURES)
+        residuals = effects[-1].attach(residuals, "left").selectExpr(*OBSERVATION, METRO, *left_over)
+        if level.keys == SERIES:
+            # This join shuffles on large data, so later steps should not repeat it.
+            residuals = materialize(residuals)
+    return _Model(means, effects, _learn_weights(residuals))
 
-def _add_level(rows: DataFrame, level: Level) -> DataFrame:
-    """Move each group's mean residual into its rows' ``expected_<measure>``."""
-    means = (
-        F.expr(f"sum({_residual(name)}) / (count({_residual(name)}) + {level.shrinkage}D) AS effect_{name}")
-        for name in MEASURES
-    )
-    effects = rows.groupBy(*level.keys).agg(*means)
-    refined = {f"expected_{name}": F.expr(f"expected_{name} + zeroifnull(effect_{name})") for name in MEASURES}
-    return Lookup(effects, level.keys).attach(rows, "left").withColumns(refined).select(*rows.columns)
 
-
-def _with_residuals(typed: DataFrame) -> DataFrame:
-    """Add the arrays ``expected`` and ``residuals``, and the bit set of the measures that are ``known``."""
-    usable = typed.withColumns({name: finite(name) for name in MEASURES})
-    rows, means = materialize_measured(
-        usable.withColumns({f"scaled_{name}": F.expr(_scaled(name)) for name in MEASURES}),
-        **{name: F.avg(f"scaled_{name}") for name in MEASURES},
-    )
-    rows = rows.withColumns({f"expected_{name}": F.lit(means[name]).cast("double") for name in MEASURES})
-    for coarse, fine in (MARKET_LEVELS, TIME_LEVELS):
-        # The fine join may shuffle, so its result is stored instead of being repeated by later steps.
-        rows = materialize(_add_level(_add_level(rows, coarse), fine))
-    return rows.select(
-        *typed.columns,
-        F.array(*(f"expected_{name}" for name in MEASURES)).alias("expected"),
-        F.array(*(F.expr(f"zeroifnull({_residual(name)})") for name in MEASURES)).alias("residuals"),
-        bit_mask(present(f"scaled_{name}") for name in MEASURES).alias("known"),
-    )
+def _learn_weights(residuals: DataFrame) -> DataFrame:
+    pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
+    # Unknown residuals count as zero. That damps the weights a little, and keeps the matrix valid.
+    products = F.array(*(F.expr(f"zeroifnull(sum({MEASURES[i]} * {MEASURES[j]}))") for i, j in pairs))
+    patterns = dict(residuals.groupBy(bit_mask(map(present, MEASURES)).alias("known")).agg(products).collect())
+    covariance = np.zeros((len(MEASURES), len(MEASURES)))
+    for number, (i, j) in enumerate(pairs):
+        covariance[i, j] = covariance[j, i] = sum(sums[number] for sums in patterns.values())
+    weights = [{"known": known, "weights": _residual_weights(covariance, known)} for known in patterns]
+    schema = pa.schema({"known": pa.int32(), "weights": pa.list_(pa.list_(pa.float64()))})
+    return residuals.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))
 
 
 def _residual_weights(covariance: np.ndarray, known: int) -> list[list[float]]:
@@ -99,39 +121,24 @@ def _residual_weights(covariance: np.ndarray, known: int) -> list[list[float]]:
     return weights.tolist()
 
 
-def _learn_weights(rows: DataFrame) -> DataFrame:
-    """The ``weights`` for each set of ``known`` measures that occurs. There are at most 1,024."""
-    pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
-    products = F.array(*(F.expr(f"sum(residuals[{i}] * residuals[{j}])") for i, j in pairs))
-    patterns = dict(rows.groupBy("known").agg(products).collect())
-    # Unknown residuals count as zero. That damps the weights a little, and keeps the matrix valid.
-    covariance = np.zeros((len(MEASURES), len(MEASURES)))
-    for number, (i, j) in enumerate(pairs):
-        covariance[i, j] = covariance[j, i] = sum(sums[number] for sums in patterns.values())
-    weights = [{"known": known, "weights": _residual_weights(covariance, known)} for known in patterns]
-    schema = pa.schema({"known": pa.int32(), "weights": pa.list_(pa.list_(pa.float64()))})
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))
-
+def _fill(incomplete: DataFrame, model: _Model) -> DataFrame:
+    rows = incomplete.withColumn("expected", F.lit([model.means[name] for name in MEASURES]).cast("array<double>"))
+    group_effects = F.array(*(F.zeroifnull(f"effect_{name}") for name in MEASURES))
+    refined = F.zip_with("expected", group_effects, lambda expected, effect: expected + effect)
+    for effects in model.effects:
+        rows = effects.attach(rows, "left", sized_by=incomplete).select(*incomplete.columns, refined.alias("expected"))
 
-def _estimates() -> Column:
-    """For each measure, its expected value plus the weighted residuals of the row's known measures."""
+    scaled = list(map(_scaled, MEASURES))
+    residuals = F.zip_with(F.array(*scaled), "expected", lambda value, expected: F.zeroifnull(value - expected))
+    rows = rows.withColumns({"residuals": residuals, "known": bit_mask(value.isNotNull() for value in scaled)})
 
     def estimate(expected: Column, weights: Column) -> Column:
         terms = F.zip_with(weights, "residuals", lambda weight, residual: weight * residual)
         return F.aggregate(terms, expected, lambda total, term: total + term)
 
-    return F.zip_with("expected", "weights", estimate)
-
-
-def impute_measures(typed: DataFrame) -> DataFrame:
-    """Every row, with estimates for its null, NaN and infinite measures, named in ``imputed_columns``.
-
-    Known values never change. A measure that no row has stays null.
-    """
-    rows = _with_residuals(typed)
-    weighted = rows.join(F.broadcast(_learn_weights(rows)), "known")
-    estimated = weighted.withColumn("estimates", F.when(~present(*MEASURES), _estimates()))
+    weighted = rows.join(F.broadcast(model.weights), "known")
+    estimated = weighted.withColumn("estimates", F.zip_with("expected", "weights", estimate))
     estimates = {name: F.col("estimates")[i] for i, name in enumerate(MEASURES)}
     filled = {name: F.coalesce(name, _unscaled(name, estimates[name])) for name in MEASURES}
     imputed = names_where({name: F.col(name).isNull() & estimates[name].isNotNull() for name in MEASURES})
-    return estimated.withColumns({**filled, "imputed_columns": imputed}).select(*typed.columns, "imputed_columns")
+    return estimated.withColumns({**filled, "imputed_columns": imputed}).select(*incomplete.columns, "imputed_columns")

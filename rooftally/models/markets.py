@@ -27,7 +27,9 @@ def market_features(facts: DataFrame) -> DataFrame:
         .groupBy(*SERIES)
         .agg(F.count("*").alias("row_count"), *(F.avg(name).alias(name) for name in FEATURES))
     )
-    means, overall = materialize_measured(means, mean=F.array(*map(F.avg, FEATURES)), spread=F.array(*map(F.stddev_pop, FEATURES)))
+    means, overall = materialize_measured(
+        means, mean=F.array(*map(F.avg, FEATURES)), spread=F.array(*map(F.stddev_pop, FEATURES))
+    )
     standardised = (
         (F.col(name) - mean) / spread if spread and spread > CONSTANT_BELOW * abs(mean) else F.lit(0.0)
         for name, mean, spread in zip(FEATURES, overall["mean"], overall["spread"], strict=True)
@@ -37,7 +39,7 @@ def market_features(facts: DataFrame) -> DataFrame:
 
 def comparables(facts: DataFrame, count: int = 5) -> DataFrame:
     """For each series, the ``count`` nearest other series of the same property type."""
-    points = market_features(facts).select(F.col("property_type_id").alias("group"), F.col("table_id").alias("id"), "vector")
+    points = market_features(facts).selectExpr("property_type_id AS group", "table_id AS id", "vector")
     return nearest_neighbours(points, len(FEATURES), count).select(
         F.col("id").alias("table_id"),
         F.col("group").alias("property_type_id"),
@@ -55,5 +57,6 @@ def segments(facts: DataFrame, count: int = 5, starts: int = 2) -> DataFrame:
         return markets.select(*SERIES, "row_count", F.lit(0).alias("segment"))
     markets = markets.withColumn("vector", array_to_vector(F.col("vector")))
     kmeans = KMeans(k=count, featuresCol="vector", predictionCol="segment", maxIter=100, tol=0.01)
-    best = min((kmeans.setSeed(seed).fit(markets) for seed in range(starts)), key=lambda model: model.summary.trainingCost)
+    fitted = [kmeans.setSeed(seed).fit(markets) for seed in range(starts)]
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
     return best.transform(markets).drop("vector")

@@ -31,6 +31,11 @@ def _determinant(columns: list[str]) -> Column:
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
+def _slope(predictor: str) -> Column:
+    """A predictor's coefficient, by Cramer's rule."""
+    return _determinant([TARGET if name == predictor else name for name in PREDICTORS]) / F.col("determinant")
+
+
 def _moments(facts: DataFrame, test_months: int) -> DataFrame:
     """Per property type, the count, means and covariances of its ``train`` and ``test`` rows."""
     rows = facts.where(
@@ -72,13 +77,10 @@ def fit_sale_price(facts: DataFrame, test_months: int = 6) -> DataFrame:
         & F.col("train.all_vary")
         & (determinant > COLLINEAR_BELOW * first * second * third)
     )
-    # Cramer's rule.
-    slopes = {
-        f"{name}_coef": _determinant([TARGET if other == name else other for other in PREDICTORS]) / F.col("determinant")
-        for name in PREDICTORS
-    }
+    slopes = {f"{name}_coef": _slope(name) for name in PREDICTORS}
     fitted = _moments(facts, test_months).withColumn("determinant", F.when(is_unique, determinant)).withColumns(slopes)
 
+    # A row's error is a weighted sum of its variables, so its mean and variance follow from theirs.
     weights = {TARGET: F.lit(1.0)} | {name: -F.col(f"{name}_coef") for name in PREDICTORS}
     intercept, test_level = (sum(weights[name] * F.col(part)[name] for name in VARIABLES) for part in ("train", "test"))
     test_variance = sum(weights[a] * weights[b] * _covariance("test", a, b) for a, b in product(VARIABLES, repeat=2))

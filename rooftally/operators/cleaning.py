@@ -16,6 +16,7 @@ nothing but commas.
 """
 
 from collections.abc import Iterable, Mapping
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from rooftally.functions.parsing import as_text, is_decimal, is_nan_text, parse
 from rooftally.operators.inference import inferred_types
 from rooftally.schema import CORE_COLUMNS, CORE_TYPES, DATE_COLUMNS, INTEGER_COLUMNS, MEASURES
 
+Reading = Literal["text", "inferred", "typed"]
+
 NUMBER_COLUMNS = tuple(name for name in CORE_COLUMNS if name in INTEGER_COLUMNS + MEASURES)
 
 
@@ -107,12 +110,6 @@ def rejected_rows(extract: DataFrame) -> DataFrame:
     missing = {name: ~filled(name) for name in CORE_COLUMNS}
     missing |= {name: missing[name] | is_nan_text(name) for name in MEASURES}
     malformed = {name: ~missing[name] & ~holds_number(name) for name in NUMBER_COLUMNS}
-    return (
-        extract.select(F.struct("*").alias("raw"), *_core_text_columns(extract))
-        .where(~survives_typed())
-        .select(
-            "raw.*",
-            names_where(missing).alias("missing_columns"),
-            names_where(malformed).alias("malformed_columns"),
-        )
-    )
+    rejected = extract.select(F.struct("*").alias("raw"), *_core_text_columns(extract)).where(~survives_typed())
+    reasons = names_where(missing).alias("missing_columns"), names_where(malformed).alias("malformed_columns")
+    return rejected.select("raw.*", *reasons)

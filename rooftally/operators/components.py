@@ -27,8 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merges = _merges(edges, seed=len(passes))
         passes.append(merges)
-        for _ in ("one end", "the other end"):
-            edges = merges.attach(edges).select(F.col("other").alias("node"), F.col("target").alias("other"))
+        edges = _merge_one_end(_merge_one_end(edges, merges), merges)
 
     members = _follow(passes) if passes else edges.toDF("node", "target")
     components = members.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -38,14 +37,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merges(edges: DataFrame, seed: int) -> Lookup:
     """The ``target`` that each ``node`` is merged into."""
     both_ways = edges.union(edges.select("other", "node"))
-    own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in edges.columns)
+    own, neighbour = (F.expr(f"struct(xxhash64({end}, {seed}) AS hash, {end} AS id)") for end in edges.columns)
     return Lookup(both_ways.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("target")), ["node"])
 
 
+def _merge_one_end(edges: DataFrame, merges: Lookup) -> DataFrame:
+    """Replace each ``node`` by its target and turn the edge around, so that a second call takes the other end."""
+    return merges.attach(edges).selectExpr("other AS node", "target AS other")
+
+
 def _follow(passes: list[Lookup]) -> DataFrame:
     """Each first node's last ``target``. Working backwards keeps all but the final join small."""
     later = passes[-1]
     for earlier in reversed(passes[:-1]):
         joined = later.attach(earlier.table.toDF("start", "node"), "left")
-        later = Lookup(joined.select(F.col("start").alias("node"), F.coalesce("target", "node").alias("target")), ["node"])
+        later = Lookup(joined.selectExpr("start AS node", "coalesce(target, node) AS target"), ["node"])
     return later.table

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.keys import DATA_SUFFIX, STAGE_PREFIX, SUCCESS_MARKER, file_name, folder, in_stage, is_data_file
+from rooftally.functions.keys import (
+    DATA_SUFFIX,
+    STAGE_PREFIX,
+    SUCCESS_MARKER,
+    file_name,
+    folder,
+    in_stage,
+    is_data_file,
+)
 from rooftally.operators.skew import Lookup
 
 # The bucket's names for the creation of an object by upload, and for its removal.
@@ -43,6 +51,24 @@ def largest_file(objects: DataFrame, prefix: str = STAGE_PREFIX) -> str | None:
     return first.object_key if first else None
 
 
+def overlaps(records: DataFrame, prefix: str = STAGE_PREFIX) -> DataFrame:
+    """Per data file: its rows, and how many of them a file with a smaller key also holds, text for text.
+
+    A ``redundant`` file has no row of its own. Only digests of the rows are shuffled, and each is
+    credited to the first file that has it, so files are never compared in pairs.
+    """
+    digests = records.where(is_data_file(prefix)).select("object_key", F.unhex(F.sha2("payload", 256)).alias("digest"))
+    holders = digests.groupBy("digest", "object_key").agg(F.count("*").alias("own"))
+    first_holders = holders.groupBy("digest").agg(F.min(F.struct("object_key", "own")).alias("first"))
+    counts = _record_counts(digests).unionByName(first_holders.select("first.*"), allowMissingColumns=True)
+    own = F.zeroifnull(F.sum("own"))
+    return counts.groupBy("object_key").agg(
+        F.sum("records").alias("row_count"),
+        (F.sum("records") - own).alias("repeated_rows"),
+        (own == 0).alias("redundant"),
+    )
+
+
 def reconcile(objects: DataFrame, notices: DataFrame, records: DataFrame, prefix: str = STAGE_PREFIX) -> DataFrame:
     """Compare the data files in the stage with those that notices speak of.
 

@@ -8,19 +8,25 @@ Work per point is bounded by the size of a cell. Identical points, which no cut
 once for all of them, and only the few with the smallest ids can be anyone's neighbour.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.functions.arrays import index_of
 from rooftally.operators.distances import closest_residents
 from rooftally.operators.skew import Lookup
 from rooftally.sources.scratch import materialize
 
-CELL_POINTS = 512
+CELL_POINTS = 1024
 MAX_PARTS_PER_CUT = 8
 
 # A crowded cell is cut at a choice among this many quantiles.
 _QUANTILES = 64
 
+_CELL = ["group", "cell"]
+_POINT = ["group", "id"]
+
 
 def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_points: int = CELL_POINTS) -> DataFrame:
     """The ``count`` nearest other points of each point's group, by Euclidean distance and then by id.
@@ -28,37 +34,39 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_poin
     ``points`` has a non-null ``group``, a bigint ``id`` that is unique within it, and a finite
     ``vector``; it is read twice. Gives ``group``, ``id``, ``rank``, ``other_id`` and ``distance``.
     """
+    # One more than asked for, because a point also finds itself.
     wanted = count + 1
-    copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id"))
-    candidates = points.withColumn("copy", copy).where(F.col("copy") <= wanted).withColumn("cell", F.lit(""))
-    placed, levels = _cut_into_cells(materialize(candidates), dimensions, max(cell_points, wanted))
-
-    packed = F.collect_list(F.struct("id", "vector"))
-    is_seeker = F.col("copy") == 1
-    cells = placed.groupBy("group", "cell").agg(
-        packed.alias("residents"), F.collect_list(F.when(is_seeker, F.struct("id", "vector"))).alias("seekers")
+    by_vector = Lookup(_nearest_to_vectors(points, dimensions, wanted, max(cell_points, wanted)), ["group", "vector"])
+    others = F.slice(F.filter("nearest", lambda other: other["other_id"] != F.col("id")), 1, count)
+    ranked = by_vector.attach(points).select(*_POINT, F.posexplode(others).alias("index", "other"))
+    return ranked.select(*_POINT, (F.col("index") + 1).alias("rank"), "other.other_id", "other.distance")
+
+
+def _first_few(rows: DataFrame, keys: list[str], order: list[str], count: int) -> DataFrame:
+    """The first rows of each key, with their ``place``. Spark cuts in every task before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _nearest_to_vectors(points: DataFrame, dimensions: int, wanted: int, cell_points: int) -> DataFrame:
+    """Per ``group`` and distinct ``vector``, the ``nearest`` points in order."""
+    candidates = _first_few(points, ["group", "vector"], ["id"], wanted)
+    placed, levels = _cut_into_cells(candidates, dimensions, cell_points)
+    is_seeker, point = F.col("place") == 1, F.struct("id", "vector")
+    seekers = placed.where(is_seeker).drop("place")
+    cells = placed.groupBy(*_CELL).agg(
+        F.collect_list(point).alias("residents"), F.collect_list(F.when(is_seeker, point)).alias("seekers")
     )
-    seekers = placed.where(is_seeker).drop("copy")
     found = closest_residents(cells, wanted)
     if levels:
         found = materialize(found)
-        reach = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(float("inf"))
-        visits = _cells_in_reach(seekers.join(found.groupBy("group", "id").agg(reach.alias("reach")), ["group", "id"]), levels)
+        visits = _cells_in_reach(_with_tight_reach(seekers, found, wanted), levels)
         # Visitors are packed by the cell they come from, so a much-visited cell gets many small blocks.
-        visitors = visits.groupBy("group", "cell", "home").agg(packed.alias("seekers"))
-        found = found.union(closest_residents(visitors.join(cells.drop("seekers"), ["group", "cell"]), wanted))
-
-    place = F.row_number().over(Window.partitionBy("group", "id").orderBy("distance", "other_id"))
-    nearest = (
-        found.withColumn("place", place)
-        .where(F.col("place") <= wanted)
-        .groupBy("group", "id")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "other_id"))).alias("nearest"))
-    )
-    by_vector = Lookup(seekers.join(nearest, ["group", "id"]).select("group", "vector", "nearest"), ["group", "vector"])
-    others = F.slice(F.filter("nearest", lambda other: other["other_id"] != F.col("id")), 1, count)
-    ranked = by_vector.attach(points).select("group", "id", F.posexplode(others).alias("index", "other"))
-    return ranked.select("group", "id", (F.col("index") + 1).alias("rank"), "other.other_id", "other.distance")
+        visitors = visits.groupBy(*_CELL, "home").agg(F.collect_list(point).alias("seekers"))
+        found = found.union(closest_residents(visitors.join(cells.drop("seekers"), _CELL), wanted))
+    best = _first_few(found, _POINT, ["distance", "other_id"], wanted).groupBy(*_POINT)
+    nearest = best.agg(F.sort_array(F.collect_list(F.struct("distance", "other_id"))).alias("nearest"))
+    return seekers.join(nearest, _POINT).select("group", "vector", "nearest")
 
 
 def _part(position: Column) -> Column:
@@ -67,33 +75,62 @@ def _part(position: Column) -> Column:
 
 
 def _cut_into_cells(points: DataFrame, dimensions: int, cell_points: int) -> tuple[DataFrame, list[Lookup]]:
-    """Give each point its ``cell``, a path of part numbers, and return the cuts made at each level."""
+    """Give each point its ``cell``, a path of part numbers, and return the cuts made at each level.
+
+    A point also gets a first ``reach``: the diagonal of the last crowded cell that held it.
+    """
+    points = materialize(points.withColumns({"cell": F.lit(""), "reach": F.lit(math.inf)}))
+    levels = []
+    while (crowded := _crowded_cells(points, dimensions, cell_points)).row_count:
+        levels.append(_choose_cuts(points, crowded, cell_points))
+        part = F.when(F.col("axis").isNotNull(), _part(F.get("vector", "axis")))
+        narrowed = {"cell": F.concat_ws("/", "cell", part), "reach": F.coalesce("diagonal", "reach")}
+        points = materialize(levels[-1].attach(points, "left").withColumns(narrowed).select(*points.columns))
+    return points, levels
+
+
+def _crowded_cells(points: DataFrame, dimensions: int, cell_points: int) -> Lookup:
+    """Each cell with too many points: its ``size``, ``diagonal``, widest ``axis``, and range on that axis."""
     axes = [F.col("vector")[axis] for axis in range(dimensions)]
+    boxes = points.groupBy(*_CELL).agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.min, axes)).alias("lows"),
+        F.array(*map(F.max, axes)).alias("highs"),
+    )
+    widths = F.zip_with("highs", "lows", lambda high, low: high - low)
+    axis = index_of(widths, F.array_max(widths))
+    crowded = boxes.where(F.col("size") > cell_points).select(
+        *_CELL,
+        "size",
+        F.sqrt(F.aggregate(widths, F.lit(0.0), lambda total, width: total + width * width)).alias("diagonal"),
+        axis.alias("axis"),
+        F.get("lows", axis).alias("low"),
+        F.get("highs", axis).alias("high"),
+    )
+    return Lookup(crowded, _CELL)
+
+
+def _choose_cuts(points: DataFrame, crowded: Lookup, cell_points: int) -> Lookup:
+    """For each crowded cell, the ``cuts`` on its axis that leave parts of about equal size."""
     fractions = F.expr(f"array({', '.join(f'{i / _QUANTILES}D' for i in range(_QUANTILES))})")
-    levels = []
-    while True:
-        sizes = points.groupBy("group", "cell").agg(
-            F.count("*").alias("size"), F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")
-        )
-        widths = F.zip_with("high", "low", lambda high, low: high - low)
-        axis = F.array_position(widths, F.array_max(widths)).cast("int") - 1
-        crowded = sizes.where(F.col("size") > cell_points).withColumn("axis", axis)
-        crowded = Lookup(crowded.withColumns({end: F.get(end, "axis") for end in ("low", "high")}), ["group", "cell"])
-        if not crowded.row_count:
-            return points, levels
-
-        position = F.get("vector", "axis")
-        quantiles = crowded.attach(points).groupBy(*crowded.table.columns)
-        quantiles = quantiles.agg(F.percentile_approx(position, fractions, 1_000).alias("quantiles"))
-        # Aiming below the limit saves a further level when the quantiles are a little off.
-        parts = F.least(F.ceil(F.col("size") / (0.8 * cell_points)), F.lit(MAX_PARTS_PER_CUT))
-        chosen = F.transform(F.sequence(F.lit(1), parts - 1), lambda i: F.get("quantiles", (i * _QUANTILES / parts).cast("int")))
-        # A cut at the highest value would part nothing; the middle of the range always does.
-        middle = F.col("low") + (F.col("high") - F.col("low")) / 4
-        cuts = F.array_distinct(F.transform(chosen, lambda cut: F.when(cut < F.col("high"), cut).otherwise(middle)))
-        levels.append(Lookup(quantiles.select("group", "cell", "axis", cuts.alias("cuts")), ["group", "cell"]))
-        cell = F.concat_ws("/", "cell", F.when(F.col("axis").isNotNull(), _part(position)))
-        points = materialize(levels[-1].attach(points, "left").withColumn("cell", cell).select(*points.columns))
+    cells = crowded.attach(points).groupBy(*crowded.table.columns)
+    quantiles = cells.agg(F.percentile_approx(F.get("vector", "axis"), fractions, 1_000).alias("quantiles"))
+    # Aiming below the limit saves a further level when the quantiles are a little off.
+    parts = F.least(F.ceil(F.col("size") / (0.8 * cell_points)), F.lit(MAX_PARTS_PER_CUT))
+
+    def cut(number: Column) -> Column:
+        quantile = F.get("quantiles", (number * _QUANTILES / parts).cast("int"))
+        # A cut at the highest value would part nothing, while one low in the range always does.
+        return F.when(quantile < F.col("high"), quantile).otherwise(F.expr("low + (high - low) / 4"))
+
+    cuts = F.array_distinct(F.transform(F.sequence(F.lit(1), parts - 1), cut))
+    return Lookup(quantiles.select(*_CELL, "diagonal", "axis", cuts.alias("cuts")), _CELL)
+
+
+def _with_tight_reach(seekers: DataFrame, found: DataFrame, wanted: int) -> DataFrame:
+    """Shorten the ``reach`` of the seekers that found enough points in their own cell."""
+    farthest = found.groupBy(*_POINT).agg(F.when(F.count("*") >= wanted, F.max("distance")).alias("farthest"))
+    return seekers.join(farthest, _POINT).withColumn("reach", F.least("reach", "farthest")).drop("farthest")
 
 
 def _cells_in_reach(seekers: DataFrame, levels: list[Lookup]) -> DataFrame:

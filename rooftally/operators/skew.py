@@ -78,11 +78,14 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self._fits_broadcast = (size["bytes"] or 0) <= limit
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti."""
+    def attach(self, rows: DataFrame, how: str = "inner", *, sized_by: DataFrame | None = None) -> DataFrame:
+        """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti.
+
+        If ``rows`` are costly to compute, hot keys are looked for in ``sized_by``, a scan with the same keys.
+        """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot = find_hot_keys(rows, self.keys)
+        hot = find_hot_keys(rows if sized_by is None else sized_by, self.keys)
         if hot is None:
             return rows.join(self.table.hint("merge"), self.keys, how)
         salts = F.when(hot.condition, min(hot.pieces, MAX_SALTS)).otherwise(1)

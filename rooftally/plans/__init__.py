@@ -4,3 +4,20 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. Those that writ
 ``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. The ``sql`` folder
 states the same results in DuckDB's SQL, for the tests to compare.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from rooftally.plans import extracts, models, publications, reports, stage, streams, warehouse
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All ready-made queries, by name."""
+    return {
+        name: function
+        for module in (extracts, stage, warehouse, streams, publications, reports, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.jobs.clean import archive_extract, clean_to_stage, clean_with_quarantine
 from rooftally.operators import audits, inference, lines
-from rooftally.sources.extracts import land_extract
+from rooftally.operators.cleaning import Reading, clean_typed
+from rooftally.reports.quality import measure_drift
+from rooftally.schema import OBSERVATION
+from rooftally.sources.extracts import land_extract, read_extract
 from rooftally.sources.files import literal_path, spread
-from rooftally.sources.scratch import new_folder
+from rooftally.sources.scratch import materialize, new_folder
 from rooftally.sources.tables import read_table
 
 
@@ -14,77 +17,147 @@ def _whole_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_extract", all_columns=True)
 
 
-def _land_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None, reading: str) -> DataFrame:
-    out_dir = out_dir or new_folder(spark, f"clean-{reading}")
+def _land(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the extract in the publisher's file format, and return the folder."""
     land_extract(_whole_extract(spark, data_dir), f"{out_dir}/raw")
-    clean_to_stage(spark, f"{out_dir}/raw", f"{out_dir}/staged", reading)
+    return f"{out_dir}/raw"
+
+
+def _land_and_clean(spark: SparkSession, data_dir: str, out_dir: str | None, reading: Reading) -> DataFrame:
+    out_dir = out_dir or new_folder(spark, f"clean-{reading}")
+    clean_to_stage(spark, _land(spark, data_dir, out_dir), f"{out_dir}/staged", reading)
     return spark.read.parquet(literal_path(f"{out_dir}/staged"))
 
 
 def clean_extract_inferred(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the extract as gzipped files, clean it with types taken from the data, and stage it."""
+    """Land the extract as gzipped files, clean it with types taken from the data, and stage it.
+
+    This is the standard way to prepare a month for loading. Rows with a gap in a core column are
+    dropped, cities lose their commas, and years and month names are added. Returns the 28 columns
+    of ``<out_dir>/staged``, which each run replaces.
+    """
     return _land_and_clean(spark, data_dir, out_dir, "inferred")
 
 
 def clean_extract_as_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the extract as gzipped files, clean it with every value left as text, and stage it."""
+    """Land the extract as gzipped files, clean it with every value left as text, and stage it.
+
+    Meant for a first look at an unfamiliar extract: only the two period dates are converted, so
+    malformed numbers stay visible. The sizes before and after cleaning are logged.
+    """
     return _land_and_clean(spark, data_dir, out_dir, "text")
 
 
+def scan_extract_inferred(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the extract as gzipped files and read all its columns in the types that their values have.
+
+    For work on the columns that cleaning leaves out. No row or value is lost, which means that a
+    column with one stray value stays text.
+    """
+    raw_path = _land(spark, data_dir, out_dir or new_folder(spark, "scan"))
+    return inference.with_inferred_types(materialize(read_extract(spark, raw_path)))
+
+
 def archive_raw_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the extract as gzipped files and keep a lossless Parquet copy of all its columns."""
+    """Land the extract as gzipped files and keep all its columns, as text, in ``<out_dir>/archive``.
+
+    A gzip file can only be read whole and by one task. The Parquet copy has the same values, and
+    later jobs can read it in parallel and a column at a time.
+    """
     out_dir = out_dir or new_folder(spark, "archive")
-    land_extract(_whole_extract(spark, data_dir), f"{out_dir}/raw")
-    return archive_extract(spark, f"{out_dir}/raw", f"{out_dir}/archive")
+    return archive_extract(spark, _land(spark, data_dir, out_dir), f"{out_dir}/archive")
 
 
 def quarantine_extract_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the clean rows, quarantine the others, and list the columns at fault in each of those."""
+    """Stage the clean rows, quarantine the others, and list the columns at fault in each of those.
+
+    Every input row ends up in ``<out_dir>/staged`` or, unchanged, in ``<out_dir>/quarantine``, so
+    a dropped row can be explained and repaired.
+    """
     out_dir = out_dir or new_folder(spark, "quarantine")
     rejected = clean_with_quarantine(_whole_extract(spark, data_dir), f"{out_dir}/staged", f"{out_dir}/quarantine")
-    return rejected.select("table_id", "property_type_id", "period_begin", "city", "missing_columns", "malformed_columns")
+    return rejected.select(*OBSERVATION, "city", "missing_columns", "malformed_columns")
 
 
 def scan_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core columns, as text, of archived extract files whose headers differ."""
+    """The core columns, as text, of archived extract files, with each row's file and line.
+
+    The publisher has changed the order, case and choice of columns over time, so every file is
+    read by its own header.
+    """
     return lines.parse_lines(read_table(spark, data_dir, "extract_lines"))
 
 
 def check_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and repeated columns and ragged lines in each archived extract file."""
+    """Per archived extract file: missing and repeated columns, and empty, short and long lines.
+
+    Run it before cleaning, to learn everything that is wrong with a file in one go.
+    """
     return lines.check_files(read_table(spark, data_dir, "extract_lines"))
 
 
 def infer_extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of the extract has, judged by all its values."""
+    """The type of each column of the extract, beside its counts of integers, decimals, dates and so on.
+
+    It explains why a column that looks numeric is read as text, and how many values are to blame.
+    """
     return inference.infer_types(spread(_whole_extract(spark, data_dir)))
 
 
 def approx_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, value lengths and estimated distinct values of each column of the extract."""
+    """Nulls, value lengths and estimated distinct values of each column of the extract.
+
+    One pass shows which columns of a new extract are empty, constant or unusually long.
+    """
     return inference.profile_columns(spread(_whole_extract(spark, data_dir)))
 
 
 def extract_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns before cleaning, and after it under each reading."""
-    return audits.size_report(_whole_extract(spark, data_dir))
+    """Rows and columns of the raw extract, and what each of the three readings would leave of them.
+
+    It shows what a stricter reading costs before one is chosen. Nothing is written.
+    """
+    return audits.size_report(spread(_whole_extract(spark, data_dir)))
+
+
+def extract_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, how far the cleaned extract's values are from the warehouse's, from 0 to 1.
+
+    A change of unit or two swapped columns pass every type check. A large distance is the sign to
+    stop before the extract replaces the table.
+    """
+    cleaned = clean_typed(read_table(spark, data_dir, "market_extract"))
+    return measure_drift(read_table(spark, data_dir, "market_facts"), cleaned)
 
 
 def null_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that cost rows when incomplete rows are dropped."""
+    """Per core column: the rows that lack it, those that lack nothing else, and its usual companion.
+
+    Cleaning drops any row with a gap. This shows which columns cost the rows, and how many would
+    come back if one of them were optional.
+    """
     return audits.drop_causes(read_table(spark, data_dir, "market_extract"))
 
 
 def null_drop_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states and property types that dropping incomplete rows thins out."""
+    """Per state and property type: the rows and sales lost to gaps, and mean prices of kept and lost rows.
+
+    If lost rows are cheaper, or gather in some places, reports on the clean rows are slanted.
+    """
     return audits.drop_bias(read_table(spark, data_dir, "market_extract"))
 
 
 def city_comma_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city names that comma removal changes or merges."""
+    """The city names that cleaning alters by removing commas, per state.
+
+    More than one ``region_ids`` means that different cities end up sharing the name.
+    """
     return audits.comma_changes(read_table(spark, data_dir, "market_extract"))
 
 
 def period_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per month with missing, unreadable, reversed or otherwise unusual periods."""
+    """Rows per month whose period is missing, unreadable, reversed, no whole month, timed, or fine.
+
+    Cleaning drops no row for a bad date, so without this count such rows would go unnoticed.
+    """
     return audits.period_findings(read_table(spark, data_dir, "market_extract"))

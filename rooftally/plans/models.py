@@ -1,4 +1,4 @@
-"""Queries that fit a model and return what it says."""
+"""Queries that fit a model and return what it says. A market is one city and property type."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,30 +9,49 @@ from rooftally.sources.tables import read_table
 
 
 def comparable_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most similar markets of the same property type, for every market."""
+    """For every market, the five of the same property type that are most like it, wherever they lie.
+
+    Likeness is by price level, days on market, supply and bidding. Comparables are the yardstick
+    for a market that has few sales of its own.
+    """
     return markets.comparables(read_table(spark, data_dir, "market_facts"))
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every market's segment, one of five."""
+    """Every market's segment, one of five that are learned from price level, speed, supply and bidding.
+
+    Segments group markets by how they behave instead of by where they are.
+    """
     return markets.segments(read_table(spark, data_dir, "market_facts"))
 
 
 def sale_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per property type, a fit of the sale price and its error on the newest six months."""
+    """Per property type, how the sale price depends on list price, supply and days on market.
+
+    The newest six months are kept out of the fit, and its error on them says how far to trust it.
+    """
     return regression.fit_sale_price(read_table(spark, data_dir, "market_facts"))
 
 
 def forecast_homes_sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of every market's sales in the newest six months, beside what happened."""
+    """Every market's sales in the newest six months, forecast from the months before them.
+
+    Each forecast stands beside what happened and beside the last known value, which it should beat.
+    """
     return forecast.forecast_sales(read_table(spark, data_dir, "market_facts"))
 
 
 def predict_above_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of selling above list in each of the newest six months, beside what happened."""
+    """The chance that a market's homes sell above list price, a month ahead, beside what happened.
+
+    It gives early notice of bidding contests, and is shown for each of the newest six months.
+    """
     return forecast.predict_above_list(read_table(spark, data_dir, "market_facts"))
 
 
 def impute_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the extract in warehouse types, with missing and unreadable measures estimated."""
+    """Every row of the extract in warehouse types, with missing and unreadable measures estimated.
+
+    It keeps the thin markets that cleaning would drop. ``imputed_columns`` names each row's estimates.
+    """
     return imputation.impute_measures(core_typed(spread(read_table(spark, data_dir, "market_extract"))))

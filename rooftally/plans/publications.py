@@ -14,31 +14,50 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations that appending would hold more than once, as copies, revisions or conflicts."""
+    """Observations that appending would hold more than once, each as copy, resent, revised or conflict.
+
+    All of them inflate sums. Only conflicts cannot be settled by keeping the newest row.
+    """
     return repeated_observations(_published(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every version of each observation's price and sales, with the span in which it held."""
+    """Write every version of each observation's price and sales to ``<out_dir>/history``.
+
+    With ``valid_from`` and ``valid_to``, a figure can be looked up as it was known at any time.
+    """
     folder = f"{out_dir or new_folder(spark, 'revisions')}/history"
     return overwrite_parquet(revisions.version_history(_published(spark, data_dir)), folder)
 
 
 def totals_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly sales as they stood after every publication."""
+    """Each state's sales per period as they stood on every publication day.
+
+    It answers why last quarter's report shows another total than today's for the same month.
+    """
     return revisions.totals_as_published(_published(spark, data_dir))
 
 
 def revision_size_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late observations appear and how much their prices are revised as they age."""
-    return revisions.revisions_by_age(read_table(spark, data_dir, "market_facts"), read_table(spark, data_dir, "market_updates"))
+    """Per age of a period in months: first releases, price revisions, and their mean and largest size.
+
+    The age at which revisions die down is the age at which a month can be treated as final.
+    """
+    stored, incoming = read_table(spark, data_dir, "market_facts"), read_table(spark, data_dir, "market_updates")
+    return revisions.revisions_by_age(stored, incoming)
 
 
 def approx_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of cities that each state reports per month and per trailing year."""
+    """Estimated numbers of cities that each state, and all states, report per month and trailing year.
+
+    A state's totals fall when the publisher covers fewer cities, even if no market has changed.
+    """
     return regions.coverage(_published(spark, data_dir))
 
 
 def link_region_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One key for all the ids that a city has had through renaming and renumbering."""
+    """One ``region_key`` for all the ids that a city has had.
+
+    Grouping by it keeps a city's history in one piece through renaming and renumbering.
+    """
     return regions.linked_identities(_published(spark, data_dir))

@@ -1,8 +1,11 @@
-"""Queries for dashboards and analysts over the warehouse's rows."""
+"""Queries for dashboards and analysts over the warehouse's rows.
+
+A market is one city and property type. NaN and infinite values count as missing throughout.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftally.reports import dashboard, distributions, indexes, series
+from rooftally.reports import dashboard, distributions, indexes, quality, seasons, series
 from rooftally.sources.files import overwrite_parquet
 from rooftally.sources.scratch import new_folder
 from rooftally.sources.tables import read_table
@@ -13,101 +16,147 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def original_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's unfiltered tiles: the total, and by year, month, state, property type and city."""
+    """The dashboard's unfiltered tiles: the total, and by year, month, state, property type and city.
+
+    They are computed live, so they show a load as soon as it is done.
+    """
     return dashboard.live_tiles(_facts(spark, data_dir))
 
 
 def dashboard_kpi_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the headline figures for every combination of state, property type and year filters."""
+    """Write the headline figures for every choice of state, property type and year to ``<out_dir>/kpi_cube``.
+
+    A dashboard then answers any of those filters from one row instead of scanning the table.
+    """
     folder = f"{out_dir or new_folder(spark, 'dashboard')}/kpi_cube"
     return overwrite_parquet(dashboard.kpi_cube(_facts(spark, data_dir)), folder)
 
 
 def state_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly trend lines for each state."""
+    """Sales, inventory, supply, price and the share sold above list per state and month, for line charts."""
     return dashboard.state_trend(_facts(spark, data_dir))
 
 
+def seasonally_adjusted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly sales with the season taken out, to tell a real fall from an ordinary winter."""
+    return seasons.adjusted_sales(_facts(spark, data_dir))
+
+
 def top_cities_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten dearest cities of each state, property type and year."""
+    """A league table of the ten cities with the highest sales-weighted price per state, property type and year."""
     return dashboard.dearest_cities(_facts(spark, data_dir))
 
 
 def sales_by_month_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Homes sold per state and year, with month names as columns."""
+    """Homes sold per state and year with a column for each month, to show when the selling season peaks."""
     return dashboard.seasonal_matrix(_facts(spark, data_dir))
 
 
 def property_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each property type's share of a metro area's yearly sales, and its share a year before."""
+    """Each property type's share of a metro area's sales in a year, and in the year before.
+
+    A shift towards dearer types raises an area's average price without any home getting dearer.
+    """
     return dashboard.type_mix(_facts(spark, data_dir))
 
 
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per price band in each year and property type."""
+    """Sales per year and property type in price bands of 50,000, with an open band from two million.
+
+    The cumulative share tells how much of the market a given budget reaches.
+    """
     return dashboard.price_bands(_facts(spark, data_dir))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the ten measures move together within each property type."""
+    """The correlation of each pair of measures per property type, to see which ones say the same thing."""
     return dashboard.correlations(_facts(spark, data_dir))
 
 
 def metro_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact box-plot percentiles of the price per square foot in each metro area and year."""
+    """Exact percentiles of the price per square foot per metro area and year, to show its spread."""
     return distributions.metro_percentiles(_facts(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate sale-price quantiles overall, per state, and per state and property type."""
+    """Approximate sale-price quantiles overall, per state, and per state and property type.
+
+    They take one pass and no sort, and are close enough for scales and thresholds.
+    """
     return distributions.approximate_quantiles(_facts(spark, data_dir))
 
 
 def city_premium_over_metro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's price against the sales-weighted median of its metro area."""
+    """Each city's price over its metro area's sales-weighted median, and its rank there.
+
+    Comparing within one month and property type leaves what buyers pay for the place itself.
+    """
     return distributions.premium_over_metro(_facts(spark, data_dir))
 
 
 def latest_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent figures of every market."""
+    """Every market's most recent row. ``months_behind`` exposes markets that are no longer reported."""
     return series.latest_snapshot(_facts(spark, data_dir))
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken monthly price series for every market, with the filled months marked."""
+    """A price for every month between a market's first and last, for tools that need an unbroken series.
+
+    A gap carries the last price before it, and says how stale that price is.
+    """
     return series.filled_prices(_facts(spark, data_dir))
 
 
 def price_change_month_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-over-month and year-over-year price ratios of every market."""
+    """Every market's price over that of the month before, and of the same month a year before.
+
+    The yearly ratio is free of the season. A ratio is null if the earlier month has no price.
+    """
     return series.price_changes(_facts(spark, data_dir))
 
 
 def rolling_year_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing twelve-month sales and prices of every market."""
+    """Every market's sales and prices over the trailing twelve months, which are steadier than one month's."""
     return series.rolling_year(_facts(spark, data_dir))
 
 
 def price_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every market's deepest price fall and its recovery."""
+    """Every market's deepest price fall and its recovery: the worst that a buyer at the peak went through."""
     return series.drawdowns(_facts(spark, data_dir))
 
 
 def above_list_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every market's runs of months with sales above list price."""
+    """Every market's runs of months with sales above list price, to see how long bidding contests last."""
     return series.above_list_spells(_facts(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly prices far from their own market's usual level."""
+    """Monthly prices more than six median absolute deviations from their market's median.
+
+    They are usually slipped digits. A market needs twelve priced months to be judged.
+    """
     return series.outliers(_facts(spark, data_dir))
 
 
+def implausible_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with impossible or contradictory values, such as a zero price or negative days on market.
+
+    Such values have the right type, so neither cleaning nor loading stops them.
+    """
+    return quality.implausible_rows(_facts(spark, data_dir))
+
+
 def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly price index per metro area, chained from markets present in consecutive months."""
+    """A monthly price index per metro area that starts at 100.
+
+    Each step compares only markets priced in both months, so a dear city that joins does not lift it.
+    """
     return indexes.chained_index(_facts(spark, data_dir))
 
 
 def constant_mix_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly price index per state that separates time from each market's own level."""
+    """A monthly price index per state, fitted by least squares beside a level for each market.
+
+    Unlike a chained index it also uses prices on either side of a gap, and errors do not pile up.
+    """
     return indexes.constant_mix_index(_facts(spark, data_dir))

@@ -6,7 +6,8 @@ WITH months AS (
     GROUP BY ALL
 ),
 hot AS (
-    SELECT *, date_diff('month', lag(month) OVER (PARTITION BY table_id, property_type_id ORDER BY month), month) AS step
+    SELECT *,
+           date_diff('month', lag(month) OVER (PARTITION BY table_id, property_type_id ORDER BY month), month) AS step
     FROM months
     WHERE ratio > 1
 ),

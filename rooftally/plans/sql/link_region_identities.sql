@@ -1,6 +1,7 @@
 WITH RECURSIVE names AS (
     SELECT DISTINCT table_id, state_code, parent_metro_region_metro_code AS metro,
-           translate(trim(replace(city, ',', ''), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
+           translate(trim(replace(city, ',', ''), ' '),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name
     FROM ({{published}})
     WHERE table_id IS NOT NULL
 ),

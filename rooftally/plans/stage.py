@@ -1,4 +1,8 @@
-"""Queries that inspect the stage and load it."""
+"""Queries that inspect the stage and load it.
+
+Each load fills a new table in ``<out_dir>/table``. It takes the staged files that end in
+``.parquet``, skips a file whole if any value fails to convert, and notes why in the table's history.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,28 +37,47 @@ def _loaded_rows(spark: SparkSession, stage: PayloadStage, matching: Matching, o
 
 
 def load_stage_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a new table from the stage, matching columns by name in any case and skipping bad files."""
+    """Load the stage, matching columns by name in any case and order, and return the table.
+
+    This is the standard load, and the most tolerant of changes to the files: an absent column
+    becomes null and an unknown one is ignored.
+    """
     return _loaded_rows(spark, PayloadStage(_records(spark, data_dir)), BY_NAME, out_dir)
 
 
 def load_stage_by_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a new table by picking each field under its exact name, with a date cast on period_begin."""
+    """Load the stage by picking each field under its exact name, and return the table.
+
+    It is the explicit alternative to matching by name: a name in another case yields null, and
+    ``period_begin`` alone may also be a timestamp, which is cut to its date.
+    """
     return _loaded_rows(spark, PayloadStage(_records(spark, data_dir)), BY_PROJECTION, out_dir)
 
 
 def load_stage_by_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load a new table from the stage, taking each file's columns in order whatever their names."""
-    return _loaded_rows(spark, PayloadStage(_records(spark, data_dir), _objects(spark, data_dir)), BY_POSITION, out_dir)
+    """Load the stage, taking each file's columns in order whatever their names, and return the table.
+
+    It serves files written without the usual names. A file must have as many columns as the table.
+    """
+    stage = PayloadStage(_records(spark, data_dir), _objects(spark, data_dir))
+    return _loaded_rows(spark, stage, BY_POSITION, out_dir)
 
 
 def load_folders_all_or_nothing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load only the folders that hold no bad file, and report on every folder."""
+    """Load only the folders that hold no bad file, and report on every folder.
+
+    A folder is one delivery. Loading part of it would give totals that look right and are too low.
+    """
     stage = PayloadStage(_records(spark, data_dir), _objects(spark, data_dir))
     return loading.folder_outcomes(loading.load(stage, _empty_table(spark, out_dir), on_error="abort_folder"))
 
 
 def reload_timestamp_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage the files that have timestamps for dates again with real dates, and load them."""
+    """Recover the files that a load skips because their periods are timestamps instead of dates.
+
+    Their rows are staged again with real dates in ``<out_dir>/corrected`` and loaded from there.
+    Returns the loaded rows, each with its file and row number.
+    """
     out_dir = out_dir or new_folder(spark, "reload")
     objects, table = _objects(spark, data_dir), _empty_table(spark, out_dir)
     stage = PayloadStage(_records(spark, data_dir), objects, converted_folder=f"{out_dir}/corrected")
@@ -63,28 +86,54 @@ def reload_timestamp_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def scan_one_staged_file(spark: SparkSession, data_dir: str, object_key: str | None = None) -> DataFrame:
-    """One staged file, by default the largest, in the warehouse's types and without loading it."""
+    """One staged file, by default the largest, as a load by name would see it.
+
+    Values that do not convert show as null and no row is left out. Nothing is written.
+    """
     object_key = object_key or inventory.largest_file(_objects(spark, data_dir))
     records = _records(spark, data_dir).where(F.col("object_key") == object_key)
     return convert_payloads(spread(records)).drop("object_key", "faults")
 
 
 def validate_stage_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged value that would make a load by name skip its file."""
+    """Every staged value that would make a load by name skip its file. Nothing is loaded.
+
+    A load's history names only a file's first fault; this lists them all, for one repair.
+    """
     return validation.value_errors(convert_payloads(spread(_records(spark, data_dir)).where(is_data_file())))
 
 
 def validate_stage_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every difference between a staged file's schema and the warehouse table's."""
-    return validation.schema_issues(_objects(spark, data_dir).where(is_data_file()))
+    """Every difference between a staged file's schema and the warehouse table's.
+
+    It reads no rows, so it is the quick way to find a writer that changed a name or a type.
+    """
+    return validation.schema_issues(spread(_objects(spark, data_dir)).where(is_data_file()))
 
 
 def list_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged object with its size and rows, and whether a load would take it."""
+    """Each staged object, strays included, with its size, time and rows.
+
+    ``matches_pattern`` tells whether a load would take it, and ``folder_complete`` whether the job
+    that wrote its folder ran to its end.
+    """
     return inventory.list_stage(_objects(spark, data_dir), _records(spark, data_dir))
 
 
+def stage_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged data file, how many of its rows an earlier file already holds.
+
+    Loads recognise files by their key, so rows that are staged again under a new key would be
+    stored twice.
+    """
+    return inventory.overlaps(_records(spark, data_dir))
+
+
 def reconcile_stage_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged files that no notice announced, and announced files that are gone."""
+    """Per data file, whether the stage and the bucket's notices agree about it.
+
+    The automatic feed loads only what a Put notice announces. ``rows_missed`` counts the rows that
+    it will therefore never see.
+    """
     notices = read_table(spark, data_dir, "stage_notices")
     return inventory.reconcile(_objects(spark, data_dir), notices, _records(spark, data_dir))

@@ -1,6 +1,7 @@
 """Queries that read a table as a stream, process all that is there, and return the stored result.
 
 Called again with the same ``out_dir``, each resumes from its checkpoint and takes only new files.
+No result depends on how rows are split into micro-batches, and no row is ever too late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,17 @@ from rooftally.sources.tables import read_table, stream_table
 from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming.cleaning import CleaningStream
 from rooftally.streaming.feeds import NoticeFeed
+from rooftally.streaming.latest import LatestRows, StateMonthTotals
 from rooftally.streaming.monitors import NoticeMonitor, RevisionAlerts
 from rooftally.streaming.running import drain
 
 
 def auto_ingest_notified_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load each staged file once when its Put notice arrives, and return the load history."""
+    """Load each staged file into ``<out_dir>/table`` when its Put notice arrives, and only once.
+
+    Notices spare the listing of a huge bucket, but they come late, twice, and for files that are
+    gone. Returns one row per announced file: loaded, skipped or missing.
+    """
     out_dir = out_dir or new_folder(spark, "notice-feed")
     stage = PayloadStage(read_table(spark, data_dir, "stage_records"), read_table(spark, data_dir, "stage_objects"))
     feed = NoticeFeed(stage, WarehouseTable(spark, f"{out_dir}/table").register(), f"{out_dir}/feed")
@@ -25,21 +31,51 @@ def auto_ingest_notified_files(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def stream_clean_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and stage extract rows as they arrive, and return each state's running counts."""
+    """Clean extract rows as they arrive and append them to ``<out_dir>/staged``.
+
+    Loading can then start before the extract is complete. Returns the rows seen, staged and
+    dropped so far in each state.
+    """
     cleaning = CleaningStream(spark, out_dir or new_folder(spark, "cleaning-stream"))
     drain(cleaning.follow(stream_table(spark, data_dir, "market_extract")))
     return cleaning.counts()
 
 
+def stream_upsert_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each observation's newest row in ``<out_dir>/table`` as publications arrive, and return it.
+
+    The time of publication decides, so a late delivery never overwrites a newer figure.
+    """
+    table = LatestRows(spark, out_dir or new_folder(spark, "latest"))
+    drain(table.follow(stream_table(spark, data_dir, "market_updates")))
+    return table.read()
+
+
+def stream_state_month_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep sales and prices per state and period in ``<out_dir>/totals``, and return them.
+
+    A running sum would count a revised figure twice, so only each observation's newest row counts.
+    """
+    totals = StateMonthTotals(spark, out_dir or new_folder(spark, "totals"))
+    drain(totals.follow(stream_table(spark, data_dir, "market_updates")))
+    return totals.read()
+
+
 def stream_revision_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alerts for arriving publications that move a stored sale price by more than a tenth."""
+    """Append to ``<out_dir>/alerts`` when a publication moves a stored sale price by over a tenth.
+
+    Such a move is either an error or changes figures that were already reported. Returns all alerts.
+    """
     alerts = RevisionAlerts(spark, out_dir or new_folder(spark, "alerts"))
     drain(alerts.follow(stream_table(spark, data_dir, "market_updates"), read_table(spark, data_dir, "market_facts")))
     return alerts.read()
 
 
 def stream_notice_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Events, deliveries and delays of the bucket's notices per hour of event time."""
+    """Events, deliveries and delays of the bucket's notices, per hour of event time and event name.
+
+    It tells a quiet feed from one whose notices are held up or delivered over and over.
+    """
     monitor = NoticeMonitor(spark, out_dir or new_folder(spark, "notice-monitor"))
     drain(monitor.follow(stream_table(spark, data_dir, "stage_notices")))
     return monitor.read()

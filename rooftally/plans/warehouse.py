@@ -1,4 +1,4 @@
-"""Queries that fill, refresh and inspect the warehouse table."""
+"""Queries that fill, refresh and inspect the warehouse table. Extracts are cleaned under the typed reading."""
 
 import uuid
 
@@ -13,7 +13,7 @@ from rooftally.jobs.star import build_star
 from rooftally.operators.cleaning import clean_typed, core_typed
 from rooftally.operators.sampling import stratified_sample
 from rooftally.operators.versions import change_set
-from rooftally.reports.table_sizes import accumulation, before_and_after, extent
+from rooftally.reports.table_sizes import accumulation, before_and_after, extent, record_count
 from rooftally.sources.files import overwrite_parquet
 from rooftally.sources.folder_stage import FolderStage
 from rooftally.sources.scratch import materialize, new_folder
@@ -23,16 +23,25 @@ from rooftally.sources.warehouse import WarehouseTable
 PREVIEW_ROWS = 10
 
 
-def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land, clean and load the extract into a new table, checking the counts on the way."""
+def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Land, clean and load the extract as the table's whole content, and return the table.
+
+    A failed step is tried once more, and the run fails unless every staged row arrives. Give the
+    same ``out_dir`` and ``run_id`` again to resume a run that stopped.
+    """
     out_dir = out_dir or new_folder(spark, "monthly")
-    table = WarehouseTable(spark, f"{out_dir}/table").create()
-    run_month(read_table(spark, data_dir, "market_extract", all_columns=True), out_dir, table, uuid.uuid4().hex)
+    extract = read_table(spark, data_dir, "market_extract", all_columns=True)
+    table = WarehouseTable(spark, f"{out_dir}/table").register()
+    run_month(extract, out_dir, table, run_id or uuid.uuid4().hex, replace=True)
     return table.read()
 
 
 def monthly_rerun_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append a second month's extract to the first, and show per year how history piles up."""
+    """Append a second month's extract to the first, and count per year what the table then holds.
+
+    Every extract repeats the whole history under new file names, so appending stores old months
+    again: records grow while ``observations`` hardly do. A further load of the same files adds nothing.
+    """
     out_dir = out_dir or new_folder(spark, "append")
     staged_path, table = f"{out_dir}/staged", WarehouseTable(spark, f"{out_dir}/table").create()
     refresh.stage_and_load(read_table(spark, data_dir, "market_facts"), staged_path, table)
@@ -42,7 +51,11 @@ def monthly_rerun_append(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def monthly_rerun_replace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the table's content with the cleaned extract, and compare each state before and after."""
+    """Replace the table's content with the cleaned extract, and compare each state before and after.
+
+    Unlike appending, this can be repeated at will. The old content stays if the run fails or if no
+    row survives cleaning.
+    """
     out_dir = out_dir or new_folder(spark, "replace")
     table = WarehouseTable(spark, f"{out_dir}/table")
     table.write(read_table(spark, data_dir, "market_facts").withColumns(calendar_columns()), replace=True)
@@ -53,7 +66,11 @@ def monthly_rerun_replace(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def refresh_latest_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the table by year, rewrite only the extract's latest year, and compare each year."""
+    """Store the table by year, rewrite only the extract's latest year, and compare each year's rows.
+
+    Most changes concern recent months, so this is far cheaper than replacing the table. Revisions
+    of older years are not picked up.
+    """
     table_path = f"{out_dir or new_folder(spark, 'by-year')}/table"
     year = F.year("period_begin").alias("year")
     refresh.store_by_year(read_table(spark, data_dir, "market_facts"), table_path)
@@ -69,30 +86,44 @@ def refresh_latest_year(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def upsert_market_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge later publications into the stored rows, leaving each observation in its newest version."""
+    """Merge later publications into the stored rows, so that sums count each observation once.
+
+    ``<out_dir>/merged`` gets every observation's newest row, marked inserted, updated or kept.
+    Rows that lack a key or a time of publication go to ``<out_dir>/quarantine``.
+    """
     out_dir = out_dir or new_folder(spark, "upsert")
     stored, incoming = read_table(spark, data_dir, "market_facts"), read_table(spark, data_dir, "market_updates")
     return refresh.upsert(stored, incoming, f"{out_dir}/merged", f"{out_dir}/quarantine")
 
 
 def backfill_extract_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the table from archived extract files, keeping each observation's newest clean line."""
+    """Rebuild a lost or spoiled table from the archived extract files.
+
+    Each observation takes its newest fully readable line, and is returned with that line's file and
+    number. Files whose header lacks a core column are listed in ``<out_dir>/files_lacking_columns``.
+    """
     out_dir = out_dir or new_folder(spark, "backfill")
     table = WarehouseTable(spark, f"{out_dir}/table")
     unusable = refresh.backfill(read_table(spark, data_dir, "extract_lines"), table)
     overwrite_parquet(unusable, f"{out_dir}/files_lacking_columns")
-    origin = F.col("object_key").alias("file_name"), F.col("row_no").alias("line_no")
-    return table.read(with_origin=True).select(*table.types, *origin)
+    return table.read(with_origin=True).selectExpr(*table.types, "object_key AS file_name", "row_no AS line_no")
 
 
 def extract_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations that the newest extract adds, changes or withdraws."""
+    """The observations that the newest extract adds, changes or withdraws, with old and new figures.
+
+    Most of an extract repeats the warehouse. This is the part that needs loading, or explaining.
+    """
     snapshot = core_typed(read_table(spark, data_dir, "market_extract"))
     return change_set(read_table(spark, data_dir, "market_facts"), snapshot)
 
 
 def reset_and_describe_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reset the table after a trial load, load it afresh, and describe its columns and counts."""
+    """Reset the table after a trial load, load it afresh, and describe its columns and counts.
+
+    The description comes from the catalog and the stored files, so it proves that the schema
+    survived the reset and that the trial rows did not.
+    """
     table = WarehouseTable(spark, f"{out_dir or new_folder(spark, 'reset')}/table")
     for source in ("market_updates", "market_facts"):
         table.create().write(read_table(spark, data_dir, source).withColumns(calendar_columns()))
@@ -100,16 +131,27 @@ def reset_and_describe_table(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def preview_warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any ten rows of the warehouse, to see that a load worked."""
+    """Any ten rows of the warehouse with their calendar columns, for a quick look after a load."""
     return read_table(spark, data_dir, "market_facts").withColumns(calendar_columns("string")).limit(PREVIEW_ROWS)
 
 
+def count_warehouse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the warehouse, to hold against the number that was staged."""
+    return record_count(read_table(spark, data_dir, "market_facts"))
+
+
 def stratified_test_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage a repeatable hundredth of every state and property type as a trial delivery."""
+    """Write a hundredth of every state and property type, at least one row, to ``<out_dir>/trial_stage``.
+
+    It makes a small delivery for trying out a stage or a feed. The same rows always give the same sample.
+    """
     sample = stratified_sample(read_table(spark, data_dir, "market_facts"), ["state_code", "property_type"], one_in=100)
     return overwrite_parquet(sample, f"{out_dir or new_folder(spark, 'sample')}/trial_stage")
 
 
 def build_reporting_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write region and calendar dimensions and a narrow fact table; return the regions."""
+    """Write region and calendar dimensions and a narrow fact table, and return the regions.
+
+    A reporting tool then shows one current name per city, however its rows were spelled over time.
+    """
     return build_star(read_table(spark, data_dir, "market_facts"), out_dir or new_folder(spark, "star")).regions

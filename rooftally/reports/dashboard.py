@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import MONTH_NAMES, month_name, month_start, name_of_month
 from rooftally.functions.logic import all_of, present
-from rooftally.functions.measures import finite, is_finite, is_positive, positive, weighted_mean
+from rooftally.functions.measures import finite, has_sales, is_finite, is_positive, positive, weighted_mean
 from rooftally.schema import MEASURES, METRO
 
 
@@ -23,28 +23,23 @@ def _weighted_price() -> Column:
     return weighted_mean(positive("median_sale_price"), positive("homes_sold")).alias("weighted_price")
 
 
-def _has_sales() -> Column:
-    return is_positive("median_sale_price") & is_positive("homes_sold")
-
-
-def _city_subtotals(facts: DataFrame, *keys: Column | str) -> DataFrame:
-    """The sums behind the headline figures, per city, so that grouping sets multiply few rows."""
-    return facts.groupBy(*keys, "table_id").agg(
-        F.count("*").alias("rows"),
-        F.sum(finite("homes_sold")).alias("sold"),
-        F.sum(F.when(_has_sales(), F.col("homes_sold"))).alias("priced_sales"),
-        F.sum(F.when(_has_sales(), F.col("homes_sold") * F.col("median_sale_price"))).alias("turnover"),
-        F.sum(finite("median_dom")).alias("dom_sum"),
-        F.count(finite("median_dom")).alias("dom_count"),
-        F.sum(finite("avg_sale_to_list")).alias("ratio_sum"),
-        F.count(finite("avg_sale_to_list")).alias("ratio_count"),
-    )
+def _terms() -> dict[str, Column]:
+    """What one row adds to the sums behind the headline figures."""
+    return {
+        "rows": F.lit(1),
+        "sold": finite("homes_sold"),
+        "priced_sales": F.when(has_sales(), F.col("homes_sold")),
+        "turnover": F.when(has_sales(), F.col("homes_sold") * F.col("median_sale_price")),
+        "dom_sum": finite("median_dom"),
+        "dom_count": is_finite("median_dom").cast("int"),
+        "ratio_sum": finite("avg_sale_to_list"),
+        "ratio_count": is_finite("avg_sale_to_list").cast("int"),
+    }
 
 
 def _headline_figures() -> list[Column]:
+    """Aggregates over ``_terms``, or over subtotals of them."""
     return [
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("table_id").alias("regions"),
         F.sum("sold").alias("homes_sold"),
         F.try_divide(F.sum("turnover"), F.sum("priced_sales")).alias("weighted_price"),
         F.try_divide(F.sum("dom_sum"), F.sum("dom_count")).alias("mean_dom"),
@@ -53,14 +48,22 @@ def _headline_figures() -> list[Column]:
 
 
 def kpi_cube(facts: DataFrame) -> DataFrame:
-    """Headline figures for every choice of state, property type and year.
+    """Headline figures and the number of cities for every choice of state, property type and year.
 
     ``rolled_up`` tells a total from a null value: it adds 4 where all states are taken together, 2
     for all property types and 1 for all years.
     """
     keys = ["state_code", "property_type", "year"]
-    subtotals = _city_subtotals(facts, "state_code", "property_type", _year())
-    cube = subtotals.cube(*keys).agg(*_headline_figures(), F.grouping_id().cast("int").alias("rolled_up"))
+    # Summing per city first leaves the cube few rows to multiply by eight.
+    subtotals = facts.groupBy("state_code", "property_type", _year(), "table_id").agg(
+        *(F.sum(term).alias(name) for name, term in _terms().items())
+    )
+    cube = subtotals.cube(*keys).agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("table_id").alias("regions"),
+        *_headline_figures(),
+        F.grouping_id().cast("int").alias("rolled_up"),
+    )
     return cube.select("rolled_up", *cube.columns[:-1])
 
 
@@ -71,12 +74,12 @@ def live_tiles(
     property_type: str | None = None,
     year: int | None = None,
 ) -> DataFrame:
-    """All tiles of the dashboard under its current filters, from one scan.
+    """All tiles of the dashboard under its current filters, from one scan and one small shuffle.
 
     The ``total`` tile has one row. The tiles by year, month name, state, property type and city
     have one row per ``label``.
     """
-    filters = [(F.col("state_code"), state_code), (F.col("property_type"), property_type), (F.year("period_begin"), year)]
+    filters = {"state_code": state_code, "property_type": property_type, "year(period_begin)": year}
     labels = {
         "year": F.year("period_begin").cast("string"),
         "month": month_name("period_begin"),
@@ -84,23 +87,31 @@ def live_tiles(
         "property_type": F.col("property_type"),
         "city": F.when(present("city"), F.concat_ws(", ", "city", "state_code")),
     }
-    chosen = facts.where(all_of(column == value for column, value in filters if value is not None))
-    subtotals = _city_subtotals(chosen, *(label.alias(tile) for tile, label in labels.items()))
-    tile = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in labels), F.lit("total"))
-    tiles = subtotals.groupingSets([[], *([name] for name in labels)], *labels).agg(tile.alias("tile"), *_headline_figures())
-    return tiles.select("tile", F.coalesce(*labels).alias("label"), *tiles.columns[len(labels) + 1 :])
+    chosen = facts.where(all_of(F.expr(field) == value for field, value in filters.items() if value is not None))
+    groups = chosen.withColumns(labels | _terms()).groupingSets([[], *([name] for name in labels)], *labels)
+    tiles = groups.agg(
+        F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in labels), F.lit("total")).alias("tile"),
+        F.coalesce(*labels).alias("label"),
+        F.count("*").alias("row_count"),
+        *_headline_figures(),
+    )
+    return tiles.drop(*labels)
 
 
 def state_trend(facts: DataFrame) -> DataFrame:
-    """Per state and month: sales, inventory, months of supply, price and the share sold above list."""
+    """Per state and month: sales, inventory, months of supply, price and the share sold above list.
+
+    Each ratio is taken over the rows that have both of its parts.
+    """
     sold, inventory = positive("homes_sold"), finite("inventory")
+    supply = F.sum(F.when(sold.isNotNull(), inventory)) / F.sum(F.when(inventory.isNotNull(), sold))
     return (
         facts.where(present("state_code", "period_begin"))
         .groupBy("state_code", month_start("period_begin").alias("month"))
         .agg(
             F.sum(finite("homes_sold")).alias("homes_sold"),
             F.sum(inventory).alias("inventory"),
-            (F.sum(F.when(sold.isNotNull(), inventory)) / F.sum(F.when(inventory.isNotNull(), sold))).alias("supply_months"),
+            supply.alias("supply_months"),
             _weighted_price(),
             weighted_mean(finite("sold_above_list"), sold).alias("above_list_share"),
         )
@@ -110,7 +121,7 @@ def state_trend(facts: DataFrame) -> DataFrame:
 def dearest_cities(facts: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` dearest cities of each state, property type and year; ties go to the smaller id."""
     cities = (
-        facts.where(present("state_code", "property_type", "table_id", "period_begin") & _has_sales())
+        facts.where(present("state_code", "property_type", "table_id", "period_begin") & has_sales())
         .groupBy("state_code", "property_type", _year(), "table_id")
         .agg(F.max("city").alias("city"), F.sum("homes_sold").alias("homes_sold"), _weighted_price())
     )
@@ -150,7 +161,9 @@ def type_mix(facts: DataFrame) -> DataFrame:
     area = Window.partitionBy("metro_code").orderBy("year")
     same_type = Window.partitionBy("metro_code", "property_type").orderBy("year")
     sold = F.sum("homes_sold")
-    totals = sales.withColumns({"total": sold.over(area.rangeBetween(0, 0)), "previous": sold.over(area.rangeBetween(-1, -1))})
+    totals = sales.withColumns(
+        {"total": sold.over(area.rangeBetween(0, 0)), "previous": sold.over(area.rangeBetween(-1, -1))}
+    )
     return totals.select(
         *sales.columns,
         (F.col("homes_sold") / F.col("total")).alias("sales_share"),
@@ -162,7 +175,7 @@ def price_bands(facts: DataFrame, width: int = 50_000, top_band: int = 2_000_000
     """Rows and sales per year, property type and price band, with the share up to each band."""
     price = F.floor(F.least("median_sale_price", F.lit(top_band)))
     bands = (
-        facts.where(present("property_type", "period_begin") & _has_sales())
+        facts.where(present("property_type", "period_begin") & has_sales())
         .groupBy(_year(), "property_type", (price - price % width).alias("band_from"))
         .agg(F.count("*").alias("row_count"), F.sum("homes_sold").alias("homes_sold"))
     )
@@ -174,7 +187,7 @@ def price_bands(facts: DataFrame, width: int = 50_000, top_band: int = 2_000_000
 def correlations(facts: DataFrame) -> DataFrame:
     """Per property type and pair of measures, the Pearson correlation over the rows that have both."""
     pairs = list(combinations(MEASURES, 2))
-    values = facts.where(present("property_type")).select("property_type", *(finite(name).alias(name) for name in MEASURES))
+    values = facts.where(present("property_type")).withColumns({name: finite(name) for name in MEASURES})
     # The 45 pairs of a row stream straight into the partial aggregation and are never shuffled.
     stacked = ", ".join(f"{number}, {a}, {b}" for number, (a, b) in enumerate(pairs))
     paired = values.selectExpr("property_type", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")

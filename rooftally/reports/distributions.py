@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.logic import present
-from rooftally.functions.measures import is_positive
+from rooftally.functions.measures import has_sales, is_positive
 from rooftally.operators.ordered import Groups, over_groups
 from rooftally.operators.versions import greatest_rows
 from rooftally.schema import METRO, OBSERVATION
@@ -53,7 +53,8 @@ def approximate_quantiles(facts: DataFrame, accuracy: int = 2_000) -> DataFrame:
         .rollup("state_code", "property_type")
         .agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
     )
-    return groups.withColumns({name: F.col("quantiles")[i] for i, name in enumerate(SUMMARY_PERCENTILES)}).drop("quantiles")
+    named = {name: F.col("quantiles")[i] for i, name in enumerate(SUMMARY_PERCENTILES)}
+    return groups.withColumns(named).drop("quantiles")
 
 
 def premium_over_metro(facts: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def premium_over_metro(facts: DataFrame) -> DataFrame:
     sold at least half of their homes.
     """
     keys = ["metro_code", "property_type_id", "period_begin"]
-    sales = facts.where(present(METRO, *OBSERVATION) & is_positive("median_sale_price") & is_positive("homes_sold")).select(
-        F.col(METRO).alias("metro_code"), *OBSERVATION, "last_updated", F.col("median_sale_price").alias("price"), "homes_sold"
+    sales = facts.where(present(METRO, *OBSERVATION) & has_sales()).selectExpr(
+        f"{METRO} AS metro_code", *OBSERVATION, "last_updated", "median_sale_price AS price", "homes_sold"
     )
 
     def compare(cities: DataFrame, peers: Groups) -> DataFrame:

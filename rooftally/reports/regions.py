@@ -48,7 +48,8 @@ def linked_identities(published: DataFrame) -> DataFrame:
     name = F.translate(F.trim(without_commas("city")), string.ascii_uppercase, string.ascii_lowercase)
     is_named = (name != "") & (F.col("state_code") != "") & (F.col(METRO) != "")
     spellings = published.where(present("table_id")).select("table_id", "city", "state_code", METRO).distinct()
-    places = materialize(spellings.select("table_id", F.when(is_named, F.struct(name.alias("name"), "state_code", METRO)).alias("place")))
+    place = F.when(is_named, F.struct(name.alias("name"), "state_code", METRO))
+    places = materialize(spellings.select("table_id", place.alias("place")))
 
     # Linking each id to the smallest id of its place takes one edge per id instead of one per pair.
     shared = (
@@ -58,10 +59,9 @@ def linked_identities(published: DataFrame) -> DataFrame:
         .where(F.col("smallest") < F.col("largest"))
     )
     members = connected_components(Lookup(shared, ["place"]).attach(places).select("table_id", "smallest"))
-    linked = members.toDF("table_id", "region_key", "linked_ids")
+    alone = places.selectExpr("table_id AS node", "table_id AS component", "1L AS size")
     return (
-        places.select("table_id")
-        .distinct()
-        .join(linked, "table_id", "left")
-        .withColumns({"region_key": F.coalesce("region_key", "table_id"), "linked_ids": F.coalesce("linked_ids", F.lit(1))})
+        alone.unionByName(members)
+        .groupBy(F.col("node").alias("table_id"))
+        .agg(F.min("component").alias("region_key"), F.max("size").alias("linked_ids"))
     )

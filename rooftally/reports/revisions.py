@@ -16,7 +16,9 @@ def version_history(published: DataFrame) -> DataFrame:
     A version starts whenever either value differs from the publication before it.
     """
     values = F.struct(*(finite(name).alias(name) for name in ("median_sale_price", "homes_sold")))
-    rows = published.where(is_versioned()).select(*OBSERVATION, F.col("last_updated").alias("valid_from"), values.alias("values"))
+    rows = published.where(is_versioned()).select(
+        *OBSERVATION, F.col("last_updated").alias("valid_from"), values.alias("values")
+    )
 
     def versions(releases: DataFrame, observations: Groups) -> DataFrame:
         compared = observations.with_adjacent(releases, "previous", F.col("values"))

@@ -1,7 +1,7 @@
 """How each market moves over time. A market, or series, is one city and property type.
 
-Rows are first reduced to one per series and month by an aggregation. The windows that follow
-therefore see at most one row per calendar month, however many rows a series has.
+Rows are first reduced to one per series and month, partly before the shuffle. The windows that
+follow therefore see at most one row per calendar month, however many rows a series has.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import month_number, month_start
 from rooftally.functions.logic import present
-from rooftally.functions.measures import is_finite, is_positive
+from rooftally.functions.measures import has_sales, is_finite, is_positive
 from rooftally.operators.versions import greatest_rows
 from rooftally.schema import OBSERVATION, SERIES
 
@@ -26,7 +26,8 @@ def monthly_values(facts: DataFrame, usable: Column, *values: Column | str, with
 
 def monthly_prices(facts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each series' sale ``price`` per ``month``, taken separately for each value of ``within``."""
-    return monthly_values(facts, is_positive("median_sale_price"), F.col("median_sale_price").alias("price"), within=within)
+    price = F.col("median_sale_price")
+    return monthly_values(facts, is_positive(price), price.alias("price"), within=within)
 
 
 def by_month(*keys: str) -> WindowSpec:
@@ -66,10 +67,9 @@ def price_changes(facts: DataFrame) -> DataFrame:
 
 def rolling_year(facts: DataFrame) -> DataFrame:
     """Sales and prices over each month and the eleven calendar months before it."""
-    usable = is_positive("median_sale_price") & is_positive("homes_sold")
     year = by_month(*SERIES).rangeBetween(-11, 0)
     price, sold = F.col("median_sale_price"), F.col("homes_sold")
-    return monthly_values(facts, usable, price, sold).select(
+    return monthly_values(facts, has_sales(), price, sold).select(
         *SERIES,
         "month",
         F.count("*").over(year).cast("int").alias("months_present"),

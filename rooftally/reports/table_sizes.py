@@ -7,6 +7,11 @@ from rooftally.functions.logic import present
 from rooftally.schema import OBSERVATION
 
 
+def record_count(rows: DataFrame) -> DataFrame:
+    """The ``number_of_records``, repeats included. On Parquet no column is read for it."""
+    return rows.agg(F.count("*").alias("number_of_records"))
+
+
 def accumulation(rows: DataFrame, first_load: int = 1) -> DataFrame:
     """Per year: rows from the first ``load`` and from later ones, beside the distinct observations."""
     observations = rows.groupBy(*OBSERVATION).agg(

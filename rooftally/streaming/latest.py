@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.functions.logic import present
-from rooftally.functions.measures import is_positive, weighted_mean
+from rooftally.functions.measures import has_sales, weighted_mean
 from rooftally.operators.versions import greatest_rows
 from rooftally.schema import CORE_TYPES, OBSERVATION, ddl
 from rooftally.sources import files
@@ -100,8 +100,8 @@ class StateMonthTotals:
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """Bring the totals up to date with each micro-batch. Only rows with a price and sales count."""
-        sales = updates.where(is_positive("median_sale_price") & is_positive("homes_sold"))
-        return for_each_batch(sales.select(*_SALE_TYPES), self._add_batch, f"{self.home}/checkpoint")
+        sales = updates.where(has_sales()).select(*_SALE_TYPES)
+        return for_each_batch(sales, self._add_batch, f"{self.home}/checkpoint")
 
     def read(self) -> DataFrame:
         """The stored totals."""

@@ -13,6 +13,7 @@ from pyarrow import parquet
 from rooftally.schema import CORE_COLUMNS, CORE_TYPES, MEASURES, METRO, WAREHOUSE_TYPES
 from rooftally.sources.tables import TABLE_TYPES
 
+FILE_COLUMN = pa.struct({"col_name": pa.string(), "col_type": pa.string()})
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -20,7 +21,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
-    TABLE_TYPES["stage_objects"]["file_columns"]: pa.list_(pa.struct({"col_name": pa.string(), "col_type": pa.string()})),
+    TABLE_TYPES["stage_objects"]["file_columns"]: pa.list_(FILE_COLUMN),
 }
 EXTRACT_TYPES = TABLE_TYPES["market_extract"] | {f"extra_{number}": "string" for number in range(1, 35)}
 
@@ -30,9 +31,12 @@ PUBLISHED = datetime(2024, 7, 11, 14)
 MOMENTS = [PUBLISHED, datetime(2024, 3, 10, 2, 30), PUBLISHED + timedelta(seconds=1), datetime(2024, 8, 31, 23, 59, 59)]
 MOMENTS += [datetime(2024, 9, 1), datetime(2024, 10, 15, 9)]
 
-CITIES = ["Oakby", "oakby ", "Oak,by", ",", "", "Élan", "Élan", "ÉLAN", "～", "\U0001f3e0", 'The "Quay"', "x" * 300]
-TEXTS = ["a\tb", "line\nbreak", "cr\rlf\r\n", "back\\slash", "ends\\", '\\"', '""', '"', " pad ", " ", "#1", "null", "﻿b"]
-NUMBERS = ["NaN", "n/a", "-", "$1,900", " 7 ", "2.5E3", "+3", ".5", "5.", "1d", "0x10", "Infinity", "nan", "", " ", "\t4", "4\n"]
+CITIES = ["Oakby", "oakby ", "Oak,by", ",", "", "Élan", "E\u0301lan", "ÉLAN"]
+CITIES += ["～", "\U0001f3e0", 'The "Quay"', "x" * 300]
+TEXTS = ["a\tb", "line\nbreak", "cr\rlf\r\n", "back\\slash", "ends\\", '\\"', '""', '"']
+TEXTS += [" pad ", " ", "#1", "null", "\ufeffb"]
+NUMBERS = ["NaN", "n/a", "-", "$1,900", " 7 ", "2.5E3", "+3", ".5", "5."]
+NUMBERS += ["1d", "0x10", "Infinity", "nan", "", " ", "\t4", "4\n"]
 INTEGERS = [" 30 ", "+9", "007", "1.0", "1e1", "2147483648", "-2147483648", "NaN", "", "٣"]
 DATES = ["2023-02-29", "2024-02-29", "2023-06-01 00:00:00", "2023-06-30T10:15:00", "06/01/2023", "2023", "2023-6-1", ""]
 DATES += [" 2023-06-01", "2023-06-01x", "1500-03-01"]
@@ -61,6 +65,12 @@ def fact(**changes) -> dict:
     } | changes
 
 
+def months_from(first: date, count: int) -> list[date]:
+    """The first days of so many consecutive months."""
+    numbers = range(first.month - 1, first.month - 1 + count)
+    return [date(first.year + number // 12, number % 12 + 1, 1) for number in numbers]
+
+
 def extract_row(**changes) -> dict:
     """One well-formed row of an extract."""
     return {name: value if name == "table_id" else str(value) for name, value in fact().items()} | changes
@@ -135,13 +145,15 @@ def _facts(dice: random.Random, count: int) -> list[dict]:
 
 def _dirty_text(dice: random.Random, typed: dict, texts: list[str] = TEXTS) -> dict:
     """Half of the measures get stray values; the others stay numbers or NaN throughout."""
-    row = {name: None if value is None else str(value) for name, value in typed.items()} | {"table_id": typed["table_id"]}
+    row = {name: None if value is None else str(value) for name, value in typed.items()}
+    row["table_id"] = typed["table_id"]
     row |= {name: "NaN" for name in MEASURES if row[name] in ("nan", "inf", "-inf")}
     pools = dict.fromkeys(MEASURES[::2], NUMBERS) | dict.fromkeys(("period_duration", "property_type_id"), INTEGERS)
     pools |= {"period_begin": DATES, "period_end": DATES, "last_updated": TIMES, "city": texts, "state": texts}
     pools |= {"extra_1": texts, "extra_34": ['long, "long"\t' * 1500]}
     pools |= {"extra_2": ["1", "-2147483648"], "extra_3": ["1", "2147483648"], "extra_4": ["1", "9" * 20]}
-    pools |= {"extra_5": ["2024-02-29"], "extra_6": ["2024-02-29", TIMES[0]], "extra_7": ["2024-02-29", "1"], "extra_8": [""]}
+    pools |= {"extra_5": ["2024-02-29"], "extra_6": ["2024-02-29", TIMES[0]]}
+    pools |= {"extra_7": ["2024-02-29", "1"], "extra_8": [""]}
     return row | {name: dice.choice(pool) for name, pool in pools.items() if dice.random() < 0.05}
 
 
@@ -152,15 +164,18 @@ def _field(dice: random.Random, value) -> str:
 
 def _lines(dice: random.Random) -> list[dict]:
     core = list(CORE_COLUMNS)
-    headers = [core, [name.upper() for name in reversed(core)], core[:5] + core[7:], ["extra_34", *core, "CITY", "", ""]]
+    capitals = [name.upper() for name in reversed(core)]
+    headers = [core, capitals, core[:5] + core[7:], ["extra_34", *core, "CITY", "", ""]]
     one_line = [text for text in TEXTS if "\n" not in text]
     files = {"only header": ["\t".join(core)], "blank header": ["", "a\tb", "", "a"]}
     for number, names in enumerate(headers * 2):
         lines = files[f"raw/{CITIES[-number]}-{number}.tsv.gz"] = ["\t".join(_field(dice, name) for name in names)]
         for typed in _facts(dice, 40):
             row = _dirty_text(dice, typed, one_line)
-            fields = [_field(dice, "second" if name == "CITY" and "city" in names else row.get(name.lower())) for name in names]
-            lines.append(dice.choice(["\t".join(fields)] * 12 + ["", "\t", lines[0], "\t".join(fields[:9]), "\t".join(fields * 2)]))
+            values = ["second" if name == "CITY" and "city" in names else row.get(name.lower()) for name in names]
+            fields = [_field(dice, value) for value in values]
+            ragged = ["", "\t", lines[0], "\t".join(fields[:9]), "\t".join(fields * 2)]
+            lines.append(dice.choice(["\t".join(fields)] * 12 + ragged))
     rows = [
         {"file_name": name, "line_no": 2 * number + len(name) % 3, "line_text": line}
         for name, lines in files.items()
@@ -177,7 +192,10 @@ JSON_VALUES = {
     "int": (['"+7"', '"007"', "-2147483648", "null"], ["2147483648", "30.0", '" 30"', '""', "true", "[1]"]),
     "bigint": ([str(2**63 - 1), '"-5"'], [str(2**63), "12345678.0", '"1e3"']),
     "double": (['"NaN"', '"2.5E3"', "7", "-0.5", '".5"', "1e-7"], ['"Infinity"', '" 7 "', '"1d"', '""', '"1,2"']),
-    "date": (['"2024-02-29"', "null"], ['"2023-02-29"', '"2023-06-01 00:00:00"', '"2023-06-01 25:00:00"', '"2023-6-1"', "2023"]),
+    "date": (
+        ['"2024-02-29"', "null"],
+        ['"2023-02-29"', '"2023-06-01 00:00:00"', '"2023-06-01 25:00:00"', '"2023-6-1"', "2023"],
+    ),
     "timestamp_ntz": (['"2024-03-10 02:30:00"'], ['"2024-01-01"', '"2024-01-01T10:00:00"', '"2024-01-01 10:00:00.5"']),
 }
 BROKEN_PAYLOADS = ['{"city":"cut', "", "null", "[]", '[{"city":"a"}]', "7", '{"city":"a"} x', "{'city':'a'}", "{},{}"]
@@ -194,20 +212,20 @@ def _stage(dice: random.Random) -> tuple[list[dict], list[dict]]:
         [("period_begin", "timestamp_ntz", "last_updated"), *plain[1:]],
         [plain[0], ("Period_End", "timestamp_ntz", "last_updated"), *plain[2:]],
     ]
-    keys = [f"transformed-data/run-{number // 3}/part {number}.parquet" for number in range(90)]
-    keys += ["transformed-data/top.parquet", "transformed-data/run-1/deep/\U0001f3e0.parquet", "transformed-data/run-1/_SUCCESS"]
-    keys += ["transformed-data/_SUCCESS", "transformed-data/run-2/x_SUCCESS", "transformed-data/a.PARQUET"]
-    keys += ["transformed-data/a.parquet.tmp", "transformed-data/a_parquet", "transformed-data-old/a.parquet"]
+    names = [f"run-{number // 3}/part {number}.parquet" for number in range(90)]
+    names += ["top.parquet", "run-1/deep/\U0001f3e0.parquet", "run-1/_SUCCESS", "_SUCCESS", "run-2/x_SUCCESS"]
+    names += ["a.PARQUET", "a.parquet.tmp", "a_parquet"]
+    keys = [*(f"transformed-data/{name}" for name in names), "transformed-data-old/a.parquet"]
     objects, records = [], []
     for key in [*keys, "transformed-data/gone.parquet"]:
         layout = dice.choice(layouts)
         columns = [{"col_name": name, "col_type": kind.removesuffix("_ntz")} for name, kind, _ in layout]
         if key in keys:
             file_columns = dice.choice([columns] * 15 + [None, []])
-            objects.append({"object_key": key, "size_bytes": dice.randint(0, 9), "modified_at": PUBLISHED, "file_columns": file_columns})
-        records += [
-            {"object_key": key, "row_no": row_no, "payload": _payload(dice, layout)} for row_no in range(1, dice.choice([1, 4, 4, 6, 9]))
-        ]
+            listed = {"object_key": key, "size_bytes": dice.randint(0, 9), "modified_at": PUBLISHED}
+            objects.append(listed | {"file_columns": file_columns})
+        row_numbers = range(1, dice.choice([1, 4, 4, 6, 9]))
+        records += [{"object_key": key, "row_no": row_no, "payload": _payload(dice, layout)} for row_no in row_numbers]
     return objects, records
 
 
@@ -218,7 +236,8 @@ def _payload(dice: random.Random, layout: list[tuple[str, str, str]]) -> str:
     for name, kind, source in layout:
         good, bad = JSON_VALUES[kind]
         usual = json.dumps(row.get(source, 2023), default=str)
-        members.append(f'"{name}": {dice.choice(bad or good) if dice.random() < 0.005 else dice.choice([usual] * 20 + good)}')
+        value = dice.choice(bad or good) if dice.random() < 0.005 else dice.choice([usual] * 20 + good)
+        members.append(f'"{name}": {value}')
     return "{" + ",".join(members) + "}"
 
 

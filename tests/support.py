@@ -37,16 +37,17 @@ def _same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
+def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
+    return sorted(zip(*(table[name].to_pylist() for name in names), strict=True), key=_sort_key)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless both have the same columns, by name, and the same rows as often."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     names = actual.column_names
     assert sorted(names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    got, wanted = (
-        sorted(zip(*(side[name].to_pylist() for name in names), strict=True), key=_sort_key) for side in (actual, expected)
-    )
-    for row, other in zip(got, wanted, strict=True):
+    for row, other in zip(_sorted_rows(actual, names), _sorted_rows(expected, names), strict=True):
         differences = {name: (a, b) for name, a, b in zip(names, row, other, strict=True) if not _same(a, b)}
         assert not differences, f"{differences} in {row}"
 

@@ -11,10 +11,13 @@ from py4j.protocol import Py4JJavaError
 from rooftally.jobs.clean import CleaningReport, clean_to_stage, clean_with_quarantine
 from rooftally.operators.cleaning import READINGS, MissingColumnsError, clean_typed
 from rooftally.operators.lines import parse_lines
+from rooftally.plans.extracts import scan_extract_inferred
+from rooftally.plans.sql import duckdb_sql
 from rooftally.schema import CORE_COLUMNS, WAREHOUSE_TYPES
 from rooftally.sources.extracts import land_extract, read_extract, read_lines
 from rooftally.sources.tables import read_table
 from tests.made_up import EXTRACT_TYPES, extract_row
+from tests.support import assert_matches_sql, run_sql
 
 ROWS = [
     extract_row(table_id=1, city="Oakby, Town of", period_end="2024-02-29"),
@@ -77,7 +80,8 @@ def test_differing_headers_fail_a_plain_read_but_parse_as_lines(spark, tmp_path)
     with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
         read_extract(spark, str(tmp_path)).collect()
     parsed = parse_lines(read_lines(spark, str(tmp_path))).collect()
-    assert sorted((row.file_name[-8], row.line_no, row.table_id) for row in parsed) == [("a", 2, "1"), ("a", 3, "2"), ("b", 2, "3")]
+    found = sorted((row.file_name[-8], row.line_no, row.table_id) for row in parsed)
+    assert found == [("a", 2, "1"), ("a", 3, "2"), ("b", 2, "3")]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
@@ -97,6 +101,15 @@ def test_landing_and_reading_back_loses_nothing(spark, tmp_path):
     assert Counter(map(tuple, read_extract(spark, str(tmp_path)).collect())) == Counter(rows)
 
 
+def test_scan_in_inferred_types_loses_no_value(spark, tables):
+    scanned = scan_extract_inferred(spark, tables)
+    inferred = run_sql(duckdb_sql("infer_extract_types"), tables).to_pylist()
+    types = {column["column_name"]: column["inferred_type"] for column in inferred}
+    assert {name: kind.removesuffix("_ntz") for name, kind in scanned.dtypes} == types
+    casts = ", ".join(f"nullif({name}::string, '')::{kind} AS {name}" for name, kind in types.items())
+    assert_matches_sql(scanned, f"SELECT {casts} FROM market_extract", tables)
+
+
 def test_quarantine_and_stage_together_hold_every_row(spark, awkward_tables, tmp_path):
     extract = read_table(spark, awkward_tables, "market_extract", all_columns=True)
     for _ in ("first run", "rerun"):

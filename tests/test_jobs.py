@@ -1,14 +1,13 @@
-"""The monthly run, refreshes, the star schema and the command line."""
+"""The monthly run, refreshes and the star schema."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
-from rooftally import cli
 from rooftally.jobs import monthly, refresh
 from rooftally.jobs.star import BrokenStarError, build_star, check_dimension
 from rooftally.schema import CORE_COLUMNS, WAREHOUSE_TYPES
-from rooftally.sources.extracts import land_extract
 from rooftally.sources.tables import TABLE_TYPES, read_table
 from rooftally.sources.warehouse import WarehouseTable
 from tests.made_up import EXTRACT_TYPES, PUBLISHED, extract_row, fact
@@ -27,7 +26,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def run(extract, table, tmp_path):
-    return lambda run_id, **options: monthly.run_month(extract, str(tmp_path), table, run_id, retry_seconds=0, **options)
+    return partial(monthly.run_month, extract, str(tmp_path), table, retry_seconds=0)
 
 
 def break_after(monkeypatch, name, times):
@@ -75,7 +74,8 @@ def test_run_fails_if_staged_rows_do_not_arrive(monkeypatch, run):
 
 def test_refresh_rewrites_only_the_latest_year(spark, frame, tmp_path):
     def older_files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/*.parquet") if "=2024" not in path.parent.name}
+        paths = (path for path in tmp_path.glob("*/*.parquet") if "=2024" not in path.parent.name)
+        return {path: path.stat().st_mtime_ns for path in paths}
 
     stored = [fact(period_begin=date(2023, 5, 1)), fact(period_begin=date(2024, 1, 1)), fact(period_begin=None)]
     newer = [fact(period_begin=date(2023, 6, 1), table_id=7), fact(period_begin=date(2024, 2, 1), table_id=7)]
@@ -93,12 +93,13 @@ def test_refresh_rewrites_only_the_latest_year(spark, frame, tmp_path):
 
 
 def test_upsert_quarantines_and_can_be_repeated(spark, frame, tmp_path):
-    later = PUBLISHED + timedelta(days=30)
+    revised = fact(table_id=2, city=None, last_updated=PUBLISHED + timedelta(days=30))
     stored = frame([fact(table_id=1), fact(table_id=2), fact(table_id=None)])
-    incoming = frame([fact(table_id=1, city="Tied"), fact(table_id=2, city=None, last_updated=later), fact(last_updated=None)])
+    incoming = frame([fact(table_id=1, city="Tied"), revised, fact(last_updated=None)])
     merged = refresh.upsert(stored, incoming, str(tmp_path / "once"), str(tmp_path / "aside"))
 
-    assert {(row.table_id, row.city, row.action) for row in merged.collect()} == {(1, "Oakby", "kept"), (2, None, "updated")}
+    outcomes = {(row.table_id, row.city, row.action) for row in merged.collect()}
+    assert outcomes == {(1, "Oakby", "kept"), (2, None, "updated")}
     assert sorted(row.source for row in spark.read.parquet(str(tmp_path / "aside")).collect()) == ["incoming", "stored"]
     again = refresh.upsert(merged, incoming, str(tmp_path / "twice"), str(tmp_path / "aside"))
     assert_same_rows(again.drop("action"), merged.drop("action"))
@@ -127,27 +128,3 @@ def test_star_keeps_every_fact_and_notices_a_broken_dimension(spark, awkward_tab
     for broken in (star.regions.where("table_id <> 1"), star.regions.union(star.regions.where("table_id = 1"))):
         with pytest.raises(BrokenStarError, match="table_id 1 "):
             check_dimension(star.facts, broken, "table_id")
-
-
-def test_command_line_takes_an_extract_to_the_table(extract, table, tmp_path, capsys):
-    raw, staged, location = (str(tmp_path / name) for name in ("delivered", "cleaned", "table"))
-    land_extract(extract, raw)
-    for command, rows in [
-        (["clean", raw, staged], 0),
-        (["list", staged], 0),
-        (["validate", staged], 0),
-        (["load", staged, location], 2),
-        (["watch", staged, location, str(tmp_path / "checkpoint")], 2),
-        (["monthly", raw, str(tmp_path), location, "june"], 4),
-        (["describe", location], 4),
-        (["backfill", raw, location], 2),
-        (["create", location], 0),
-    ]:
-        cli.main(command)
-        assert table.read().count() == rows, command
-    assert "RunReport(raw_rows=3, staged_rows=2, loaded_rows=2)" in capsys.readouterr().out
-
-
-def test_command_line_saves_a_query(spark, given_tables, tmp_path):
-    cli.main(["query", "extract_size_report", given_tables, "--save", str(tmp_path / "sizes")])
-    assert spark.read.parquet(str(tmp_path / "sizes")).count() == 4

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import calendar_columns
-from rooftally.jobs.load import LoadAbortedError, load, reload_timestamp_files
+from rooftally.jobs.load import LoadAbortedError, compact, load, reload_timestamp_files
 from rooftally.operators.validation import schema_issues, value_errors
 from rooftally.schema import CORE_TYPES, WAREHOUSE_TYPES
+from rooftally.sources.catalog import NameTakenError
 from rooftally.sources.folder_stage import FolderStage, scan_stage
 from rooftally.sources.payload_stage import PayloadStage
 from rooftally.sources.stage import BY_NAME, BY_POSITION, BY_PROJECTION, UNREADABLE, WRONG_WIDTH
@@ -56,7 +57,8 @@ def by_file(rows, column):
 
 def test_files_of_many_schemas_load_by_name(folder, stage, table):
     stage_good(folder / "trial upload (1) 50%+[a]{b}.parquet", 1)
-    write_parquet(folder / "upper.parquet", [{"CITY": "Elm", "TABLE_ID": 2, "a.b": 1}], {"a.b": "int", "CITY": "string", "TABLE_ID": "int"})
+    capitals = {"a.b": "int", "CITY": "string", "TABLE_ID": "int"}
+    write_parquet(folder / "upper.parquet", [{"CITY": "Elm", "TABLE_ID": 2, "a.b": 1}], capitals)
     texts = {"table_id": "string", "period_begin": "string", "inventory": "int", "period_begin_in_years": "int"}
     write_parquet(folder / "deep/texts.parquet", [dict(zip(texts, ("3", "2024-02-29", 7, 2024), strict=True))], texts)
     stage_good(folder / "empty.parquet")
@@ -156,7 +158,8 @@ def test_abort_policies(folder, stage, table):
     assert ids(table) == []
     assert table.history().isEmpty()
 
-    assert by_file(load(stage, table, on_error="abort_folder"), "status") == {"a": "loaded", "b": "aborted", "c": "skipped"}
+    history = load(stage, table, on_error="abort_folder")
+    assert by_file(history, "status") == {"a": "loaded", "b": "aborted", "c": "skipped"}
     assert ids(table) == [1]
 
 
@@ -179,7 +182,7 @@ def test_replacing_needs_at_least_one_good_row(spark, tmp_path, folder, stage, t
 def test_write_that_fails_leaves_the_table_as_it_was(spark, frame, table, replace):
     rows = frame([fact(table_id=1), fact(table_id=2)]).withColumns(calendar_columns())
     table.write(rows)
-    doomed = rows.repartition(2).withColumn("city", F.when(F.col("table_id") == 2, F.raise_error("lost")).otherwise("Elm"))
+    doomed = rows.repartition(2).withColumn("city", F.expr("if(table_id = 2, raise_error('lost'), 'Elm')"))
     with pytest.raises(PySparkException):
         table.write(doomed, replace=replace)
     assert ids(table) == [1, 2]
@@ -194,6 +197,45 @@ def test_load_that_stopped_before_its_marker_is_done_over(tmp_path, folder, stag
     assert ids(table) == [1]
 
 
+def test_files_of_an_aborted_load_do_not_count_as_loaded_after_a_direct_write(frame, folder, stage, table):
+    stage_good(folder / "a.parquet", 1)
+    stage_with_timestamps(folder / "b.parquet", 2)
+    with pytest.raises(LoadAbortedError):
+        load(stage, table, on_error="abort")
+    table.write(frame([fact(table_id=3)]).withColumns(calendar_columns()))
+    load(stage, table)
+    assert ids(table) == [1, 3]
+
+
+def test_stage_with_one_schema_loads_only_new_files_and_notes_missing_ones(spark, folder, table):
+    stage = FolderStage(spark, str(folder), one_schema=True)
+    stage_good(folder / "a.parquet", 1)
+    load(stage, table)
+    stage_good(folder / "b c.parquet", 2)
+    keys = stage.keys().union(spark.sql("SELECT 'file:/gone.parquet'"))
+    assert by_file(load(stage, table, keys=keys), "status") == {"b c": "loaded", "gone": "missing"}
+    assert ids(table) == [1, 2]
+
+
+def test_compaction_keeps_the_rows_and_the_memory_of_their_files(folder, stage, table):
+    stage_with_timestamps(folder / "bad.parquet", 9)
+    for number in (1, 2):
+        stage_good(folder / f"{number}.parquet", number)
+        load(stage, table)
+    compact(table)
+    assert len(table.read().inputFiles()) == 1
+    assert by_file(table.read(with_origin=True), "table_id") == {"1": 1, "2": 2}
+    assert by_file(load(stage, table), "status") == {"bad": "skipped"}
+    assert ids(table) == [1, 2]
+
+
+def test_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    with pytest.raises(NameTakenError):
+        WarehouseTable(spark, str(tmp_path), "precious").create()
+    assert spark.table("precious").count() == 3
+
+
 def test_table_is_in_the_catalog_and_a_reset_empties_it(spark, tmp_path, folder, stage):
     table = WarehouseTable(spark, str(tmp_path / "named"), "housing").create()
     stage_good(folder / "a.parquet", 1, 2)

@@ -1,6 +1,7 @@
 """Models against brute-force solutions and against held-out data."""
 
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -18,7 +19,7 @@ from rooftally.plans.sql import duckdb_sql
 from rooftally.reports.indexes import constant_mix_index
 from rooftally.schema import MEASURES, OBSERVATION, SERIES
 from rooftally.sources.tables import read_table
-from tests.made_up import fact
+from tests.made_up import fact, months_from
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -26,7 +27,8 @@ def held_out_sql(measure, usable, columns):
     """Each series' values in the newest six months, with its values before those and before each month."""
     return f"""
         WITH months AS (
-            SELECT table_id, property_type_id, date_trunc('month', period_begin)::DATE AS month, max({measure}) AS actual
+            SELECT table_id, property_type_id, date_trunc('month', period_begin)::DATE AS month,
+                   max({measure}) AS actual
             FROM market_facts
             WHERE {duckdb_sql("shared/is_observation")} AND isfinite({measure}) AND {usable}
             GROUP BY ALL
@@ -60,7 +62,9 @@ def test_constant_mix_index_is_the_least_squares_solution(spark, tables):
 
 def test_constant_mix_index_is_null_for_unconnected_months(frame):
     prices = [(1, 1, 100.0), (1, 2, 110.0), (2, 2, 500.0), (2, 4, 1000.0), (3, 3, 70.0), (4, 5, 10.0), (4, 6, 20.0)]
-    rows = [fact(table_id=city, period_begin=date(2024, month, 1), median_sale_price=price) for city, month, price in prices]
+    rows = [
+        fact(table_id=city, period_begin=date(2024, month, 1), median_sale_price=price) for city, month, price in prices
+    ]
     indexes = [row.price_index for row in constant_mix_index(frame(rows)).orderBy("month").collect()]
     assert indexes == [100, pytest.approx(110), None, pytest.approx(220), None, None]
 
@@ -110,6 +114,19 @@ def test_segments_are_tight(spark, given_tables):
     assert np.choose(labels, distances).sum() <= 0.5 * (points**2).sum()
 
 
+def test_segments_find_five_planted_kinds_of_market(frame):
+    dice = random.Random(5)
+    kinds = [(1e5, 10, 1), (1e5, 90, 1), (1e6, 10, 1), (1e6, 90, 1), (3e5, 50, 12)]
+    rows = [
+        fact(table_id=city, median_sale_price=price, median_dom=days + dice.random(), months_of_supply=float(supply))
+        for city, (price, days, supply) in enumerate(kinds * 20)
+    ]
+    rows += [fact(table_id=None), fact(table_id=0, median_dom=math.nan), fact(table_id=999, median_sale_price=0.0)]
+    labels = [row.segment for row in segments(frame(rows)).orderBy("table_id").collect()]
+    assert sorted(labels[:5]) == [0, 1, 2, 3, 4]
+    assert labels == labels[:5] * 20
+
+
 @pytest.mark.parametrize("cities", [0, 1, 3])
 def test_segments_of_too_few_markets(frame, cities):
     rows = [fact(table_id=city, months_of_supply=0.1) for city in range(cities) for _ in range(city + 1)]
@@ -126,12 +143,27 @@ def test_forecast_covers_the_held_out_months(spark, tables):
 def test_forecast_beats_the_last_value_without_looking_ahead(spark, given_tables):
     facts = read_table(spark, given_tables, "market_facts")
     result = forecast_sales(facts)
-    error, baseline_error, start = result.selectExpr("avg(abs(forecast - actual))", "avg(abs(baseline - actual))", "min(month)").first()
+    figures = result.selectExpr("avg(abs(forecast - actual))", "avg(abs(baseline - actual))", "min(month)")
+    error, baseline_error, start = figures.first()
     assert error <= 0.8 * baseline_error
-    altered = facts.withColumn("homes_sold", F.col("homes_sold") * F.when(F.col("period_begin") >= start, 7).otherwise(1))
+    is_held_out = F.col("period_begin") >= start
+    altered = facts.withColumn("homes_sold", F.col("homes_sold") * F.when(is_held_out, 7).otherwise(1))
     assert_same_rows(forecast_sales(altered).drop("actual"), result.drop("actual"))
 
 
+def test_models_learn_a_planted_season_in_spite_of_gaps_and_repeats(frame):
+    def market_month(city, month):
+        is_summer = 5 <= month.month <= 9
+        figures = {"homes_sold": city * (20.0 if is_summer else 10.0), "avg_sale_to_list": 1.02 if is_summer else 0.98}
+        return fact(table_id=city, period_begin=month, **figures)
+
+    complete = [market_month(city, month) for city in range(1, 21) for month in months_from(date(2020, 1, 1), 48)]
+    rows = random.Random(2).choices(complete, k=2500)
+    facts = frame([*rows, fact(homes_sold=math.nan, avg_sale_to_list=None), fact(period_begin=None)])
+    assert all(row.forecast == pytest.approx(row.actual, rel=0.05) for row in forecast_sales(facts).collect())
+    assert np.mean([(row.probability > 0.5) == row.above_list for row in predict_above_list(facts).collect()]) > 0.9
+
+
 def test_prediction_covers_the_test_months(spark, tables):
     result = models.predict_above_list(spark, tables)
     sql = held_out_sql("avg_sale_to_list", "true", "actual > 1 AS above_list") + " AND previous IS NOT NULL"
@@ -152,10 +184,11 @@ def test_prediction_ranks_well_without_looking_ahead(spark, given_tables):
 
 
 def test_imputation_keeps_rows_and_known_values(spark, tables):
-    typed, filled = core_typed(read_table(spark, tables, "market_extract")), models.impute_missing_measures(spark, tables)
+    typed = core_typed(read_table(spark, tables, "market_extract"))
+    filled = models.impute_missing_measures(spark, tables)
     was_known = {name: ~F.array_contains(F.split("imputed_columns", ","), name) for name in MEASURES}
-    known = filled.withColumns({name: F.when(was_known[name], F.col(name)) for name in MEASURES}).drop("imputed_columns")
-    assert_same_rows(known, typed.replace(math.nan, None))
+    known = filled.withColumns({name: F.when(was_known[name], F.col(name)) for name in MEASURES})
+    assert_same_rows(known.drop("imputed_columns"), typed.replace(math.nan, None))
     assert np.isfinite(filled.select(*MEASURES).toPandas().to_numpy(float)).all()
 
 
@@ -167,11 +200,24 @@ def test_imputation_beats_the_series_mean_on_hidden_values(spark, given_tables):
     for name in MEASURES:
         imputed = rows["imputed_columns"].str.split(",").map(lambda names, name=name: name in names)
         series_mean = rows[name].mask(imputed).groupby([rows[key] for key in SERIES]).transform("mean")
-        tested = imputed & series_mean.notna()
-        error, plain_error = ((guess - rows[f"true_{name}"])[tested].abs().mean() for guess in (rows[name], series_mean))
+        true_values = rows[f"true_{name}"].where(imputed & series_mean.notna())
+        error, plain_error = ((guess - true_values).abs().mean() for guess in (rows[name], series_mean))
         assert error < 0.9 * plain_error, name
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_imputation_recovers_a_sale_price_from_the_list_price(frame):
+    dice, rows = random.Random(4), []
+    for city in range(1, 9):
+        for month in months_from(date(2021, 1, 1), 30):
+            asked = city * dice.uniform(1e5, 2e5)
+            paid = dice.choice([None, math.nan]) if dice.random() < 0.05 else 0.9 * asked
+            rows.append(fact(table_id=city, period_begin=month, median_list_price=asked, median_sale_price=paid))
+    filled = impute_measures(frame(rows)).where("imputed_columns = 'median_sale_price'").collect()
+    assert len(filled) > 5
+    assert all(row.median_sale_price == pytest.approx(0.9 * row.median_list_price, rel=0.05) for row in filled)
+
+
 def test_measure_that_no_row_has_stays_null(frame):
     rows = [fact(inventory=None), fact(inventory=math.nan, homes_sold=math.inf, table_id=None)]
     filled = impute_measures(frame(rows)).orderBy("imputed_columns").collect()

@@ -1,6 +1,7 @@
 """Text becomes typed values and fields by the written rules, and by nothing more lenient."""
 
 import math
+import random
 from datetime import date, datetime
 
 import pytest
@@ -12,6 +13,8 @@ from rooftally.functions.parsing import EXTRACT_FORMS, STAGE_FORMS, parse
 from rooftally.operators.inference import with_inferred_types
 from rooftally.sources.payload_stage import convert_payloads
 
+RECORDS = "object_key string, row_no bigint, payload string"
+
 # Per type: a text, its value in an extract, and its value in a staged file.
 CASES = {
     "int": [("+7", 7, 7), (" 7 ", 7, None), ("7.0", None, None), ("7\n", None, None), ("2147483648", None, None)],
@@ -64,14 +67,28 @@ def test_inference_picks_the_narrowest_type_that_loses_nothing(spark):
         ("-2", str(2**40), "5.0", "2024-02-29", "2024-01-31 10:00:00", "1d", ""),
     ]
     typed = with_inferred_types(spark.createDataFrame(rows, ", ".join(f"{name} string" for name in "abcdefg")))
-    assert [kind for _, kind in typed.dtypes] == ["int", "bigint", "double", "date", "timestamp_ntz", "string", "string"]
+    kinds = [kind for _, kind in typed.dtypes]
+    assert kinds == ["int", "bigint", "double", "date", "timestamp_ntz", "string", "string"]
     assert tuple(typed.first()) == (1, 1, 3.0, date(2024, 1, 31), datetime(2024, 1, 31), "1", None)
 
 
+def test_no_number_in_a_payload_is_respelled(spark):
+    dice = random.Random(6)
+
+    def number():
+        whole = dice.choice(["", "-"]) + str(dice.randrange(10 ** dice.randint(0, 10)))
+        fraction = "".join(dice.choices("0001234567890", k=dice.randint(1, 10)))
+        return f"{whole}.{fraction}{dice.choice(['', '', '', 'e3', 'E-2'])}"
+
+    texts = [number() for _ in range(5000)]
+    records = spark.createDataFrame([(text, 1, f'{{"city":{text}}}') for text in texts], RECORDS)
+    assert convert_payloads(records).select("object_key", "city").collect() == [(text, text) for text in texts]
+
+
 def test_payload_values_keep_their_exact_text(spark):
     payload = '{"city": 1.50, "state":1e3, "state_code": ":1.50,", "table_id": 12345678.0, "inventory": "NaN"}'
     nested = '{"city": {"x": 1.5}, "CITY": "second", "state": [1, "a"]}'
-    records = spark.createDataFrame([("f", 1, payload), ("f", 2, nested)], "object_key string, row_no bigint, payload string")
+    records = spark.createDataFrame([("f", 1, payload), ("f", 2, nested)], RECORDS)
     first, second = convert_payloads(records).collect()
     assert (first.city, first.state, first.state_code, first.table_id) == ("1.50", "1e3", ":1.50,", None)
     assert math.isnan(first.inventory)

@@ -4,8 +4,7 @@ from importlib import resources
 
 import pytest
 
-from rooftally.cli import named_queries
-from rooftally.plans import sql
+from rooftally.plans import named_queries, sql
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -20,9 +19,11 @@ ADAPTIVE = [
     "load_folders_all_or_nothing",
     "load_stage_by_position",
     "metro_price_percentiles",
+    "monthly_rerun_append",
     "revision_history",
     "revision_size_by_age",
     "scan_extract_files",
+    "stream_revision_alerts",
 ]
 
 

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rooftally.operators.cleaning import clean_typed
 from rooftally.operators.components import connected_components
 from rooftally.operators.neighbours import nearest_neighbours
 from rooftally.operators.ordered import Groups, SlicedGroups, over_groups
 from rooftally.operators.skew import Lookup, find_hot_keys
 from rooftally.plans import extracts, reports, stage
 from rooftally.sources.scratch import CHECKPOINT_SETTING, shared_folder
+from rooftally.sources.tables import read_table
 from tests.support import assert_same_rows
 
 
@@ -84,7 +86,8 @@ def test_neighbours_across_many_cells_are_exact(spark):
     for group, number, vector in rows:
         distances = np.linalg.norm(np.array(groups[group]) - vector, axis=1)
         others = [int(other) for other in np.argsort(distances, kind="stable")[:6] if other != number][:5]
-        expected += [(group, number, rank, other, pytest.approx(distances[other])) for rank, other in enumerate(others, 1)]
+        for rank, other in enumerate(others, start=1):
+            expected.append((group, number, rank, other, pytest.approx(distances[other])))
     found = nearest_neighbours(points, dimensions=3, count=5, cell_points=30).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
@@ -106,8 +109,17 @@ def test_reports_prune_columns_push_filters_and_cut_before_the_shuffle(spark, gi
     assert "row_number(), 10, Partial" in plan
 
 
+def test_newest_row_is_chosen_in_each_task_before_the_shuffle(spark, given_tables, capsys):
+    assert "row_number(), 1, Partial" in plan_of(reports.latest_market_snapshot(spark, given_tables), capsys)
+
+
+def test_cleaning_shuffles_nothing(spark, given_tables, capsys):
+    assert "Exchange" not in plan_of(clean_typed(read_table(spark, given_tables, "market_extract")), capsys)
+
+
 @pytest.mark.parametrize(
-    ("query", "parser"), [(stage.validate_stage_values, "from_json("), (extracts.scan_extract_files, "regexp_extract_all(")]
+    ("query", "parser"),
+    [(stage.validate_stage_values, "from_json("), (extracts.scan_extract_files, "regexp_extract_all(")],
 )
 def test_each_record_is_parsed_once(spark, given_tables, capsys, query, parser):
     assert plan_of(query(spark, given_tables), capsys).count(parser) == 1

@@ -75,7 +75,7 @@ def test_folder_feed_loads_each_file_once(spark, tmp_path, crashing):
 
 
 def test_notice_feed(spark, awkward_tables, tmp_path, arrivals, crashing):
-    stage = PayloadStage(read_table(spark, awkward_tables, "stage_records"), read_table(spark, awkward_tables, "stage_objects"))
+    stage = PayloadStage(*(read_table(spark, awkward_tables, name) for name in ("stage_records", "stage_objects")))
     feed = feeds.NoticeFeed(stage, WarehouseTable(spark, str(tmp_path / "table")), str(tmp_path / "feed"))
     for notices in arrivals("stage_notices"):
         crashing(feed.follow(notices))
@@ -99,10 +99,10 @@ def test_notice_monitor(spark, awkward_tables, tmp_path, arrivals, crashing):
     assert_matches_sql(monitor.read(), duckdb_sql("stream_notice_windows"), awkward_tables)
 
 
-def test_alerts_are_not_repeated_after_a_restart(spark, awkward_tables, tmp_path, arrivals):
+def test_alerts_are_not_repeated_after_a_restart(spark, awkward_tables, tmp_path, arrivals, crashing):
     alerts, facts = monitors.RevisionAlerts(spark, str(tmp_path)), read_table(spark, awkward_tables, "market_facts")
     for updates in arrivals("market_updates"):
-        drain(alerts.follow(updates, facts))
+        crashing(alerts.follow(updates, facts))
     resent = parquet.read_table(f"{awkward_tables}/market_updates.parquet")
     parquet.write_table(resent, tmp_path / "inbox/market_updates.parquet/resent.parquet")
     drain(alerts.follow(updates, facts))
@@ -118,7 +118,7 @@ def test_latest_rows(spark, awkward_tables, tmp_path, arrivals, crashing):
     assert_same_rows(table.read(), greatest_rows(everything, OBSERVATION, ["last_updated"]))
 
 
-def test_merge_leaves_untouched_months_alone_and_finishes_an_interrupted_one(spark, frame, tmp_path, monkeypatch):
+def test_merge_leaves_untouched_years_alone_and_finishes_an_interrupted_one(spark, frame, tmp_path, monkeypatch):
     def files_of_2020():
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("table/*=2020*/*.parquet")}
 
