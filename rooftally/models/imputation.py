@@ -2,12 +2,14 @@
 
 A measure is modelled as its overall mean, plus the level of its series, plus the movement of its
 metro area in that month, plus a residual. Residuals of one row go together: a month with a high
-list price tends to have a high sale price too. Their covariance is learned from all rows, and
-predicts a row's missing residuals from the known ones.
+list price tends to have a high sale price too. Their covariance is learned from the fullest rows,
+and predicts a row's missing residuals from its known ones.
 
 Fitting carries only keys and residuals, and only incomplete rows are joined with what was fitted.
+Arrays hold one element per measure.
 """
 
+import operator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -32,6 +34,9 @@ MAY_BE_ZERO = ("homes_sold", "inventory", "months_of_supply", "median_dom")
 # Added to the diagonal of the residuals' correlations, so that near-duplicate measures stay stable.
 RIDGE = 0.02
 
+# Squared residuals that add up to less than this are floating-point noise in a constant measure.
+CONSTANT_BELOW = 1e-12
+
 
 class Level(NamedTuple):
     """A grouping whose mean residual becomes part of the estimate."""
@@ -40,21 +45,28 @@ class Level(NamedTuple):
     shrinkage: float
     """The mean is pulled towards zero as if the group had this many more rows without a residual."""
 
+    whole_rows_only: bool = False
+    """Small effects are taken from the same rows for every measure, so that their noise cancels out."""
+
+    def counted(self) -> Column:
+        """What a row's ``residuals`` add to its group."""
+        counts = F.forall("residuals", F.isnotnull) if self.whole_rows_only else F.lit(True)
+        return F.when(counts, F.col("residuals")).otherwise(F.array_repeat(F.lit(None), len(MEASURES)))
+
 
 # Each coarse level stands in where the fine one after it has few values or none.
 LEVELS = (
     Level(("property_type_id",), shrinkage=0.1),
     Level(SERIES, shrinkage=0.1),
-    Level(("period_begin",), shrinkage=3.0),
-    Level((METRO, "period_begin"), shrinkage=10.0),
+    Level(("period_begin",), shrinkage=3.0, whole_rows_only=True),
+    Level((METRO, "period_begin"), shrinkage=10.0, whole_rows_only=True),
 )
 
 
 @dataclass(frozen=True)
 class _Model:
-    means: dict[str, float | None]
-    effects: list[Lookup]
-    """Per level, each group's ``effect_<measure>``."""
+    totals: dict[Level, Lookup]
+    """Per level and group, the ``totals``: the sum and count of each measure's residuals."""
 
     weights: DataFrame
     """The ``weights`` of the residuals for each bit set of ``known`` measures; at most 1,024 rows."""
@@ -67,8 +79,15 @@ def impute_measures(typed: DataFrame) -> DataFrame:
     """
     usable = typed.withColumns({name: finite(name) for name in MEASURES})
     rows, means = materialize_measured(usable, **{name: F.avg(_scaled(name)) for name in MEASURES})
+    centred = rows.withColumns(
+        {
+            "expected": F.lit([means[name] for name in MEASURES]).cast("array<double>"),
+            "residuals": F.array(*(_scaled(name) - means[name] for name in MEASURES)),
+        }
+    )
+    filled = _fill(centred.where(~present(*MEASURES)), _fit(centred))
     complete = rows.where(present(*MEASURES)).withColumn("imputed_columns", F.lit(""))
-    return complete.unionByName(_fill(rows.where(~present(*MEASURES)), _fit(rows, means)))
+    return complete.unionByName(filled.select(*complete.columns))
 
 
 def _scaled(name: str) -> Column:
@@ -83,38 +102,59 @@ def _unscaled(name: str, estimate: Column) -> Column:
     return F.when(estimate.isNotNull(), F.greatest(value, F.lit(0.0)))
 
 
-def _fit(rows: DataFrame, means: dict[str, float | None]) -> _Model:
-    """Take the levels' effects out one after the other. Each measure's column holds what is left of it."""
-    residuals = rows.select(*OBSERVATION, METRO, *((_scaled(name) - means[name]).alias(name) for name in MEASURES))
-    effects = []
+def _known() -> Column:
+    return bit_mask(F.expr(f"residuals[{i}] IS NOT NULL") for i in range(len(MEASURES)))
+
+
+def _take_out(rows: DataFrame, level: Level) -> DataFrame:
+    """Subtract the means in the ``totals`` of a row's group from its ``residuals``, and keep them as ``effects``.
+
+    The row's own residual is left out of the mean. Otherwise a known measure would partly explain
+    itself, and have that much less to say about a missing one.
+    """
+
+    def mean_of_others(own: Column, total: Column) -> Column:
+        others = total["count"] - own.isNotNull().cast("int")
+        return F.zeroifnull((total["sum"] - F.zeroifnull(own)) / (others + level.shrinkage))
+
+    effects = F.zip_with(level.counted(), F.coalesce("totals", F.array()), mean_of_others)
+    left_over = F.zip_with("residuals", "effects", operator.sub)
+    return rows.withColumn("effects", effects).withColumn("residuals", left_over).drop("totals")
+
+
+def _fit(centred: DataFrame) -> _Model:
+    rows = centred.select(*OBSERVATION, METRO, "residuals")
+    sums = (f"struct(sum(counted[{i}]) AS sum, count(counted[{i}]) AS count)" for i in range(len(MEASURES)))
+    group_totals = F.array(*map(F.expr, sums)).alias("totals")
+    totals = {}
     for level in LEVELS:
-        shrunk = (f"sum({name}) / (count({name}) + {level.shrinkage}D) AS effect_{name}" for name in MEASURES)
-        effects.append(Lookup(residuals.groupBy(*level.keys).agg(*map(F.expr, shrunk)), level.keys))
-        left_over = (f"{name} - zeroifnull(effect_{name}) AS {name}" for name in MEASURES)
-        residuals = effects[-1].attach(residuals, "left").selectExpr(*OBSERVATION, METRO, *left_over)
+        groups = rows.withColumn("counted", level.counted()).groupBy(*level.keys)
+        totals[level] = Lookup(groups.agg(group_totals), level.keys)
+        rows = _take_out(totals[level].attach(rows, "left"), level).drop("effects")
         if level.keys == SERIES:
             # This join shuffles on large data, so later steps should not repeat it.
-            residuals = materialize(residuals)
-    return _Model(means, effects, _learn_weights(residuals))
+            rows = materialize(rows)
+    return _Model(totals, _learn_weights(rows))
 
 
-def _learn_weights(residuals: DataFrame) -> DataFrame:
+def _learn_weights(rows: DataFrame) -> DataFrame:
     pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
-    # Unknown residuals count as zero. That damps the weights a little, and keeps the matrix valid.
-    products = F.array(*(F.expr(f"zeroifnull(sum({MEASURES[i]} * {MEASURES[j]}))") for i, j in pairs))
-    patterns = dict(residuals.groupBy(bit_mask(map(present, MEASURES)).alias("known")).agg(products).collect())
+    products = F.array(*(F.expr(f"zeroifnull(sum(residuals[{i}] * residuals[{j}]))") for i, j in pairs))
+    patterns = dict(rows.groupBy(_known().alias("known")).agg(products).collect())
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
-    for number, (i, j) in enumerate(pairs):
-        covariance[i, j] = covariance[j, i] = sum(sums[number] for sums in patterns.values())
+    if patterns:
+        fullest = max(sorted(patterns), key=int.bit_count)
+        for (i, j), product in zip(pairs, patterns[fullest], strict=True):
+            covariance[i, j] = covariance[j, i] = product
     weights = [{"known": known, "weights": _residual_weights(covariance, known)} for known in patterns]
     schema = pa.schema({"known": pa.int32(), "weights": pa.list_(pa.list_(pa.float64()))})
-    return residuals.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))
 
 
 def _residual_weights(covariance: np.ndarray, known: int) -> list[list[float]]:
     """For each measure, the weights of the residuals in the bit set ``known`` that best predict its own."""
     variance = np.diag(covariance)
-    used = [i for i in range(len(MEASURES)) if known >> i & 1 and variance[i] > 0]
+    used = [i for i in range(len(MEASURES)) if known >> i & 1 and variance[i] > CONSTANT_BELOW]
     among_used = covariance[np.ix_(used, used)] + RIDGE * np.diag(variance[used])
     weights = np.zeros_like(covariance)
     weights[:, used] = np.linalg.solve(among_used, covariance[used]).T
@@ -122,23 +162,18 @@ def _residual_weights(covariance: np.ndarray, known: int) -> list[list[float]]:
 
 
 def _fill(incomplete: DataFrame, model: _Model) -> DataFrame:
-    rows = incomplete.withColumn("expected", F.lit([model.means[name] for name in MEASURES]).cast("array<double>"))
-    group_effects = F.array(*(F.zeroifnull(f"effect_{name}") for name in MEASURES))
-    refined = F.zip_with("expected", group_effects, lambda expected, effect: expected + effect)
-    for effects in model.effects:
-        rows = effects.attach(rows, "left", sized_by=incomplete).select(*incomplete.columns, refined.alias("expected"))
-
-    scaled = list(map(_scaled, MEASURES))
-    residuals = F.zip_with(F.array(*scaled), "expected", lambda value, expected: F.zeroifnull(value - expected))
-    rows = rows.withColumns({"residuals": residuals, "known": bit_mask(value.isNotNull() for value in scaled)})
+    rows = incomplete.withColumn("known", _known())
+    for level, totals in model.totals.items():
+        rows = _take_out(totals.attach(rows, "left", sized_by=incomplete), level)
+        rows = rows.withColumn("expected", F.zip_with("expected", "effects", operator.add))
 
     def estimate(expected: Column, weights: Column) -> Column:
-        terms = F.zip_with(weights, "residuals", lambda weight, residual: weight * residual)
-        return F.aggregate(terms, expected, lambda total, term: total + term)
+        terms = F.zip_with(weights, "residuals", lambda weight, residual: weight * F.zeroifnull(residual))
+        return F.aggregate(terms, expected, operator.add)
 
-    weighted = rows.join(F.broadcast(model.weights), "known")
+    weighted = rows.join(F.broadcast(model.weights), "known", "left")
     estimated = weighted.withColumn("estimates", F.zip_with("expected", "weights", estimate))
     estimates = {name: F.col("estimates")[i] for i, name in enumerate(MEASURES)}
     filled = {name: F.coalesce(name, _unscaled(name, estimates[name])) for name in MEASURES}
     imputed = names_where({name: F.col(name).isNull() & estimates[name].isNotNull() for name in MEASURES})
-    return estimated.withColumns({**filled, "imputed_columns": imputed}).select(*incomplete.columns, "imputed_columns")
+    return estimated.withColumns({**filled, "imputed_columns": imputed})
