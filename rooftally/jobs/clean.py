@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.cleaning import READINGS, Reading, clean_typed, core_text, rejected_rows
 from rooftally.sources.extracts import read_extract
-from rooftally.sources.files import overwrite_parquet
+from rooftally.sources.files import overwrite_parquet, protect_input
 from rooftally.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ def clean_to_stage(
     """
     clean = READINGS[reading]
     raw, before, after = read_extract(spark, raw_path), Observation(), Observation()
+    protect_input(raw, staged_path)
     text = core_text(raw).observe(before, F.count("*").alias("rows"))
     # Inference looks at the rows twice, and Parquet is far cheaper to read again than gzip.
     cleaned = clean(materialize(text) if reading == "inferred" else text)

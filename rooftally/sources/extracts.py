@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.operators.skew import Lookup
-from rooftally.sources.files import spread
+from rooftally.sources.files import protect_input, spread
 from rooftally.sources.scratch import materialize
 
 # The publisher's file format. Outer spaces belong to a value.
@@ -24,6 +24,7 @@ def land_extract(extract: DataFrame, raw_path: str) -> None:
     A gzip file is read by one task, so the extract is landed as many files. Every value survives
     ``read_extract`` unchanged, except that empty text comes back as null.
     """
+    protect_input(extract, raw_path)
     spread(extract).write.csv(raw_path, mode="overwrite", compression="gzip", emptyValue="", **DIALECT)
 
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,10 @@ MIN_SPLIT_BYTES = 4 * 2**20
 TASK_BYTES = 64 * 2**20
 
 
+class OverwritesInputError(ValueError):
+    """A write would replace the folder that its own rows are read from."""
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -83,8 +87,27 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(literal_path(folder)) if exists(spark, folder) else no_rows(spark, schema)
 
 
+def protect_input(rows: DataFrame, *folders: str) -> None:
+    """Raise ``OverwritesInputError`` if the rows come from files in one of the folders.
+
+    Spark empties a folder before it computes what goes into it, so those files would be lost.
+    """
+
+    def normalised(uri: str) -> str:
+        parts = urlsplit(uri)
+        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"
+
+    for folder in folders:
+        system, location = _locate(rows.sparkSession, folder)
+        if system.exists(location):
+            prefix = normalised(system.makeQualified(location).toUri().toString())
+            if any(normalised(uri).startswith(prefix) for uri in rows.inputFiles()):
+                raise OverwritesInputError(f"{folder} holds this job's input; write to another folder")
+
+
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder's content with Parquet files and a completion marker, and read it back."""
+    protect_input(rows, folder)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
@@ -94,6 +117,7 @@ def overwrite_partitions(rows: DataFrame, folder: str, column: str, *, keep_othe
 
     Nothing is shuffled and each task writes a file per value, so the column should have few values.
     """
+    protect_input(rows, folder)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.parquet(folder, mode="overwrite", partitionBy=column)
 

@@ -15,6 +15,7 @@ from rooftally.sources.scratch import new_folder
 from rooftally.sources.stage import BY_NAME, Delivery, Matching, convert, requested_files, schema_problem, text_column
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "end of payload"
 
 # A number that Java prints differently once parsed: it has an exponent, eight digits before or
 # after the point, three zeros after the point, or a needless zero at its end.
@@ -32,10 +33,11 @@ def _with_numbers_kept(payload: Column) -> Column:
 
 def _with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, a map from names to unquoted text that is null unless the payload is one JSON object."""
-    # Spark ignores whatever follows an object, unless the object is parsed as part of a list.
-    as_list = F.concat(F.lit("["), _with_numbers_kept(F.col("payload")), F.lit(",null]"))
+    # Spark ignores whatever follows an object, so the payload is parsed in a list with an end mark.
+    as_list = F.concat(F.lit("["), _with_numbers_kept(F.col("payload")), F.lit(f',{{"{_END_MARK}":null}}]'))
     parsed = records.withColumn("parsed", F.from_json(as_list, "array<map<string,string>>", _STRICT_JSON))
-    return parsed.withColumn("fields", F.when(F.size("parsed") == 2, F.col("parsed")[0]))
+    is_one_object = (F.size("parsed") == 2) & F.map_contains_key(F.get("parsed", 1), _END_MARK)
+    return parsed.withColumn("fields", F.when(is_one_object, F.get("parsed", 0)))
 
 
 def convert_payloads(

@@ -6,8 +6,11 @@ from functools import partial
 import pytest
 
 from rooftally.jobs import monthly, refresh
+from rooftally.jobs.clean import clean_to_stage
 from rooftally.jobs.star import BrokenStarError, build_star, check_dimension
 from rooftally.schema import CORE_COLUMNS, WAREHOUSE_TYPES
+from rooftally.sources.extracts import land_extract, read_extract
+from rooftally.sources.files import OverwritesInputError, overwrite_parquet
 from rooftally.sources.tables import TABLE_TYPES, read_table
 from rooftally.sources.warehouse import WarehouseTable
 from tests.made_up import EXTRACT_TYPES, PUBLISHED, extract_row, fact
@@ -105,6 +108,19 @@ def test_upsert_quarantines_and_can_be_repeated(spark, frame, tmp_path):
     assert_same_rows(again.drop("action"), merged.drop("action"))
 
 
+def test_jobs_refuse_to_overwrite_their_own_input(spark, frame, extract, table, tmp_path):
+    home = str(tmp_path / "home 100%")
+    stored = overwrite_parquet(frame([fact()]), f"{home}/merged")
+    land_extract(extract, f"{home}/raw")
+    with pytest.raises(OverwritesInputError):
+        refresh.upsert(stored, frame([]), f"{home}/merged", f"{home}/aside")
+    with pytest.raises(OverwritesInputError):
+        clean_to_stage(spark, f"{home}/raw", home)
+    with pytest.raises(OverwritesInputError):
+        monthly.run_month(read_extract(spark, f"{home}/raw"), home, table, "may", retry_seconds=0)
+    assert (stored.count(), read_extract(spark, f"{home}/raw").count()) == (1, 3)
+
+
 def test_backfill_replaces_the_table_and_names_unusable_files(frame, table):
     header, line = "\t".join(CORE_COLUMNS), "\t".join(map(str, extract_row().values()))
     files = {"a": header, "b": header, "c": header.replace("inventory", "stock").replace("city", "town")}

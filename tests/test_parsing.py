@@ -1,5 +1,6 @@
 """Text becomes typed values and fields by the written rules, and by nothing more lenient."""
 
+import json
 import math
 import random
 from datetime import date, datetime
@@ -85,6 +86,27 @@ def test_no_number_in_a_payload_is_respelled(spark):
     assert convert_payloads(records).select("object_key", "city").collect() == [(text, text) for text in texts]
 
 
+def test_payload_is_readable_exactly_if_it_is_one_json_object(spark):
+    # The payloads are made up, and damaged at random, for this test.
+    dice, sound = random.Random(1), '{"city":"Oak \\"by\\"","table_id":12,"homes_sold":1.50,"more":[1,true]}'
+    insertions = [*'{}[]",:\\ 0x.e-\t\n', "", "", "null", "tru", "/*c*/", "'", ",1]", ",null]", ",{}"]
+
+    def damaged():
+        place = dice.randint(0, len(sound))
+        return sound[:place] + dice.choice(insertions) + sound[place + dice.choice([0, 0, 1, 99]) :]
+
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    payloads = {damaged() for _ in range(8000)}
+    records = convert_payloads(spark.createDataFrame([(payload, 1, payload) for payload in payloads], RECORDS))
+    readable = records.where("NOT array_contains(faults.column_name, '*')").select("object_key")
+    assert {payload for (payload,) in readable.collect()} == set(filter(is_object, payloads))
+
+
 def test_payload_values_keep_their_exact_text(spark):
     payload = '{"city": 1.50, "state":1e3, "state_code": ":1.50,", "table_id": 12345678.0, "inventory": "NaN"}'
     nested = '{"city": {"x": 1.5}, "CITY": "second", "state": [1, "a"]}'
