@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # HotSpot interprets longer methods instead of compiling them, and wide rows can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Feeds repeat the same plans in every micro-batch. Keep their compiled code, and let sessions share it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,10 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # On tiny tables the time goes into compiling code, so compile it once and without optimising.
+        # On tiny tables the time goes into compiling code, so the JVM is told not to optimise it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
