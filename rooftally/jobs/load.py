@@ -49,7 +49,7 @@ def load(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    if not replace and table.has_loads():
+    if not replace and table.load_count():
         held = table.history().where(_is_loaded())
         keys = (stage.keys() if keys is None else keys).join(held, "object_key", "left_anti")
     delivery = stage.open(keys, matching, table.types)

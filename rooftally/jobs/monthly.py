@@ -58,7 +58,7 @@ def run_month(
 
     def clean() -> Counts:
         report = clean_to_stage(spark, raw_path, staged_path, "typed")
-        earlier_rows = 0 if replace or not table.has_loads() else table.read().count()
+        earlier_rows = 0 if replace or not table.load_count() else table.read().count()
         return {"raw_rows": report.raw_rows, "staged_rows": report.staged_rows, "earlier_rows": earlier_rows}
 
     def load_and_check() -> Counts:

@@ -7,11 +7,11 @@ column, where only one summary row per slice passes through a single task.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -19,6 +19,7 @@ from rooftally.functions.calendar import seconds_between
 from rooftally.operators.skew import Lookup, find_hot_keys
 from rooftally.sources.scratch import materialize
 
+# The most slices into which hot groups are cut. Beyond it, slices grow instead.
 MAX_SLICES = 20_000
 
 
@@ -35,10 +36,14 @@ class Groups:
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
     def with_running_sums(self, rows: DataFrame, **weights: Column) -> DataFrame:
-        """Add sums over the group's rows up to this one, including all rows tied with it."""
+        """Add sums over the group's rows up to and including this one. Rows must not be tied."""
         so_far = Window.partitionBy(*self.keys).orderBy(self.order)
         return rows.withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
 
+    def with_sums_through_ties(self, rows: DataFrame, **weights: Column) -> DataFrame:
+        """Like ``with_running_sums``, where any number of rows may be tied and each counts all its ties."""
+        return self.with_running_sums(rows, **weights)
+
     def with_adjacent(self, rows: DataFrame, name: str, value: Column, *, ahead: bool = False) -> DataFrame:
         """Add a non-null value of the previous row, or of the next. Rows must not be tied."""
         step = F.lead if ahead else F.lag
@@ -56,21 +61,25 @@ class SlicedGroups(Groups):
         return Lookup(totals, self.keys).attach(rows)
 
     def with_running_sums(self, rows: DataFrame, **weights: Column) -> DataFrame:
-        # Tied rows cannot be cut apart, so they are summed into one level first.
-        level_keys = [*self.keys, self.order]
-        levels = rows.groupBy(*level_keys).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-        levels = materialize(self._sliced(levels))
+        sliced = materialize(self._sliced(rows))
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         offsets = (
-            levels.groupBy(*self._slice_keys())
-            .agg(*(F.sum(name).alias(name) for name in weights))
+            sliced.groupBy(*self._slice_keys())
+            .agg(*_sums(weights))
             .select(*self._slice_keys(), *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in weights))
         )
-        sums = levels.join(offsets, self._slice_keys()).select(
-            *level_keys,
-            *((F.zeroifnull(f"_before_{name}") + F.sum(name).over(self._in_slice())).alias(name) for name in weights),
+        sums = (
+            (F.zeroifnull(f"_before_{name}") + F.sum(weight).over(self._in_slice())).alias(name)
+            for name, weight in weights.items()
         )
-        return Lookup(sums, level_keys).attach(rows)
+        return sliced.join(offsets, self._slice_keys()).select(*rows.columns, *sums)
+
+    def with_sums_through_ties(self, rows: DataFrame, **weights: Column) -> DataFrame:
+        # Tied rows cannot be cut apart, so they are summed into one row first.
+        level_keys = [*self.keys, self.order]
+        levels = rows.groupBy(*level_keys).agg(F.struct(*_sums(weights)).alias("_tied"))
+        sums = self.with_running_sums(levels, **{name: F.col("_tied")[name] for name in weights})
+        return Lookup(sums.drop("_tied"), level_keys).attach(rows)
 
     def with_adjacent(self, rows: DataFrame, name: str, value: Column, *, ahead: bool = False) -> DataFrame:
         step, edge = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
@@ -90,13 +99,17 @@ class SlicedGroups(Groups):
     def _slice_keys(self) -> list[str]:
         return [*self.keys, "_slice"]
 
-    def _in_slice(self):
+    def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys()).orderBy(self.order)
 
-    def _across_slices(self):
+    def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
 
+def _sums(weights: Mapping[str, Column]) -> list[Column]:
+    return [F.sum(weight).alias(name) for name, weight in weights.items()]
+
+
 def _as_number(rows: DataFrame, order: str) -> Column:
     """A double that never falls as the ordering column, a number or a timestamp_ntz, rises."""
     if isinstance(rows.schema[order].dataType, NumericType):

@@ -1,46 +1,81 @@
-"""A stratified sample of exact size that does not depend on the order of the rows."""
+"""A stratified sample of exact size that does not depend on the order of the rows.
+
+Chance comes from a hash of each row's content. A hash cannot tell copies of a row apart, so a
+stratum is divided into classes of rows that have the same number of copies. Each class gets its
+share of the stratum's picks, and hands them out in the order of the hashes. Every row, copy or
+not, then has the same chance. Only hashes are sorted; whole rows are fetched afterwards.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.operators.ordered import Groups, over_groups
 from rooftally.operators.skew import Lookup
+from rooftally.sources.scratch import materialize
 
 # Copies of one row are produced in blocks, so that no single array grows with the data.
 COPIES_PER_BLOCK = 100_000
 
+# Picks of rows with fewer copies than this lie in that many sampling fractions of the hashes' range.
+USUAL_COPIES = 4
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
-    """Exactly ``ceil(n / one_in)`` of the ``n`` rows of each stratum, without replacement.
+_CLASS = ["stratum", "copies"]
+_ROW = ["stratum", "content"]
 
-    This is systematic sampling: a stratum's rows are lined up by a hash of their content and
-    picked at equal steps from a pseudo-random start, which gives each row the same chance. Copies
-    of a row stand together and get their fair share of picks. Only hashes are sorted; whole rows
-    are fetched afterwards.
-    """
+
+def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
+    """Exactly ``ceil(n / one_in)`` of the ``n`` rows of each stratum, without replacement."""
     # A hash skips nulls, so it also needs to be told where they are.
     content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns), F.lit(seed))
     hashed = rows.withColumns({"stratum": F.struct(*strata), "content": content})
+    distinct = materialize(hashed.groupBy(*_ROW).agg(F.count("*").alias("copies")))
 
-    def count_picks(distinct: DataFrame, groups: Groups) -> DataFrame:
-        lined_up = groups.with_running_sums(distinct, position=F.col("count"))
-        sized = groups.with_aggregates(lined_up, size=F.sum("count"), mixed=F.bit_xor("content"))
-        # A decimal, because position times wanted can exceed 64 bits.
-        wanted = F.expr(f"CAST((size + {one_in - 1}) div {one_in} AS decimal(18))")
-        steps = sized.withColumns({"wanted": wanted, "start": F.pmod("mixed", "size")})
-        picks = F.expr("(position * wanted + start) div size - ((position - count) * wanted + start) div size")
-        return steps.select("stratum", "content", picks.alias("picks")).where(F.col("picks") > 0)
-
-    counted = hashed.groupBy("stratum", "content").count()
-    picked = over_groups(counted, ["stratum"], "content", count_picks, sized_by=hashed)
-    chosen = (
-        Lookup(picked, ["stratum", "content"])
-        .attach(hashed)
-        .groupBy("stratum", "content", "picks")
-        .agg(F.max(F.struct(*rows.columns)).alias("row"))
-    )
+    def hand_out(members: DataFrame, classes: Groups) -> DataFrame:
+        ranked = classes.with_running_sums(members, rank=F.lit(1))
+        picks = F.expr("quota div members + int(rank <= quota % members)")
+        return ranked.select(*_ROW, picks.alias("picks")).where(F.col("picks") > 0)
+
+    members = Lookup(_quotas(distinct, one_in), _CLASS).attach(distinct)
+    picked = Lookup(over_groups(members, _CLASS, "content", hand_out, sized_by=distinct), _ROW)
+    chosen = _fetch(hashed, picked, one_in).groupBy(*_ROW, "picks").agg(F.max(F.struct(*rows.columns)).alias("row"))
     blocks = chosen.withColumn("first", F.explode(F.sequence(F.lit(1), "picks", F.lit(COPIES_PER_BLOCK))))
-    copies = F.sequence("first", F.least("picks", F.col("first") + COPIES_PER_BLOCK - 1))
-    return blocks.repartition("content", "first").select("row", F.explode(copies)).select("row.*")
+    block_copies = F.sequence("first", F.least("picks", F.col("first") + COPIES_PER_BLOCK - 1))
+    return blocks.repartition("content", "first").select("row", F.explode(block_copies)).select("row.*")
+
+
+def _quotas(distinct: DataFrame, one_in: int) -> DataFrame:
+    """Per class: its distinct ``members`` and its ``quota`` of picks.
+
+    A stratum's classes are lined up, and picks fall at equal steps from a pseudo-random start.
+    """
+    classes = distinct.groupBy(*_CLASS).agg(
+        F.count("*").alias("members"), F.sum("copies").alias("rows"), F.bit_xor("content").alias("mixed")
+    )
+    stratum = Window.partitionBy("stratum")
+    size = F.sum("rows").over(stratum)
+    lined_up = classes.withColumns(
+        {
+            "size": size,
+            "through": F.sum("rows").over(stratum.orderBy("copies")),
+            "start": F.pmod(F.bit_xor("mixed").over(stratum), size),
+        }
+    )
+    # A decimal, because rows times picks can exceed 64 bits.
+    wanted = f"CAST((size + {one_in - 1}) div {one_in} AS decimal(18))"
+    quota = F.expr(f"(through * {wanted} + start) div size - ((through - rows) * {wanted} + start) div size")
+    return lined_up.select(*_CLASS, "members", quota.alias("quota"))
+
+
+def _fetch(hashed: DataFrame, picked: Lookup, one_in: int) -> DataFrame:
+    """The rows that were picked, with all their copies.
+
+    Too many picks to broadcast would shuffle the whole table. Nearly all of them have low hashes,
+    so only the rows with low hashes are joined with those, and the few others on their own.
+    """
+    if picked.fits_broadcast:
+        return picked.attach(hashed)
+    is_low = F.col("content") / 2.0**64 + 0.5 < USUAL_COPIES / one_in
+    low, high = (Lookup(picked.table.where(part), _ROW).attach(hashed.where(part)) for part in (is_low, ~is_low))
+    return low.unionByName(high)

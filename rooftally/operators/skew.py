@@ -20,7 +20,11 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key outside the largest ten thousand holds under a ten-thousandth of the rows, so the
 # ordinary plan is even enough for it.
 MAX_HOT_KEYS = 10_000
-MAX_SALTS = 256
+
+# The most tasks that share one hot key in a join. Each gets a copy of the key's one looked-up row.
+MAX_SALTS = 10_000
+
+# The number of sampled rows expected from a key that is just hot.
 PROBES_PER_HOT_KEY = 200
 
 
@@ -76,14 +80,14 @@ class Lookup:
         self.table, size = materialize_measured(table, rows=F.count("*"), bytes=F.sum(_row_bytes(table)))
         self.row_count: int = size["rows"]
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._fits_broadcast = (size["bytes"] or 0) <= limit
+        self.fits_broadcast = (size["bytes"] or 0) <= limit
 
     def attach(self, rows: DataFrame, how: str = "inner", *, sized_by: DataFrame | None = None) -> DataFrame:
         """Join the table onto ``rows``; ``how`` is inner, left, left_semi or left_anti.
 
         If ``rows`` are costly to compute, hot keys are looked for in ``sized_by``, a scan with the same keys.
         """
-        if self._fits_broadcast:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         hot = find_hot_keys(rows if sized_by is None else sized_by, self.keys)
         if hot is None:

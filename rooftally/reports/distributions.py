@@ -34,10 +34,10 @@ def metro_percentiles(facts: DataFrame) -> DataFrame:
     )
 
     def percentiles(levels: DataFrame, groups: Groups) -> DataFrame:
-        counted = groups.with_running_sums(levels, through=F.col("count"))
-        sized = groups.with_aggregates(counted, row_count=F.sum("count"))
+        sized = groups.with_aggregates(levels, row_count=F.sum("count"))
+        counted = groups.with_running_sums(sized, through=F.col("count"))
         figures = (_interpolated(fraction).alias(name) for name, fraction in BOX_PLOT_PERCENTILES.items())
-        return sized.groupBy(*keys, "row_count").agg(*figures)
+        return counted.groupBy(*keys, "row_count").agg(*figures)
 
     return over_groups(values.groupBy(*keys, "value").count(), keys, "value", percentiles, sized_by=values)
 
@@ -69,7 +69,7 @@ def premium_over_metro(facts: DataFrame) -> DataFrame:
     )
 
     def compare(cities: DataFrame, peers: Groups) -> DataFrame:
-        cities = peers.with_running_sums(cities, sold_through=F.col("homes_sold"), peers_through=F.lit(1))
+        cities = peers.with_sums_through_ties(cities, sold_through=F.col("homes_sold"), peers_through=F.lit(1))
         cities = peers.with_aggregates(cities, sold=F.max("sold_through"), peers=F.count("*"))
         median = F.min(F.when(2 * F.col("sold_through") >= F.col("sold"), F.col("price")))
         return peers.with_aggregates(cities, metro_price=median).select(

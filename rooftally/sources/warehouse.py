@@ -100,9 +100,9 @@ class WarehouseTable:
         """What became of each file in each ``load`` since the table was created or replaced."""
         return self._read("history", HISTORY_TYPES)
 
-    def has_loads(self) -> bool:
-        """Whether anything was written since the table was created."""
-        return self._position().load > 0
+    def load_count(self) -> int:
+        """The number of loads that make up the table's current content."""
+        return self._position().load
 
     def describe(self) -> DataFrame:
         """The catalog's columns and types, with each column's values and the table's rows counted."""

@@ -1,8 +1,7 @@
 """Keeping the newest row of each observation, and totals over those rows, while publications arrive.
 
 A revision may come at any time, so no watermark could ever expire this state. It is kept in a
-plain Parquet table with one folder per year instead of a state store, and a batch reads and
-rewrites only the years that it touches.
+Parquet table instead of a state store.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,10 +15,12 @@ from rooftally.functions.logic import present
 from rooftally.functions.measures import has_sales, weighted_mean
 from rooftally.operators.versions import greatest_rows
 from rooftally.schema import CORE_TYPES, OBSERVATION, ddl
-from rooftally.sources import files
+from rooftally.sources.files import overwrite_partitions, read_parquet
+from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming.running import for_each_batch
 
-YEAR_FOLDER = "period_year"
+# The table is rewritten once the rows added since the last rewrite reach this share of it.
+REWRITE_SHARE = 0.25
 
 _SALE_KEYS = ("state_code", *OBSERVATION)
 _SALE_TYPES = {name: CORE_TYPES[name] for name in (*_SALE_KEYS, "last_updated", "median_sale_price", "homes_sold")}
@@ -29,21 +30,17 @@ _TOTAL_TYPES = {
     "observations": "bigint",
     "homes_sold": "double",
     "weighted_price": "double",
+    "year": "int",
 }
 
 
-def _write_years(rows: DataFrame, folder: str) -> None:
-    files.overwrite_partitions(rows.withColumn(YEAR_FOLDER, F.year("period_begin")), folder, YEAR_FOLDER)
-
-
-def _read_years(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
-    return files.read_parquet(spark, folder, ddl({**types, YEAR_FOLDER: "int"}))
-
-
 class LatestRows:
     """The table ``<home>/table``, with one row per key: the last published, then the greatest.
 
-    Rows without a key or a time of publication are ignored.
+    A publication revises a few rows of nearly every month, so no partitioning would spare a merge
+    from rewriting everything. A batch that is small beside the table is therefore appended, and
+    settled when the table is read or next rewritten. On average, the rows written per batch are a
+    fixed multiple of the batch's size however large the table grows.
     """
 
     def __init__(
@@ -53,42 +50,41 @@ class LatestRows:
         keys: Sequence[str] = OBSERVATION,
         types: Mapping[str, str] = CORE_TYPES,
     ):
-        self.spark = spark
         self.home = home
         self.keys = keys
-        self.types = types
-        self._table = f"{home}/table"
-        self._pending = f"{home}/pending"
+        self.table = WarehouseTable(spark, f"{home}/table", types=types)
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """Merge each micro-batch of a stream into the table."""
         return for_each_batch(updates, lambda rows, _: self.merge(rows), f"{self.home}/checkpoint")
 
+    def merge(self, rows: DataFrame) -> None:
+        """Merge rows in, ignoring those without a key or a time of publication.
+
+        A merge takes effect whole or not at all. Neither their order nor repeating one changes the result.
+        """
+        rows = rows.where(present(*self.keys, "last_updated")).select(*self.table.types)
+        if self._is_worth_rewriting(rows):
+            self.table.write(self._newest(self.table.read().unionByName(rows)), replace=True)
+        else:
+            self.table.write(self._newest(rows))
+
     def read(self) -> DataFrame:
-        """The table's rows."""
-        return _read_years(self.spark, self._table, self.types).drop(YEAR_FOLDER)
+        """The newest row of each key. Filters on the keys reach the scan."""
+        rows = self.table.read()
+        return self._newest(rows) if self.table.load_count() > 1 else rows
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge rows in, and return the full new content of the years that they touch.
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return greatest_rows(rows, self.keys, ["last_updated"])
 
-        The result does not depend on the order of merges, and repeating one changes nothing.
-        Merged years are written aside before they replace the stored ones, so a merge that is
-        cut short while replacing them is finished by the next.
-        """
-        self._publish_pending()
-        rows = rows.where(present(*self.keys, "period_begin", "last_updated")).select(*self.types)
-        (years,) = rows.agg(F.collect_set(F.year("period_begin"))).first()
-        stored = _read_years(self.spark, self._table, self.types).where(F.col(YEAR_FOLDER).isin(years))
-        newest = greatest_rows(stored.drop(YEAR_FOLDER).unionByName(rows), self.keys, ["last_updated"])
-        merged = files.overwrite_parquet(newest, self._pending)
-        self._publish_pending()
-        return merged
-
-    def _publish_pending(self) -> None:
-        published = f"{self._pending}/_PUBLISHED"
-        if files.is_complete(self.spark, self._pending) and not files.exists(self.spark, published):
-            _write_years(files.read_parquet(self.spark, self._pending, ddl(self.types)), self._table)
-            files.write_marker(self.spark, published)
+    def _is_worth_rewriting(self, rows: DataFrame) -> bool:
+        if not self.table.load_count():
+            return True
+        # The first load holds what the last rewrite wrote.
+        stored = self.table.read(with_origin=True).select((F.col("load") == 1).alias("is_settled"))
+        flags = stored.union(rows.select(F.lit(False)))
+        settled, added = flags.selectExpr("count_if(is_settled)", "count_if(NOT is_settled)").first()
+        return added >= REWRITE_SHARE * settled
 
 
 @dataclass(frozen=True)
@@ -105,14 +101,22 @@ class StateMonthTotals:
 
     def read(self) -> DataFrame:
         """The stored totals."""
-        return _read_years(self.spark, f"{self.home}/totals", _TOTAL_TYPES).drop(YEAR_FOLDER)
+        return read_parquet(self.spark, f"{self.home}/totals", ddl(_TOTAL_TYPES)).drop("year")
 
     def _add_batch(self, sales: DataFrame, _: int) -> None:
+        current = LatestRows(self.spark, f"{self.home}/sales", _SALE_KEYS, _SALE_TYPES)
+        current.merge(sales)
         # Summing the touched years afresh, unlike adding differences, is safe to repeat and never drifts.
-        current = LatestRows(self.spark, f"{self.home}/sales", _SALE_KEYS, _SALE_TYPES).merge(sales)
-        totals = current.groupBy("state_code", "period_begin").agg(
-            F.count("*").alias("observations"),
-            F.sum("homes_sold").alias("homes_sold"),
-            weighted_mean("median_sale_price", "homes_sold").alias("weighted_price"),
+        year = F.year("period_begin")
+        (years,) = sales.agg(F.collect_set(year)).first()
+        totals = (
+            current.read()
+            .where(year.isin(years))
+            .groupBy("state_code", "period_begin")
+            .agg(
+                F.count("*").alias("observations"),
+                F.sum("homes_sold").alias("homes_sold"),
+                weighted_mean("median_sale_price", "homes_sold").alias("weighted_price"),
+            )
         )
-        _write_years(totals, f"{self.home}/totals")
+        overwrite_partitions(totals.withColumn("year", year), f"{self.home}/totals", "year")

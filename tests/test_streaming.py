@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyarrow import parquet
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from rooftally.operators.versions import greatest_rows, is_versioned
 from rooftally.plans.sql import duckdb_sql
@@ -118,24 +119,30 @@ def test_latest_rows(spark, awkward_tables, tmp_path, arrivals, crashing):
     assert_same_rows(table.read(), greatest_rows(everything, OBSERVATION, ["last_updated"]))
 
 
-def test_merge_leaves_untouched_years_alone_and_finishes_an_interrupted_one(spark, frame, tmp_path, monkeypatch):
-    def files_of_2020():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("table/*=2020*/*.parquet")}
+def test_small_merges_leave_stored_files_alone_until_they_add_up(spark, frame, tmp_path):
+    def revision(table_id, days):
+        return fact(table_id=table_id, homes_sold=9.0, last_updated=PUBLISHED + timedelta(days=days))
 
-    def interrupt(*_):
-        raise OSError("stopped")
+    table, stored = latest.LatestRows(spark, str(tmp_path)), [fact(table_id=number) for number in range(20)]
+    table.merge(frame(stored))
+    first_files = set(table.read().inputFiles())
+    for _ in ("first try", "retry"):
+        table.merge(frame([revision(0, days=1), revision(1, days=-1)]))
+        assert_same_rows(table.read(), frame([revision(0, days=1), *stored[1:]]))
+    assert first_files < set(table.read().inputFiles())
 
-    table = latest.LatestRows(spark, str(tmp_path))
-    old, revised = fact(period_begin=date(2020, 1, 1)), fact(homes_sold=9.0, last_updated=PUBLISHED + timedelta(days=1))
-    table.merge(frame([old, fact()]))
-    before = files_of_2020()
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(latest.files, "overwrite_partitions", interrupt)
-        table.merge(frame([revised]))
-    table.merge(frame([]))
-
-    assert_same_rows(table.read(), frame([old, revised]))
-    assert files_of_2020() == before != {}
+    table.merge(frame([revision(20, days=0)]))
+    assert_same_rows(table.table.read(), frame([revision(0, days=1), *stored[1:], revision(20, days=0)]))
+
+
+def test_merge_that_fails_leaves_the_table_as_it_was_and_can_be_retried(spark, frame, tmp_path):
+    table, revised = latest.LatestRows(spark, str(tmp_path)), fact(last_updated=PUBLISHED + timedelta(days=1))
+    table.merge(frame([fact()]))
+    with pytest.raises(PySparkException, match="lost"):
+        table.merge(frame([revised]).repartition(2).withColumn("city", F.expr("string(raise_error('lost'))")))
+    assert_same_rows(table.read(), frame([fact()]))
+    table.merge(frame([revised]))
+    assert_same_rows(table.read(), frame([revised]))
 
 
 def test_revised_figure_replaces_its_share_of_the_total(spark, tmp_path, crashing):
