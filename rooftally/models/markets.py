@@ -49,14 +49,12 @@ def comparables(facts: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def segments(facts: DataFrame, count: int = 5, starts: int = 2) -> DataFrame:
-    """Label each series with one of ``count`` k-means segments, from the best of several starts."""
+def segments(facts: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
+    """Label each series with one of ``count`` k-means segments of the standardised features."""
     markets = market_features(facts)
     if markets.where(F.array_max("vector") > 0).isEmpty():
         # No market differs from the mean, and k-means fails without two distinct points.
         return markets.select(*SERIES, "row_count", F.lit(0).alias("segment"))
     markets = markets.withColumn("vector", array_to_vector(F.col("vector")))
-    kmeans = KMeans(k=count, featuresCol="vector", predictionCol="segment", maxIter=100, tol=0.01)
-    fitted = [kmeans.setSeed(seed).fit(markets) for seed in range(starts)]
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
-    return best.transform(markets).drop("vector")
+    kmeans = KMeans(k=count, featuresCol="vector", predictionCol="segment", maxIter=100, tol=0.01, seed=seed)
+    return kmeans.fit(markets).transform(markets).drop("vector")

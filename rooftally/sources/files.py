@@ -136,15 +136,15 @@ def spread(scan: DataFrame) -> DataFrame:
     sizes, pieces = zip(*(_size_and_pieces(spark, path) for path in paths), strict=True)
     if sum(pieces) >= cores / 2 or sum(sizes) < TINY_BYTES:
         return scan
-    return scan.repartition(max(cores, math.ceil(sum(sizes) / TASK_BYTES)))
+    tasks_per_core = math.ceil(sum(sizes) / TASK_BYTES / cores)
+    return scan.repartition(tasks_per_core * cores)
 
 
 def _size_and_pieces(spark: SparkSession, path: str) -> tuple[int, int]:
     """A file's length, and the number of tasks that can share the reading of it."""
     system, location = _locate(spark, path)
     size = system.getFileStatus(location).getLen()
-    splits = 1 if path.endswith(".gz") else math.ceil(size / MIN_SPLIT_BYTES)
-    if splits > 1 and path.endswith(DATA_SUFFIX):
-        footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(system.getConf(), location)
-        splits = min(splits, footer.getBlocks().size())
-    return size, splits
+    if size <= MIN_SPLIT_BYTES or not path.endswith(DATA_SUFFIX):
+        return size, 1
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(system.getConf(), location)
+    return size, min(math.ceil(size / MIN_SPLIT_BYTES), footer.getBlocks().size())
