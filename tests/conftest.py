@@ -2,11 +2,10 @@
 
 import pytest
 
-from rooftally.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from rooftally.schema import CORE_TYPES, ddl
 from rooftally.session import build_session
 from tests import made_up
-from tests.support import data_dir
+from tests.support import AS_IF_HUGE, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -34,12 +33,11 @@ def frame(spark):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Makes small data take the paths meant for large data: nothing is broadcast, and 20 rows are a hot key."""
-    settings = {HOT_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    """Makes small data take the paths meant for large data."""
+    for name, value in AS_IF_HUGE.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in AS_IF_HUGE:
         spark.conf.unset(name)
 
 

@@ -7,8 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rooftally.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 from rooftally.sources.tables import TABLE_TYPES
 
+# Under these settings nothing is broadcast, and 20 rows are a hot key.
+AS_IF_HUGE = {HOT_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def data_dir(scale: str) -> str:
     """The folder of the given tables at one scale."""

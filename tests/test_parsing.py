@@ -13,6 +13,7 @@ from rooftally.functions.delimited import split_fields, unquote
 from rooftally.functions.parsing import EXTRACT_FORMS, STAGE_FORMS, parse
 from rooftally.operators.inference import with_inferred_types
 from rooftally.sources.payload_stage import convert_payloads
+from rooftally.sources.stage import WHOLE
 
 RECORDS = "object_key string, row_no bigint, payload string"
 
@@ -103,8 +104,8 @@ def test_payload_is_readable_exactly_if_it_is_one_json_object(spark):
 
     payloads = {damaged() for _ in range(8000)}
     records = convert_payloads(spark.createDataFrame([(payload, 1, payload) for payload in payloads], RECORDS))
-    readable = records.where("NOT array_contains(faults.column_name, '*')").select("object_key")
-    assert {payload for (payload,) in readable.collect()} == set(filter(is_object, payloads))
+    faults = records.select("object_key", "faults.column_name").collect()
+    assert {payload for payload, columns in faults if WHOLE not in columns} == set(filter(is_object, payloads))
 
 
 def test_payload_values_keep_their_exact_text(spark):

@@ -1,11 +1,13 @@
 """Every query that SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from typing import NamedTuple
 
 import pytest
 
 from rooftally.plans import named_queries, sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 QUERIES = named_queries()
 STATED = sorted(file.name.removesuffix(".sql") for file in resources.files(sql).iterdir() if file.name.endswith(".sql"))
@@ -27,12 +29,38 @@ ADAPTIVE = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), sql.duckdb_sql(name), tables)
+class Case(NamedTuple):
+    """A query on one of the data folders, with the plans for small or for huge data."""
 
+    query: str
+    tables: str
+    plans: str = "small"
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", ADAPTIVE)
-def test_plan_for_large_data_gives_the_same_rows(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), sql.duckdb_sql(name), awkward_tables)
+
+CASES = [Case(query, tables) for tables in ("given", "awkward", "empty") for query in STATED]
+CASES += [Case(query, "awkward", "huge") for query in ADAPTIVE]
+
+
+@pytest.fixture(scope="module")
+def folders(given_tables, awkward_tables, empty_tables):
+    return {"given": given_tables, "awkward": awkward_tables, "empty": empty_tables}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """Runs the selected cases side by side, because on small tables a query keeps only one core busy."""
+    sessions = {"small": spark, "huge": spark.newSession()}
+    for name, value in AS_IF_HUGE.items():
+        sessions["huge"].conf.set(name, value)
+
+    def run(case):
+        return QUERIES[case.query](sessions[case.plans], folders[case.tables]).toArrow()
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, case) for case in selected}
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_sql(runs, folders, case):
+    assert_matches_sql(runs[case].result(), sql.duckdb_sql(case.query), folders[case.tables])
