@@ -105,9 +105,10 @@ def protect_input(rows: DataFrame, *folders: str) -> None:
                 raise OverwritesInputError(f"{folder} holds this job's input; write to another folder")
 
 
-def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def overwrite_parquet(rows: DataFrame, folder: str, *, check_input: bool = True) -> DataFrame:
     """Replace a folder's content with Parquet files and a completion marker, and read it back."""
-    protect_input(rows, folder)
+    if check_input:
+        protect_input(rows, folder)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 

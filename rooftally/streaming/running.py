@@ -32,7 +32,8 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     spark, subfolder = rows.sparkSession, f"{folder}/batch={batch_id}"
     if is_complete(spark, subfolder):
         return read_parquet(spark, subfolder, rows.schema)
-    return overwrite_parquet(rows, subfolder)
+    # Rows that come from earlier batches list the files of a failed try as input, but never read them.
+    return overwrite_parquet(rows, subfolder, check_input=False)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str, *, before: int | None = None) -> DataFrame:

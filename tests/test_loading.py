@@ -113,6 +113,13 @@ def test_validation_finds_timestamps_and_reloading_recovers_them(folder, stage,
     ]
 
 
+def test_a_single_file_is_a_stage_too(spark, folder, table):
+    stage_good(folder / "a.parquet", 1)
+    stage_good(folder / "b.parquet", 2)
+    load(FolderStage(spark, str(folder / "b.parquet")), table)
+    assert ids(table) == [2]
+
+
 def test_position_ignores_names_but_not_the_number_of_columns(folder, stage, table):
     values = {f"_c{number}": fact(table_id=5).get(name) for number, name in enumerate(WAREHOUSE_TYPES)}
     write_parquet(folder / "nameless.parquet", [values], dict(zip(values, WAREHOUSE_TYPES.values(), strict=True)))

@@ -111,6 +111,15 @@ def test_alerts_are_not_repeated_after_a_restart(spark, awkward_tables, tmp_path
     assert_matches_sql(alerts.read(), duckdb_sql("stream_revision_alerts"), awkward_tables)
 
 
+def test_batch_that_stopped_before_its_marker_is_done_over(spark, frame, tmp_path):
+    raised = fact(median_sale_price=5e5, last_updated=PUBLISHED + timedelta(days=1))
+    write_parquet(tmp_path / "inbox/market_updates.parquet", [raised])
+    write_parquet(tmp_path / "alerts/batch=0/left-behind.parquet", [raised])
+    alerts = monitors.RevisionAlerts(spark, str(tmp_path))
+    drain(alerts.follow(stream_table(spark, str(tmp_path / "inbox"), "market_updates"), frame([fact()])))
+    assert [row.price_ratio for row in alerts.read().collect()] == [2.0]
+
+
 def test_latest_rows(spark, awkward_tables, tmp_path, arrivals, crashing):
     table = latest.LatestRows(spark, str(tmp_path))
     for updates in arrivals("market_updates"):
