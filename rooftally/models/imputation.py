@@ -1,18 +1,19 @@
 """Filling in missing measures instead of dropping their rows.
 
-A measure is modelled as its overall mean, plus the level of its series, plus the movement of its
-metro area in that month, plus a residual. Residuals of one row go together: a month with a high
-list price tends to have a high sale price too. Their covariance is learned from the fullest rows,
-and predicts a row's missing residuals from its known ones.
-
-Fitting carries only keys and residuals, and only incomplete rows are joined with what was fitted.
-Arrays hold one element per measure.
+A measure is expected at its overall mean, plus the level of its series, plus the movement of its
+metro area in that month. What is left over goes together within a row: a month with a high list
+price tends to have a high sale price too. The covariance of these residuals is learned from the
+fullest rows, and predicts a row's missing residuals from its known ones.
+
+Each row carries a ``gap_<measure>``: its value, or zero if it has none, less what is expected so
+far. That is the residual of a known measure and the negated expectation of a missing one; the bit
+set ``known`` tells which. Fitting needs only keys and gaps, and only incomplete rows are joined
+with what was fitted.
 """
 
 import operator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,13 @@ RIDGE = 0.02
 # Squared residuals that add up to less than this are floating-point noise in a constant measure.
 CONSTANT_BELOW = 1e-12
 
+_GAPS = tuple(f"gap_{name}" for name in MEASURES)
+_ALL_KNOWN = 2 ** len(MEASURES) - 1
+
 
-class Level(NamedTuple):
-    """A grouping whose mean residual becomes part of the estimate."""
+@dataclass(frozen=True)
+class Level:
+    """A grouping whose mean residual becomes part of what is expected of its rows."""
 
     keys: tuple[str, ...]
     shrinkage: float
@@ -48,10 +53,30 @@ class Level(NamedTuple):
     whole_rows_only: bool = False
     """Small effects are taken from the same rows for every measure, so that their noise cancels out."""
 
-    def counted(self) -> Column:
-        """What a row's ``residuals`` add to its group."""
-        counts = F.forall("residuals", F.isnotnull) if self.whole_rows_only else F.lit(True)
-        return F.when(counts, F.col("residuals")).otherwise(F.array_repeat(F.lit(None), len(MEASURES)))
+    def totals(self, rows: DataFrame) -> Lookup:
+        """Per group, the sum and the count of each measure's residuals."""
+        sums = (f"sum({counts} * {gap}) AS sum_{gap}" for gap, counts in self._counts().items())
+        sizes = (f"sum({counts}) AS count_{gap}" for gap, counts in self._counts().items())
+        return Lookup(rows.groupBy(*self.keys).agg(*map(F.expr, [*sums, *sizes])), self.keys)
+
+    def take_out(self, rows: DataFrame, totals: Lookup, sized_by: DataFrame) -> DataFrame:
+        """Subtract the mean residual of the group's other rows from each row's gaps.
+
+        If a row counted towards its own mean, a known measure would partly explain itself, and have
+        that much less to say about a missing one.
+        """
+        narrowed = {}
+        for gap, counts in self._counts().items():
+            mean = f"(sum_{gap} - {counts} * {gap}) / (count_{gap} - {counts} + {self.shrinkage}D)"
+            narrowed[gap] = F.expr(f"{gap} - zeroifnull({mean})")
+        return totals.attach(rows, "left", sized_by=sized_by).withColumns(narrowed).selectExpr(*rows.columns)
+
+    def _counts(self) -> dict[str, str]:
+        """Per gap, SQL that gives 1 if a row counts towards its group and 0 if not."""
+        return {
+            gap: f"double(known = {_ALL_KNOWN})" if self.whole_rows_only else f"double(getbit(known, {bit}))"
+            for bit, gap in enumerate(_GAPS)
+        }
 
 
 # Each coarse level stands in where the fine one after it has few values or none.
@@ -66,10 +91,8 @@ LEVELS = (
 @dataclass(frozen=True)
 class _Model:
     totals: dict[Level, Lookup]
-    """Per level and group, the ``totals``: the sum and count of each measure's residuals."""
-
     weights: DataFrame
-    """The ``weights`` of the residuals for each bit set of ``known`` measures; at most 1,024 rows."""
+    """For each bit set of ``known`` measures, the ``weights`` that turn gaps into estimates; at most 1,024 rows."""
 
 
 def impute_measures(typed: DataFrame) -> DataFrame:
@@ -79,15 +102,15 @@ def impute_measures(typed: DataFrame) -> DataFrame:
     """
     usable = typed.withColumns({name: finite(name) for name in MEASURES})
     rows, means = materialize_measured(usable, **{name: F.avg(_scaled(name)) for name in MEASURES})
-    centred = rows.withColumns(
-        {
-            "expected": F.lit([means[name] for name in MEASURES]).cast("array<double>"),
-            "residuals": F.array(*(_scaled(name) - means[name] for name in MEASURES)),
-        }
-    )
-    filled = _fill(centred.where(~present(*MEASURES)), _fit(centred))
+    gaps = {f"gap_{name}": F.zeroifnull(_scaled(name)) - (means[name] or 0.0) for name in MEASURES}
+    centred = rows.withColumns({**gaps, "known": bit_mask(_scaled(name).isNotNull() for name in MEASURES)})
+    estimated = _with_estimates(centred.where(~present(*MEASURES)), _fit(centred))
+
+    estimates = {name: F.col("estimates")[i] for i, name in enumerate(MEASURES) if means[name] is not None}
+    filled = {name: F.coalesce(name, _unscaled(name, estimate)) for name, estimate in estimates.items()}
+    filled["imputed_columns"] = names_where({name: F.isnull(name) for name in estimates})
     complete = rows.where(present(*MEASURES)).withColumn("imputed_columns", F.lit(""))
-    return complete.unionByName(filled.select(*complete.columns))
+    return complete.unionByName(estimated.withColumns(filled).select(*complete.columns))
 
 
 def _scaled(name: str) -> Column:
@@ -98,82 +121,56 @@ def _scaled(name: str) -> Column:
 
 
 def _unscaled(name: str, estimate: Column) -> Column:
-    value = F.least(estimate, F.lit(1.0)) if name in SHARES else F.expm1(estimate)
-    return F.when(estimate.isNotNull(), F.greatest(value, F.lit(0.0)))
-
-
-def _known() -> Column:
-    return bit_mask(F.expr(f"residuals[{i}] IS NOT NULL") for i in range(len(MEASURES)))
-
-
-def _take_out(rows: DataFrame, level: Level) -> DataFrame:
-    """Subtract the means in the ``totals`` of a row's group from its ``residuals``, and keep them as ``effects``.
-
-    The row's own residual is left out of the mean. Otherwise a known measure would partly explain
-    itself, and have that much less to say about a missing one.
-    """
-
-    def mean_of_others(own: Column, total: Column) -> Column:
-        others = total["count"] - own.isNotNull().cast("int")
-        return F.zeroifnull((total["sum"] - F.zeroifnull(own)) / (others + level.shrinkage))
-
-    effects = F.zip_with(level.counted(), F.coalesce("totals", F.array()), mean_of_others)
-    left_over = F.zip_with("residuals", "effects", operator.sub)
-    return rows.withColumn("effects", effects).withColumn("residuals", left_over).drop("totals")
+    return F.greatest(F.least(estimate, F.lit(1.0)) if name in SHARES else F.expm1(estimate), F.lit(0.0))
 
 
 def _fit(centred: DataFrame) -> _Model:
-    rows = centred.select(*OBSERVATION, METRO, "residuals")
-    sums = (f"struct(sum(counted[{i}]) AS sum, count(counted[{i}]) AS count)" for i in range(len(MEASURES)))
-    group_totals = F.array(*map(F.expr, sums)).alias("totals")
-    totals = {}
+    rows, totals = centred.select(*OBSERVATION, METRO, "known", *_GAPS), {}
     for level in LEVELS:
-        groups = rows.withColumn("counted", level.counted()).groupBy(*level.keys)
-        totals[level] = Lookup(groups.agg(group_totals), level.keys)
-        rows = _take_out(totals[level].attach(rows, "left"), level).drop("effects")
+        totals[level] = level.totals(rows)
+        rows = level.take_out(rows, totals[level], sized_by=centred)
         if level.keys == SERIES:
-            # This join shuffles on large data, so later steps should not repeat it.
+            # This join shuffles on large data, so the three later passes should not repeat it.
             rows = materialize(rows)
     return _Model(totals, _learn_weights(rows))
 
 
+def _is_known(known: int) -> np.ndarray:
+    return np.array([bool(known >> bit & 1) for bit in range(len(MEASURES))])
+
+
 def _learn_weights(rows: DataFrame) -> DataFrame:
     pairs = list(combinations_with_replacement(range(len(MEASURES)), 2))
-    products = F.array(*(F.expr(f"zeroifnull(sum(residuals[{i}] * residuals[{j}]))") for i, j in pairs))
-    patterns = dict(rows.groupBy(_known().alias("known")).agg(products).collect())
+    products = F.array(*(F.expr(f"sum({_GAPS[i]} * {_GAPS[j]})") for i, j in pairs))
+    patterns = dict(rows.groupBy("known").agg(products).collect())
     covariance = np.zeros((len(MEASURES), len(MEASURES)))
     if patterns:
         fullest = max(sorted(patterns), key=int.bit_count)
         for (i, j), product in zip(pairs, patterns[fullest], strict=True):
             covariance[i, j] = covariance[j, i] = product
-    weights = [{"known": known, "weights": _residual_weights(covariance, known)} for known in patterns]
+        covariance *= np.outer(_is_known(fullest), _is_known(fullest))
+    weights = [{"known": known, "weights": _weights(covariance, _is_known(known))} for known in patterns]
     schema = pa.schema({"known": pa.int32(), "weights": pa.list_(pa.list_(pa.float64()))})
     return rows.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))
 
 
-def _residual_weights(covariance: np.ndarray, known: int) -> list[list[float]]:
-    """For each measure, the weights of the residuals in the bit set ``known`` that best predict its own."""
-    variance = np.diag(covariance)
-    used = [i for i in range(len(MEASURES)) if known >> i & 1 and variance[i] > CONSTANT_BELOW]
-    among_used = covariance[np.ix_(used, used)] + RIDGE * np.diag(variance[used])
-    weights = np.zeros_like(covariance)
-    weights[:, used] = np.linalg.solve(among_used, covariance[used]).T
+def _weights(covariance: np.ndarray, is_known: np.ndarray) -> list[list[float]]:
+    """A missing measure's estimate is its expectation, plus the regression of its residual on the known ones."""
+    used = is_known & (np.diag(covariance) > CONSTANT_BELOW)
+    among_used = covariance[np.ix_(used, used)]
+    weights = -np.eye(len(MEASURES))
+    weights[:, used] = np.linalg.solve(among_used + RIDGE * np.diag(np.diag(among_used)), covariance[used]).T
     return weights.tolist()
 
 
-def _fill(incomplete: DataFrame, model: _Model) -> DataFrame:
-    rows = incomplete.withColumn("known", _known())
+def _with_estimates(incomplete: DataFrame, model: _Model) -> DataFrame:
+    """Add ``estimates``, which has an element for each measure and holds for the missing ones."""
+    rows = incomplete
     for level, totals in model.totals.items():
-        rows = _take_out(totals.attach(rows, "left", sized_by=incomplete), level)
-        rows = rows.withColumn("expected", F.zip_with("expected", "effects", operator.add))
-
-    def estimate(expected: Column, weights: Column) -> Column:
-        terms = F.zip_with(weights, "residuals", lambda weight, residual: weight * F.zeroifnull(residual))
-        return F.aggregate(terms, expected, operator.add)
-
-    weighted = rows.join(F.broadcast(model.weights), "known", "left")
-    estimated = weighted.withColumn("estimates", F.zip_with("expected", "weights", estimate))
-    estimates = {name: F.col("estimates")[i] for i, name in enumerate(MEASURES)}
-    filled = {name: F.coalesce(name, _unscaled(name, estimates[name])) for name in MEASURES}
-    imputed = names_where({name: F.col(name).isNull() & estimates[name].isNotNull() for name in MEASURES})
-    return estimated.withColumns({**filled, "imputed_columns": imputed})
+        rows = level.take_out(rows, totals, sized_by=incomplete)
+
+    def estimate(weights: Column) -> Column:
+        return F.aggregate(F.zip_with(weights, "gaps", operator.mul), F.lit(0.0), operator.add)
+
+    weighted = rows.withColumn("gaps", F.array(*_GAPS)).join(F.broadcast(model.weights), "known", "left")
+    return weighted.withColumn("estimates", F.transform("weights", estimate))

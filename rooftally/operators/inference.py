@@ -83,7 +83,11 @@ def inferred_types(extract: DataFrame) -> dict[str, str]:
 def with_inferred_types(extract: DataFrame) -> DataFrame:
     """The extract with each column converted to its inferred type. No value is lost."""
     types = inferred_types(extract)
-    return extract.select(*(empty_as_null(as_text(name)).cast(types[name]).alias(name) for name in extract.columns))
+
+    def converted(name: str) -> Column:
+        return empty_as_null(as_text(name)) if types[name] == "string" else as_text(name).try_cast(types[name])
+
+    return extract.select(*(converted(name).alias(name) for name in extract.columns))
 
 
 def profile_columns(extract: DataFrame) -> DataFrame:
