@@ -15,7 +15,7 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_facts")
 
 
-def original_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's unfiltered tiles: the total, and by year, month, state, property type and city.
 
     They are computed live, so they show a load as soon as it is done.

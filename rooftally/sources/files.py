@@ -1,4 +1,4 @@
-"""Markers and file metadata, on whichever file system Spark is configured for."""
+"""Parquet folders, markers and file metadata, on whichever file system Spark is configured for."""
 
 import math
 import re
@@ -16,6 +16,9 @@ TINY_BYTES = 256 * 2**10
 MIN_SPLIT_BYTES = 4 * 2**20
 TASK_BYTES = 64 * 2**20
 
+# An input of this many files is parallel enough, and its files are not looked at one by one.
+MANY_FILES = 64
+
 
 class OverwritesInputError(ValueError):
     """A write would replace the folder that its own rows are read from."""
@@ -87,8 +90,8 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(literal_path(folder)) if exists(spark, folder) else no_rows(spark, schema)
 
 
-def protect_input(rows: DataFrame, *folders: str) -> None:
-    """Raise ``OverwritesInputError`` if the rows come from files in one of the folders.
+def protect_input(rows: DataFrame, folder: str) -> None:
+    """Raise ``OverwritesInputError`` if the rows come from files in the folder.
 
     Spark empties a folder before it computes what goes into it, so those files would be lost.
     """
@@ -97,12 +100,11 @@ def protect_input(rows: DataFrame, *folders: str) -> None:
         parts = urlsplit(uri)
         return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"
 
-    for folder in folders:
-        system, location = _locate(rows.sparkSession, folder)
-        if system.exists(location):
-            prefix = normalised(system.makeQualified(location).toUri().toString())
-            if any(normalised(uri).startswith(prefix) for uri in rows.inputFiles()):
-                raise OverwritesInputError(f"{folder} holds this job's input; write to another folder")
+    system, location = _locate(rows.sparkSession, folder)
+    if system.exists(location):
+        prefix = normalised(system.makeQualified(location).toUri().toString())
+        if any(normalised(uri).startswith(prefix) for uri in rows.inputFiles()):
+            raise OverwritesInputError(f"{folder} holds this job's input; write to another folder")
 
 
 def overwrite_parquet(rows: DataFrame, folder: str, *, check_input: bool = True) -> DataFrame:
@@ -132,7 +134,7 @@ def spread(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = [unquote(uri) for uri in scan.inputFiles()]
-    if not 0 < len(paths) < cores / 2:
+    if not 0 < len(paths) < min(cores / 2, MANY_FILES):
         return scan
     sizes, pieces = zip(*(_size_and_pieces(spark, path) for path in paths), strict=True)
     if sum(pieces) >= cores / 2 or sum(sizes) < TINY_BYTES:

@@ -1,5 +1,6 @@
 """The operators that keep work even: their results against brute force, and the shape of their plans."""
 
+import gzip
 import random
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from rooftally.operators.neighbours import nearest_neighbours
 from rooftally.operators.ordered import Groups, SlicedGroups, over_groups
 from rooftally.operators.skew import Lookup, find_hot_keys
 from rooftally.plans import extracts, reports, stage
+from rooftally.sources.extracts import read_extract
 from rooftally.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from rooftally.sources.tables import read_table
 from tests.support import assert_same_rows
@@ -113,6 +115,16 @@ def test_newest_row_is_chosen_in_each_task_before_the_shuffle(spark, given_table
     assert "row_number(), 1, Partial" in plan_of(reports.latest_market_snapshot(spark, given_tables), capsys)
 
 
+def test_one_large_gzip_file_is_spread_over_the_cores_and_many_are_not(spark, tmp_path, capsys):
+    cores, dice = spark.sparkContext.defaultParallelism, random.Random(7)
+    content = gzip.compress("\n".join(["number", *(str(dice.random()) for _ in range(40_000))]).encode())
+    for number in range(cores):
+        (tmp_path / f"{number}.tsv.gz").write_bytes(content)
+    assert "Exchange" not in plan_of(read_extract(spark, str(tmp_path)), capsys)
+    alone = plan_of(read_extract(spark, str(tmp_path / "0.tsv.gz")), capsys)
+    assert (f"RoundRobinPartitioning({cores})" in alone) == (cores > 2)
+
+
 def test_cleaning_shuffles_nothing(spark, given_tables, capsys):
     assert "Exchange" not in plan_of(clean_typed(read_table(spark, given_tables, "market_extract")), capsys)
 
