@@ -22,7 +22,9 @@ def _closest(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Recor
             (seeker_ids, origins), (resident_ids, targets) = _unpack(seekers), _unpack(residents)
             distances = np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(origins.T, targets.T, strict=True)))
             last = min(count, len(resident_ids)) - 1
-            seeker, resident = np.nonzero(distances <= np.partition(distances, last, axis=1)[:, [last]])
+            reach = seekers.values.field("reach").to_numpy()
+            farthest = np.minimum(np.partition(distances, last, axis=1)[:, last], reach)
+            seeker, resident = np.nonzero(distances <= farthest[:, None])
             yield pa.record_batch(
                 {
                     "group": pa.repeat(group, len(seeker)),
@@ -36,7 +38,8 @@ def _closest(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Recor
 def closest_residents(blocks: DataFrame, count: int) -> DataFrame:
     """For each of a row's ``seekers``, its ``count`` closest ``residents`` and any tied with the last.
 
-    Both are arrays of ``id`` and ``vector``. Gives ``group``, ``id``, ``other_id`` and ``distance``.
+    Both are arrays of ``id`` and ``vector``. A seeker also has a ``reach``, beyond which it takes no
+    resident. Gives ``group``, ``id``, ``other_id`` and ``distance``.
     """
     group_type = blocks.schema["group"].dataType.simpleString()
     return blocks.select("group", "seekers", "residents").mapInArrow(

@@ -52,23 +52,29 @@ def _nearest_to_vectors(points: DataFrame, dimensions: int, wanted: int, cell_po
     """Per ``group`` and distinct ``vector``, the ``nearest`` points in order."""
     candidates = _first_few(points, ["group", "vector"], ["id"], wanted)
     placed, levels = _cut_into_cells(candidates, dimensions, cell_points)
-    is_seeker, point = F.col("place") == 1, F.struct("id", "vector")
+    is_seeker, seeker = F.col("place") == 1, F.struct("id", "vector", _safe_reach().alias("reach"))
     seekers = placed.where(is_seeker).drop("place")
     cells = placed.groupBy(*_CELL).agg(
-        F.collect_list(point).alias("residents"), F.collect_list(F.when(is_seeker, point)).alias("seekers")
+        F.collect_list(F.struct("id", "vector")).alias("residents"),
+        F.collect_list(F.when(is_seeker, seeker)).alias("seekers"),
     )
     found = closest_residents(cells, wanted)
     if levels:
         found = materialize(found)
         visits = _cells_in_reach(_with_tight_reach(seekers, found, wanted), levels)
         # Visitors are packed by the cell they come from, so a much-visited cell gets many small blocks.
-        visitors = visits.groupBy(*_CELL, "home").agg(F.collect_list(point).alias("seekers"))
+        visitors = visits.groupBy(*_CELL, "home").agg(F.collect_list(seeker).alias("seekers"))
         found = found.union(closest_residents(visitors.join(cells.drop("seekers"), _CELL), wanted))
     best = _first_few(found, _POINT, ["distance", "other_id"], wanted).groupBy(*_POINT)
     nearest = best.agg(F.sort_array(F.collect_list(F.struct("distance", "other_id"))).alias("nearest"))
     return seekers.join(nearest, _POINT).select("group", "vector", "nearest")
 
 
+def _safe_reach() -> Column:
+    """``reach`` with a margin, so that a neighbour exactly that far is not lost to floating-point error."""
+    return F.col("reach") * (1 + 1e-9) + 1e-12
+
+
 def _part(position: Column) -> Column:
     """Which part of a cut cell holds a position on the cell's axis."""
     return F.size(F.filter("cuts", lambda cut: cut < position))
@@ -135,8 +141,7 @@ def _with_tight_reach(seekers: DataFrame, found: DataFrame, wanted: int) -> Data
 
 def _cells_in_reach(seekers: DataFrame, levels: list[Lookup]) -> DataFrame:
     """One row per seeker and ``cell`` that comes within its ``reach``, other than its ``home``."""
-    # The margin keeps a neighbour at exactly the reach from being lost to floating-point error.
-    position, reach = F.get("vector", "axis"), F.col("reach") * (1 + 1e-9) + 1e-12
+    position, reach = F.get("vector", "axis"), _safe_reach()
     parts = F.when(F.col("axis").isNotNull(), F.sequence(_part(position - reach), _part(position + reach)))
     visits = seekers.withColumns({"home": F.col("cell"), "cell": F.lit("")})
     for level in levels:
