@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from rooftally.functions.logic import present
 from rooftally.functions.parsing import quoted
 from rooftally.sources.scratch import materialize_measured
 
@@ -97,3 +98,16 @@ class Lookup:
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def keep_matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table.
+
+        A table too large to broadcast often has nearly every key. The few others are then found
+        from the keys alone and left out, so that whole rows still need no shuffle.
+        """
+        if not self.fits_broadcast:
+            keyed = rows.where(present(*self.keys))
+            others = Lookup(keyed.select(*self.keys).distinct().join(self.table, self.keys, "left_anti"), self.keys)
+            if others.fits_broadcast:
+                return others.attach(keyed, "left_anti")
+        return self.attach(rows, "left_semi")

@@ -18,7 +18,7 @@ from rooftally.schema import ddl
 from rooftally.sources.catalog import register_folder
 from rooftally.sources.files import literal_path, no_rows
 from rooftally.sources.footers import with_footers
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize_measured
 from rooftally.sources.stage import (
     MISSING,
     UNREADABLE,
@@ -39,9 +39,16 @@ SAFE_CASTS = {
     "timestamp_ntz": ("timestamp",),
 }
 
+# The most files of mixed schemas that are opened at once, because their names are needed to plan the scans.
+MAX_MIXED_FILES = 500_000
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class TooManyFilesError(RuntimeError):
+    """A stage has more files of mixed schemas than one load can open. Nothing was loaded."""
+
+
 @dataclass(frozen=True)
 class FolderStage:
     """The files in and below ``location`` whose names match the glob ``pattern``.
@@ -88,12 +95,15 @@ class FolderStage:
         if keys is None:
             return Delivery(files, records)
         chosen = Lookup(requested_files(files, keys), ["object_key"])
-        return Delivery(chosen.table, chosen.attach(records, "left_semi"))
+        return Delivery(chosen.table, chosen.keep_matching(records))
 
     def _open_by_layout(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
         """Spark can only scan files together if their types agree, so each layout makes one scan."""
         cores = self.spark.sparkContext.defaultParallelism
-        files = materialize(with_footers(self.keys() if keys is None else keys.select("object_key").repartition(cores)))
+        keys = self.keys() if keys is None else keys.select("object_key").repartition(cores)
+        files, size = materialize_measured(with_footers(keys), files=F.count("*"))
+        if size["files"] > MAX_MIXED_FILES:
+            raise TooManyFilesError(f"{size['files']} files are too many at once; watch_folder loads them in batches")
         problem, scans = F.when(~F.col("found"), MISSING), []
         for layout, paths in _paths_by_layout(files).items():
             try:

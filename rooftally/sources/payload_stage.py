@@ -91,7 +91,8 @@ class PayloadStage:
             files = requested_files(files, keys)
         if keys is not None or self.objects is not None:
             chosen = Lookup(files, ["object_key"])
-            files, records = chosen.table, chosen.attach(records)
+            files = chosen.table
+            records = chosen.attach(records) if matching.by == "position" else chosen.keep_matching(records)
         folder = self.converted_folder or new_folder(records.sparkSession, "converted")
         converted = overwrite_parquet(convert_payloads(records, matching, types), folder)
         return Delivery(files.select("object_key", "problem"), converted)

@@ -12,7 +12,7 @@ from rooftally.operators.cleaning import clean_typed
 from rooftally.operators.components import connected_components
 from rooftally.operators.neighbours import nearest_neighbours
 from rooftally.operators.ordered import Groups, SlicedGroups, over_groups
-from rooftally.operators.skew import Lookup, find_hot_keys
+from rooftally.operators.skew import BROADCAST_BYTES_SETTING, Lookup, find_hot_keys
 from rooftally.plans import extracts, reports, stage
 from rooftally.sources.extracts import read_extract
 from rooftally.sources.scratch import CHECKPOINT_SETTING, shared_folder
@@ -47,6 +47,15 @@ def test_large_lookup_is_salted_and_gives_the_plain_join(spark, skewed, capsys,
     assert "Broadcast" not in plan
 
 
+def test_large_lookup_with_nearly_every_key_filters_without_a_shuffle(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "1000")
+    rows, table = session.range(3000).selectExpr("nullif(id % 500, 7) AS key", "id"), session.range(495).toDF("key")
+    kept = Lookup(table, ["key"]).keep_matching(rows)
+    assert_same_rows(kept, rows.join(table, "key", "left_semi"))
+    assert "hashpartitioning" not in plan_of(kept, capsys)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_sliced_groups_give_what_plain_windows_give(skewed):
     used = []

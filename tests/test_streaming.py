@@ -8,10 +8,11 @@ from pyarrow import parquet
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from rooftally.jobs.load import load
 from rooftally.operators.versions import greatest_rows, is_versioned
 from rooftally.plans.sql import duckdb_sql
 from rooftally.schema import CORE_TYPES, OBSERVATION
-from rooftally.sources.folder_stage import FolderStage
+from rooftally.sources.folder_stage import FolderStage, TooManyFilesError
 from rooftally.sources.payload_stage import PayloadStage
 from rooftally.sources.tables import read_table, stream_table
 from rooftally.sources.warehouse import WarehouseTable
@@ -75,6 +76,17 @@ def test_folder_feed_loads_each_file_once(spark, tmp_path, crashing):
     assert reasons == {"row 1: '2024-01-31 00:00:00' in period_end is no date"}
 
 
+def test_feed_takes_a_stage_that_is_too_large_for_one_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rooftally.sources.folder_stage.MAX_MIXED_FILES", 2)
+    stage, table = FolderStage(spark, str(tmp_path / "stage")), WarehouseTable(spark, str(tmp_path / "table"))
+    for number in range(3):
+        write_parquet(tmp_path / f"stage/{number}.parquet", [fact(table_id=number)])
+    with pytest.raises(TooManyFilesError):
+        load(stage, table)
+    drain(feeds.watch_folder(stage, table, str(tmp_path / "checkpoint"), files_per_batch=2))
+    assert sorted(row.table_id for row in table.read().collect()) == [0, 1, 2]
+
+
 def test_notice_feed(spark, awkward_tables, tmp_path, arrivals, crashing):
     stage = PayloadStage(*(read_table(spark, awkward_tables, name) for name in ("stage_records", "stage_objects")))
     feed = feeds.NoticeFeed(stage, WarehouseTable(spark, str(tmp_path / "table")), str(tmp_path / "feed"))
