@@ -136,7 +136,8 @@ def _chi_squared(token: Column, cells: Column) -> Column:
 
     def term(cell: Column) -> Column:
         expected = F.length(token) * (F.length(cell) / F.length("alphabet"))
-        return (F.length(token) - F.length(F.call_function("translate", token, cell, F.lit(""))) - expected) ** 2 / expected
+        observed = F.length(token) - F.length(F.call_function("translate", token, cell, F.lit("")))
+        return (observed - expected) ** 2 / expected
 
     return _total(cells, term)
 
