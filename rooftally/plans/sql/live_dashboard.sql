@@ -8,3 +8,5 @@ FROM ({{finite_facts}}), LATERAL (VALUES
     ('city', city || coalesce(', ' || state_code, ''))
 ) AS tiles (tile, label)
 GROUP BY tile, label
+UNION ALL BY NAME
+SELECT 'total' AS tile, 0::BIGINT AS row_count WHERE NOT EXISTS (FROM market_facts)

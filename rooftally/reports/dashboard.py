@@ -88,14 +88,17 @@ def live_tiles(
         "city": F.when(present("city"), F.concat_ws(", ", "city", "state_code")),
     }
     chosen = facts.where(all_of(F.expr(field) == value for field, value in filters.items() if value is not None))
-    groups = chosen.withColumns(labels | _terms()).groupingSets([[], *([name] for name in labels)], *labels)
+    # A row that counts for nothing keeps the total in being when the filters leave no other.
+    blank = facts.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
+    terms = chosen.withColumns(labels | _terms()).unionByName(blank, allowMissingColumns=True)
+    groups = terms.groupingSets([[], *([name] for name in labels)], *labels)
     tiles = groups.agg(
         F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in labels), F.lit("total")).alias("tile"),
         F.coalesce(*labels).alias("label"),
-        F.count("*").alias("row_count"),
+        F.sum("rows").alias("row_count"),
         *_headline_figures(),
     )
-    return tiles.drop(*labels)
+    return tiles.drop(*labels).where("row_count > 0 OR tile = 'total'")
 
 
 def state_trend(facts: DataFrame) -> DataFrame:
