@@ -27,9 +27,16 @@ def _missing_columns(names: str) -> Column:
     return _listed(F.array_except(text_array(CORE_COLUMNS), names))
 
 
+def _may_be_header(lines: DataFrame) -> Column:
+    """True for every header and hardly any other line, so that only those need sorting to find the first."""
+    (latest,) = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")).agg(F.max("line_no")).first()
+    return F.col("line_no") <= latest
+
+
 def file_headers(lines: DataFrame) -> Lookup:
     """Per file: its header's line, where each core column stands (-1 if nowhere), and which are missing."""
-    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header"))
+    early = lines.where(_may_be_header(lines))
+    headers = early.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header"))
     named = headers.select("file_name", "header.line_no", _header_names("header.line_text").alias("names"))
     table = named.select(
         "file_name",
@@ -66,15 +73,16 @@ def check_files(lines: DataFrame) -> DataFrame:
     # Lines are first counted by their number of fields, 0 standing for an empty line. That leaves
     # a few rows per file, among which the header is found without a second scan.
     field_count = F.when(F.col("line_text") == "", 0).otherwise(F.size(split_fields("line_text")))
+    early = F.when(_may_be_header(lines), F.struct("line_no", "line_text"))
     widths = (
         spread(lines)
-        .groupBy("file_name", field_count.alias("width"))
-        .agg(F.count("*").alias("lines"), F.min(F.struct("line_no", "line_text")).alias("first"))
-        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
+        .groupBy("file_name", field_count.alias("width"), early.alias("early"))
+        .agg(F.count("*").alias("lines"))
+        .withColumn("header", F.min("early").over(Window.partitionBy("file_name")))
         .select(
             "file_name",
             "width",
-            (F.col("lines") - (F.col("first") == F.col("header")).cast("int")).alias("lines"),
+            (F.col("lines") - F.col("early").eqNullSafe(F.col("header")).cast("int")).alias("lines"),
             _header_names("header.line_text").alias("names"),
         )
     )
