@@ -8,19 +8,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import rooftally
+from rooftally.functions.keys import key_matches
+from rooftally.functions.parsing import EXTRACT_FORMS
 from rooftally.jobs.clean import archive_extract, clean_to_stage, clean_with_quarantine
-from rooftally.jobs.load import ON_ERROR, compact, last_outcomes, load, reload_timestamp_files
+from rooftally.jobs.gate import gate
+from rooftally.jobs.load import ON_ERROR, catch_up, last_outcomes, load, reload_timestamp_files
 from rooftally.jobs.monthly import run_month
 from rooftally.jobs.refresh import backfill
+from rooftally.jobs.upkeep import compact, take_back, widen
 from rooftally.operators.cleaning import READINGS
-from rooftally.operators.validation import schema_issues, value_errors
+from rooftally.operators.validation import schema_issues
 from rooftally.plans import named_queries
 from rooftally.reports.dashboard import live_tiles
-from rooftally.schema import WAREHOUSE_TYPES
 from rooftally.session import build_session
-from rooftally.sources.extracts import read_extract, read_lines
+from rooftally.sources.extracts import RAGGED_LINE, read_extract, read_lines
 from rooftally.sources.folder_stage import FolderStage
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize, new_folder, short_lived_scratch
 from rooftally.sources.stage import BY_NAME, BY_POSITION, BY_PROJECTION
 from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming.feeds import watch_folder
@@ -33,43 +36,60 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> WarehouseTable:
     return WarehouseTable(spark, args.table, args.name)
 
 
+def _stage(spark: SparkSession, args: argparse.Namespace) -> FolderStage:
+    stage = FolderStage(spark, args.staged, time_zone=args.time_zone)
+    return stage.selecting(args.pattern) if args.pattern else stage
+
+
 def _show_outcomes(history: DataFrame, args: argparse.Namespace) -> None:
     history.groupBy("status").sum("rows_staged", "rows_loaded").show()
     history.where("status <> 'loaded'").select("object_key", "reason").show(args.show, truncate=False)
 
 
+def _show_sizes(extract: DataFrame) -> None:
+    ragged = RAGGED_LINE if RAGGED_LINE in extract.columns else "NULL"
+    extract.selectExpr("count(*) AS raw_rows", f"count({ragged}) AS ragged_rows").show()
+
+
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land, clean and load one month's extract, and check the counts."""
-    print(run_month(read_extract(spark, args.raw), args.home, _table(spark, args), args.run_id, replace=args.replace))
+    """Clean and load one month's extract, and check the counts."""
+    table = _table(spark, args)
+    print(run_month(args.raw, args.home, table, args.run_id, replace=args.replace, multi_line=args.multi_line))
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a gzipped extract into a staged Parquet folder."""
-    print(clean_to_stage(spark, args.raw, args.staged, args.reading))
+    print(clean_to_stage(spark, args.raw, args.staged, args.reading, multi_line=args.multi_line))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a gzipped extract, and keep the dropped rows with their reasons."""
-    rejected = clean_with_quarantine(materialize(read_extract(spark, args.raw)), args.staged, args.target)
+    extract = materialize(read_extract(spark, args.raw, multi_line=args.multi_line))
+    _show_sizes(extract)
+    rejected = clean_with_quarantine(extract, args.staged, args.target)
     reasons = rejected.groupBy("missing_columns", "malformed_columns").count()
     reasons.orderBy("count", ascending=False).show(args.show, truncate=False)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep all columns of a gzipped extract as Parquet."""
-    archive_extract(spark, args.raw, args.target)
+    _show_sizes(archive_extract(spark, args.raw, args.target, multi_line=args.multi_line))
 
 
 def _list(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the staged files that a load would take."""
-    FolderStage(spark, args.staged).listing().show(args.show, truncate=False)
+    _stage(spark, args).listing().show(args.show, truncate=False)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show why a load would skip staged files, without loading anything."""
-    stage = FolderStage(spark, args.staged)
+    """Show why a load would skip staged files, without loading anything, and exit with 1 if it would."""
+    stage = _stage(spark, args)
     schema_issues(stage.inventory()).show(args.show, truncate=False)
-    value_errors(stage.open(None, MATCHINGS[args.match], WAREHOUSE_TYPES).records).show(args.show, truncate=False)
+    report = gate(stage, args.save or new_folder(spark, "gate"), MATCHINGS[args.match])
+    report.errors.show(args.show, truncate=False)
+    report.verdicts.groupBy("verdict").count().show()
+    if not report.passes:
+        raise SystemExit(1)
 
 
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,19 +99,40 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staged files that the table does not hold yet."""
-    stage, table = FolderStage(spark, args.staged), _table(spark, args)
+    stage, table = _stage(spark, args), _table(spark, args)
     _show_outcomes(load(stage, table, MATCHINGS[args.match], on_error=args.on_error, replace=args.replace), args)
 
 
 def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the staged files that were skipped for holding their periods as timestamps."""
-    stage = FolderStage(spark, args.staged)
+    stage = _stage(spark, args)
     _show_outcomes(reload_timestamp_files(stage, stage.inventory(), _table(spark, args)), args)
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the staged files that match a pattern and that no load or feed has tried."""
+    _show_outcomes(catch_up(_stage(spark, args), _table(spark, args), args.pattern, MATCHINGS[args.match]), args)
+
+
+def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the rows of the loaded files that match a pattern back out of the table."""
+    table = _table(spark, args)
+    print(take_back(table, table.history().where(key_matches(args.pattern))), "rows taken back")
+
+
+def _widen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add columns of an extract to the table, and fill them for the rows that it holds."""
+    widen(_table(spark, args), read_extract(spark, args.raw, multi_line=args.multi_line), dict(args.columns))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one SQL statement over the table's completed loads."""
+    _save_or_show(_table(spark, args).query(args.statement), args)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load staged files as they appear."""
-    feed = watch_folder(FolderStage(spark, args.staged), _table(spark, args), args.checkpoint, MATCHINGS[args.match])
+    feed = watch_folder(_stage(spark, args), _table(spark, args), args.checkpoint, MATCHINGS[args.match])
     if args.every:
         feed.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -132,7 +173,17 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     query = named_queries()[args.query]
-    result = query(spark, args.data, **{name: getattr(args, name) for name in _options_of(query)})
+    _save_or_show(query(spark, args.data, **{name: getattr(args, name) for name in _options_of(query)}), args)
+
+
+def _typed_column(text: str) -> tuple[str, str]:
+    name, _, kind = text.partition(":")
+    if kind not in ("string", *EXTRACT_FORMS):
+        raise argparse.ArgumentTypeError(f"the type after the colon must be one of string, {', '.join(EXTRACT_FORMS)}")
+    return name, kind
+
+
+def _save_or_show(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -145,9 +196,16 @@ ARGUMENTS = {
     "target": {"help": "the Parquet folder to replace"},
     "table": {"help": "the warehouse table's folder"},
     "checkpoint": {"help": "the stream's checkpoint folder"},
-    "home": {"help": "the folder for landed and staged files and for the runs' progress"},
+    "home": {"help": "the folder for staged files and for the runs' progress"},
     "run_id": {"help": "names the run, such as 2025-01; give it again to resume"},
     "data": {"help": "the folder that holds the input tables"},
+    "name": {"help": "the name by which the statement refers to the table"},
+    "statement": {"help": "the SQL to run"},
+    "pattern": {"help": "a regular expression for the whole URI of each file"},
+    "columns": {"nargs": "+", "type": _typed_column, "help": "the columns to add, such as extra_2:double"},
+    "--pattern": {"help": "a regular expression for the whole key of each file (default: names ending in .parquet)"},
+    "--time-zone": {"default": "UTC", "help": "where zoned timestamps are read off the clock (default: %(default)s)"},
+    "--multi-line": {"action": "store_true", "help": "let quoted values span lines; an unclosed quote then does too"},
     "--reading": {"choices": list(READINGS), "default": "inferred", "help": "how text is read (default: %(default)s)"},
     "--match": {"choices": list(MATCHINGS), "default": "name", "help": "how columns match (default: %(default)s)"},
     "--on-error": {"choices": ON_ERROR, "default": "skip_file", "help": "what a bad file does (default: %(default)s)"},
@@ -160,21 +218,27 @@ ARGUMENTS = {
     "--out-dir": {"help": "where the query keeps what it writes (default: a new scratch folder)"},
     "--run-id": {"help": "names the run; give it again, with the same --out-dir, to resume"},
     "--object-key": {"help": "the staged file to read (default: the largest)"},
-    "--save": {"help": "write the whole result to this new Parquet folder"},
+    "--save": {"help": "write the whole result to this folder"},
     "--show": {"type": int, "default": 20, "help": "rows to print (default: %(default)s)"},
 }
 
+STAGE_OPTIONS = ["--pattern", "--time-zone"]
+
 COMMANDS = {
-    "monthly": (_monthly, ["raw", "home", "table", "run_id", "--name", "--replace"]),
-    "clean": (_clean, ["raw", "staged", "--reading"]),
-    "quarantine": (_quarantine, ["raw", "staged", "target", "--show"]),
-    "archive": (_archive, ["raw", "target"]),
-    "list": (_list, ["staged", "--show"]),
-    "validate": (_validate, ["staged", "--match", "--show"]),
+    "monthly": (_monthly, ["raw", "home", "table", "run_id", "--name", "--replace", "--multi-line"]),
+    "clean": (_clean, ["raw", "staged", "--reading", "--multi-line"]),
+    "quarantine": (_quarantine, ["raw", "staged", "target", "--multi-line", "--show"]),
+    "archive": (_archive, ["raw", "target", "--multi-line"]),
+    "list": (_list, ["staged", *STAGE_OPTIONS, "--show"]),
+    "validate": (_validate, ["staged", *STAGE_OPTIONS, "--match", "--save", "--show"]),
     "create": (_create, ["table", "--name"]),
-    "load": (_load, ["staged", "table", "--name", "--match", "--on-error", "--replace", "--show"]),
-    "reload": (_reload, ["staged", "table", "--name", "--show"]),
-    "watch": (_watch, ["staged", "table", "checkpoint", "--name", "--match", "--every"]),
+    "load": (_load, ["staged", "table", "--name", *STAGE_OPTIONS, "--match", "--on-error", "--replace", "--show"]),
+    "reload": (_reload, ["staged", "table", "--name", *STAGE_OPTIONS, "--show"]),
+    "catch-up": (_catch_up, ["staged", "table", "pattern", "--name", "--time-zone", "--match", "--show"]),
+    "watch": (_watch, ["staged", "table", "checkpoint", "--name", *STAGE_OPTIONS, "--match", "--every"]),
+    "undo": (_undo, ["table", "pattern", "--name"]),
+    "widen": (_widen, ["raw", "table", "columns", "--name", "--multi-line"]),
+    "sql": (_sql, ["table", "name", "statement", "--save", "--show"]),
     "backfill": (_backfill, ["raw", "table", "--name", "--show"]),
     "compact": (_compact, ["table", "--name"]),
     "describe": (_describe, ["table", "--name", "--show"]),
@@ -218,4 +282,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with short_lived_scratch(spark):
+        args.run(spark, args)

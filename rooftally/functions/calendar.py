@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftally.functions.parsing import text_literal
 from rooftally.schema import DATE_COLUMNS
 
 # Full English month names.
@@ -43,6 +44,17 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def hour_start(time: Column | str) -> Column:
+    """The full hour of a timestamp without a zone. ``date_trunc`` would take it through the session's zone."""
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
+def clock_time_sql(instant: str, time_zone: str) -> str:
+    """SQL for what clocks in a zone show at a timestamp with a zone."""
+    in_utc = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"
+    return f"convert_timezone('UTC', {text_literal(time_zone)}, {in_utc})"
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The seconds, with fractions, from one timestamp without a zone to another."""
     return (end - start).cast("interval second").cast("decimal(20, 6)").cast("double")

@@ -19,6 +19,11 @@ def is_data_file(prefix: str = STAGE_PREFIX) -> Column:
     return in_stage(prefix) & F.col("object_key").endswith(DATA_SUFFIX)
 
 
+def key_matches(regex: str) -> Column:
+    """Whether the whole ``object_key`` matches a Java regular expression."""
+    return F.col("object_key").rlike(rf"\A(?:{regex})\z")
+
+
 def file_name() -> Column:
     """``object_key`` after its last slash."""
     return F.substring_index("object_key", "/", -1)

@@ -40,6 +40,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Spell a text as a string constant in SQL. Dollar signs are escaped too, or they could name a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def _match_sql(name: str, form: str) -> str:
     return rf"{quoted(name)} RLIKE r'^(?:{form})\z'"
 

@@ -1,58 +1,77 @@
 """From a raw extract to the stage."""
 
+import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.operators.cleaning import READINGS, Reading, clean_typed, core_text, rejected_rows
-from rooftally.sources.extracts import read_extract
-from rooftally.sources.files import overwrite_parquet, protect_input
-from rooftally.sources.scratch import materialize
+from rooftally.operators import cleaning
+from rooftally.schema import MEASURES
+from rooftally.sources.extracts import RAGGED_LINE, read_extract
+from rooftally.sources.files import overwrite_parquet, protect_input, write_marker
+from rooftally.sources.scratch import materialize_measured, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
+# The sizes of the last cleaning lie in the staged folder, under a name that Parquet readers pass over.
+REPORT_FILE = "_report.json"
+
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """The size of an extract before and after cleaning."""
+    """The size of an extract before and after cleaning, and its lines with too few or too many fields."""
 
     raw_rows: int
     raw_columns: int
     staged_rows: int
     staged_columns: int
+    ragged_rows: int = 0
 
 
 def clean_to_stage(
     spark: SparkSession,
     raw_path: str,
     staged_path: str,
-    reading: Reading = "inferred",
+    reading: cleaning.Reading = "inferred",
+    *,
+    multi_line: bool = False,
 ) -> CleaningReport:
     """Clean the gzipped extract at ``raw_path`` and replace the Parquet folder ``staged_path``.
 
-    The readings are described in ``rooftally.operators.cleaning``. The raw files are decompressed
-    once under each of them, and rows are counted while they are written.
+    The readings are described in ``rooftally.operators.cleaning``, and ``multi_line`` at
+    ``read_extract``. The raw files are decompressed once, and rows are counted while they are written.
     """
-    clean = READINGS[reading]
-    raw, before, after = read_extract(spark, raw_path), Observation(), Observation()
+    raw, before, after = read_extract(spark, raw_path, multi_line=multi_line), Observation(), Observation()
     protect_input(raw, staged_path)
-    text = core_text(raw).observe(before, F.count("*").alias("rows"))
-    # Inference looks at the rows twice, and Parquet is far cheaper to read again than gzip.
-    cleaned = clean(materialize(text) if reading == "inferred" else text)
-    overwrite_parquet(cleaned.observe(after, F.count("*").alias("rows")), staged_path)
-    report = CleaningReport(before.get["rows"], len(raw.columns), after.get["rows"], len(cleaned.columns))
-    log.info("cleaned %s: %s", raw_path, report)
+    ragged = F.count(RAGGED_LINE if RAGGED_LINE in raw.columns else F.lit(None)).alias("ragged")
+    text = cleaning.core_text(raw, also=[RAGGED_LINE]).observe(before, F.count("*").alias("rows"), ragged)
+    with short_lived_scratch(spark):
+        if reading == "inferred":
+            # No row's fate is known before all have been seen, and Parquet is far cheaper to read again than gzip.
+            text, is_numeric = materialize_measured(text, **cleaning.numeric_throughout())
+            cleaned = cleaning.clean_inferred(text, [name for name in MEASURES if is_numeric[name]])
+        else:
+            cleaned = cleaning.READINGS[reading](text)
+        overwrite_parquet(cleaned.observe(after, F.count("*").alias("rows")), staged_path)
+
+    seen, raw_columns = before.get, len(raw.drop(RAGGED_LINE).columns)
+    report = CleaningReport(seen["rows"], raw_columns, after.get["rows"], len(cleaned.columns), seen["ragged"])
+    write_marker(spark, f"{staged_path}/{REPORT_FILE}", json.dumps(asdict(report)))
+    log.log(logging.WARNING if report.ragged_rows else logging.INFO, "cleaned %s: %s", raw_path, report)
     return report
 
 
-def archive_extract(spark: SparkSession, raw_path: str, archive_path: str) -> DataFrame:
-    """Keep every column of a gzipped extract, as text, in a Parquet folder that scans in parallel."""
-    return overwrite_parquet(read_extract(spark, raw_path), archive_path)
+def archive_extract(spark: SparkSession, raw_path: str, archive_path: str, *, multi_line: bool = False) -> DataFrame:
+    """Keep every column of a gzipped extract, as text, in a Parquet folder that scans in parallel.
+
+    A publisher's ragged lines are kept whole in ``ragged_line``, so nothing is lost there either.
+    """
+    return overwrite_parquet(read_extract(spark, raw_path, multi_line=multi_line), archive_path)
 
 
 def clean_with_quarantine(extract: DataFrame, staged_path: str, quarantine_path: str) -> DataFrame:
     """Stage the clean rows and set all others aside with their reasons; return the latter."""
-    overwrite_parquet(clean_typed(extract), staged_path)
-    return overwrite_parquet(rejected_rows(extract), quarantine_path)
+    overwrite_parquet(cleaning.clean_typed(extract), staged_path)
+    return overwrite_parquet(cleaning.rejected_rows(extract), quarantine_path)

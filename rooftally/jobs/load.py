@@ -15,7 +15,7 @@ from rooftally.operators.skew import Lookup
 from rooftally.operators.versions import greatest_rows
 from rooftally.schema import DATE_COLUMNS
 from rooftally.sources.files import no_rows
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize, materialize_measured, short_lived_scratch
 from rooftally.sources.stage import BY_NAME, MISSING, WHOLE, Delivery, Matching, Stage
 from rooftally.sources.warehouse import WarehouseTable
 
@@ -37,6 +37,8 @@ def load(
     keys: DataFrame | None = None,
     on_error: OnError = "skip_file",
     replace: bool = False,
+    expected_rows: int | None = None,
+    tried_by: str = "load",
 ) -> DataFrame:
     """Load the stage's files, or those with the given distinct keys, and return this load's history.
 
@@ -45,40 +47,46 @@ def load(
 
     A file is bad if it is unreadable or any of its values does not convert. It then keeps out
     itself (``skip_file``), every file in its folder (``abort_folder``), or everything (``abort``,
-    which raises ``LoadAbortedError``).
+    which raises ``LoadAbortedError``). A load that would store other than ``expected_rows`` raises
+    ``CountMismatchError`` and changes nothing. ``tried_by`` names the job in the history.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    if not replace and table.load_count():
-        held = table.history().where(_is_loaded())
-        keys = (stage.keys() if keys is None else keys).join(held, "object_key", "left_anti")
-    delivery = stage.open(keys, matching, table.types)
-
     pending, tally = table.begin_load(replace=replace), Observation()
-    history = pending.record(
-        _file_outcomes(delivery, on_error).observe(
-            tally,
-            F.count("*").alias("files"),
-            F.count_if(~_is_loaded()).alias("refused"),
-            F.sum("rows_loaded").alias("rows"),
-        )
-    )
-    totals, refused = tally.get, history.where(~_is_loaded())
-    if totals["refused"] and on_error == "abort":
-        first = refused.orderBy("object_key").first()
-        raise LoadAbortedError(f"{totals['refused']} bad file(s), first {first.object_key}: {first.reason}")
-    if not totals["files"]:
-        return no_rows(table.spark, history.schema)
-    if replace and not totals["rows"]:
-        log.warning("%s keeps its content, because no staged row can be loaded", table.name)
-        return materialize(history)
-
-    rows = delivery.records
-    if totals["refused"]:
-        log.warning("%s: %s of %s files are left out; see its history", table.name, totals["refused"], totals["files"])
-        rows = Lookup(refused.select("object_key"), ["object_key"]).attach(rows, "left_anti")
-    pending.commit(rows)
-    return history
+    with short_lived_scratch(table.spark):
+        if (held := pending.held_keys()) is not None:
+            keys = _without(stage.keys() if keys is None else keys, held)
+        delivery = stage.open(keys, matching, table.types)
+        outcomes = _file_outcomes(delivery, on_error).withColumn("tried_by", F.lit(tried_by))
+        counts = F.count("*").alias("files"), F.count_if(~_is_loaded()).alias("refused")
+        history = pending.record(outcomes.observe(tally, *counts, F.sum("rows_loaded").alias("rows")))
+
+        totals, refused, parts = tally.get, history.where(~_is_loaded()), delivery.parts()
+        if not totals["files"]:
+            return no_rows(table.spark, history.schema)
+        if totals["refused"] and on_error == "abort":
+            first = refused.orderBy("object_key").first()
+            raise LoadAbortedError(f"{totals['refused']} bad file(s), first {first.object_key}: {first.reason}")
+        if totals["refused"]:
+            log.warning("%s leaves out %s of %s files; see its history", table.name, totals["refused"], totals["files"])
+            left_out = Lookup(refused.select("object_key"), ["object_key"])
+            parts = (left_out.attach(records, "left_anti") for records in parts)
+        if totals["rows"] or expected_rows or not replace:
+            pending.write(parts).commit(expected_rows)
+            return history
+    log.warning("%s keeps its content, because no staged row can be loaded", table.name)
+    return materialize(history)
+
+
+def catch_up(stage: Stage, table: WarehouseTable, key_regex: str, matching: Matching = BY_NAME) -> DataFrame:
+    """Load the files whose whole key matches and that no load has found yet, and return this load's history.
+
+    It is for files whose notices were lost. Files that were skipped or taken back stay out.
+    """
+    wider = stage.selecting(key_regex)
+    untried = wider.keys().join(table.history().where(F.col("status") != "missing"), "object_key", "left_anti")
+    with short_lived_scratch(table.spark):
+        return load(wider, table, matching, keys=materialize(untried), tried_by="catch_up")
 
 
 def reload_timestamp_files(stage: Stage, objects: DataFrame, table: WarehouseTable) -> DataFrame:
@@ -99,16 +107,6 @@ def last_outcomes(table: WarehouseTable) -> DataFrame:
     return greatest_rows(table.history(), ["object_key"], ["load"]).drop("load")
 
 
-def compact(table: WarehouseTable) -> None:
-    """Rewrite the many small loads that a feed leaves as one, with full-sized files.
-
-    The rows and their origins stay the same, and the table still knows which files it holds.
-    """
-    pending = table.begin_load(replace=True)
-    pending.record(last_outcomes(table))
-    pending.commit(table.read(with_origin=True).hint("rebalance"))
-
-
 def folder_outcomes(history: DataFrame) -> DataFrame:
     """Sum up, per folder, the history of a load under the ``abort_folder`` policy."""
     is_bad = F.col("status").isin("skipped", "missing")
@@ -126,22 +124,33 @@ def _is_loaded() -> Column:
     return F.col("status") == "loaded"
 
 
+def _without(keys: DataFrame, held: DataFrame) -> DataFrame:
+    """The keys that are not held. Their range spares reading most of the held keys, which are sorted."""
+    keys, extent = materialize_measured(keys.select("object_key"), first=F.min("object_key"), last=F.max("object_key"))
+    nearby = held.where(F.col("object_key").between(extent["first"], extent["last"]))
+    return keys.join(nearby, "object_key", "left_anti")
+
+
 def _explain(row_no: Column, fault: Column) -> Column:
     bad_value = F.format_string("'%s' in %s is no %s", fault["bad_value"], fault["column_name"], fault["expected_type"])
     what = F.when(fault["column_name"] == WHOLE, "the record is no JSON object").otherwise(bad_value)
     return F.concat(F.lit("row "), row_no.cast("string"), F.lit(": "), what)
 
 
+def _counts_and_first_faults(records: DataFrame) -> DataFrame:
+    """Per file, a row with its ``count`` and maybe one with its ``first`` fault. Only failing records are sorted."""
+    failing = records.where(F.size("faults") > 0)
+    firsts = failing.groupBy("object_key").agg(F.expr("min(struct(row_no, get(faults, 0) AS fault)) AS first"))
+    return records.groupBy("object_key").count().unionByName(firsts, allowMissingColumns=True)
+
+
 def _file_outcomes(delivery: Delivery, on_error: OnError) -> DataFrame:
     """The history row of each file. Of the records, only the columns that can fail are read."""
-    fault = F.get("faults", 0)
-    checked = delivery.records.select(
-        "object_key", "row_no", F.when(fault.isNotNull(), F.struct("row_no", fault.alias("fault"))).alias("failure")
-    )
-    files = (
-        checked.unionByName(delivery.files, allowMissingColumns=True)
-        .groupBy("object_key")
-        .agg(F.count("row_no").alias("rows_staged"), F.max("problem").alias("problem"), F.min("failure").alias("first"))
+    findings = delivery.gather(_counts_and_first_faults).unionByName(delivery.files, allowMissingColumns=True)
+    files = findings.groupBy("object_key").agg(
+        F.zeroifnull(F.sum("count")).alias("rows_staged"),
+        F.max("problem").alias("problem"),
+        F.min("first").alias("first"),
     )
     reason = F.coalesce("problem", _explain(F.col("first.row_no"), F.col("first.fault")))
     status = F.when(F.col("problem") == MISSING, "missing").when(reason.isNotNull(), "skipped").otherwise("loaded")

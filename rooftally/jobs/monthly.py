@@ -4,7 +4,7 @@ import json
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -13,17 +13,13 @@ from rooftally.jobs.load import load
 from rooftally.sources.extracts import land_extract
 from rooftally.sources.files import read_marker, write_marker
 from rooftally.sources.folder_stage import FolderStage
-from rooftally.sources.warehouse import WarehouseTable
+from rooftally.sources.warehouse import CountMismatchError, WarehouseTable
 
 log = logging.getLogger(__name__)
 
 Counts = dict[str, int]
 
 
-class CountMismatchError(RuntimeError):
-    """The table did not gain exactly the rows that were staged."""
-
-
 @dataclass(frozen=True)
 class RunReport:
     """The rows at each hop of a run."""
@@ -31,43 +27,53 @@ class RunReport:
     raw_rows: int
     staged_rows: int
     loaded_rows: int
+    ragged_rows: int = 0
 
 
 def run_month(
-    extract: DataFrame,
+    extract: DataFrame | str,
     home: str,
     table: WarehouseTable,
     run_id: str,
     *,
     replace: bool = False,
+    multi_line: bool = False,
     retry_seconds: float = 4.0,
 ) -> RunReport:
-    """Bring an extract into the table by way of ``<home>/raw`` and ``<home>/staged``.
+    """Bring an extract into the table by way of ``<home>/staged``.
+
+    The extract is the path of gzipped files, or rows that are first landed in ``<home>/raw``. It
+    holds the whole history, so appending it stores old months again; ``replace`` puts it into a
+    newly created table instead, even if no row survives. Nothing is published unless all staged
+    rows have been written.
 
-    An extract holds the whole history, so appending it stores old months again; ``replace`` makes
-    it the table's only content instead. A failed step is tried once more, and a second failure
-    ends the run. Calling again with the same ``run_id`` resumes at the first unfinished step.
+    A failed step is tried once more, and a second failure ends the run. Calling again with the
+    same ``run_id`` resumes at the first unfinished step.
     """
-    spark = extract.sparkSession
-    raw_path, staged_path = f"{home}/raw", f"{home}/staged"
+    spark = table.spark
+    raw_path, staged_path = extract if isinstance(extract, str) else f"{home}/raw", f"{home}/staged"
     counts: Counts = {}
 
     def land() -> Counts:
-        land_extract(extract, raw_path)
+        if isinstance(extract, DataFrame):
+            land_extract(extract, raw_path)
         return {}
 
     def clean() -> Counts:
-        report = clean_to_stage(spark, raw_path, staged_path, "typed")
-        earlier_rows = 0 if replace or not table.load_count() else table.read().count()
-        return {"raw_rows": report.raw_rows, "staged_rows": report.staged_rows, "earlier_rows": earlier_rows}
+        report = clean_to_stage(spark, raw_path, staged_path, "typed", multi_line=multi_line)
+        return asdict(report) | {"earlier_rows": 0 if replace or not table.load_count() else table.read().count()}
 
     def load_and_check() -> Counts:
-        if not counts["staged_rows"]:
-            return {"loaded_rows": 0}
-        load(FolderStage(spark, staged_path, one_schema=True), table, on_error="abort", replace=replace)
+        staged_rows = counts["staged_rows"]
+        if staged_rows:
+            stage = FolderStage(spark, staged_path, one_schema=True)
+            load(stage, table, on_error="abort", replace=replace, expected_rows=staged_rows)
+        elif replace or not table.exists():
+            table.create()
+        # A retry may find that an earlier try has done the load, so the table has the last word.
         loaded_rows = table.read().count() - counts["earlier_rows"]
-        if loaded_rows != counts["staged_rows"]:
-            raise CountMismatchError(f"{counts['staged_rows']} rows were staged, but {loaded_rows} were loaded")
+        if loaded_rows != staged_rows:
+            raise CountMismatchError(f"{staged_rows} rows were staged, but {loaded_rows} were loaded")
         return {"loaded_rows": loaded_rows}
 
     for step in (land, clean, load_and_check):
@@ -78,7 +84,7 @@ def run_month(
             write_marker(spark, marker, result)
         counts.update(json.loads(result))
 
-    report = RunReport(counts["raw_rows"], counts["staged_rows"], counts["loaded_rows"])
+    report = RunReport(counts["raw_rows"], counts["staged_rows"], counts["loaded_rows"], counts["ragged_rows"])
     log.info("run %s: %s", run_id, report)
     return report
 

@@ -16,6 +16,7 @@ nothing but commas.
 """
 
 from collections.abc import Iterable, Mapping
+from itertools import compress
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import calendar_columns
 from rooftally.functions.logic import all_of, any_of, filled, names_where
-from rooftally.functions.parsing import as_text, is_decimal, is_nan_text, parse
-from rooftally.operators.inference import inferred_types
+from rooftally.functions.parsing import EXTRACT_FORMS, as_text, has_form, is_decimal, is_nan_text, parse
 from rooftally.schema import CORE_COLUMNS, CORE_TYPES, DATE_COLUMNS, INTEGER_COLUMNS, MEASURES
 
 Reading = Literal["text", "inferred", "typed"]
@@ -44,9 +44,9 @@ def _core_text_columns(extract: DataFrame) -> list[Column]:
     return [as_text(spelling[name]).alias(name) for name in CORE_COLUMNS]
 
 
-def core_text(extract: DataFrame) -> DataFrame:
-    """The core columns, found by name in any case, as text."""
-    return extract.select(*_core_text_columns(extract))
+def core_text(extract: DataFrame, also: Iterable[str] = ()) -> DataFrame:
+    """The core columns, found by name in any case, as text, and those of ``also`` that the extract has."""
+    return extract.select(*_core_text_columns(extract), *(name for name in also if name in extract.columns))
 
 
 def parsed(names: Iterable[str]) -> dict[str, Column]:
@@ -83,15 +83,21 @@ def clean_as_text(extract: DataFrame) -> DataFrame:
     return _finished(core_text(extract).where(filled(*CORE_COLUMNS)), parsed(DATE_COLUMNS))
 
 
-def clean_inferred(extract: DataFrame) -> DataFrame:
-    """Clean under the ``inferred`` reading, which first scans the measures to find their types.
+def numeric_throughout() -> dict[str, Column]:
+    """For each measure, an aggregate over core text: whether all its values are numbers, NaN or empty."""
+    return {name: F.bool_and(has_form(name, f"{EXTRACT_FORMS['double']}|")) for name in MEASURES}
+
+
+def clean_inferred(extract: DataFrame, numeric_measures: Iterable[str] | None = None) -> DataFrame:
+    """Clean under the ``inferred`` reading. Unless it is told the numeric measures, it first scans for them.
 
     The result always has the warehouse's types, so that a stray value cannot change the stage's
     schema from one month to the next. The stray value itself becomes null.
     """
     text = core_text(extract)
-    types = inferred_types(text.select(*MEASURES))
-    has_nan = any_of(is_nan_text(name) for name in MEASURES if types[name] == "double")
+    if numeric_measures is None:
+        numeric_measures = compress(MEASURES, text.agg(*numeric_throughout().values()).first())
+    has_nan = any_of(map(is_nan_text, numeric_measures))
     return _finished(text.where(filled(*CORE_COLUMNS) & ~has_nan), parsed(CORE_COLUMNS))
 
 

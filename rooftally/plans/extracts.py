@@ -43,7 +43,8 @@ def clean_extract_as_text(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Land the extract as gzipped files, clean it with every value left as text, and stage it.
 
     Meant for a first look at an unfamiliar extract: only the two period dates are converted, so
-    malformed numbers stay visible. The sizes before and after cleaning are logged.
+    malformed numbers stay visible. The rows and columns before and after cleaning are counted in
+    ``<out_dir>/staged/_report.json``.
     """
     return _land_and_clean(spark, data_dir, out_dir, "text")
 

@@ -16,7 +16,7 @@ spells AS (
                   OVER (PARTITION BY table_id, property_type_id ORDER BY month) AS first_month
     FROM hot
 )
-SELECT table_id, property_type_id, first_month, max(month) AS last_month, count(*) AS spell_months,
+SELECT table_id, property_type_id, first_month, max(month) AS last_month, count(*)::INT AS spell_months,
        max(ratio) AS peak_ratio, last_month = (SELECT max(month) FROM months) AS ongoing
 FROM spells
 GROUP BY table_id, property_type_id, first_month

@@ -5,7 +5,7 @@ lists AS (
            [name FOR name IN list_sort(list_distinct(names)) IF len([n FOR n IN names IF n = name]) > 1] AS repeated
     FROM headers, core
 )
-SELECT file_name, len(names) AS header_fields,
+SELECT file_name, len(names)::INT AS header_fields,
        coalesce(array_to_string(missing, ','), '') AS missing_columns,
        coalesce(array_to_string(repeated, ','), '') AS repeated_columns,
        count(*) FILTER (line_no > header_line AND line_text <> '') AS data_lines,

@@ -13,7 +13,8 @@ markets AS (
 )
 SELECT a.table_id, property_type_id, b.table_id AS other_table_id,
        list_distance([a.f1, a.f2, a.f3, a.f4], [b.f1, b.f2, b.f3, b.f4]) AS distance,
-       row_number() OVER (PARTITION BY a.table_id, property_type_id ORDER BY distance, b.table_id) AS neighbour_rank
+       row_number() OVER (PARTITION BY a.table_id, property_type_id ORDER BY distance, b.table_id)::INT
+           AS neighbour_rank
 FROM markets a JOIN markets b USING (property_type_id)
 WHERE a.table_id <> b.table_id
 QUALIFY neighbour_rank <= 5

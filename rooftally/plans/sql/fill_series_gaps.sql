@@ -4,6 +4,7 @@ months AS (
     FROM prices
     GROUP BY table_id, property_type_id
 )
-SELECT table_id, property_type_id, months.month, price, date_diff('month', prices.month, months.month) AS months_stale,
-       if(months_stale = 0, 0, count(*) OVER (PARTITION BY table_id, property_type_id, prices.month) - 1) AS gap_length
+SELECT table_id, property_type_id, months.month, price,
+       date_diff('month', prices.month, months.month)::INT AS months_stale,
+       if(months_stale = 0, 0, count(*) OVER (PARTITION BY table_id, property_type_id, prices.month) - 1)::INT AS gap_length
 FROM months ASOF JOIN prices USING (table_id, property_type_id, month)

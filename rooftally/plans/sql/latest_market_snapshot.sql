@@ -1,4 +1,4 @@
-SELECT *, date_diff('month', period_begin, max(period_begin) OVER ()) AS months_behind
+SELECT *, date_diff('month', period_begin, max(period_begin) OVER ())::INT AS months_behind
 FROM market_facts
 WHERE {{is_observation}}
 QUALIFY row_number() OVER (

@@ -5,6 +5,6 @@ SELECT CASE WHEN begin_text IS NULL OR end_text IS NULL THEN 'missing'
             WHEN day(period_begin) <> 1 OR period_end <> last_day(period_begin) THEN 'not_a_month'
             WHEN contains(begin_text || end_text, ':') THEN 'has_time'
             ELSE 'ok' END AS finding,
-       year(period_begin) AS year, monthname(period_begin) AS month_name, count(*) AS row_count
+       year(period_begin)::INT AS year, monthname(period_begin) AS month_name, count(*) AS row_count
 FROM periods
 GROUP BY ALL

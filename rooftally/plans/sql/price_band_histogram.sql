@@ -1,5 +1,5 @@
 WITH bands AS (
-    SELECT year(period_begin) AS year, property_type,
+    SELECT year(period_begin)::INT AS year, property_type,
            (floor(least(median_sale_price, 2000000) / 50000) * 50000)::BIGINT AS band_from,
            count(*) AS row_count, sum(homes_sold) AS homes_sold
     FROM market_facts

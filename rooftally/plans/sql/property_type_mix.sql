@@ -1,5 +1,5 @@
 WITH shares AS (
-    SELECT parent_metro_region_metro_code AS metro_code, year(period_begin) AS year, property_type,
+    SELECT parent_metro_region_metro_code AS metro_code, year(period_begin)::INT AS year, property_type,
            sum(homes_sold) AS sold, sold / sum(sold) OVER (PARTITION BY metro_code, year) AS share
     FROM market_facts
     WHERE metro_code IS NOT NULL AND property_type IS NOT NULL AND period_begin IS NOT NULL AND {{has_sales}}

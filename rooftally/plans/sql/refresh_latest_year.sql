@@ -2,7 +2,7 @@ WITH contents AS (
     SELECT period_begin, true AS stored FROM market_facts UNION ALL SELECT period_begin, false FROM ({{clean_extract}})
 ),
 marked AS (
-    SELECT *, year(period_begin) AS year,
+    SELECT *, year(period_begin)::INT AS year,
            coalesce(year = (SELECT year(max(period_begin)) FROM contents WHERE NOT stored), false) AS refreshed
     FROM contents
 )

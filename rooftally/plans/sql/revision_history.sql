@@ -16,7 +16,7 @@ starts AS (
          OR price IS DISTINCT FROM lag(price) OVER timeline
          OR sold IS DISTINCT FROM lag(sold) OVER timeline
 )
-SELECT table_id, property_type_id, period_begin, row_number() OVER versions AS version,
+SELECT table_id, property_type_id, period_begin, row_number() OVER versions::INT AS version,
        price AS median_sale_price, sold AS homes_sold, last_updated AS valid_from,
        lead(last_updated) OVER versions AS valid_to, valid_to IS NULL AS is_current
 FROM starts

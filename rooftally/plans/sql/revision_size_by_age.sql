@@ -5,7 +5,7 @@ WITH releases AS (
     WHERE {{is_versioned}} AND {{has_price}}
     GROUP BY table_id, property_type_id, period_begin, last_updated
 )
-SELECT date_diff('month', period_begin, last_updated::DATE) AS age_months, count(*) AS releases,
+SELECT date_diff('month', period_begin, last_updated::DATE)::INT AS age_months, count(*) AS releases,
        count(*) FILTER (previous IS NULL) AS first_releases, count(*) FILTER (price <> previous) AS revisions,
        avg(abs(price - previous) / previous) FILTER (price <> previous) AS mean_change,
        max(abs(price - previous) / previous) FILTER (price <> previous) AS max_change

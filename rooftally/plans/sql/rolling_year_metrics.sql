@@ -7,7 +7,7 @@ WITH kept AS (
         PARTITION BY table_id, property_type_id, month ORDER BY last_updated DESC NULLS LAST, price DESC, sold DESC
     ) = 1
 )
-SELECT table_id, property_type_id, now.month, count(*) AS months_present, sum(other.sold) AS homes_sold_12m,
+SELECT table_id, property_type_id, now.month, count(*)::INT AS months_present, sum(other.sold) AS homes_sold_12m,
        sum(other.price * other.sold) / sum(other.sold) AS weighted_price_12m,
        min(other.price) AS low_price_12m, max(other.price) AS high_price_12m
 FROM kept AS now JOIN kept AS other USING (table_id, property_type_id)

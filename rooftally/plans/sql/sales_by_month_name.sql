@@ -1,5 +1,5 @@
 WITH months AS (
-    SELECT state_code, year(period_begin) AS year, month(period_begin) AS month, monthname(period_begin) AS name,
+    SELECT state_code, year(period_begin)::INT AS year, month(period_begin) AS month, monthname(period_begin) AS name,
            sum(homes_sold) AS sold
     FROM market_facts
     WHERE state_code IS NOT NULL AND period_begin IS NOT NULL AND isfinite(homes_sold)

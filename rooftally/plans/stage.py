@@ -7,9 +7,12 @@ Each load fills a new table in ``<out_dir>/table``. It takes the staged files th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.functions.keys import is_data_file
+from rooftally.functions.keys import SUCCESS_MARKER, file_name, folder, is_data_file
 from rooftally.jobs import load as loading
+from rooftally.jobs.gate import gate
+from rooftally.jobs.upkeep import take_back
 from rooftally.operators import inventory, validation
+from rooftally.operators.skew import Lookup
 from rooftally.sources.files import spread
 from rooftally.sources.payload_stage import PayloadStage, convert_payloads
 from rooftally.sources.scratch import new_folder
@@ -85,6 +88,29 @@ def reload_timestamp_files(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.read(with_origin=True).drop("load")
 
 
+def undo_file_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the stage, take back the files of folders that were never finished, and return the table.
+
+    A feed loads files as they appear, also those of a job that then fails. Their rows are found by
+    their origin, so equal rows of other files stay, and nothing is loaded again.
+    """
+    table = _empty_table(spark, out_dir)
+    history = loading.load(PayloadStage(_records(spark, data_dir)), table)
+    finished = _objects(spark, data_dir).where(file_name() == SUCCESS_MARKER).select(folder().alias("folder"))
+    take_back(table, Lookup(finished, ["folder"]).attach(history.withColumn("folder", folder()), "left_anti"))
+    return table.read()
+
+
+def gate_stage_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge every staged file without loading it, and say whether the stage as a whole passes.
+
+    The verdicts are saved in ``<out_dir>/verdicts`` and all failing values in ``<out_dir>/errors``,
+    so a scheduler can hold back a load that would skip files.
+    """
+    stage = PayloadStage(_records(spark, data_dir), _objects(spark, data_dir))
+    return gate(stage, out_dir or new_folder(spark, "gate")).verdicts
+
+
 def scan_one_staged_file(spark: SparkSession, data_dir: str, object_key: str | None = None) -> DataFrame:
     """One staged file, by default the largest, as a load by name would see it.
 

@@ -5,17 +5,34 @@ No result depends on how rows are split into micro-batches, and no row is ever t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rooftally.jobs.load import catch_up, last_outcomes, load
+from rooftally.jobs.upkeep import compact
 from rooftally.sources.payload_stage import PayloadStage
 from rooftally.sources.scratch import new_folder
 from rooftally.sources.tables import read_table, stream_table
 from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming.cleaning import CleaningStream
-from rooftally.streaming.feeds import NoticeFeed
+from rooftally.streaming.feeds import NoticeFeed, announcements
 from rooftally.streaming.latest import LatestRows, StateMonthTotals
 from rooftally.streaming.monitors import NoticeMonitor, RevisionAlerts
 from rooftally.streaming.running import drain
 
+ANY_PARQUET_FILE = r"(?i).*\.parquet$"
+LOADS_BEFORE_COMPACTION = 3
+
+
+def _stage(spark: SparkSession, data_dir: str) -> PayloadStage:
+    return PayloadStage(read_table(spark, data_dir, "stage_records"), read_table(spark, data_dir, "stage_objects"))
+
+
+def _drained_feed(spark: SparkSession, data_dir: str, out_dir: str | None) -> NoticeFeed:
+    out_dir = out_dir or new_folder(spark, "notice-feed")
+    feed = NoticeFeed(_stage(spark, data_dir), WarehouseTable(spark, f"{out_dir}/table").register(), f"{out_dir}/feed")
+    drain(feed.follow(stream_table(spark, data_dir, "stage_notices")))
+    return feed
+
 
 def auto_ingest_notified_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load each staged file into ``<out_dir>/table`` when its Put notice arrives, and only once.
@@ -23,11 +40,38 @@ def auto_ingest_notified_files(spark: SparkSession, data_dir: str, out_dir: str
     Notices spare the listing of a huge bucket, but they come late, twice, and for files that are
     gone. Returns one row per announced file: loaded, skipped or missing.
     """
-    out_dir = out_dir or new_folder(spark, "notice-feed")
-    stage = PayloadStage(read_table(spark, data_dir, "stage_records"), read_table(spark, data_dir, "stage_objects"))
-    feed = NoticeFeed(stage, WarehouseTable(spark, f"{out_dir}/table").register(), f"{out_dir}/feed")
-    drain(feed.follow(stream_table(spark, data_dir, "stage_notices")))
-    return feed.history()
+    return _drained_feed(spark, data_dir, out_dir).history()
+
+
+def catch_up_missed_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pattern: str | None = None
+) -> DataFrame:
+    """Run the feed, then load the files that it missed into the same table, and say who tried each file.
+
+    Notices get lost, and the feed passes over names in capitals. ``pattern`` is a regular expression
+    for the whole key, by default for any name that ends in ``.parquet`` in either case.
+    """
+    feed = _drained_feed(spark, data_dir, out_dir)
+    catch_up(feed.stage, feed.table, pattern or ANY_PARQUET_FILE)
+    tried = last_outcomes(feed.table).where(F.col("status") != "missing")
+    return tried.select("object_key", "tried_by", "status", "rows_loaded")
+
+
+def compact_feed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the announced files in several loads, rewrite them as one, and return the table.
+
+    A feed leaves many small files, which slow down every query. The compacted table still knows its
+    files, so offering all of them once more adds nothing.
+    """
+    table = WarehouseTable(spark, f"{out_dir or new_folder(spark, 'compact')}/table").create()
+    stage = _stage(spark, data_dir)
+    announced = announcements(read_table(spark, data_dir, "stage_notices")).select("object_key").distinct()
+    turn = F.pmod(F.xxhash64("object_key"), F.lit(LOADS_BEFORE_COMPACTION))
+    for number in range(LOADS_BEFORE_COMPACTION):
+        load(stage, table, keys=announced.where(turn == number), tried_by="feed")
+    compact(table)
+    load(stage, table, keys=announced, tried_by="feed")
+    return table.read()
 
 
 def stream_clean_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,12 @@ from rooftally.jobs import refresh
 from rooftally.jobs.load import load
 from rooftally.jobs.monthly import run_month
 from rooftally.jobs.star import build_star
+from rooftally.jobs.upkeep import widen
 from rooftally.operators.cleaning import clean_typed, core_typed
 from rooftally.operators.sampling import stratified_sample
 from rooftally.operators.versions import change_set
 from rooftally.reports.table_sizes import accumulation, before_and_after, extent, record_count
+from rooftally.schema import WAREHOUSE_TYPES
 from rooftally.sources.files import overwrite_parquet
 from rooftally.sources.folder_stage import FolderStage
 from rooftally.sources.scratch import materialize, new_folder
@@ -21,10 +23,11 @@ from rooftally.sources.tables import read_table
 from rooftally.sources.warehouse import WarehouseTable
 
 PREVIEW_ROWS = 10
+ADDED_COLUMNS = {"extra_2": "double", "extra_32": "string"}
 
 
 def monthly_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Land, clean and load the extract as the table's whole content, and return the table.
+    """Land, clean and load the extract into a newly created table, and return the table.
 
     A failed step is tried once more, and the run fails unless every staged row arrives. Give the
     same ``out_dir`` and ``run_id`` again to resume a run that stopped.
@@ -109,6 +112,18 @@ def backfill_extract_files(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.read(with_origin=True).selectExpr(*table.types, "object_key AS file_name", "row_no AS line_no")
 
 
+def widen_warehouse_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the warehouse's rows, add two columns of the extract to the stored table, and return it.
+
+    Cleaning keeps only the core columns. When another one turns out to matter, old rows get it from
+    the newest extract, without a reload that would change their other values.
+    """
+    table = WarehouseTable(spark, f"{out_dir or new_folder(spark, 'widen')}/table", types=WAREHOUSE_TYPES)
+    table.write(read_table(spark, data_dir, "market_facts").withColumns(calendar_columns()), replace=True)
+    widen(table, read_table(spark, data_dir, "market_extract", all_columns=True), ADDED_COLUMNS)
+    return table.read()
+
+
 def extract_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations that the newest extract adds, changes or withdraws, with old and new figures.
 

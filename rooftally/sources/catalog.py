@@ -1,16 +1,21 @@
 """Giving Parquet folders a name in the session's catalog, for SQL and reporting tools."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from rooftally.functions.parsing import quoted, text_literal
 from rooftally.schema import ddl
 from rooftally.sources.files import literal_path, qualified
 
+# Marks a view as kept by this library, and names the table behind it.
+_SOURCE_PROPERTY = "rooftally.source"
+
 
 class NameTakenError(ValueError):
-    """The name belongs to a view or a managed table, which this library never replaces."""
+    """The name belongs to a managed table or to someone else's view, which this library never replaces."""
 
 
 def register_folder(spark: SparkSession, name: str, folder: str, types: Mapping[str, str], **options: str) -> None:
@@ -19,10 +24,7 @@ def register_folder(spark: SparkSession, name: str, folder: str, types: Mapping[
     An earlier external table of that name loses its entry and keeps its files. Dropping a managed
     table would delete its data, so that raises ``NameTakenError`` instead.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise NameTakenError(f"{name} already exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    _forget_external(spark, name)
     spark.catalog.createTable(
         name,
         path=literal_path(qualified(spark, folder)),
@@ -31,3 +33,53 @@ def register_folder(spark: SparkSession, name: str, folder: str, types: Mapping[
         recursiveFileLookup="true",
         **options,
     )
+
+
+def publish_partitions(
+    spark: SparkSession, name: str, folder: str, types: Mapping[str, str], partition: tuple[str, str], values: Iterable
+) -> None:
+    """Let the view ``name`` show further subfolders, those with these values of the ``partition`` column and type.
+
+    The view has just the columns in ``types``, shows only what was published, and never vanishes. If
+    it showed another folder, it switches in one step. Other holders of the name fare as in ``register_folder``.
+    """
+    column, kind = partition
+    source = f"{name}_{hashlib.sha256(f'{folder} {ddl(types)}'.encode()).hexdigest()[:12]}"
+    shown = _source_of(spark, name)
+    if not shown:
+        _forget_external(spark, name)
+    if shown != source:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_identifier(source)} ({ddl({**types, column: kind})}) USING parquet "
+            f"PARTITIONED BY ({quoted(column)}) LOCATION {text_literal(qualified(spark, folder))}"
+        )
+    if added := " ".join(f"PARTITION ({quoted(column)} = {text_literal(str(value))})" for value in values):
+        spark.sql(f"ALTER TABLE {_identifier(source)} ADD IF NOT EXISTS {added}")
+    if shown == source:
+        return
+
+    query = f"SELECT {', '.join(map(quoted, types))} FROM {_identifier(source)}"
+    label = f"TBLPROPERTIES ('{_SOURCE_PROPERTY}' = {text_literal(source)})"
+    if shown:
+        spark.sql(f"ALTER VIEW {_identifier(name)} AS {query}")
+        spark.sql(f"ALTER VIEW {_identifier(name)} SET {label}")
+        _forget_external(spark, shown)
+    else:
+        spark.sql(f"CREATE VIEW {_identifier(name)} {label} AS {query}")
+
+
+def _source_of(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect()).get(_SOURCE_PROPERTY)
+
+
+def _identifier(name: str) -> str:
+    return ".".join(map(quoted, name.split(".")))
+
+
+def _forget_external(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise NameTakenError(f"{name} already exists and is not an external table")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from rooftally.functions.parsing import quoted
 from rooftally.operators.skew import Lookup
-from rooftally.sources.files import protect_input, spread
+from rooftally.sources.files import exists, protect_input, spread, write_marker
 from rooftally.sources.scratch import materialize
 
 # The publisher's file format. Outer spaces belong to a value.
@@ -17,6 +19,12 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Marks a folder whose quotes are known to be balanced, because this library wrote it.
+LANDED_MARKER = "_LANDED"
+
+# The column with the whole text of a record that has too few or too many fields.
+RAGGED_LINE = "ragged_line"
+
 
 def land_extract(extract: DataFrame, raw_path: str) -> None:
     """Write an extract as gzipped files, replacing the folder's content.
@@ -26,15 +34,30 @@ def land_extract(extract: DataFrame, raw_path: str) -> None:
     """
     protect_input(extract, raw_path)
     spread(extract).write.csv(raw_path, mode="overwrite", compression="gzip", emptyValue="", **DIALECT)
+    write_marker(extract.sparkSession, f"{raw_path}/{LANDED_MARKER}")
 
 
-def read_extract(spark: SparkSession, raw_path: str) -> DataFrame:
+def read_extract(spark: SparkSession, raw_path: str, *, multi_line: bool = False) -> DataFrame:
     """The files of one extract, with every column as text and named by the header.
 
+    Each line of a publisher's file is one row, so an unclosed quote spoils only its own line. Such
+    files get the further column ``ragged_line``, which is null unless a record has too few or too
+    many fields. Quoted values may span lines in a folder that ``land_extract`` wrote, and elsewhere
+    only if ``multi_line`` asks for it.
+
     A file whose header differs from the others fails the read instead of shifting its values into
     the wrong columns. Use ``read_lines`` for an archive of such files.
     """
-    return spread(spark.read.csv(raw_path, multiLine=True, enforceSchema=False, **DIALECT))
+    landed = exists(spark, f"{raw_path}/{LANDED_MARKER}")
+    options = DIALECT | {"multiLine": landed or multi_line, "enforceSchema": False}
+    plain = spark.read.csv(raw_path, **options)
+    if landed:
+        return spread(plain)
+    schema = StructType([*plain.schema, StructField(RAGGED_LINE, StringType())])
+    checked = spark.read.csv(raw_path, schema, columnNameOfCorruptRecord=RAGGED_LINE, **options)
+    # The parser only counts a record's fields if a query needs them all, so this column refers to each.
+    ragged_line = F.when(F.col(RAGGED_LINE).isNotNull(), F.coalesce(RAGGED_LINE, *map(quoted, plain.columns)))
+    return spread(checked.withColumn(RAGGED_LINE, ragged_line))
 
 
 def read_lines(spark: SparkSession, raw_path: str) -> DataFrame:

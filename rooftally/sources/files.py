@@ -2,13 +2,19 @@
 
 import math
 import re
-from urllib.parse import unquote, urlsplit
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftally.functions.keys import DATA_SUFFIX, SUCCESS_MARKER
+from rooftally.schema import ddl
+
+# The write option that decides whether a finished job marks its folder complete.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Compressed input: what is not worth a shuffle, the least that Spark gives a task by default, and
 # what one task should handle.
@@ -75,6 +81,12 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for those that this library has made up and written during this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -90,28 +102,43 @@ def read_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(literal_path(folder)) if exists(spark, folder) else no_rows(spark, schema)
 
 
+def read_partitions(
+    spark: SparkSession, folder: str, types: Mapping[str, str], partition: tuple[str, str], values: Collection
+) -> DataFrame:
+    """The rows with some values of the ``partition`` column and type. No other subfolder's files are listed."""
+    column, kind = partition
+    schema = ddl({**types, column: kind})
+    system, location = _locate(spark, folder)
+    stored = [value for value in values if system.exists(location.suffix(f"/{column}={value}"))]
+    if not stored:
+        return no_rows(spark, schema)
+    paths = (literal_path(f"{folder}/{column}={value}") for value in stored)
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    return rows.where(F.col(column).between(min(stored), max(stored)))
+
+
 def protect_input(rows: DataFrame, folder: str) -> None:
     """Raise ``OverwritesInputError`` if the rows come from files in the folder.
 
     Spark empties a folder before it computes what goes into it, so those files would be lost.
     """
-
-    def normalised(uri: str) -> str:
-        parts = urlsplit(uri)
-        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"
-
     system, location = _locate(rows.sparkSession, folder)
-    if system.exists(location):
-        prefix = normalised(system.makeQualified(location).toUri().toString())
-        if any(normalised(uri).startswith(prefix) for uri in rows.inputFiles()):
+    if not system.exists(location):
+        return
+    # The names of the input files stay in the JVM, which holds them anyway.
+    jvm, uri = rows.sparkSession._jvm, system.makeQualified(location).toUri()
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    inputs = jvm.java.util.TreeSet(jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(names))
+    for authority in "", f"//{uri.getRawAuthority() or ''}":
+        spelling = f"{uri.getScheme()}:{authority}{uri.getRawPath()}"
+        if inputs.contains(spelling) or (inputs.ceiling(f"{spelling}/") or "").startswith(f"{spelling}/"):
             raise OverwritesInputError(f"{folder} holds this job's input; write to another folder")
 
 
-def overwrite_parquet(rows: DataFrame, folder: str, *, check_input: bool = True) -> DataFrame:
+def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Replace a folder's content with Parquet files and a completion marker, and read it back."""
-    if check_input:
-        protect_input(rows, folder)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+    protect_input(rows, folder)
+    rows.write.option(MARK_SUCCESS, True).parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
@@ -122,7 +149,7 @@ def overwrite_partitions(rows: DataFrame, folder: str, column: str, *, keep_othe
     """
     protect_input(rows, folder)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=column)
+    writer.option(MARK_SUCCESS, True).parquet(folder, mode="overwrite", partitionBy=column)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -133,10 +160,11 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    paths = [unquote(uri) for uri in scan.inputFiles()]
-    if not 0 < len(paths) < min(cores / 2, MANY_FILES):
+    # Counted in the JVM, so that the names of a large input are never fetched.
+    uris = scan._jdf.inputFiles()
+    if not 0 < len(uris) < min(cores / 2, MANY_FILES):
         return scan
-    sizes, pieces = zip(*(_size_and_pieces(spark, path) for path in paths), strict=True)
+    sizes, pieces = zip(*(_size_and_pieces(spark, unquote(uri)) for uri in uris), strict=True)
     if sum(pieces) >= cores / 2 or sum(sizes) < TINY_BYTES:
         return scan
     tasks_per_core = math.ceil(sum(sizes) / TASK_BYTES / cores)

@@ -1,19 +1,22 @@
 """A stage that is a folder of Parquet files, which need not agree on a schema."""
 
+import math
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from rooftally.functions.keys import DATA_SUFFIX
+from rooftally.functions.calendar import clock_time_sql
+from rooftally.functions.keys import DATA_SUFFIX, key_matches
 from rooftally.functions.parsing import quoted
-from rooftally.operators.skew import Lookup
 from rooftally.schema import ddl
 from rooftally.sources.catalog import register_folder
 from rooftally.sources.files import literal_path, no_rows
@@ -26,8 +29,6 @@ from rooftally.sources.stage import (
     Delivery,
     Matching,
     convert,
-    requested_files,
-    schema_problem,
     text_column,
 )
 
@@ -36,31 +37,30 @@ SAFE_CASTS = {
     "int": ("tinyint", "smallint"),
     "bigint": ("tinyint", "smallint", "int"),
     "double": ("tinyint", "smallint", "int", "bigint"),
-    "timestamp_ntz": ("timestamp",),
 }
 
-# The most files of mixed schemas that are opened at once, because their names are needed to plan the scans.
-MAX_MIXED_FILES = 500_000
-
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-class TooManyFilesError(RuntimeError):
-    """A stage has more files of mixed schemas than one load can open. Nothing was loaded."""
-
-
 @dataclass(frozen=True)
 class FolderStage:
     """The files in and below ``location`` whose names match the glob ``pattern``.
 
-    A file's ``object_key`` is its URI. Set ``one_schema`` for a folder that a single job wrote: it
-    is then read in one plain scan, without a look at each file's footer first.
+    A file's ``object_key`` is its URI, which must also match ``key_regex`` whole if there is one.
+    Set ``one_schema`` for a folder that a single job wrote, to spare the look at each file's footer.
+    Timestamps that are stored with a zone are read as clock times in ``time_zone``.
+
+    Spark needs the names of chosen files to plan their scan. Any number of files is therefore read
+    in parts of ``files_per_part``, one after another.
     """
 
     spark: SparkSession
     location: str
     pattern: str = f"*{DATA_SUFFIX}"
     one_schema: bool = False
+    key_regex: str | None = None
+    time_zone: str = "UTC"
+    files_per_part: int = 50_000
 
     def listing(self) -> DataFrame:
         """``object_key``, ``size_bytes`` and ``modified_at`` of each file. No file is opened."""
@@ -78,57 +78,97 @@ class FolderStage:
         """The ``object_key`` of each file."""
         return self.listing().select("object_key")
 
+    def selecting(self, key_regex: str) -> "FolderStage":
+        """The same place, with its files chosen by a regular expression instead."""
+        return replace(self, pattern="*", key_regex=key_regex)
+
     def register(self, name: str, types: Mapping[str, str]) -> None:
-        """Enter the location, format and pattern in the catalog, for ``scan_stage`` and SQL."""
+        """Enter the location, format and glob in the catalog, for ``scan_stage`` and SQL."""
+        if self.key_regex:
+            raise ValueError("the catalog can hold a glob, but no regular expression")
         register_folder(self.spark, name, self.location, types, pathGlobFilter=self.pattern)
 
     def open(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
-        """Read the files with these distinct keys, or all files, in the given column types."""
-        read = self._open_together if self.one_schema else self._open_by_layout
-        return read(keys, matching, types)
-
-    def _open_together(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
-        scan = self._scan(self.spark.read.format("parquet"))
-        problem = WRONG_WIDTH if matching.by == "position" and len(scan.columns) != len(types) else None
-        files = self.keys().withColumn("problem", F.lit(problem).cast("string"))
-        records = _convert_scan(scan, matching, types)
-        if keys is None:
-            return Delivery(files, records)
-        chosen = Lookup(requested_files(files, keys), ["object_key"])
-        return Delivery(chosen.table, chosen.keep_matching(records))
-
-    def _open_by_layout(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
-        """Spark can only scan files together if their types agree, so each layout makes one scan."""
-        cores = self.spark.sparkContext.defaultParallelism
-        keys = self.keys() if keys is None else keys.select("object_key").repartition(cores)
-        files, size = materialize_measured(with_footers(keys), files=F.count("*"))
-        if size["files"] > MAX_MIXED_FILES:
-            raise TooManyFilesError(f"{size['files']} files are too many at once; watch_folder loads them in batches")
-        problem, scans = F.when(~F.col("found"), MISSING), []
-        for layout, paths in _paths_by_layout(files).items():
+        """Read the files with these distinct keys, and no others, or all files, in the given column types."""
+        if keys is None and self.one_schema and not self.key_regex:
+            scan = self._scan(self.spark.read.format("parquet"))
+            problem = F.lit(_width_problem(scan.schema, matching, types)).cast("string")
+            records = self._convert(scan, matching, types)
+            return Delivery(self.keys().withColumn("problem", problem), lambda: [records])
+
+        files, size = materialize_measured(self._with_layouts(keys), files=F.count("layout"))
+        problem, schemas = F.when(~F.col("found"), MISSING).when(F.col("layout").isNull(), UNREADABLE), {}
+        for layout, schema in self._schemas(files):
+            refusal = schema if isinstance(schema, str) else _width_problem(schema, matching, types)
+            if refusal:
+                problem = problem.when(F.col("layout") == layout, refusal)
+            if isinstance(schema, StructType):
+                schemas[layout] = schema
+        return Delivery(
+            files.select("object_key", problem.alias("problem")),
+            lambda: self._parts(files, size["files"], schemas, matching, types),
+        )
+
+    def _with_layouts(self, keys: DataFrame | None) -> DataFrame:
+        """Whether each file is ``found``, and its ``layout``: files that share one can be scanned together."""
+        wanted = self.keys() if keys is None else keys.select("object_key")
+        if not self.one_schema:
+            spread_out = wanted if keys is None else wanted.repartition(self.spark.sparkContext.defaultParallelism)
+            return with_footers(spread_out).drop("file_columns")
+        listed = wanted.join(self.keys().withColumn("layout", F.lit("shared")), "object_key", "left")
+        return listed.withColumn("found", F.col("layout").isNotNull())
+
+    def _schemas(self, files: DataFrame) -> Iterator[tuple[str, StructType | str]]:
+        """Each layout, with the schema that Spark reads from one of its files or the reason why it cannot."""
+        examples = files.where(F.col("layout").isNotNull()).groupBy("layout").agg(F.min("object_key"))
+        for layout, key in examples.toLocalIterator():
             try:
-                scan = self.spark.read.parquet(*paths, recursiveFileLookup=True)
+                yield layout, self.spark.read.parquet(_path(key), recursiveFileLookup=True).schema
             except AnalysisException as error:
                 if error.getCondition() == "PATH_NOT_FOUND":
                     raise
-                problem = problem.when(F.col("layout") == layout, f"{UNREADABLE}: {error.getCondition()}")
+                yield layout, f"{UNREADABLE}: {error.getCondition()}"
+
+    def _parts(
+        self, files: DataFrame, count: int, schemas: dict[str, StructType], matching: Matching, types: Mapping[str, str]
+    ) -> Iterator[DataFrame]:
+        """The readable files' records. Only the names of about one part are in memory at a time."""
+        if not schemas:
+            yield convert(no_rows(self.spark, f"object_key string, row_no bigint, {ddl(types)}"), matching, types)
+            return
+        dealt = files.select("layout", "object_key").repartition(math.ceil(count / self.files_per_part), "object_key")
+        readable = (row for row in dealt.toLocalIterator() if row["layout"] in schemas)
+        while part := list(islice(readable, self.files_per_part)):
+            paths = defaultdict(list)
+            for layout, key in part:
+                paths[layout].append(_path(key))
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            scans = (reader.schema(schemas[layout]).parquet(*own) for layout, own in paths.items())
+            yield reduce(DataFrame.unionByName, (self._convert(scan, matching, types) for scan in scans))
+
+    def _convert(self, scan: DataFrame, matching: Matching, types: Mapping[str, str]) -> DataFrame:
+        file_types = dict(scan.dtypes)
+        picks = ["_metadata.file_path AS object_key", "_metadata.row_index + 1 AS row_no"]
+        for (name, kind), source in zip(types.items(), _sources(scan.columns, matching, list(types)), strict=True):
+            value, stored_as = ("NULL", kind) if source is None else (quoted(source), file_types[source])
+            if stored_as == "timestamp":
+                value, stored_as = clock_time_sql(value, self.time_zone), "timestamp_ntz"
+            if kind in ("string", stored_as) or stored_as in SAFE_CASTS.get(kind, ()):
+                picks.append(f"CAST({value} AS {kind}) AS {name}")
             else:
-                scans.append(_convert_scan(scan, matching, types))
-        if not scans:
-            nothing = no_rows(self.spark, f"object_key string, row_no bigint, {ddl(types)}")
-            scans.append(convert(nothing, matching, types))
-        problem = problem.otherwise(schema_problem(matching, types))
-        return Delivery(files.select("object_key", problem.alias("problem")), reduce(DataFrame.unionByName, scans))
+                picks.append(f"CAST({value} AS string) AS {text_column(name)}")
+        return convert(scan.selectExpr(*picks), matching, types)
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.load(literal_path(self.location), pathGlobFilter=self.pattern, recursiveFileLookup=True)
 
     def _list(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return self._scan(reader.format("binaryFile")).select(
-            F.col("_metadata.file_path").alias("object_key"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        listed = self._scan(reader.format("binaryFile")).selectExpr(
+            "_metadata.file_path AS object_key",
+            "length AS size_bytes",
+            f"{clock_time_sql('modificationTime', self.time_zone)} AS modified_at",
         )
+        return listed.where(key_matches(self.key_regex)) if self.key_regex else listed
 
 
 def scan_stage(spark: SparkSession, name: str) -> DataFrame:
@@ -137,31 +177,18 @@ def scan_stage(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _paths_by_layout(files: DataFrame) -> dict[str, list[str]]:
-    """The names of the readable files, which Spark needs to plan any scan. No row is fetched."""
-    paths = defaultdict(list)
-    for layout, key in files.where(F.col("layout").isNotNull()).select("layout", "object_key").collect():
-        paths[layout].append(literal_path(unquote(key)))
-    return paths
+def _path(key: str) -> str:
+    return literal_path(unquote(key))
+
+
+def _width_problem(schema: StructType, matching: Matching, types: Mapping[str, str]) -> str | None:
+    return WRONG_WIDTH if matching.by == "position" and len(schema) != len(types) else None
 
 
-def _source_columns(file_names: list[str], matching: Matching, table_names: list[str]) -> list[str | None]:
+def _sources(file_names: list[str], matching: Matching, table_names: list[str]) -> list[str | None]:
     """For each table column, the file column that feeds it."""
     if matching.by == "position":
         return file_names if len(file_names) == len(table_names) else [None] * len(table_names)
     fold = str.lower if matching.by == "name" else str
     spelling = {fold(name): name for name in reversed(file_names)}
     return [spelling.get(fold(name)) for name in table_names]
-
-
-def _convert_scan(scan: DataFrame, matching: Matching, types: Mapping[str, str]) -> DataFrame:
-    file_types = dict(scan.dtypes)
-    picks = ["_metadata.file_path AS object_key", "_metadata.row_index + 1 AS row_no"]
-    for (name, kind), source in zip(types.items(), _source_columns(scan.columns, matching, list(types)), strict=True):
-        if source is None:
-            picks.append(f"CAST(NULL AS {kind}) AS {name}")
-        elif kind in ("string", file_types[source]) or file_types[source] in SAFE_CASTS.get(kind, ()):
-            picks.append(f"CAST({quoted(source)} AS {kind}) AS {name}")
-        else:
-            picks.append(f"CAST({quoted(source)} AS string) AS {text_column(name)}")
-    return convert(scan.selectExpr(*picks), matching, types)

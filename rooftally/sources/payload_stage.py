@@ -1,45 +1,54 @@
 """A stage given as tables: an inventory of objects, and their records as JSON payloads."""
 
+import secrets
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.arrays import text_array, value_named
-from rooftally.functions.keys import STAGE_PREFIX, is_data_file
+from rooftally.functions.keys import STAGE_PREFIX, in_stage, is_data_file, key_matches
+from rooftally.functions.parsing import text_literal
 from rooftally.operators.skew import Lookup
 from rooftally.schema import WAREHOUSE_TYPES
 from rooftally.sources.files import overwrite_parquet, spread
 from rooftally.sources.scratch import new_folder
 from rooftally.sources.stage import BY_NAME, Delivery, Matching, convert, requested_files, schema_problem, text_column
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
-
-# A number that Java prints differently once parsed: it has an exponent, eight digits before or
-# after the point, three zeros after the point, or a needless zero at its end.
-_RESPELLED_NUMBER = r"[.eE](?<=\d.)(?:(?<!\.)|(?<=\d{8}\.)|\d{8}|000|\d++(?<=\d0))"
+# Up to this many wanted keys become a filter of the scans. More are joined on, in a single scan.
+MOST_PUSHED_KEYS = 10_000
 
-# The end of a field's name, and its value if that is a number with a fraction or an exponent.
-_FRACTIONAL_FIELD = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn afresh by each process and never stored, so that no payload can hold it.
+_MARK = secrets.token_urlsafe(9)
 
-def _with_numbers_kept(payload: Column) -> Column:
-    """Put numbers in quotes where Spark would respell ``1.50`` as ``1.5``. Nested objects are left alone."""
-    needs_quotes = payload.rlike(_RESPELLED_NUMBER) & (F.locate("{", F.ltrim(payload), 2) == 0)
-    return F.when(needs_quotes, F.regexp_replace(payload, _FRACTIONAL_FIELD, '$1"$2"')).otherwise(payload)
+# All up to the next number, skipping over strings, and that number if it stands where a value ends.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)' r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, a map from names to unquoted text that is null unless the payload is one JSON object."""
-    # Spark ignores whatever follows an object, so the payload is parsed in a list with an end mark.
-    as_list = F.concat(F.lit("["), _with_numbers_kept(F.col("payload")), F.lit(f',{{"{_END_MARK}":null}}]'))
+    """Add ``fields``, a map from names to marked text that is null unless the payload is one JSON object.
+
+    Spark would respell ``1.50`` as ``1.5``, so every number is first made a marked string. It also
+    ignores whatever follows an object, so the payload is parsed in a list that must end with the mark.
+    """
+    marked = F.regexp_replace("payload", _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    as_list = F.concat(F.lit("["), marked, F.lit(f',{{"{_MARK}":null}}]'))
     parsed = records.withColumn("parsed", F.from_json(as_list, "array<map<string,string>>", _STRICT_JSON))
-    is_one_object = (F.size("parsed") == 2) & F.map_contains_key(F.get("parsed", 1), _END_MARK)
+    is_one_object = (F.size("parsed") == 2) & F.map_contains_key(F.get("parsed", 1), _MARK)
     return parsed.withColumn("fields", F.when(is_one_object, F.get("parsed", 0)))
 
 
+def _unmarked(value: Column) -> Column:
+    """A field's text with its numbers as they were written, also within a nested object or list."""
+    nested = F.when(value.contains(_MARK), F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")).otherwise(value)
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))).otherwise(nested)
+
+
 def convert_payloads(
     records: DataFrame,
     matching: Matching = BY_NAME,
@@ -51,7 +60,8 @@ def convert_payloads(
         names, wanted = F.transform(names, lambda name: F.lower(name)), text_array(map(str.lower, types))
     elif matching.by == "position":
         wanted = F.col("column_names")
-    fields = _with_fields(records).withColumns({"names": names, "values": F.map_values("fields")})
+    values = F.transform(F.map_values("fields"), _unmarked)
+    fields = _with_fields(records).withColumns({"names": names, "values": values})
 
     # Most records list their fields in the table's order, which spares the search for each name.
     searched = F.transform(wanted, lambda name: value_named(name, "names", "values"))
@@ -67,35 +77,54 @@ def convert_payloads(
 
 @dataclass(frozen=True)
 class PayloadStage:
-    """The data files under a prefix.
+    """The data files under a prefix, or else the objects there whose whole key matches ``key_regex``.
 
     Without ``objects`` the files are those that have records, and matching by position is not
     possible. Converted records are written once, to ``converted_folder`` or to scratch space,
     because a load reads them twice and Parquet is far cheaper to read than JSON.
+
+    The keys of a feed's batch reach the scans. If the tables keep each folder's rows together, only
+    the row groups that hold those files are read.
     """
 
     records: DataFrame
     objects: DataFrame | None = None
     prefix: str = STAGE_PREFIX
     converted_folder: str | None = None
+    key_regex: str | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.records.sparkSession
 
     def keys(self) -> DataFrame:
-        """The ``object_key`` of each data file."""
+        """The ``object_key`` of each file."""
         known = self.records.select("object_key").distinct() if self.objects is None else self.objects
-        return known.where(is_data_file(self.prefix)).select("object_key")
+        return known.where(self._is_file()).select("object_key")
+
+    def selecting(self, key_regex: str) -> "PayloadStage":
+        """The same place, with its files chosen by a regular expression instead."""
+        return replace(self, key_regex=key_regex)
 
     def open(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
         """Read the files with these distinct keys, or all files, in the given column types."""
-        files, records = self._files(matching, types), spread(self.records).where(is_data_file(self.prefix))
+        files, records = self._files(matching, types), spread(self.records).where(self._is_file())
+        wanted = None if keys is None else _as_filter(keys)
+        if wanted is not None:
+            files, records = files.where(wanted), records.where(wanted)
         if keys is not None:
             files = requested_files(files, keys)
-        if keys is not None or self.objects is not None:
+        if matching.by == "position" or (wanted is None and (keys is not None or self.objects is not None)):
             chosen = Lookup(files, ["object_key"])
             files = chosen.table
             records = chosen.attach(records) if matching.by == "position" else chosen.keep_matching(records)
-        folder = self.converted_folder or new_folder(records.sparkSession, "converted")
+        folder = self.converted_folder or new_folder(self.spark, "converted")
         converted = overwrite_parquet(convert_payloads(records, matching, types), folder)
-        return Delivery(files.select("object_key", "problem"), converted)
+        return Delivery(files.select("object_key", "problem"), lambda: [converted])
+
+    def _is_file(self) -> Column:
+        return in_stage(self.prefix) & key_matches(self.key_regex) if self.key_regex else is_data_file(self.prefix)
 
     def _files(self, matching: Matching, types: Mapping[str, str]) -> DataFrame:
         if self.objects is None:
@@ -103,5 +132,13 @@ class PayloadStage:
                 raise ValueError("matching by position needs the objects' file_columns")
             return self.keys().withColumn("problem", F.lit(None).cast("string"))
         names = [F.col("file_columns.col_name").alias("column_names")] if matching.by == "position" else []
-        files = self.objects.where(is_data_file(self.prefix))
+        files = self.objects.where(self._is_file())
         return files.select("object_key", schema_problem(matching, types).alias("problem"), *names)
+
+
+def _as_filter(keys: DataFrame) -> Column | None:
+    """A condition for these keys that Parquet can check against its statistics, unless they are too many."""
+    listed = [text_literal(key) for (key,) in keys.select("object_key").take(MOST_PUSHED_KEYS + 1)]
+    if len(listed) > MOST_PUSHED_KEYS:
+        return None
+    return F.expr(f"object_key IN ({', '.join(listed)})") if listed else F.lit(False)

@@ -1,20 +1,25 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and can be scanned a
-column at a time. Nothing is removed here, because returned DataFrames keep reading these files;
-let the storage's retention rule expire the folders of finished applications.
+column at a time. Jobs remove their intermediate results when they end. Those that a returned
+DataFrame still reads must stay; let a retention rule expire the folders of finished applications.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rooftally.sources.files import overwrite_parquet
+from rooftally.sources.files import overwrite_parquet, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without a setting."""
@@ -30,7 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/rooftally-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/rooftally-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``new_folder`` has made up for this thread within it."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """What every kind of stage offers to a load, and how staged values get the table's types."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import Literal, NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import STAGE_FORMS, parse
+from rooftally.sources.files import read_parquet
+from rooftally.sources.scratch import new_folder
 
 # Why a file is refused before its values are looked at.
 MISSING = "the file does not exist"
@@ -40,16 +43,32 @@ class Delivery(NamedTuple):
     files: DataFrame
     """One row per file: ``object_key``, and a ``problem`` if it cannot be loaded at all."""
 
-    records: DataFrame
-    """The files' records: ``object_key``, ``row_no``, the table's columns and ``faults``."""
+    parts: Callable[[], Iterable[DataFrame]]
+    """Gives the records, in one or more parts: ``object_key``, ``row_no``, the table's columns and ``faults``."""
+
+    def gather(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What a function makes of each part, all together. No file is split between parts."""
+        summaries = map(summarise, self.parts())
+        first, second = next(summaries), next(summaries, None)
+        if second is None:
+            return first
+        folder = new_folder(first.sparkSession, "gathered")
+        for summary in chain([first, second], summaries):
+            summary.write.parquet(folder, mode="append")
+        return read_parquet(first.sparkSession, folder, first.schema)
 
 
 class Stage(Protocol):
     """A place where files wait to be loaded."""
 
+    spark: SparkSession
+
     def keys(self) -> DataFrame:
         """The ``object_key`` of each file that a load would pick up."""
 
+    def selecting(self, key_regex: str) -> "Stage":
+        """The same place, with its files chosen by a regular expression for their whole key."""
+
     def open(self, keys: DataFrame | None, matching: Matching, types: Mapping[str, str]) -> Delivery:
         """Read the files with these distinct keys, or all files, in the given column types."""
 

@@ -5,18 +5,18 @@ The table is a set of plain Parquet folders::
     <location>/v<version>/history/load=<n>    what became of each file in load n
     <location>/v<version>/rows/load=<n>       the rows that load n added
 
-A load counts once Spark has marked its rows folder complete. One that was cut short is
-overwritten by the next, so no row is ever added twice. Resetting or replacing the content starts
-a new version, and readers keep the old one until the new one is complete.
+A load counts, for ``read`` and for SQL alike, once its rows folder is marked complete. One that was
+cut short is overwritten by the next, so no row is ever added twice. Resetting or replacing the
+content starts a new version, and readers keep the old one until the new one is complete.
 
 All state is in those folders, so another session continues where this one stopped. One job at a
 time may write to a table.
 """
 
 import hashlib
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +26,12 @@ from rooftally.functions.keys import SUCCESS_MARKER
 from rooftally.functions.parsing import quoted
 from rooftally.schema import WAREHOUSE_TYPES, ddl
 from rooftally.sources import files
-from rooftally.sources.catalog import register_folder
+from rooftally.sources.catalog import publish_partitions
 
-# One history row per file and load. The status is loaded, skipped, missing or aborted.
+# One history row per file and load. The status is loaded, skipped, missing, aborted or taken_back.
 HISTORY_TYPES = {
     "object_key": "string",
+    "tried_by": "string",
     "status": "string",
     "reason": "string",
     "rows_staged": "bigint",
@@ -40,10 +41,15 @@ HISTORY_TYPES = {
 # Stored beside each loaded row, but no part of the table's declared columns.
 ORIGIN_TYPES = {"object_key": "string", "row_no": "bigint"}
 
-_MARKER_PATH = re.compile(rf"/v(?P<version>\d+)/rows/(?:load=(?P<load>\d+)/)?{SUCCESS_MARKER}$")
+# After every so many loads, the keys of all loaded files are gathered in one sorted folder.
+LOADS_PER_KEY_LIST = 32
 
 
-class _Position(NamedTuple):
+class CountMismatchError(RuntimeError):
+    """A load would not have stored exactly the expected number of rows."""
+
+
+class Position(NamedTuple):
     """A version of the table and a load within it. Both count from 1, and 0 stands for none yet."""
 
     version: int
@@ -51,45 +57,47 @@ class _Position(NamedTuple):
 
 
 class WarehouseTable:
-    """An external Parquet table at ``location``, known to the session's catalog as ``name``."""
+    """Parquet folders at ``location``, known to the session's catalog as the view ``name``.
+
+    Without ``types`` the table has the columns that it was stored with, or else the usual 28.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        name: str | None = None,
-        types: Mapping[str, str] = WAREHOUSE_TYPES,
+        self, spark: SparkSession, location: str, name: str | None = None, types: Mapping[str, str] | None = None
     ):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name or f"market_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self.types = dict(types)
+        self.types = dict(types or self._stored_types() or WAREHOUSE_TYPES)
+        self._published = Position(0, 0)
+        self._own_loads: list[Position] = []
+
+    def exists(self) -> bool:
+        """Whether the table was ever created or loaded."""
+        return bool(self._position().version)
 
     def create(self) -> "WarehouseTable":
         """Make the table empty, with no load history, whether or not it existed."""
-        folder = self._folder(self._position().version + 1, "rows")
-        files.write_marker(self.spark, f"{folder}/{SUCCESS_MARKER}")
-        return self.register()
+        self.complete(Position(self._position().version + 1, 0), self.types)
+        return self
 
     def register(self) -> "WarehouseTable":
-        """Point the table's name in the catalog at its current content, creating the table if need be."""
-        version = self._position().version
-        if not version:
+        """Point the table's name in the catalog at its completed loads, creating the table if need be."""
+        position = self._position()
+        if not position.version:
             return self.create()
-        register_folder(self.spark, self.name, self._folder(version, "rows"), self.types)
+        self._published = Position(0, 0)
+        self._publish(position)
         return self
 
     def begin_load(self, *, replace: bool = False) -> "PendingLoad":
         """Start a load that appends to the table, or that becomes its whole content."""
         version, load = self._position()
-        if replace or not version:
-            version, load = version + 1, 0
-        history_folder, rows_folder = (f"{self._folder(version, part)}/load={load + 1}" for part in ("history", "rows"))
-        return PendingLoad(self, history_folder, rows_folder)
+        return PendingLoad(self, Position(version + 1, 1) if replace or not version else Position(version, load + 1))
 
     def write(self, rows: DataFrame, *, replace: bool = False) -> None:
         """Append rows that come from no staged file, or make them the table's whole content."""
-        self.begin_load(replace=replace).commit(rows)
+        self.begin_load(replace=replace).write([rows]).commit()
 
     def read(self, *, with_origin: bool = False) -> DataFrame:
         """The rows as of now. ``with_origin`` adds each row's ``object_key``, ``row_no`` and ``load``."""
@@ -104,6 +112,12 @@ class WarehouseTable:
         """The number of loads that make up the table's current content."""
         return self._position().load
 
+    def query(self, statement: str) -> DataFrame:
+        """Run SQL that refers to the table by its name. Raises ``FileNotFoundError`` if there is no table."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        return self.register().spark.sql(statement)
+
     def describe(self) -> DataFrame:
         """The catalog's columns and types, with each column's values and the table's rows counted."""
         stored = self.spark.table(self.register().name)
@@ -116,45 +130,119 @@ class WarehouseTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced versions. The table no longer reads them, so they may be expired."""
-        return [f"{self.location}/v{version}" for version in range(1, self._position().version)]
+        current = self._position().version
+        return [f"{self.location}/v{version}" for version in self._versions() if version < current]
+
+    def remove_own_superseded_rows(self) -> None:
+        """Remove the rows of replaced versions, as far as this very object has written them."""
+        for position in [own for own in self._own_loads if own.version < self._published.version]:
+            files.remove(self.spark, self.folder("rows", *position))
+            self._own_loads.remove(position)
+
+    def folder(self, part: str, version: int, load: int = 0) -> str:
+        """Where one part of a version, or of one of its loads, is kept."""
+        return f"{self.location}/v{version}/{part}" + (f"/load={load}" if load else "")
+
+    def complete(self, position: Position, types: Mapping[str, str]) -> None:
+        """Mark a written load, or an empty version, as the table's newest, and show it in the catalog."""
+        if position.load <= 1 and not files.is_complete(self.spark, self.folder("rows", position.version)):
+            files.write_marker(self.spark, self.folder("columns.json", position.version), json.dumps(types))
+        files.write_marker(self.spark, f"{self.folder('rows', *position)}/{SUCCESS_MARKER}")
+        self.types = dict(types)
+        if position.load:
+            self._own_loads.append(position)
+        self._publish(position)
 
-    def _folder(self, version: int, part: str) -> str:
-        return f"{self.location}/v{version}/{part}"
+    def _publish(self, position: Position) -> None:
+        shown = self._published.load if self._published.version == position.version else 0
+        loads, folder = range(shown + 1, position.load + 1), self.folder("rows", position.version)
+        publish_partitions(self.spark, self.name, folder, self.types, ("load", "int"), loads)
+        self._published = position
 
-    def _position(self) -> _Position:
+    def _stored_types(self) -> dict[str, str]:
+        return json.loads(files.read_marker(self.spark, self.folder("columns.json", self._position().version)) or "{}")
+
+    def _versions(self) -> list[int]:
+        folders = files.glob(self.spark, f"{files.literal_path(self.location)}/v*")
+        endings = (folder.rpartition("/v")[2] for folder in folders)
+        return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+    def _position(self) -> Position:
         """The last load that is complete."""
-        pattern = f"{files.literal_path(self.location)}/v*/rows/{{{SUCCESS_MARKER},load=*/{SUCCESS_MARKER}}}"
-        markers = filter(None, map(_MARKER_PATH.search, files.glob(self.spark, pattern)))
-        complete = (_Position(int(marker["version"]), int(marker["load"] or 0)) for marker in markers)
-        return max(complete, default=_Position(0, 0))
+        for version in reversed(self._versions()):
+            if (loads := self._loads_in(version)) or files.is_complete(self.spark, self.folder("rows", version)):
+                return Position(version, loads)
+        return Position(0, 0)
+
+    def _loads_in(self, version: int) -> int:
+        """Loads complete in order, so the last one is found by bisection and none is listed."""
+
+        def is_unfinished(load: int) -> bool:
+            return not files.is_complete(self.spark, self.folder("rows", version, load))
+
+        beyond = 1
+        while not is_unfinished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unfinished) - 1
 
     def _read(self, part: str, types: Mapping[str, str]) -> DataFrame:
         version, last_load = self._position()
-        stored = files.read_parquet(self.spark, self._folder(version, part), ddl({**types, "load": "int"}))
+        stored = files.read_parquet(self.spark, self.folder(part, version), ddl({**types, "load": "int"}))
         return stored.where(F.col("load") <= last_load)
 
 
-@dataclass
 class PendingLoad:
-    """A load that leaves the table unchanged unless ``commit`` runs to its end."""
+    """A load that leaves the table unchanged until ``commit``. One that replaces it may have other ``types``."""
+
+    def __init__(self, table: WarehouseTable, position: Position):
+        self.table, self.position, self.types = table, position, dict(table.types)
+        self._history_folder, self._rows_folder = (table.folder(part, *position) for part in ("history", "rows"))
+        self._has_history = False
 
-    table: WarehouseTable
-    history_folder: str
-    rows_folder: str
-    has_history: bool = False
+    def held_keys(self) -> DataFrame | None:
+        """The ``object_key`` of each file that earlier loads have brought in, or None if this is the first."""
+        return self._keys_through(self.position.load - 1) if self.position.load > 1 else None
 
     def record(self, history: DataFrame) -> DataFrame:
         """Store what becomes of each file, and return the stored rows."""
-        self.has_history = True
-        return files.overwrite_parquet(history.select(*HISTORY_TYPES), self.history_folder)
+        self._has_history = True
+        return files.overwrite_parquet(history.select(*HISTORY_TYPES), self._history_folder)
+
+    def write(self, parts: Iterable[DataFrame]) -> "PendingLoad":
+        """Store one or more parts of rows in the table's types, with their origin if they have one."""
+        typed = [f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in self.types.items()]
+        for number, rows in enumerate(parts):
+            writer = rows.selectExpr(*(name for name in ORIGIN_TYPES if name in rows.columns), *typed).write
+            writer.option(files.MARK_SUCCESS, False).parquet(self._rows_folder, "append" if number else "overwrite")
+        return self
 
-    def commit(self, rows: DataFrame) -> None:
-        """Write the rows in the table's types, with their origin if they have one."""
+    def commit(self, expected_rows: int | None = None) -> None:
+        """Make the written rows count. If they are not ``expected_rows`` many, raise ``CountMismatchError`` instead."""
         spark = self.table.spark
-        if not self.has_history and files.exists(spark, self.history_folder):
+        if expected_rows is not None:
+            written = files.read_parquet(spark, self._rows_folder, ddl(self.types)).count()
+            if written != expected_rows:
+                raise CountMismatchError(f"{expected_rows} rows were expected, but {written} were written")
+        if not self._has_history and files.exists(spark, self._history_folder):
             # An abandoned load left this behind, and its files must not come to count as loaded.
             self.record(files.no_rows(spark, ddl(HISTORY_TYPES)))
-        origin = [name for name in ORIGIN_TYPES if name in rows.columns]
-        typed = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in self.table.types.items())
-        files.overwrite_parquet(rows.selectExpr(*origin, *typed), self.rows_folder)
-        self.table.register()
+        self.table.complete(self.position, self.types)
+
+    def _keys_through(self, last: int) -> DataFrame:
+        """The last list of keys and the few histories after it, so that no load opens all the others' files."""
+        spark, version = self.table.spark, self.position.version
+        listed = max(last - 1, 0) // LOADS_PER_KEY_LIST * LOADS_PER_KEY_LIST
+        while listed and not files.is_complete(spark, self.table.folder("keys", version, listed)):
+            listed -= LOADS_PER_KEY_LIST
+        history = files.read_partitions(
+            spark, self.table.folder("history", version), HISTORY_TYPES, ("load", "int"), range(listed + 1, last + 1)
+        )
+        keys = history.where(F.col("status") == "loaded").select("object_key")
+        if listed:
+            keys = keys.union(files.read_parquet(spark, self.table.folder("keys", version, listed), keys.schema))
+        if last % LOADS_PER_KEY_LIST:
+            return keys
+        own_list = self.table.folder("keys", version, last)
+        if not files.is_complete(spark, own_list):
+            files.overwrite_parquet(keys.orderBy("object_key"), own_list)
+        return files.read_parquet(spark, own_list, keys.schema)

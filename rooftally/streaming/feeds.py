@@ -31,11 +31,16 @@ def watch_folder(
     """Load each file that appears in the stage. The stream carries file names, never their content."""
 
     def load_batch(files: DataFrame, _: int) -> None:
-        load(stage, table, matching, keys=files.select("object_key"))
+        load(stage, table, matching, keys=files.select("object_key"), tried_by="feed")
 
     return for_each_batch(stage.arrivals(files_per_batch), load_batch, checkpoint)
 
 
+def announcements(notices: DataFrame, prefix: str = STAGE_PREFIX) -> DataFrame:
+    """The ``object_key`` and ``event_time`` of each notice that a data file was put into the stage."""
+    return notices.where((F.col("event_name") == PUT) & is_data_file(prefix)).select("object_key", "event_time")
+
+
 @dataclass(frozen=True)
 class NoticeFeed:
     """Loads each data file when a Put notice names it. Keeps its own state under ``home``."""
@@ -48,8 +53,7 @@ class NoticeFeed:
 
     def follow(self, notices: DataFrame) -> DataStreamWriter:
         """Follow a stream of notices. A skipped or missing file is tried again if it is announced again."""
-        puts = notices.where((F.col("event_name") == PUT) & is_data_file(self.prefix))
-        return for_each_batch(puts.select("object_key", "event_time"), self._load_batch, f"{self.home}/checkpoint")
+        return for_each_batch(announcements(notices, self.prefix), self._load_batch, f"{self.home}/checkpoint")
 
     def history(self) -> DataFrame:
         """Per announced file: its ``first_put``, and the ``status`` and ``rows_loaded`` of its last try."""
@@ -60,4 +64,4 @@ class NoticeFeed:
     def _load_batch(self, puts: DataFrame, batch_id: int) -> None:
         files = puts.groupBy("object_key").agg(F.min("event_time").alias("first_put"))
         announced = write_batch(files, f"{self.home}/announced", batch_id)
-        load(self.stage, self.table, self.matching, keys=announced.select("object_key"))
+        load(self.stage, self.table, self.matching, keys=announced.select("object_key"), tried_by="feed")

@@ -1,27 +1,27 @@
 """Keeping the newest row of each observation, and totals over those rows, while publications arrive.
 
-A revision may come at any time, so no watermark could ever expire this state. It is kept in a
-Parquet table instead of a state store.
+A revision may come at any time, so no watermark could ever expire this state. It is kept in
+Parquet tables by month instead of a state store, and a batch reads and rewrites only its own months.
 """
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rooftally.functions.calendar import month_start
 from rooftally.functions.logic import present
 from rooftally.functions.measures import has_sales, weighted_mean
 from rooftally.operators.versions import greatest_rows
 from rooftally.schema import CORE_TYPES, OBSERVATION, ddl
-from rooftally.sources.files import overwrite_partitions, read_parquet
-from rooftally.sources.warehouse import WarehouseTable
+from rooftally.sources import files
+from rooftally.sources.periods import PERIOD, PeriodTable, periods_of
 from rooftally.streaming.running import for_each_batch
 
-# The table is rewritten once the rows added since the last rewrite reach this share of it.
-REWRITE_SHARE = 0.25
-
 _SALE_KEYS = ("state_code", *OBSERVATION)
 _SALE_TYPES = {name: CORE_TYPES[name] for name in (*_SALE_KEYS, "last_updated", "median_sale_price", "homes_sold")}
 _TOTAL_TYPES = {
@@ -30,17 +30,15 @@ _TOTAL_TYPES = {
     "observations": "bigint",
     "homes_sold": "double",
     "weighted_price": "double",
-    "year": "int",
 }
 
 
 class LatestRows:
     """The table ``<home>/table``, with one row per key: the last published, then the greatest.
 
-    A publication revises a few rows of nearly every month, so no partitioning would spare a merge
-    from rewriting everything. A batch that is small beside the table is therefore appended, and
-    settled when the table is read or next rewritten. On average, the rows written per batch are a
-    fixed multiple of the batch's size however large the table grows.
+    The catalog knows it as ``name``, and the keys must include ``period_begin``. Merged months are
+    written to ``<home>/merged`` first and copied from there, so a stop while they are being
+    replaced loses nothing: the next merge or read finishes the copy.
     """
 
     def __init__(
@@ -49,42 +47,42 @@ class LatestRows:
         home: str,
         keys: Sequence[str] = OBSERVATION,
         types: Mapping[str, str] = CORE_TYPES,
+        name: str | None = None,
     ):
-        self.home = home
-        self.keys = keys
-        self.table = WarehouseTable(spark, f"{home}/table", types=types)
+        self.spark, self.home, self.keys = spark, files.qualified(spark, home), keys
+        self.name = name or f"latest_{hashlib.sha256(self.home.encode()).hexdigest()[:16]}"
+        self.table = PeriodTable(spark, f"{self.home}/table", types)
+        self._merged_folder, self._copied_marker = f"{self.home}/merged", f"{self.home}/merged/_COPIED"
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """Merge each micro-batch of a stream into the table."""
         return for_each_batch(updates, lambda rows, _: self.merge(rows), f"{self.home}/checkpoint")
 
-    def merge(self, rows: DataFrame) -> None:
-        """Merge rows in, ignoring those without a key or a time of publication.
+    def merge(self, rows: DataFrame) -> list[date]:
+        """Merge rows in, ignoring those without a key or a time of publication. Returns the months touched.
 
-        A merge takes effect whole or not at all. Neither their order nor repeating one changes the result.
+        Neither the order of merges nor repeating one changes the result.
         """
+        self._finish_copy()
         rows = rows.where(present(*self.keys, "last_updated")).select(*self.table.types)
-        if self._is_worth_rewriting(rows):
-            self.table.write(self._newest(self.table.read().unionByName(rows)), replace=True)
-        else:
-            self.table.write(self._newest(rows))
+        rows = rows.withColumn(PERIOD, month_start("period_begin"))
+        months = periods_of(rows)
+        newest = greatest_rows(self.table.read(months).unionByName(rows), self.keys, ["last_updated"])
+        files.overwrite_parquet(newest, self._merged_folder)
+        self._finish_copy()
+        return months
 
     def read(self) -> DataFrame:
-        """The newest row of each key. Filters on the keys reach the scan."""
-        rows = self.table.read()
-        return self._newest(rows) if self.table.load_count() > 1 else rows
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return greatest_rows(rows, self.keys, ["last_updated"])
+        """The stored rows, until the next merge."""
+        self._finish_copy()
+        return self.table.read().drop(PERIOD)
 
-    def _is_worth_rewriting(self, rows: DataFrame) -> bool:
-        if not self.table.load_count():
-            return True
-        # The first load holds what the last rewrite wrote.
-        stored = self.table.read(with_origin=True).select((F.col("load") == 1).alias("is_settled"))
-        flags = stored.union(rows.select(F.lit(False)))
-        settled, added = flags.selectExpr("count_if(is_settled)", "count_if(NOT is_settled)").first()
-        return added >= REWRITE_SHARE * settled
+    def _finish_copy(self) -> None:
+        if files.is_complete(self.spark, self._merged_folder) and not files.exists(self.spark, self._copied_marker):
+            schema = ddl({**self.table.types, PERIOD: "date"})
+            self.table.replace(files.read_parquet(self.spark, self._merged_folder, schema))
+            self.table.register(self.name)
+            files.write_marker(self.spark, self._copied_marker)
 
 
 @dataclass(frozen=True)
@@ -101,22 +99,20 @@ class StateMonthTotals:
 
     def read(self) -> DataFrame:
         """The stored totals."""
-        return read_parquet(self.spark, f"{self.home}/totals", ddl(_TOTAL_TYPES)).drop("year")
+        return self._totals.read().drop(PERIOD)
+
+    @property
+    def _totals(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.home}/totals", _TOTAL_TYPES)
 
     def _add_batch(self, sales: DataFrame, _: int) -> None:
         current = LatestRows(self.spark, f"{self.home}/sales", _SALE_KEYS, _SALE_TYPES)
-        current.merge(sales)
-        # Summing the touched years afresh, unlike adding differences, is safe to repeat and never drifts.
-        year = F.year("period_begin")
-        (years,) = sales.agg(F.collect_set(year)).first()
-        totals = (
-            current.read()
-            .where(year.isin(years))
-            .groupBy("state_code", "period_begin")
-            .agg(
+        # Summing the touched months afresh, unlike adding differences, is safe to repeat and never drifts.
+        touched = current.table.read(current.merge(sales))
+        self._totals.replace(
+            touched.groupBy(PERIOD, "state_code", "period_begin").agg(
                 F.count("*").alias("observations"),
                 F.sum("homes_sold").alias("homes_sold"),
                 weighted_mean("median_sale_price", "homes_sold").alias("weighted_price"),
             )
         )
-        overwrite_partitions(totals.withColumn("year", year), f"{self.home}/totals", "year")

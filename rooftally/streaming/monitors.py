@@ -1,7 +1,7 @@
 """Streams that watch for trouble: large price revisions, and a slow or repetitive notice feed.
 
-Neither uses a stream's ``dropDuplicates`` or a stream-to-table join. Both send every row of a key
-to one task, and adaptive execution does not split them as it does in a batch.
+No row is ever too late for them, so a state store would grow without end. What they remember is
+kept in tables by period instead, and a micro-batch reads only the periods that it mentions.
 """
 
 from dataclasses import dataclass
@@ -10,28 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rooftally.functions.calendar import seconds_between
+from rooftally.functions.calendar import hour_start, month_start, seconds_between
 from rooftally.functions.measures import is_positive
 from rooftally.operators.skew import Lookup
 from rooftally.operators.versions import greatest_rows, is_versioned
 from rooftally.schema import CORE_TYPES, OBSERVATION, ddl
-from rooftally.sources.files import overwrite_parquet
+from rooftally.sources.files import is_complete
+from rooftally.sources.periods import PERIOD, PeriodTable, periods_of
+from rooftally.sources.scratch import materialize
 from rooftally.streaming.running import for_each_batch, read_batches, write_batch
 
-_ALERT_KEY_TYPES = {name: CORE_TYPES[name] for name in (*OBSERVATION, "last_updated")} | {"new_price": "double"}
+_OBSERVATION_TYPES = {name: CORE_TYPES[name] for name in OBSERVATION}
+_STORED_TYPES = _OBSERVATION_TYPES | {"stored_at": "timestamp_ntz", "stored_price": "double"}
+_ALERT_KEY_TYPES = _OBSERVATION_TYPES | {"last_updated": "timestamp_ntz", "new_price": "double"}
 _ALERT_TYPES = _ALERT_KEY_TYPES | {"stored_price": "double", "price_ratio": "double"}
 
-_BLOCK_KEY_TYPES = {"hour_start": "timestamp_ntz", "event_name": "string", "id_block": "bigint"}
+_HOUR_TYPES = {"hour_start": "timestamp_ntz", "event_name": "string"}
+_EVENT_TYPES = _HOUR_TYPES | {"notice_id": "bigint"}
 _COUNT_TYPES = {"deliveries": "bigint", "event_count": "bigint", "late_deliveries": "bigint"}
-_FIGURE_TYPES = _COUNT_TYPES | {"max_delay_seconds": "double"}
-
-# Events are told apart within blocks of 2**10 consecutive ids, which bounds each entry of the state.
-ID_BLOCK_BITS = 10
+_FIGURE_TYPES = _HOUR_TYPES | _COUNT_TYPES | {"max_delay_seconds": "double"}
 
 
 def _prices(rows: DataFrame, time_name: str, price_name: str) -> DataFrame:
     priced = rows.where(is_versioned() & is_positive("median_sale_price"))
-    return priced.selectExpr(*OBSERVATION, f"last_updated AS {time_name}", f"median_sale_price AS {price_name}")
+    named = priced.selectExpr(*OBSERVATION, f"last_updated AS {time_name}", f"median_sale_price AS {price_name}")
+    return named.withColumn(PERIOD, month_start("period_begin"))
 
 
 @dataclass(frozen=True)
@@ -45,33 +48,40 @@ class RevisionAlerts:
     def follow(self, updates: DataFrame, facts: DataFrame) -> DataStreamWriter:
         """Check a stream of updates against each observation's newest priced row in the unchanging ``facts``.
 
-        An observation that is not stored never alerts, and an update that is sent again alerts once.
+        Those prices are stored by month at the first start, and ``facts`` is not read after that. An
+        observation that is not stored never alerts, and an update that is sent again alerts once.
         """
-        newest = greatest_rows(_prices(facts, "stored_at", "stored_price"), OBSERVATION, ["stored_at"])
-        stored = Lookup(newest, OBSERVATION)
-
-        def check_batch(prices: DataFrame, batch_id: int) -> None:
-            earlier = read_batches(self.spark, self._folder, ddl(_ALERT_TYPES), before=batch_id)
-            alerts = self._large_moves(stored.attach(prices))
-            write_batch(alerts.join(earlier, list(_ALERT_KEY_TYPES), "left_anti"), self._folder, batch_id)
+        stored = PeriodTable(self.spark, f"{self.home}/stored_prices", _STORED_TYPES)
+        if not is_complete(self.spark, stored.folder):
+            newest = greatest_rows(_prices(facts, "stored_at", "stored_price"), OBSERVATION, ["stored_at"])
+            stored.replace(newest, keep_others=False)
+
+        def check_batch(prices: DataFrame, _: int) -> None:
+            batch = Lookup(prices.distinct(), OBSERVATION)
+            months = periods_of(batch.table)
+            known = stored.read(months).drop(PERIOD)
+            compared = batch.attach(known) if batch.fits_broadcast else Lookup(known, OBSERVATION).attach(batch.table)
+            alerts = Lookup(self._large_moves(compared), list(_ALERT_KEY_TYPES))
+            # Only what the table lacks is added, which also completes a batch that was half written.
+            if alerts.row_count:
+                self._alerts.append(self._alerts.lacking(alerts, months))
 
         return for_each_batch(_prices(updates, "last_updated", "new_price"), check_batch, f"{self.home}/checkpoint")
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return read_batches(self.spark, self._folder, ddl(_ALERT_TYPES))
+        return self._alerts.read().drop(PERIOD)
 
     @property
-    def _folder(self) -> str:
-        return f"{self.home}/alerts"
+    def _alerts(self) -> PeriodTable:
+        return PeriodTable(self.spark, f"{self.home}/alerts", _ALERT_TYPES)
 
     def _large_moves(self, compared: DataFrame) -> DataFrame:
         new_price, stored_price = F.col("new_price"), F.col("stored_price")
         return (
             compared.where(F.col("last_updated") > F.col("stored_at"))
             .where(self.one_in * F.abs(new_price - stored_price) > stored_price)
-            .select(*_ALERT_KEY_TYPES, stored_price, (new_price / stored_price).alias("price_ratio"))
-            .distinct()
+            .withColumn("price_ratio", new_price / stored_price)
         )
 
 
@@ -84,31 +94,32 @@ class NoticeMonitor:
     late_after_seconds: int = 3600
 
     def follow(self, notices: DataFrame) -> DataStreamWriter:
-        """Count a stream of notices, and store the figures that each micro-batch changes.
+        """Count a stream of notices. Each micro-batch stores what it adds to the figures, and its new events."""
+        return for_each_batch(notices, self._count_batch, f"{self.home}/checkpoint")
 
-        There is no watermark, because late deliveries are what is being watched.
-        """
+    def read(self) -> DataFrame:
+        """Per hour and event name so far: deliveries, distinct events, late deliveries and the longest delay."""
+        return _added_up(read_batches(self.spark, f"{self.home}/figures", ddl(_FIGURE_TYPES)))
+
+    def _count_batch(self, notices: DataFrame, batch_id: int) -> None:
         delay = seconds_between(F.col("event_time"), F.col("received_at"))
-        blocks = notices.groupBy(
-            F.window("event_time", "1 hour"), "event_name", F.shiftright("notice_id", ID_BLOCK_BITS).alias("id_block")
-        ).agg(
+        per_event = notices.groupBy(hour_start("event_time").alias("hour_start"), "event_name", "notice_id").agg(
             F.count("*").alias("deliveries"),
-            F.size(F.collect_set("notice_id")).cast("bigint").alias("event_count"),
+            F.lit(0).alias("event_count"),
             F.count_if(delay > self.late_after_seconds).alias("late_deliveries"),
             F.max(delay).alias("max_delay_seconds"),
         )
-        changed = blocks.withColumn("hour_start", F.col("window.start")).drop("window")
-        return for_each_batch(changed, self._store, f"{self.home}/checkpoint").outputMode("update")
-
-    def read(self) -> DataFrame:
-        """Per hour and event name so far: deliveries, distinct events, late deliveries and the longest delay."""
-        stored = read_batches(self.spark, f"{self.home}/figures", ddl(_BLOCK_KEY_TYPES | _FIGURE_TYPES))
-        # A block's figures only ever rise, so its greatest are its latest.
-        blocks = stored.groupBy(*_BLOCK_KEY_TYPES).agg(*(F.max(name).alias(name) for name in _FIGURE_TYPES))
-        return blocks.groupBy("hour_start", "event_name").agg(
-            *(F.sum(name).alias(name) for name in _COUNT_TYPES), F.max("max_delay_seconds").alias("max_delay_seconds")
-        )
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        # A stateful batch must be computed even if it was stored before, or its state is not saved.
-        overwrite_parquet(changed, f"{self.home}/figures/batch={batch_id}")
+        events = Lookup(per_event.withColumn(PERIOD, F.col("hour_start").cast("date")), list(_EVENT_TYPES))
+        seen = PeriodTable(self.spark, f"{self.home}/events", _EVENT_TYPES)
+        new = materialize(seen.lacking(events, periods_of(events.table)))
+        first_sightings = new.select(*_HOUR_TYPES, F.lit(1).alias("event_count"))
+        # The figures come first: once they are stored, a retry leaves them alone, whatever it finds to be new.
+        added = _added_up(events.table.unionByName(first_sightings, allowMissingColumns=True))
+        write_batch(added, f"{self.home}/figures", batch_id)
+        seen.append(new)
+
+
+def _added_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*_HOUR_TYPES).agg(
+        *(F.sum(name).alias(name) for name in _COUNT_TYPES), F.max("max_delay_seconds").alias("max_delay_seconds")
+    )

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rooftally.sources.files import is_complete, overwrite_parquet, read_parquet
+from rooftally.sources.scratch import short_lived_scratch
 
 
 def drain(stream: DataStreamWriter) -> None:
@@ -20,7 +20,12 @@ def drain(stream: DataStreamWriter) -> None:
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> DataStreamWriter:
     """A stream that hands each micro-batch to ``handle``, which must tolerate getting one twice."""
-    return rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", checkpoint)
 
 
 def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
@@ -32,11 +37,9 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     spark, subfolder = rows.sparkSession, f"{folder}/batch={batch_id}"
     if is_complete(spark, subfolder):
         return read_parquet(spark, subfolder, rows.schema)
-    # Rows that come from earlier batches list the files of a failed try as input, but never read them.
-    return overwrite_parquet(rows, subfolder, check_input=False)
+    return overwrite_parquet(rows, subfolder)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str, *, before: int | None = None) -> DataFrame:
-    """The rows that ``write_batch`` has stored in a folder: all, or those of batches ``before`` an id."""
-    rows = read_parquet(spark, folder, f"{schema}, batch bigint")
-    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that ``write_batch`` has stored in a folder."""
+    return read_parquet(spark, folder, f"{schema}, batch bigint").drop("batch")

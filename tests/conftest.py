@@ -5,6 +5,7 @@ import pytest
 from rooftally.schema import CORE_TYPES, ddl
 from rooftally.session import build_session
 from tests import made_up
+from tests.event_log import UNUSED_EVENTS
 from tests.support import AS_IF_HUGE, data_dir
 
 
@@ -16,6 +17,11 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNUSED_EVENTS),
         "spark.driver.memory": "6g",
         # On tiny tables the time goes into compiling code, so the JVM is told not to optimise it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -1,6 +1,7 @@
 """Landing, reading and cleaning extracts. The corrupted values are made up for these tests."""
 
 import gzip
+import json
 import random
 from collections import Counter
 from datetime import date
@@ -8,7 +9,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from rooftally.jobs.clean import CleaningReport, clean_to_stage, clean_with_quarantine
+from rooftally.jobs.clean import CleaningReport, archive_extract, clean_to_stage, clean_with_quarantine
 from rooftally.operators.cleaning import READINGS, MissingColumnsError, clean_typed
 from rooftally.operators.lines import parse_lines
 from rooftally.plans.extracts import scan_extract_inferred
@@ -49,6 +50,7 @@ def test_reading_decides_which_rows_reach_the_stage(spark, frame, tmp_path, read
     rows = spark.read.parquet(str(staged)).orderBy("table_id").collect()
     assert [int(row.table_id) for row in rows] == survivors
     assert (staged / "_SUCCESS").exists()
+    assert list(json.loads((staged / "_report.json").read_text()).values()) == [8, 58, len(survivors), 28, 0]
     assert [row.city for row in rows[:2]] == ["Oakby Town of", ""]
     assert rows[0].parent_metro_region_metro_code == "00710"
     assert (rows[0].period_end, *rows[0][-4:]) == (date(2024, 2, 29), 2023, 2024, "June", "February")
@@ -63,6 +65,26 @@ def test_file_with_only_a_header_gives_an_empty_stage(spark, tmp_path, reading):
     assert spark.read.parquet(str(tmp_path / "staged")).columns == list(WAREHOUSE_TYPES)
 
 
+@pytest.mark.parametrize("reading", READINGS)
+def test_unclosed_quote_spoils_only_its_own_line(spark, tmp_path, reading):
+    rows = [extract_row(table_id=number, remark="fine") for number in range(1000)]
+    rows[10]["city"], rows[20]["remark"] = '"Oakby', "one field\ttoo many"
+    raw = tmp_path / "raw.tsv.gz"
+    write_gzip(raw, [*CORE_COLUMNS, "remark"], rows)
+    assert clean_to_stage(spark, str(raw), str(tmp_path / "staged"), reading) == CleaningReport(1000, 25, 999, 28, 2)
+
+    archived, lines = archive_extract(spark, str(raw), str(tmp_path / "archive")), gzip.decompress(raw.read_bytes())
+    ragged = sorted(row.ragged_line for row in archived.collect() if row.ragged_line)
+    assert archived.count() == 1000 and ragged == lines.decode().splitlines()[11:22:10]
+
+
+def test_quoted_values_span_lines_on_request(spark, tmp_path):
+    write_gzip(tmp_path / "raw.tsv.gz", CORE_COLUMNS, [extract_row(city='"Oak\nby"')])
+    (row,) = read_extract(spark, str(tmp_path), multi_line=True).collect()
+    assert (row.city, row.ragged_line) == ("Oak\nby", None)
+    assert read_extract(spark, str(tmp_path)).where("ragged_line IS NOT NULL").count() == 2
+
+
 def test_columns_are_found_by_name_in_any_case_and_order(spark, frame, tmp_path):
     write_gzip(tmp_path / "raw.tsv000.gz", [f'"{name.upper()}"' for name in reversed(CORE_COLUMNS)], ROWS[:1], "\r\n")
     cleaned = clean_typed(read_extract(spark, str(tmp_path / "raw.tsv000.gz")))

@@ -9,7 +9,7 @@ from rooftally import cli
 from rooftally.plans import named_queries
 from rooftally.sources.extracts import land_extract
 from rooftally.sources.warehouse import WarehouseTable
-from tests.made_up import EXTRACT_TYPES, extract_row
+from tests.made_up import EXTRACT_TYPES, extract_row, write_parquet
 
 
 def test_commands_take_an_extract_to_the_table(spark, frame, tmp_path, capsys):
@@ -25,6 +25,11 @@ def test_commands_take_an_extract_to_the_table(spark, frame, tmp_path, capsys):
         (["validate", staged], "type_differs", 0),
         (["load", staged, location], "loaded", 2),
         (["reload", staged, location], "", 2),
+        (["undo", location, ".*/part-.*"], "2 rows taken back", 0),
+        (["load", staged, location, "--pattern", ".*/none"], "", 0),
+        (["create", location], "", 0),
+        (["catch-up", staged, location, r"(?i).*\.PARQUET"], "loaded", 2),
+        (["sql", location, "homes", "SELECT max(city) || count(*) FROM homes"], "Oakby2", 2),
         (["compact", location], "/v1", 2),
         (["watch", staged, location, str(tmp_path / "checkpoint")], "", 2),
         (["monthly", raw, str(tmp_path), location, "june"], "raw_rows=3, staged_rows=2, loaded_rows=2", 4),
@@ -32,7 +37,8 @@ def test_commands_take_an_extract_to_the_table(spark, frame, tmp_path, capsys):
         (["describe", location], "timestamp_ntz", 4),
         (["dashboard", location, "--year", "2023"], "Oakby, NL", 4),
         (["backfill", raw, location], "", 2),
-        (["create", location], "", 0),
+        (["widen", raw, location, "extra_1:string"], "", 2),
+        (["describe", location], "extra_1", 2),
     ]
     assert {command[0] for command, _, _ in steps} == set(cli.COMMANDS)
     for command, printed, row_count in steps:
@@ -41,6 +47,14 @@ def test_commands_take_an_extract_to_the_table(spark, frame, tmp_path, capsys):
         assert WarehouseTable(spark, location).read().count() == row_count, command
 
 
+def test_dry_run_saves_all_errors_and_then_fails(spark, tmp_path):
+    write_parquet(tmp_path / "stage/bad.parquet", [{"homes_sold": "n/a"}] * 30, {"homes_sold": "string"})
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["validate", str(tmp_path / "stage"), "--save", str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report/errors")).count() == 30
+    assert spark.read.parquet(str(tmp_path / "report/verdicts")).first().verdict == "errors"
+
+
 def test_query_takes_its_options_and_saves_its_result(spark, given_tables, tmp_path):
     saved = str(tmp_path / "saved")
     cli.main(["query", "dashboard_kpi_cube", given_tables, "--out-dir", str(tmp_path), "--save", saved])

@@ -1,5 +1,6 @@
 """The monthly run, refreshes and the star schema."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -8,12 +9,13 @@ import pytest
 from rooftally.jobs import monthly, refresh
 from rooftally.jobs.clean import clean_to_stage
 from rooftally.jobs.star import BrokenStarError, build_star, check_dimension
+from rooftally.plans.warehouse import monthly_run
 from rooftally.schema import CORE_COLUMNS, WAREHOUSE_TYPES
 from rooftally.sources.extracts import land_extract, read_extract
 from rooftally.sources.files import OverwritesInputError, overwrite_parquet
 from rooftally.sources.tables import TABLE_TYPES, read_table
 from rooftally.sources.warehouse import WarehouseTable
-from tests.made_up import EXTRACT_TYPES, PUBLISHED, extract_row, fact
+from tests.made_up import EXTRACT_TYPES, PUBLISHED, extract_row, fact, write_tables
 from tests.support import assert_same_rows
 
 
@@ -75,6 +77,29 @@ def test_run_fails_if_staged_rows_do_not_arrive(monkeypatch, run):
         run("may")
 
 
+@pytest.mark.parametrize("replacing", [False, True])
+def test_count_mismatch_publishes_nothing(spark, monkeypatch, run, table, replacing):
+    run("may")
+    stored = table.read().inputFiles()
+    monkeypatch.setattr(monthly, "clean_to_stage", lambda *args, **_: replace(clean_to_stage(*args), staged_rows=3))
+    with pytest.raises(monthly.CountMismatchError, match="3 rows were expected, but 2"):
+        run("june", replace=replacing)
+    assert sorted(spark.table(table.name).inputFiles()) == sorted(stored)
+    assert table.read().count() == 2
+
+
+def test_rerun_without_survivors_leaves_an_empty_table(spark, tmp_path):
+    for name, row, expected in ("sound", extract_row(), 1), ("gappy", extract_row(city=None), 0):
+        data = write_tables(tmp_path / name, market_extract=[row])
+        assert monthly_run(spark, data, str(tmp_path / "out")).count() == expected
+
+
+def test_landed_extract_is_not_landed_again(extract, table, tmp_path):
+    land_extract(extract, str(tmp_path / "inbox"))
+    assert monthly.run_month(str(tmp_path / "inbox"), str(tmp_path), table, "may") == monthly.RunReport(3, 2, 2)
+    assert not (tmp_path / "raw").exists()
+
+
 def test_refresh_rewrites_only_the_latest_year(spark, frame, tmp_path):
     def older_files():
         paths = (path for path in tmp_path.glob("*/*.parquet") if "=2024" not in path.parent.name)

@@ -1,5 +1,6 @@
 """Loading folders of Parquet files into the warehouse table. The corrupt files are made up for these tests."""
 
+from dataclasses import replace as changed
 from datetime import date, datetime
 from urllib.parse import unquote
 
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rooftally.functions.calendar import calendar_columns
-from rooftally.jobs.load import LoadAbortedError, compact, load, reload_timestamp_files
+from rooftally.jobs.load import LoadAbortedError, load, reload_timestamp_files
+from rooftally.jobs.upkeep import compact
 from rooftally.operators.validation import schema_issues, value_errors
 from rooftally.schema import CORE_TYPES, WAREHOUSE_TYPES
 from rooftally.sources.catalog import NameTakenError
@@ -18,8 +20,9 @@ from rooftally.sources.folder_stage import FolderStage, scan_stage
 from rooftally.sources.payload_stage import PayloadStage
 from rooftally.sources.stage import BY_NAME, BY_POSITION, BY_PROJECTION, UNREADABLE, WRONG_WIDTH
 from rooftally.sources.tables import read_table
-from rooftally.sources.warehouse import WarehouseTable
+from rooftally.sources.warehouse import CountMismatchError, WarehouseTable
 from tests.made_up import fact, write_parquet
+from tests.support import assert_same_rows
 
 TIMESTAMP_TYPES = WAREHOUSE_TYPES | {"period_begin": "timestamp_ntz"}
 
@@ -48,7 +51,10 @@ def stage_with_timestamps(path, table_id):
 
 
 def ids(table):
-    return sorted(row.table_id for row in table.read().collect())
+    """The stored ids, which must be the same through ``read`` and through SQL."""
+    read = sorted(row.table_id for row in table.read().collect())
+    assert read == sorted(row.table_id for row in table.spark.table(table.name).collect())
+    return read
 
 
 def by_file(rows, column):
@@ -102,7 +108,7 @@ def test_validation_finds_timestamps_and_reloading_recovers_them(folder, stage,
     stage_good(folder / "good.parquet", 1)
     stage_with_timestamps(folder / "timestamps.parquet", 2)
     assert by_file(schema_issues(stage.inventory()), "issue") == {"timestamps": "timestamp_for_date"}
-    errors = value_errors(stage.open(None, BY_NAME, WAREHOUSE_TYPES).records)
+    errors = stage.open(None, BY_NAME, WAREHOUSE_TYPES).gather(value_errors)
     assert by_file(errors, "bad_value") == {"timestamps": "2023-06-01 23:30:00"}
 
     load(stage, table)
@@ -113,6 +119,71 @@ def test_validation_finds_timestamps_and_reloading_recovers_them(folder, stage,
     ]
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_zoned_timestamps_load_alike_in_every_session(spark, tmp_path, folder, session_zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", session_zone)
+    folder.mkdir()
+    instant = pa.array([datetime(2023, 6, 1)], pa.timestamp("us", "UTC"))
+    parquet.write_table(pa.table({"period_begin": instant, "last_updated": instant}), folder / "zoned.parquet")
+    for zone, clock_time in ("UTC", datetime(2023, 6, 1)), ("America/Chicago", datetime(2023, 5, 31, 19)):
+        stage, table = FolderStage(session, str(folder), time_zone=zone), WarehouseTable(session, str(tmp_path / zone))
+        reload_timestamp_files(stage, stage.inventory(), table)
+        assert tuple(table.read().select("period_begin", "last_updated").first()) == (clock_time.date(), clock_time)
+
+
+def test_load_in_many_parts_is_still_all_or_nothing(folder, stage, table):
+    stage = changed(stage, files_per_part=2)
+    stage_good(folder / "0.parquet", 0)
+    load(stage, table)
+    for number in range(1, 5):
+        write_parquet(folder / f"{number}.parquet", [{"table_id": number}], {"table_id": ["int", "bigint"][number % 2]})
+    stage_with_timestamps(folder / "bad.parquet", 9)
+    with pytest.raises(LoadAbortedError):
+        load(stage, table, on_error="abort")
+    with pytest.raises(CountMismatchError, match="6 rows were expected, but 5"):
+        load(stage, table, replace=True, expected_rows=6)
+    assert ids(table) == [0]
+
+    assert len(list(stage.open(None, BY_NAME, WAREHOUSE_TYPES).parts())) == 3
+    assert by_file(load(stage, table, replace=True), "rows_loaded") == dict.fromkeys("01234", 1) | {"bad": 0}
+    assert ids(table) == [0, 1, 2, 3, 4] and table.load_count() == 1
+
+
+def test_many_wanted_payloads_are_joined_instead_of_filtered(spark, monkeypatch, awkward_tables, table):
+    stage = PayloadStage(*(read_table(spark, awkward_tables, name) for name in ("stage_records", "stage_objects")))
+    keys = stage.keys().where("object_key LIKE '%1%'").union(spark.sql("SELECT 'transformed-data/gone.parquet'"))
+    filtered = load(stage, table, keys=keys, replace=True), table.read()
+    monkeypatch.setattr("rooftally.sources.payload_stage.MOST_PUSHED_KEYS", 2)
+    assert_same_rows(load(stage, table, keys=keys, replace=True), filtered[0])
+    assert_same_rows(table.read(), filtered[1])
+
+
+def test_sql_and_description_never_show_an_unfinished_load(spark, frame, tmp_path):
+    table = WarehouseTable(spark, str(tmp_path / "it's [50%] done")).create()
+    rows = frame([fact(table_id=1), fact(table_id=2)]).withColumns(calendar_columns())
+    table.write(rows)
+    table.begin_load().write([rows])
+    table.begin_load(replace=True).write([rows.limit(1)])
+    later = WarehouseTable(spark.newSession(), table.location, "seen_later")
+    assert later.query("SELECT count(*) FROM seen_later").first()[0] == later.describe().first().number_of_records == 2
+    assert ids(table) == [1, 2]
+    table.write(rows)
+    assert ids(table) == [1, 1, 2, 2]
+    with pytest.raises(FileNotFoundError):
+        WarehouseTable(spark, str(tmp_path / "mistyped"), "nothing").query("SELECT * FROM nothing")
+
+
+def test_load_leaves_no_scratch_behind(spark, tmp_path, awkward_tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    table = WarehouseTable(session, str(tmp_path / "table"))
+    history = load(PayloadStage(read_table(session, awkward_tables, "stage_records")), table)
+    assert (tmp_path / "shared").exists() and not list(tmp_path.glob("shared/*/*"))
+    assert table.read().count() == sum(row.rows_loaded for row in history.collect()) > 0
+
+
 def test_a_single_file_is_a_stage_too(spark, folder, table):
     stage_good(folder / "a.parquet", 1)
     stage_good(folder / "b.parquet", 2)

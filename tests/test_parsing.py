@@ -108,6 +108,21 @@ def test_payload_is_readable_exactly_if_it_is_one_json_object(spark):
     assert {payload for payload, columns in faults if WHOLE not in columns} == set(filter(is_object, payloads))
 
 
+def test_numbers_stay_as_written_whatever_surrounds_them(spark):
+    # The payloads are made up for this test. Each maps to its city and state.
+    cases = {
+        '{"city":"A{B","state":70010.50}': ("A{B", "70010.50"),
+        '{"more":{"x":[1.0,{}]},"city":1e2,"state":-0}': ("1e2", "-0"),
+        r'{"city":"\\\":1.50,\\", "state" : -0.0E+00 }': ('\\":1.50,\\', "-0.0E+00"),
+        '{"city":{"x":1.50,"y":["2",-0]},"é-1":2.0,"state":1.10}': ('{"x":1.50,"y":["2",-0]}', "1.10"),
+        '{"city":"' + '\\"' * 50_000 + '","state":2.50}': ('"' * 50_000, "2.50"),
+    }
+    broken = ['{"city":"a"},{"end of payload":1}] junk', '{"city":"a"}] junk', '{1:"a"}', '{"city":01}', '{"city":1.}']
+    records = convert_payloads(spark.createDataFrame([(text, 1, text) for text in (*cases, *broken)], RECORDS))
+    found = {row.object_key: WHOLE if row.faults else (row.city, row.state) for row in records.collect()}
+    assert found == cases | dict.fromkeys(broken, WHOLE)
+
+
 def test_payload_values_keep_their_exact_text(spark):
     payload = '{"city": 1.50, "state":1e3, "state_code": ":1.50,", "table_id": 12345678.0, "inventory": "NaN"}'
     nested = '{"city": {"x": 1.5}, "CITY": "second", "state": [1, "a"]}'

@@ -8,17 +8,16 @@ from pyarrow import parquet
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from rooftally.jobs.load import load
-from rooftally.operators.versions import greatest_rows, is_versioned
 from rooftally.plans.sql import duckdb_sql
-from rooftally.schema import CORE_TYPES, OBSERVATION
-from rooftally.sources.folder_stage import FolderStage, TooManyFilesError
+from rooftally.schema import CORE_TYPES
+from rooftally.sources.folder_stage import FolderStage
 from rooftally.sources.payload_stage import PayloadStage
+from rooftally.sources.periods import PeriodTable
 from rooftally.sources.tables import read_table, stream_table
 from rooftally.sources.warehouse import WarehouseTable
 from rooftally.streaming import cleaning, feeds, latest, monitors
 from rooftally.streaming.running import drain, for_each_batch
-from tests.made_up import PUBLISHED, fact, write_parquet
+from tests.made_up import EXTRACT_TYPES, PUBLISHED, extract_row, fact, write_parquet
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -76,13 +75,10 @@ def test_folder_feed_loads_each_file_once(spark, tmp_path, crashing):
     assert reasons == {"row 1: '2024-01-31 00:00:00' in period_end is no date"}
 
 
-def test_feed_takes_a_stage_that_is_too_large_for_one_load(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("rooftally.sources.folder_stage.MAX_MIXED_FILES", 2)
+def test_feed_takes_a_stage_in_several_batches(spark, tmp_path):
     stage, table = FolderStage(spark, str(tmp_path / "stage")), WarehouseTable(spark, str(tmp_path / "table"))
     for number in range(3):
         write_parquet(tmp_path / f"stage/{number}.parquet", [fact(table_id=number)])
-    with pytest.raises(TooManyFilesError):
-        load(stage, table)
     drain(feeds.watch_folder(stage, table, str(tmp_path / "checkpoint"), files_per_batch=2))
     assert sorted(row.table_id for row in table.read().collect()) == [0, 1, 2]
 
@@ -123,37 +119,83 @@ def test_alerts_are_not_repeated_after_a_restart(spark, awkward_tables, tmp_path
     assert_matches_sql(alerts.read(), duckdb_sql("stream_revision_alerts"), awkward_tables)
 
 
-def test_batch_that_stopped_before_its_marker_is_done_over(spark, frame, tmp_path):
-    raised = fact(median_sale_price=5e5, last_updated=PUBLISHED + timedelta(days=1))
-    write_parquet(tmp_path / "inbox/market_updates.parquet", [raised])
-    write_parquet(tmp_path / "alerts/batch=0/left-behind.parquet", [raised])
+def stop_half_way(monkeypatch, method):
+    """Make a way of writing to a table by period store only the row with the smallest values, and then fail."""
+    real = getattr(PeriodTable, method)
+
+    def half_written(table, rows):
+        real(table, rows.orderBy(*table.types).limit(1))
+        monkeypatch.setattr(PeriodTable, method, real)
+        raise OSError("stopped half way")
+
+    monkeypatch.setattr(PeriodTable, method, half_written)
+
+
+def test_batch_that_stopped_before_its_marker_is_done_over(spark, tmp_path):
+    write_parquet(tmp_path / "inbox/market_extract.parquet", [extract_row()], EXTRACT_TYPES)
+    write_parquet(tmp_path / "staged/batch=0/left-behind.parquet", [fact()])
+    stream = cleaning.CleaningStream(spark, str(tmp_path))
+    drain(stream.follow(stream_table(spark, str(tmp_path / "inbox"), "market_extract")))
+    assert spark.read.parquet(str(tmp_path / "staged")).count() == 1
+
+
+def test_half_written_alerts_are_completed(spark, frame, monkeypatch, tmp_path):
+    raised = [fact(median_sale_price=price, last_updated=PUBLISHED + timedelta(days=1)) for price in (5e5, 1e6)]
+    write_parquet(tmp_path / "inbox/market_updates.parquet", raised)
     alerts = monitors.RevisionAlerts(spark, str(tmp_path))
-    drain(alerts.follow(stream_table(spark, str(tmp_path / "inbox"), "market_updates"), frame([fact()])))
-    assert [row.price_ratio for row in alerts.read().collect()] == [2.0]
+    stream = alerts.follow(stream_table(spark, str(tmp_path / "inbox"), "market_updates"), frame([fact()]))
+    stop_half_way(monkeypatch, "append")
+    with pytest.raises(StreamingQueryException, match="half way"):
+        drain(stream)
+    drain(stream)
+    assert sorted(row.price_ratio for row in alerts.read().collect()) == [2.0, 4.0]
+
+
+def test_half_remembered_notices_count_once(spark, awkward_tables, monkeypatch, tmp_path, arrivals):
+    monitor = monitors.NoticeMonitor(spark, str(tmp_path))
+    for notices in arrivals("stage_notices"):
+        stop_half_way(monkeypatch, "append")
+        with pytest.raises(StreamingQueryException, match="half way"):
+            drain(monitor.follow(notices))
+        drain(monitor.follow(notices))
+    assert_matches_sql(monitor.read(), duckdb_sql("stream_notice_windows"), awkward_tables)
 
 
 def test_latest_rows(spark, awkward_tables, tmp_path, arrivals, crashing):
     table = latest.LatestRows(spark, str(tmp_path))
     for updates in arrivals("market_updates"):
         crashing(table.follow(updates))
-    everything = read_table(spark, awkward_tables, "market_updates").where(is_versioned())
-    assert_same_rows(table.read(), greatest_rows(everything, OBSERVATION, ["last_updated"]))
+    for rows in table.read(), spark.table(table.name):
+        assert rows.dtypes == list(CORE_TYPES.items())
+        assert_matches_sql(rows, duckdb_sql("stream_upsert_latest"), awkward_tables)
 
 
-def test_small_merges_leave_stored_files_alone_until_they_add_up(spark, frame, tmp_path):
-    def revision(table_id, days):
-        return fact(table_id=table_id, homes_sold=9.0, last_updated=PUBLISHED + timedelta(days=days))
+def revision(table_id, days):
+    return fact(table_id=table_id, homes_sold=9.0, last_updated=PUBLISHED + timedelta(days=days))
 
+
+@pytest.mark.parametrize("revised", [1, 10])
+def test_stored_table_has_one_row_per_observation_after_a_batch_of_any_size(spark, frame, tmp_path, revised):
     table, stored = latest.LatestRows(spark, str(tmp_path)), [fact(table_id=number) for number in range(20)]
-    table.merge(frame(stored))
-    first_files = set(table.read().inputFiles())
+    other_month = fact(period_begin=date(2020, 1, 1))
+    table.merge(frame([*stored, other_month]))
+    untouched = {path for path in spark.table(table.name).inputFiles() + table.read().inputFiles() if "=2020" in path}
+    newer = [revision(number, days=1) for number in range(revised)]
     for _ in ("first try", "retry"):
-        table.merge(frame([revision(0, days=1), revision(1, days=-1)]))
-        assert_same_rows(table.read(), frame([revision(0, days=1), *stored[1:]]))
-    assert first_files < set(table.read().inputFiles())
+        table.merge(frame([*newer, revision(19, days=-1)]))
+        for rows in table.read(), spark.table(table.name), spark.read.parquet(str(tmp_path / "table")).drop("period"):
+            assert_same_rows(rows, frame([*newer, *stored[revised:], other_month]))
+    assert set() < untouched < set(table.read().inputFiles())
 
-    table.merge(frame([revision(20, days=0)]))
-    assert_same_rows(table.table.read(), frame([revision(0, days=1), *stored[1:], revision(20, days=0)]))
+
+def test_month_that_was_half_replaced_is_restored(spark, frame, monkeypatch, tmp_path):
+    table, stored = latest.LatestRows(spark, str(tmp_path)), [fact(table_id=number) for number in range(5)]
+    table.merge(frame(stored))
+    stop_half_way(monkeypatch, "replace")
+    with pytest.raises(OSError, match="half way"):
+        table.merge(frame([revision(4, days=1)]))
+    latest.LatestRows(spark, str(tmp_path)).merge(frame([revision(5, days=1)]))
+    assert_same_rows(spark.table(table.name), frame([*stored[:4], revision(4, days=1), revision(5, days=1)]))
 
 
 def test_merge_that_fails_leaves_the_table_as_it_was_and_can_be_retried(spark, frame, tmp_path):
