@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import duckdb
 import pyarrow as pa
@@ -45,11 +46,17 @@ def _sorted_rows(table: pa.Table, names: list[str]) -> list[tuple]:
     return sorted(zip(*(table[name].to_pylist() for name in names), strict=True), key=_sort_key)
 
 
+def _plain_types(table: pa.Table) -> dict[str, str]:
+    """Each column's type, without what only concerns Arrow's own layout."""
+    return {field.name: re.sub(r"large_| not null|(?<=list<)\w+: ", "", str(field.type)) for field in table.schema}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Fail unless both have the same columns, by name, and the same rows as often."""
+    """Fail unless both have the same columns, by name and type, and the same rows as often."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     names = actual.column_names
-    assert sorted(names) == sorted(expected.column_names)
+    types, wanted = _plain_types(actual), _plain_types(expected)
+    assert types == wanted, f"{types.items() - wanted.items()} instead of {wanted.items() - types.items()}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for row, other in zip(_sorted_rows(actual, names), _sorted_rows(expected, names), strict=True):
         differences = {name: (a, b) for name, a, b in zip(names, row, other, strict=True) if not _same(a, b)}
