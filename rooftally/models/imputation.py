@@ -53,11 +53,25 @@ class Level:
     whole_rows_only: bool = False
     """Small effects are taken from the same rows for every measure, so that their noise cancels out."""
 
-    def totals(self, rows: DataFrame) -> Lookup:
-        """Per group, the sum and the count of each measure's residuals."""
+    def totals_with(self, finer: "Level", rows: DataFrame) -> dict["Level", Lookup]:
+        """Per group of this level and of a finer one, the sum and the count of each measure's residuals.
+
+        The finer level's residuals are those left once this one is taken out. That step is linear,
+        so both follow from one pass over the rows.
+        """
         sums = (f"sum({counts} * {gap}) AS sum_{gap}" for gap, counts in self._counts().items())
         sizes = (f"sum({counts}) AS count_{gap}" for gap, counts in self._counts().items())
-        return Lookup(rows.groupBy(*self.keys).agg(*map(F.expr, [*sums, *sizes])), self.keys)
+        parts = materialize(rows.groupBy(*finer.keys).agg(*map(F.expr, [*sums, *sizes])))
+        figures = parts.drop(*finer.keys).columns
+        own = Lookup(parts.groupBy(*self.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in figures)), self.keys)
+
+        def left_over(gap: str) -> str:
+            taken = f"(part.count_{gap} * sum_{gap} - part.sum_{gap}) / (count_{gap} - 1 + {self.shrinkage}D)"
+            return f"part.sum_{gap} - {taken} AS sum_{gap}"
+
+        joined = own.attach(parts.select(*finer.keys, F.struct(*figures).alias("part")))
+        remaining = joined.selectExpr(*finer.keys, *map(left_over, _GAPS), *(f"part.count_{gap}" for gap in _GAPS))
+        return {self: own, finer: Lookup(remaining, finer.keys)}
 
     def take_out(self, rows: DataFrame, totals: Lookup, sized_by: DataFrame) -> DataFrame:
         """Subtract the mean residual of the group's other rows from each row's gaps.
@@ -79,13 +93,11 @@ class Level:
         }
 
 
-# Each coarse level stands in where the fine one after it has few values or none.
-LEVELS = (
-    Level(("property_type_id",), shrinkage=0.1),
-    Level(SERIES, shrinkage=0.1),
-    Level(("period_begin",), shrinkage=3.0, whole_rows_only=True),
-    Level((METRO, "period_begin"), shrinkage=10.0, whole_rows_only=True),
-)
+# Each coarse level stands in where its fine one has few values or none. The two count the same rows.
+LEVELS = {
+    Level(("property_type_id",), shrinkage=0.1): Level(SERIES, shrinkage=0.1),
+    Level(("period_begin",), 3.0, whole_rows_only=True): Level((METRO, "period_begin"), 10.0, whole_rows_only=True),
+}
 
 
 @dataclass(frozen=True)
@@ -126,11 +138,12 @@ def _unscaled(name: str, estimate: Column) -> Column:
 
 def _fit(centred: DataFrame) -> _Model:
     rows, totals = centred.select(*OBSERVATION, METRO, "known", *_GAPS), {}
-    for level in LEVELS:
-        totals[level] = level.totals(rows)
-        rows = level.take_out(rows, totals[level], sized_by=centred)
-        if level.keys == SERIES:
-            # This join shuffles on large data, so the three later passes should not repeat it.
+    for coarse, fine in LEVELS.items():
+        totals |= coarse.totals_with(fine, rows)
+        for level in coarse, fine:
+            rows = level.take_out(rows, totals[level], sized_by=centred)
+        if fine.keys == SERIES:
+            # This join shuffles on large data, so the two later passes should not repeat it.
             rows = materialize(rows)
     return _Model(totals, _learn_weights(rows))
 
