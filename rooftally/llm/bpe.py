@@ -27,6 +27,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A matrix takes time in the square of its width. Longer pieces get the same merges from a heap.
 WIDEST_MATRIX = 1024
 
+# The pieces of a slice are Python strings, and take some twenty times the room of its text.
+SLICE_BYTES = 2**20
+
 PAD = -1
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -144,7 +147,20 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     Each row is encoded on its own, so repeated rows and the values of other columns don't matter.
     """
-    return map_texts(text, vocabulary.encode, "array<int>")
+    return map_texts(text, vocabulary.encode, "array<int>", SLICE_BYTES)
+
+
+def encode_and_decode(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of what ``encode`` gives, ``token_ids``, and what ``decode`` makes of that, ``decoded``.
+
+    The two functions one after the other would send the ids through a second Python process.
+    """
+
+    def apply(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["token_ids", "decoded"])
+
+    return map_texts(text, apply, "struct<token_ids: array<int>, decoded: binary>", SLICE_BYTES)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
