@@ -20,8 +20,8 @@ from rooftally.llm.mixing import mix_documents
 from rooftally.llm.queries import read_documents, standard_recipe, standard_vocabulary
 from rooftally.llm.simhash import drop_near_duplicates
 from rooftally.session import build_session
-from rooftally.sources.files import spread
-from rooftally.sources.scratch import materialize
+from rooftally.sources.files import overwrite_parquet, spread
+from rooftally.sources.scratch import new_folder, short_lived_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,16 +58,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trip`` says that the ids decode to the text. Repeated rows are each encoded.
     """
-    vocabulary = standard_vocabulary()
     labels = ["doc_id", "lang", "source"]
-    encoded = docs.select(
-        *labels, F.sha2(whole_text(), 256).alias("digest"), bpe.encode("text", vocabulary).alias("token_ids")
-    )
-    return encoded.select(
+    both_ways = bpe.encode_and_decode("text", standard_vocabulary())
+    return docs.select(*labels, whole_text().alias("text"), both_ways.alias("tokens")).select(
         *labels,
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("digest")).alias("round_trip"),
+        "tokens.token_ids",
+        F.size("tokens.token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.col("text").cast("binary")).alias("round_trip"),
     )
 
 
@@ -83,8 +80,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = spread(read_documents(spark, sf_dir))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with short_lived_scratch(spark):
+            docs = overwrite_parquet(stage(spark, docs, sf_dir), folder)
     return docs
 
 
