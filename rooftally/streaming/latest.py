@@ -52,10 +52,11 @@ class LatestRows:
         self.spark, self.home, self.keys = spark, files.qualified(spark, home), keys
         self.name = name or f"latest_{hashlib.sha256(self.home.encode()).hexdigest()[:16]}"
         self.table = PeriodTable(spark, f"{self.home}/table", types)
-        self._merged_folder, self._copied_marker = f"{self.home}/merged", f"{self.home}/merged/_COPIED"
+        self._merged_folder, self._copy_marker = f"{self.home}/merged", f"{self.home}/_copy"
 
     def follow(self, updates: DataFrame) -> DataStreamWriter:
         """Merge each micro-batch of a stream into the table."""
+        self.table.register(self.name)
         return for_each_batch(updates, lambda rows, _: self.merge(rows), f"{self.home}/checkpoint")
 
     def merge(self, rows: DataFrame) -> list[date]:
@@ -69,6 +70,7 @@ class LatestRows:
         months = periods_of(rows)
         newest = greatest_rows(self.table.read(months).unionByName(rows), self.keys, ["last_updated"])
         files.overwrite_parquet(newest, self._merged_folder)
+        files.write_marker(self.spark, self._copy_marker, "due")
         self._finish_copy()
         return months
 
@@ -78,11 +80,11 @@ class LatestRows:
         return self.table.read().drop(PERIOD)
 
     def _finish_copy(self) -> None:
-        if files.is_complete(self.spark, self._merged_folder) and not files.exists(self.spark, self._copied_marker):
+        if files.read_marker(self.spark, self._copy_marker) == "due":
             schema = ddl({**self.table.types, PERIOD: "date"})
             self.table.replace(files.read_parquet(self.spark, self._merged_folder, schema))
             self.table.register(self.name)
-            files.write_marker(self.spark, self._copied_marker)
+            files.write_marker(self.spark, self._copy_marker, "done")
 
 
 @dataclass(frozen=True)

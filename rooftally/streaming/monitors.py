@@ -60,6 +60,7 @@ class RevisionAlerts:
             batch = Lookup(prices.distinct(), OBSERVATION)
             months = periods_of(batch.table)
             known = stored.read(months).drop(PERIOD)
+            # A small batch goes to the stored prices. A large one may have hot keys, so they come to it.
             compared = batch.attach(known) if batch.fits_broadcast else Lookup(known, OBSERVATION).attach(batch.table)
             alerts = Lookup(self._large_moves(compared), list(_ALERT_KEY_TYPES))
             # Only what the table lacks is added, which also completes a batch that was half written.
