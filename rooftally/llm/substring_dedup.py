@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.llm.batches import as_lists, runs, slices
+from rooftally.llm.batches import runs, slices
 from rooftally.llm.columns import using, whole_text, words
 from rooftally.llm.window_hashes import hash_windows, pack, unpack
 from rooftally.operators.skew import Lookup
@@ -56,9 +56,9 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
         keyed.drop("doc_id")
         .mapInArrow(lambda batches: _deal(batches, window_words, buckets), "bucket bigint, lost boolean, block binary")
         .groupBy("bucket")
-        .applyInArrow(_repeated_in_bucket, "owner bigint, version int, starts array<int>")
+        .applyInArrow(_repeated_in_bucket, "owner bigint, version int, start int")
         .groupBy(*_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
     )
     intervals = using(F.col("starts"), lambda starts: _merge_windows(starts, window_words)).alias("removed")
     marked = Lookup(repeated.select(*_KEY, intervals), _KEY).attach(keyed, "left")
@@ -104,7 +104,7 @@ def _deal(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterat
 
 
 def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The starts of the repeated windows in one bucket, by document."""
+    """Where the repeated windows of one bucket lie."""
     pending, arrived = [], 0
 
     def tally() -> pa.RecordBatch:
@@ -112,13 +112,13 @@ def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         pending.clear()
         repeated = _held_earlier(windows)
         pending.append(windows[~repeated])
-        return _starts_by_document(windows[repeated])
+        return _places(windows[repeated])
 
     for batch in batches:
         for lost, block in zip(batch["lost"].to_pylist(), batch["block"], strict=True):
             windows = unpack(block.as_py())
             if lost:
-                yield _starts_by_document(windows)
+                yield _places(windows)
                 continue
             pending.append(windows)
             arrived += len(windows)
@@ -129,10 +129,8 @@ def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield tally()
 
 
-def _starts_by_document(windows: np.ndarray) -> pa.RecordBatch:
-    firsts, counts = runs(windows["owner"], windows["version"])
-    keys = {name: windows[name][firsts] for name in _KEY}
-    return pa.record_batch(keys | {"starts": as_lists(counts, np.ascontiguousarray(windows["start"]))})
+def _places(windows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: np.ascontiguousarray(windows[name]) for name in (*_KEY, "start")})
 
 
 def _merge_windows(starts: Column, width: int) -> Column:
