@@ -5,6 +5,7 @@ Texts and token ids are returned as digests, so that the results of two runs are
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,14 +43,10 @@ def standard_recipe(docs: DataFrame) -> Recipe:
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the bytes that they decode to."""
-    vocabulary = standard_vocabulary(tokenizer_dir)
-    encoded = spread(read_documents(spark, data_dir)).select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    both_ways = bpe.encode_and_decode("text", standard_vocabulary(tokenizer_dir))
+    digests = F.arrow_udf(_token_digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")(both_ways)
+    docs = spread(read_documents(spark, data_dir))
+    return docs.select("doc_id", digests.alias("tokens")).select("doc_id", "tokens.*")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +146,16 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """The digest of each list of ids, as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(one.values.to_numpy().astype("<u4")).hexdigest() for one in ids], pa.string())
+def _token_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Counts and digests for the result of ``encode_and_decode``. Ids count as little-endian 32-bit integers."""
+    for batch in batches:
+        ids, decoded = batch.flatten()
+        fields = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(own.values.to_numpy().astype("<u4")).hexdigest() for own in ids],
+            "decoded_sha256": [hashlib.sha256(own).hexdigest() for own in decoded.to_pylist()],
+        }
+        yield pa.record_batch(fields).to_struct_array()
 
 
 def _listed_spans(spans: str, label: str) -> Column:
