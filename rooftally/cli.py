@@ -215,7 +215,7 @@ ARGUMENTS = {
     "--state": {"help": "only this state code"},
     "--property-type": {"help": "only this property type"},
     "--year": {"type": int, "help": "only this year"},
-    "--out-dir": {"help": "where the query keeps what it writes (default: a new scratch folder)"},
+    "--out-dir": {"help": "where the query keeps what it writes (default: scratch space, removed at the end)"},
     "--run-id": {"help": "names the run; give it again, with the same --out-dir, to resume"},
     "--object-key": {"help": "the staged file to read (default: the largest)"},
     "--save": {"help": "write the whole result to this folder"},

@@ -7,7 +7,7 @@ DataFrame still reads must stay; let a retention rule expire the folders of fini
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -59,6 +59,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return overwrite_parquet(rows, new_folder(rows.sparkSession, "scratch"))
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that a function returns, and remove the intermediate results that it made for them."""
+    folder = new_folder(spark, "scratch")
+    with short_lived_scratch(spark):
+        return overwrite_parquet(build(), folder)
+
+
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate aggregates over all rows during the same pass."""
     observation = Observation()
