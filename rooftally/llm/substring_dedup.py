@@ -6,9 +6,15 @@ grow in number with the corpus, so the chance that a window is mistaken for anot
 
 Windows are first tallied in the slice of texts that they come from, and only a hash's smallest
 holder there goes on to the bucket. A passage that a third of all documents share therefore crowds
-no task. Windows travel in packed blocks, because a row for each would be several times the corpus.
+no task.
+
+Windows travel in packed blocks, because a row for each would be several times the corpus. So that
+blocks stay large, no slice is cut into more than ``FAN_OUT`` of them. Beyond that many buckets,
+windows reach theirs in several shuffles, each of which splits the buckets of the one before.
 """
 
+import math
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,16 +25,18 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.batches import runs, slices
 from rooftally.llm.columns import using, whole_text, words
-from rooftally.llm.window_hashes import hash_windows, pack, unpack
+from rooftally.llm.window_hashes import WINDOW, hash_windows, pack, unpack
 from rooftally.operators.skew import Lookup
 
 # There is one bucket to this much text, which is about a million windows.
 BUCKET_TEXT_BYTES = 6 * 2**20
 # A bucket's windows are tallied whenever this many have come in, so that only the first holders pile up.
-TALLY_WINDOWS = 2**20
+TALLY_WINDOWS = 2**19
+FAN_OUT = 2**14
 
 _LAST_ID = 2**63 - 1
 _KEY = ["owner", "version"]
+_BLOCKS = "bucket bigint, lost boolean, block binary"
 
 
 def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame:
@@ -53,10 +61,7 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     buckets = max(2 * partitions, (text_bytes or 0) // BUCKET_TEXT_BYTES)
 
     repeated = (
-        keyed.drop("doc_id")
-        .mapInArrow(lambda batches: _deal(batches, window_words, buckets), "bucket bigint, lost boolean, block binary")
-        .groupBy("bucket")
-        .applyInArrow(_repeated_in_bucket, "owner bigint, version int, start int")
+        _repeated_windows(keyed.drop("doc_id"), window_words, buckets)
         .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
     )
@@ -73,6 +78,30 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFrame
     )
 
 
+def _repeated_windows(keyed: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The ``owner``, ``version`` and ``start`` of each window that a smaller owner also holds."""
+    shuffles = max(1, math.ceil(math.log(buckets, FAN_OUT)))
+    fan_out = math.ceil(buckets ** (1 / shuffles))
+
+    def hash_and_deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.binary_length(batch["text"])):
+                windows = hash_windows(batch[part], width)
+                windows["route"] = windows["route"] % np.uint64(fan_out**shuffles)
+                yield from _deal(windows, 0, fan_out)
+
+    def deal_further(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lost, windows in _piles(batches):
+            yield from (_pass_on if lost else _deal)(windows, key[0].as_py(), fan_out)
+
+    blocks = keyed.mapInArrow(hash_and_deal, _BLOCKS)
+    for remaining in range(shuffles - 1, 0, -1):
+        # A bucket that is yet to be split is shared among as many groups as it will have parts.
+        shared = blocks.withColumn("share", F.pmod(F.xxhash64("block"), F.lit(fan_out**remaining)))
+        blocks = shared.groupBy("bucket", "share").applyInArrow(deal_further, _BLOCKS)
+    return blocks.groupBy("bucket").applyInArrow(_repeated_in_bucket, "owner bigint, version int, start int")
+
+
 def _held_earlier(windows: np.ndarray) -> np.ndarray:
     """Which windows share their hash with one of a smaller owner."""
     order = np.argsort(windows["hash"])
@@ -83,54 +112,54 @@ def _held_earlier(windows: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _deal(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of windows by bucket. Those that have ``lost`` within their slice need no hash and no certain bucket."""
-    for batch in batches:
-        for part in slices(pc.binary_length(batch["text"])):
-            windows, more_bits = hash_windows(batch[part], width)
-            if not len(windows):
-                continue
-            lost, bucket_of = _held_earlier(windows), (more_bits % buckets).astype(np.int64)
-            windows["hash"][lost] = 0
-            order = np.flatnonzero(~lost)[np.argsort(bucket_of[~lost], kind="stable")]
-            starts, _ = runs(bucket_of[order])
-            yield pa.record_batch(
-                {
-                    "bucket": [bucket_of.sum() % buckets, *bucket_of[order[starts]]],
-                    "lost": [True] + [False] * len(starts),
-                    "block": [pack(block) for block in (windows[lost], *np.split(windows.take(order), starts[1:]))],
-                }
-            )
+def _deal(windows: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    """Tally some windows of a bucket, and cut the first holders into a block for each of its parts."""
+    lost = _held_earlier(windows)
+    yield from _pass_on(windows.compress(lost), bucket, fan_out)
+    windows["route"], parts = np.divmod(windows["route"], fan_out)
+    order = np.flatnonzero(~lost)[np.argsort(parts[~lost], kind="stable")]
+    if len(order):
+        starts, _ = runs(parts[order])
+        blocks = [pack(windows.take(own)) for own in np.split(order, starts[1:])]
+        buckets = bucket * fan_out + parts[order[starts]].astype(np.int64)
+        yield pa.record_batch({"bucket": buckets, "lost": [False] * len(blocks), "block": blocks})
 
 
-def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the repeated windows of one bucket lie."""
-    pending, arrived = [], 0
+def _pass_on(lost: np.ndarray, bucket: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    """Windows that are known to be repeated need no hash any more, and may go to any part of the bucket."""
+    if len(lost):
+        lost["hash"] = lost["route"] = 0
+        block = pack(lost)
+        part = bucket * fan_out + zlib.crc32(block) % fan_out
+        yield pa.record_batch({"bucket": [part], "lost": [True], "block": [block]})
 
-    def tally() -> pa.RecordBatch:
-        windows = np.concatenate(pending)
-        pending.clear()
-        repeated = _held_earlier(windows)
-        pending.append(windows[~repeated])
-        return _places(windows[repeated])
 
+def _piles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bool, np.ndarray]]:
+    """The blocks' windows, and whether they have ``lost``. The others come in piles worth a tally."""
+    pile, size = [], 0
     for batch in batches:
         for lost, block in zip(batch["lost"].to_pylist(), batch["block"], strict=True):
             windows = unpack(block.as_py())
             if lost:
-                yield _places(windows)
+                yield True, windows
                 continue
-            pending.append(windows)
-            arrived += len(windows)
-            if arrived >= TALLY_WINDOWS:
-                yield tally()
-                arrived = 0
-    if arrived:
-        yield tally()
+            pile.append(windows)
+            size += len(windows)
+            if size >= TALLY_WINDOWS:
+                windows, pile, size = np.concatenate(pile), [], 0
+                yield False, windows
+    if pile:
+        yield False, np.concatenate(pile)
 
 
-def _places(windows: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: np.ascontiguousarray(windows[name]) for name in (*_KEY, "start")})
+def _repeated_in_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    holders = np.empty(0, WINDOW)
+    for lost, windows in _piles(batches):
+        if not lost:
+            holders = np.concatenate([holders, windows])
+            repeated = _held_earlier(holders)
+            holders, windows = holders.compress(~repeated), holders.compress(repeated)
+        yield pa.record_batch({name: np.ascontiguousarray(windows[name]) for name in (*_KEY, "start")})
 
 
 def _merge_windows(starts: Column, width: int) -> Column:

@@ -11,12 +11,12 @@ from rooftally.llm.batches import positions_within
 # A prime modulus and a base for each of three independent rolling hashes of 32 bits.
 ROLLING_HASHES = ((4294967291, 2654435761), (4294967279, 2246822519), (4294967231, 3266489917))
 
-# A window: 64 bits of its hash, the document and the version of it that hold it, and its first word.
-WINDOW = np.dtype([("hash", "<u8"), ("owner", "<i8"), ("version", "<i4"), ("start", "<i4")])
+# A window: 64 bits of its hash, 32 more that choose its bucket, the document and version that hold it, and its start.
+WINDOW = np.dtype([("hash", "<u8"), ("route", "<u4"), ("owner", "<i8"), ("version", "<i4"), ("start", "<i4")])
 
 
-def hash_windows(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every window of ``width`` words in rows of ``owner``, ``version`` and ``text``, and 32 more bits of its hash."""
+def hash_windows(docs: pa.RecordBatch, width: int) -> np.ndarray:
+    """Every window of ``width`` words in rows of ``owner``, ``version`` and ``text``."""
     split = pc.ascii_split_whitespace(docs["text"])
     is_word = pc.greater(pc.binary_length(split.flatten()), 0)
     words = split.flatten().filter(is_word).dictionary_encode()
@@ -27,15 +27,15 @@ def hash_windows(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarr
     lengths = np.bincount(rows, minlength=len(docs))
     positions = positions_within(lengths)
     firsts = np.flatnonzero(positions + width <= lengths[rows])
-    high, low, more = (
+    high, low, route = (
         rolling_hashes(symbols[lane][words.indices.to_numpy()], width, modulus, base)[firsts]
         for lane, (modulus, base) in enumerate(ROLLING_HASHES)
     )
     windows = np.empty(len(firsts), WINDOW)
-    windows["hash"], windows["start"] = high << np.uint64(32) | low, positions[firsts]
+    windows["hash"], windows["route"], windows["start"] = high << np.uint64(32) | low, route, positions[firsts]
     for name in "owner", "version":
         windows[name] = docs[name].to_numpy()[rows[firsts]]
-    return windows, more
+    return windows
 
 
 def rolling_hashes(symbols: np.ndarray, width: int, modulus: int, base: int) -> np.ndarray:

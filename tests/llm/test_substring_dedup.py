@@ -35,8 +35,9 @@ def test_rolling_hash_is_the_polynomial_of_each_window(modulus, base):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("width", [1, 6])
-def test_frequent_tallies_and_shuffled_texts_match_a_plain_loop(monkeypatch, documents, width):
+@pytest.mark.parametrize(("width", "fan_out"), [(1, 1024), (6, 1024), (6, 4), (6, 3)])
+def test_plans_for_a_huge_corpus_match_a_plain_loop(monkeypatch, documents, width, fan_out):
+    monkeypatch.setattr(substring_dedup, "FAN_OUT", fan_out)
     monkeypatch.setattr(substring_dedup, "TALLY_WINDOWS", 50)
     rng = random.Random(17)
     parts = ["a ", "A\t", "b\n\n", "é b\v", "c\x1cd \r"]
