@@ -8,7 +8,7 @@ is compacted by one column and by the rows that are done. Nothing is shuffled.
 import base64
 import heapq
 from collections.abc import Mapping
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,7 @@ WIDEST_MATRIX = 1024
 
 # The pieces of a slice are Python strings, and take some twenty times the room of its text.
 SLICE_BYTES = 2**20
+SLICE_PIECES = 2**18
 
 PAD = -1
 NO_MERGE = np.iinfo(np.int32).max
@@ -49,6 +50,8 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pattern = regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("the split pattern must have no capturing groups")
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[token] for token in single_bytes], np.int32)
         self._pairs = pd.Index(np.fromiter(merges, np.int64))
@@ -63,10 +66,13 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets([len(parts) for parts in split])), ids.values)
+        if len(texts) != 1:
+            return self._encode_split([self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()])
+        # A text that comes alone may be of any length, so its pieces are taken a slice at a time.
+        pieces = (match[0] for match in self._pattern.finditer(texts[0].as_py(), concurrent=False))
+        parts = (self._encode_split([part]).values for part in iter(lambda: list(islice(pieces, SLICE_PIECES)), []))
+        ids = pa.chunked_array(parts, pa.int32()).combine_chunks()
+        return as_lists([len(ids)], ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -76,6 +82,12 @@ class Vocabulary:
         joined = pc.binary_join(as_lists(ids.value_lengths().fill_null(0).to_numpy(), tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _encode_split(self, split: list[list[str]]) -> pa.ListArray:
+        """The ids of each list of pieces. Equal pieces are encoded once."""
+        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets([len(parts) for parts in split])), ids.values)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is itself a token is that token, whatever merging would give."""
         lengths = pc.binary_length(pieces).to_numpy()

@@ -78,7 +78,15 @@ def test_ranks_in_any_order(monkeypatch, seed, widest):
     assert_agrees(bpe.Vocabulary(ranks), encoder(ranks).encode_ordinary, texts)
 
 
-def test_vocabulary_must_cover_all_bytes():
+@pytest.mark.parametrize("text", ["", "one", "It's a long  text,\n\n cut anywhere. " * 20])
+def test_lone_text_is_encoded_a_few_pieces_at_a_time(monkeypatch, vocabulary, expected, text):
+    monkeypatch.setattr(bpe, "SLICE_PIECES", 7)
+    assert_agrees(vocabulary, expected, [text])
+
+
+def test_vocabulary_must_cover_all_bytes_and_split_without_groups():
+    with pytest.raises(ValueError, match="groups"):
+        bpe.Vocabulary(SINGLE_BYTES, "(a)b")
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
 
