@@ -42,7 +42,7 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     (queries, asked), (candidates, stored) = _usable(queries), _usable(candidates)
     width = max(asked["width"] or 1, stored["width"] or 1)
-    largest_score = width * (asked["largest"] or 0) * (stored["largest"] or 0)
+    largest_score = (asked["largest_sum"] or 0) * (stored["largest"] or 0)
     if largest_score >= 2**63:
         raise OverflowError("inner products of these vectors may exceed 64 bits; quantize them more coarsely")
     # Doubles are multiplied much faster, and are exact up to here.
@@ -72,15 +72,16 @@ def top_inner_products(
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, dict]:
-    """One complete vector per id, with the number of ``rows``, their ``width`` and their ``largest`` magnitude."""
+    """One complete vector per id, and their ``rows``, ``width``, ``largest`` magnitude and ``largest_sum`` of those."""
     complete = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     typed = complete.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    magnitudes = (F.abs(extreme("vector").cast("double")) for extreme in (F.array_min, F.array_max))
+    magnitudes = F.transform("vector", lambda x: F.abs(x.cast("double")))
     return materialize_measured(
         typed.groupBy("vec_id").agg(F.max("vector").alias("vector")),
         rows=F.count("*"),
         width=F.max(F.size("vector")),
-        largest=F.max(F.greatest(*magnitudes)),
+        largest=F.max(F.array_max(magnitudes)),
+        largest_sum=F.max(F.aggregate(magnitudes, F.lit(0.0), lambda total, x: total + x)),
     )
 
 
