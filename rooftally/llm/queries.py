@@ -121,7 +121,7 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licenses, its notices as ``license:start:end``, and how many depart from the usual wording."""
+    """Each document's licenses, and its notices as ``license:start:end`` and in full, with any changed wording."""
     scanned = spread(read_documents(spark, data_dir)).select("doc_id", find_licenses("text").alias("found"))
     reworded = F.filter("found", lambda notice: F.size(notice["differences"]) > 0)
     return scanned.select(
@@ -130,6 +130,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("found").cast("bigint").alias("n_notices"),
         F.size(reworded).cast("bigint").alias("n_reworded"),
         _listed_spans("found", "license").alias("spans"),
+        F.to_json("found").alias("notices"),
     )
 
 

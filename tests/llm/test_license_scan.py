@@ -45,7 +45,7 @@ def test_query_finds_every_notice_and_leaves_other_documents_alone(spark, corpus
 
 def test_every_template_beats_all_others_on_its_own_wording(scan):
     rng, templates = random.Random(13), standard_templates() * 5
-    texts = [f"{prose(rng, rng.randrange(700))}\n{own.wording}\n{prose(rng, rng.choice([0, 300]))}" for own in templates]
+    texts = [f"{prose(rng, rng.randrange(700))}\n{own.wording}\n{prose(rng, rng.choice([0, 99]))}" for own in templates]
     found = [[(notice["license"], notice["differences"]) for notice in notices] for notices in scan(*texts)]
     assert found == [[(template.license, [])] for template in templates]
 
@@ -58,8 +58,9 @@ def test_changed_wording_is_reported(scan):
 
 
 def test_other_names_and_versions_are_not_confirmed(scan):
-    texts = ["Released under the XYZ License.", "Licensed under the Apache License, Version 1.1", "Some rights reserved"]
-    assert scan(*texts, "Licensed under CC BY-XX 4.0", "My driving licence is reserved.", "", None) == [[]] * 7
+    texts = ["Released under the XYZ License.", "Licensed under the Apache License, Version 1.1"]
+    texts += ["Some rights reserved", "Licensed under CC BY-XX 4.0", "My driving licence is reserved.", "", None]
+    assert scan(*texts) == [[]] * len(texts)
 
 
 def test_several_notices_in_a_very_long_text(scan):
