@@ -18,7 +18,7 @@ from rooftally.llm.columns import document_key, whole_row
 from rooftally.llm.hamming import BITS, hamming_links
 from rooftally.operators.components import connected_components
 from rooftally.operators.skew import Lookup
-from rooftally.sources.scratch import materialize
+from rooftally.sources.scratch import materialize, materialize_only
 
 SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -77,19 +77,23 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > 0), "little", signed=True)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``document`` and ``fingerprint``; unless it is alone, its ``group``, ``keep_id`` and ``group_size``."""
-    prints = materialize(docs.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("rows"))
-    )
+def _members(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints that are linked or shared by several rows, with the smallest of their ``group``."""
     components = connected_components(hamming_links(distinct, max_distance))
-    members = (
+    return (
         distinct.join(components.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("rows") > 1))
         .select("fingerprint", "first_id", "rows", F.coalesce("component", "fingerprint").alias("group"))
     )
-    members = materialize(members)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``document`` and ``fingerprint``; unless it is alone, ``group``, ``keep_id``, ``group_size``."""
+    prints = materialize(docs.select(document_key(), fingerprint("text", shingle_words).alias("fingerprint")))
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id"), F.count("*").alias("rows"))
+    )
+    members = materialize_only(docs.sparkSession, lambda: _members(distinct, max_distance))
     groups = members.groupBy("group").agg(F.min("first_id").alias("keep_id"), F.sum("rows").alias("group_size"))
     labels = Lookup(groups, ["group"]).attach(members.select("fingerprint", "group"))
     return Lookup(labels, ["fingerprint"]).attach(prints, "left")
