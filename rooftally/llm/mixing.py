@@ -63,11 +63,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def mix_documents(docs: DataFrame, recipe: Recipe, length_column: str | None = None) -> DataFrame:
     """The rows that ``plan_mix`` takes, each as often as it is taken, under its own id.
 
     At most one row of each source has its text cut off after a word, to meet the budget exactly.
-    Rows without words are never taken.
+    Its ``length_column``, if one is named, gets the new number of code points. Rows without words
+    are never taken.
     """
     allotted = _allot(docs.select(whole_row(), *_measures(recipe)), recipe).where("size > 0")
     whole = F.array_repeat("size", F.col("epochs").cast("int"))
@@ -76,8 +77,10 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     beginning = F.zip_with(
         F.slice(F.split(text, WORD), 1, count), F.slice(words(text), 1, count), lambda gap, word: F.concat(gap, word)
     )
-    cut = F.when(count < F.col("size"), F.array_join(beginning, "")).otherwise(text)
-    return portions.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+    cut = F.col("row").withField("text", F.array_join(beginning, ""))
+    if length_column:
+        cut = cut.withField(length_column, F.length(cut["text"]).cast(docs.schema[length_column].dataType))
+    return portions.select(F.when(count < F.col("size"), cut).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def _measures(recipe: Recipe) -> list[Column]:

@@ -90,12 +90,12 @@ def test_plan_depends_on_the_seed_but_not_on_the_layout(uneven):
 
 def test_mixed_documents_hold_the_planned_words(uneven):
     recipe = queries.standard_recipe(uneven)
-    mixed, texts = mix_documents(uneven, recipe), dict(bag(uneven.select("doc_id", "text")))
+    mixed, texts = mix_documents(uneven, recipe, "n_chars"), dict(bag(uneven.select("doc_id", "text")))
     assert mixed.columns == uneven.columns
     planned, given = Counter(), Counter()
     for row in plan_mix(uneven, recipe).collect():
         planned[row["doc_id"]] += row["taken"]
     for row in mixed.collect():
-        assert row["text"] and texts[row["doc_id"]].startswith(row["text"])
+        assert 0 < len(row["text"]) == row["n_chars"] and texts[row["doc_id"]].startswith(row["text"])
         given[row["doc_id"]] += len(split_words(row["text"]))
     assert given == planned
