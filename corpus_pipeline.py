@@ -8,6 +8,7 @@ rows. All stages but the last hand on the columns that they get, whatever their
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from rooftally.llm.mixing import mix_documents
 from rooftally.llm.queries import read_documents, standard_recipe, standard_vocabulary
 from rooftally.llm.simhash import drop_near_duplicates
 from rooftally.session import build_session
-from rooftally.sources.files import overwrite_parquet, spread
-from rooftally.sources.scratch import new_folder, short_lived_scratch
+from rooftally.sources.files import spread
+from rooftally.sources.scratch import materialize_only
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat each source, the null source too, until it has its share of the words.
 
     A document comes once for each epoch that takes it, under its own id. Those without words go.
-    ``n_chars`` is counted anew, because each source's last text may be cut.
+    Each source's last text may be cut, and its ``n_chars`` with it.
     """
-    mixed = mix_documents(docs, standard_recipe(docs))
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
+    return mix_documents(docs, standard_recipe(docs), length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,10 +80,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = spread(read_documents(spark, sf_dir))
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with short_lived_scratch(spark):
-            docs = overwrite_parquet(stage(spark, docs, sf_dir), folder)
+    for _, stage in STAGES:
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
