@@ -8,26 +8,24 @@ is compacted by one column and by the rows that are done. Nothing is shuffled.
 import base64
 import heapq
 from collections.abc import Mapping
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rooftally.llm.batches import as_lists, map_texts, offsets, slices
-
-# The split pattern that goes with the public byte-level vocabularies of 50,000 tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from rooftally.llm.pieces import SPLIT_PATTERN, splitter_for
 
 # A matrix takes time in the square of its width. Longer pieces get the same merges from a heap.
 WIDEST_MATRIX = 1024
+# Most pieces are short, and plenty enough for a matrix to each length. Longer ones share one per doubling.
+WIDEST_UNPADDED = 16
 
-# The pieces of a slice are Python strings, and take some twenty times the room of its text.
+# Splitting a slice takes up to twenty times the room of its text.
 SLICE_BYTES = 2**20
 SLICE_PIECES = 2**18
 
@@ -49,9 +47,7 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must have no capturing groups")
+        self._splitter = splitter_for(pattern)
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[token] for token in single_bytes], np.int32)
         self._pairs = pd.Index(np.fromiter(merges, np.int64))
@@ -67,11 +63,12 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         if len(texts) != 1:
-            return self._encode_split([self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()])
+            pieces = self._splitter.split(texts.to_pylist())
+            ids = self._encode_pieces(pieces.values)
+            return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
         # A text that comes alone may be of any length, so its pieces are taken a slice at a time.
-        pieces = (match[0] for match in self._pattern.finditer(texts[0].as_py(), concurrent=False))
-        parts = (self._encode_split([part]).values for part in iter(lambda: list(islice(pieces, SLICE_PIECES)), []))
-        ids = pa.chunked_array(parts, pa.int32()).combine_chunks()
+        parts = self._splitter.split_gradually(texts[0].as_py(), SLICE_PIECES)
+        ids = pa.chunked_array((self._encode_pieces(part).values for part in parts), pa.int32()).combine_chunks()
         return as_lists([len(ids)], ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -82,26 +79,25 @@ class Vocabulary:
         joined = pc.binary_join(as_lists(ids.value_lengths().fill_null(0).to_numpy(), tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def _encode_split(self, split: list[list[str]]) -> pa.ListArray:
-        """The ids of each list of pieces. Equal pieces are encoded once."""
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(offsets([len(parts) for parts in split])), ids.values)
-
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. Equal pieces are encoded once."""
+        coded = pieces.dictionary_encode()
+        return self._encode_distinct(coded.dictionary).take(coded.indices)
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is itself a token is that token, whatever merging would give."""
         lengths = pc.binary_length(pieces).to_numpy()
         own_ids = pc.index_in(pieces, self._tokens).fill_null(PAD).to_numpy()
-        widths = np.where(own_ids == PAD, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))), 0).astype(np.int64)
+        widths = np.where(own_ids == PAD, _matrix_widths(lengths), 0)
         encoded = [as_lists(np.ones(np.sum(widths == 0), np.int32), own_ids[widths == 0])]
         for width in np.unique(widths[widths > 0]):
-            bucket = pieces.filter(widths == width).to_pylist()
+            bucket = pieces.filter(widths == width)
             if width > WIDEST_MATRIX:
-                encoded.append(pa.array([self._merge_long(piece) for piece in bucket], pa.list_(pa.int32())))
+                encoded.append(pa.array([self._merge_long(piece.as_py()) for piece in bucket], pa.list_(pa.int32())))
                 continue
             filled = np.arange(width + 1) < lengths[widths == width, None]
             matrix = np.full(filled.shape, PAD, np.int32)
-            matrix[filled] = self._byte_ids[np.frombuffer(b"".join(bucket), np.uint8)]
+            matrix[filled] = self._byte_ids[np.frombuffer(bucket.buffers()[-1], np.uint8, filled.sum())]
             merged = self._merge_rows(matrix)
             encoded.append(as_lists(np.sum(merged != PAD, axis=1), merged[merged != PAD]))
         return pa.concat_arrays(encoded).take(np.argsort(np.argsort(widths, kind="stable")))
@@ -154,6 +150,11 @@ class Vocabulary:
         return [token for token in ids if token != PAD]
 
 
+def _matrix_widths(lengths: np.ndarray) -> np.ndarray:
+    padded = 2 ** np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
+    return np.where(lengths > WIDEST_UNPADDED, padded, np.maximum(lengths, 1))
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A text's token ids, without special tokens. A null or empty text has none.
 

@@ -5,7 +5,7 @@ import hashlib
 import os
 import random
 import struct
-import unicodedata
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,13 +14,14 @@ import tiktoken
 from hypothesis import given, settings, strategies
 
 from rooftally.llm import bpe, queries
+from rooftally.llm.pieces import SPLIT_PATTERN, PatternSplitter, StandardSplitter
 from tests.llm.support import bag
 
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
 
-def encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def encoder(ranks, pattern=SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -52,13 +53,27 @@ def test_query_matches_tiktoken(spark, corpus, corpus_rows, expected):
 @settings(deadline=None, database=None)
 @given(strategies.lists(strategies.text() | strategies.text(" \n\t\x1c\x85 'stre1")))
 def test_any_texts(vocabulary, expected, texts):
-    assigned = ["".join(c for c in text if unicodedata.category(c) != "Cn") for text in texts]
-    assert_agrees(vocabulary, expected, assigned)
+    assert_agrees(vocabulary, expected, texts)
 
 
-def test_every_assigned_character_is_split_alike(vocabulary, expected):
-    characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs")]
-    assert_agrees(vocabulary, expected, [f"a{c}'s  {c}1\n\n{c}" for c in characters])
+def test_every_character_is_split_alike(vocabulary, expected):
+    points = [*range(0xD800), *range(0xE000, 0x34000), *range(0x34000, 0x110000, 257), 0x10FFFF]
+    assert_agrees(vocabulary, expected, [f"a{c}'s  {c}1\n\n{c}" for c in map(chr, points)])
+
+
+def test_standard_splitter_follows_the_pattern_on_all_short_texts():
+    texts = ["".join(symbols) for length in range(6) for symbols in product("'srel1! \n\u3000", repeat=length)]
+    standard, by_pattern = StandardSplitter(), PatternSplitter(SPLIT_PATTERN)
+    assert standard.split(texts).equals(by_pattern.split(texts))
+    joined = "".join(texts)
+    assert pa.concat_arrays(standard.split_gradually(joined, 100)).equals(by_pattern.split([joined]).values)
+
+
+@pytest.mark.parametrize("texts", [[], ["", "in 123456 ways"], ["It's 1234567  times,\n\n over. " * 5]])
+def test_other_split_pattern(monkeypatch, texts):
+    monkeypatch.setattr(bpe, "SLICE_PIECES", 7)
+    ranks, pattern = SINGLE_BYTES | {b"34": 256, b"12": 257, b"s ": 258}, r"\d{1,3}|\D+"
+    assert_agrees(bpe.Vocabulary(ranks, pattern), encoder(ranks, pattern).encode_ordinary, texts)
 
 
 @pytest.mark.parametrize("length", [bpe.WIDEST_MATRIX - 1, bpe.WIDEST_MATRIX, bpe.WIDEST_MATRIX + 1, 30_000])
