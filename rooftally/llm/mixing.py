@@ -7,6 +7,9 @@ once or more, and then its first documents again.
 The running sum of words is distributed: keys are cut into ranges, each range is sorted on its own,
 and the totals of the earlier ranges are added. A source of any size thus spreads over all tasks.
 Sources stay in tables throughout, so there may be any number of them.
+
+Only keys and sizes are sorted. That gives the key at which each source is cut, and the texts are
+then kept, repeated or dropped where they are read.
 """
 
 from collections.abc import Sequence
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.columns import WORD, whole_row, whole_text, words
+from rooftally.operators.skew import Lookup
 from rooftally.sources.scratch import materialize, materialize_measured
 
 RANGES_PER_PARTITION = 4
@@ -58,9 +62,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     document. The result depends on the seed, but not on the order or the partitioning of the rows.
     """
     allotted = _allot(materialize(docs.select("doc_id", *_measures(recipe))), recipe)
-    return allotted.selectExpr(
-        "doc_id", "origin.source", "size", "source_size", "target", "epochs * size + extra AS taken"
-    )
+    taken = F.col("epochs") * F.col("size") + F.least("size", F.greatest("wanted", F.lit(0)))
+    return allotted.select("doc_id", "origin.source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe, length_column: str | None = None) -> DataFrame:
@@ -70,23 +73,43 @@ def mix_documents(docs: DataFrame, recipe: Recipe, length_column: str | None = N
     Its ``length_column``, if one is named, gets the new number of code points. Rows without words
     are never taken.
     """
-    allotted = _allot(docs.select(whole_row(), *_measures(recipe)), recipe).where("size > 0")
-    whole = F.array_repeat("size", F.col("epochs").cast("int"))
-    portions = allotted.withColumn("portion", F.explode(F.array_append(whole, F.col("extra")))).where("portion > 0")
-    text, count = F.col("row.text"), F.col("portion").cast("int")
-    beginning = F.zip_with(
-        F.slice(F.split(text, WORD), 1, count), F.slice(words(text), 1, count), lambda gap, word: F.concat(gap, word)
-    )
-    cut = F.col("row").withField("text", F.array_join(beginning, ""))
+    cuts = Lookup(_cuts(_allot(materialize(docs.select(*_measures(recipe))), recipe)), ["origin"])
+    rows = cuts.attach(docs.where(whole_text().rlike(WORD)).select(whole_row(), *_measures(recipe)))
+    at_cut = F.col("key") == F.col("cut.key")
+    rows = rows.withColumn("wanted", F.when(at_cut, F.col("cut.wanted"))).drop("size")
+    size = _size(F.col("row.text"))
+    if not cuts.table.where("cut.shared").isEmpty():
+        # Repeated rows have the same key, so those at a cut must take their words in turn.
+        sharing = F.col("wanted").isNotNull() & F.col("cut.shared")
+        rest = F.col("wanted") - _sum_before("size", ["origin"], ["size"])
+        in_turn = rows.where(sharing).withColumn("size", size).withColumn("wanted", rest)
+        rows = rows.where(~sharing).unionByName(in_turn.drop("size"))
+
+    whole_again = (F.col("key") < F.col("cut.key")) | F.when(at_cut, F.col("wanted") >= size)
+    shortened = _first_words(F.col("row.text"), F.col("wanted").cast("int"))
+    last = F.col("row").withField("text", shortened)
     if length_column:
-        cut = cut.withField(length_column, F.length(cut["text"]).cast(docs.schema[length_column].dataType))
-    return portions.select(F.when(count < F.col("size"), cut).otherwise(F.col("row")).alias("row")).select("row.*")
+        last = last.withField(length_column, F.length(shortened).cast(docs.schema[length_column].dataType))
+    extra = F.when(whole_again, False).when(F.col("wanted") > 0, True)
+    portions = F.array_compact(F.array_append(F.array_repeat(F.lit(False), F.col("epochs").cast("int")), extra))
+    taken = rows.withColumn("is_cut", F.explode(portions))
+    return taken.select(F.when(F.col("is_cut"), last).otherwise(F.col("row")).alias("row")).select("row.*")
+
+
+def _size(text: Column) -> Column:
+    return F.size(words(text)).cast("bigint")
+
+
+def _first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of a word, with its white space unchanged."""
+    gaps, own_words = F.slice(F.split(text, WORD), 1, count), F.slice(words(text), 1, count)
+    return F.array_join(F.zip_with(gaps, own_words, lambda gap, word: F.concat(gap, word)), "")
 
 
 def _measures(recipe: Recipe) -> list[Column]:
     return [
         F.struct("source").alias("origin"),
-        F.size(words(whole_text())).cast("bigint").alias("size"),
+        _size(whole_text()).alias("size"),
         F.xxhash64(F.lit(recipe.seed), "doc_id", whole_text()).alias("key"),
     ]
 
@@ -97,7 +120,10 @@ def _sum_before(value: str, keys: Sequence[str], order: Sequence[str]) -> Column
 
 
 def _allot(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``source_size``, ``target``, the whole ``epochs`` of the source, and the row's ``extra`` words after them."""
+    """Add ``source_size``, ``target``, the source's whole ``epochs``, and the words still ``wanted`` after them.
+
+    ``wanted`` is what the source lacks when the row's turn comes, and is not positive after the cut.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("range", F.shiftright("key", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
     ranges = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("range_size")))
@@ -107,13 +133,21 @@ def _allot(rows: DataFrame, recipe: Recipe) -> DataFrame:
     budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
     position = F.col("start") + _sum_before("size", ["origin", "range"], ["key", "size"])
     return rows.join(starts, ["origin", "range"]).withColumns(
-        {
-            "epochs": F.call_function("div", budget, source_size),
-            "extra": F.least("size", F.greatest(budget % source_size - position, F.lit(0))),
-        }
+        {"epochs": F.call_function("div", budget, source_size), "wanted": budget % source_size - position}
     )
 
 
+def _cuts(allotted: DataFrame) -> DataFrame:
+    """Each source's ``epochs`` and, unless those meet its budget, its ``cut``.
+
+    That is the last ``key`` taken, the words still ``wanted`` there, and whether the key is ``shared`` by several rows.
+    """
+    next_key = F.lead("key").over(Window.partitionBy("origin", "range").orderBy("key", "size"))
+    marked = allotted.withColumn("shared", next_key.eqNullSafe(F.col("key")))
+    cut = F.max(F.when(F.col("wanted") > 0, F.struct("key", "wanted", "shared")))
+    return marked.groupBy("origin").agg(F.max("epochs").alias("epochs"), cut.alias("cut"))
+
+
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``target``. The excess of the full sources is shared anew until no further one fills up."""
     weights = recipe.weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))

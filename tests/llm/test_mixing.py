@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm import queries
 from rooftally.llm.mixing import Recipe, cyclic_weights, mix_documents, plan_mix
+from tests.event_log import measured
 from tests.llm.support import bag, prose, split_words
 
 
@@ -99,3 +100,26 @@ def test_mixed_documents_hold_the_planned_words(uneven):
         assert 0 < len(row["text"]) == row["n_chars"] and texts[row["doc_id"]].startswith(row["text"])
         given[row["doc_id"]] += len(split_words(row["text"]))
     assert given == planned
+
+
+@pytest.mark.parametrize("budget", [0, 2, 6, 7, 12, 23])
+def test_repeated_rows_at_the_cut_give_their_words_in_turn(documents, budget):
+    docs = documents([(None, "one two three")] * 4 + [(1, " "), (2, None)])
+    mixed = mix_documents(docs, Recipe(docs.select("source", F.lit(1).alias("weight")), total_share=budget / 12))
+    whole, rest = divmod(budget, 3)
+    assert bag(mixed.select("text")) == bag(zip(["one two three"] * whole + [[], ["one"], ["one two"]][rest]))
+
+
+def test_texts_are_mixed_where_they_are_read(spark, given_tables):
+    docs = queries.read_documents(spark, given_tables)
+    mixed = mix_documents(docs, queries.standard_recipe(docs))
+    with measured(spark) as work:
+        mixed.write.format("noop").mode("overwrite").save()
+    assert work.records_shuffled < 10 and work.records_read < 1.1 * docs.count()
+
+
+def test_mix_is_the_same_if_the_sources_are_too_many_to_broadcast(request, uneven):
+    recipe = queries.standard_recipe(uneven)
+    by_broadcast = bag(mix_documents(uneven, recipe))
+    request.getfixturevalue("as_if_huge")
+    assert bag(mix_documents(uneven, recipe)) == by_broadcast
