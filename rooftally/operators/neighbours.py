@@ -21,6 +21,9 @@ from rooftally.sources.scratch import materialize
 CELL_POINTS = 1024
 MAX_PARTS_PER_CUT = 8
 
+# A cell's residents are copied to one more task for each this many visitors.
+VISITORS_PER_TASK = 2**16
+
 # A crowded cell is cut at a choice among this many quantiles.
 _QUANTILES = 64
 
@@ -64,12 +67,21 @@ def _nearest_to_vectors(points: DataFrame, dimensions: int, wanted: int, cell_po
         visits = _cells_in_reach(_with_tight_reach(seekers, found, wanted), levels)
         # Visitors are packed by the cell they come from, so a much-visited cell gets many small blocks.
         visitors = visits.groupBy(*_CELL, "home").agg(F.collect_list(seeker).alias("seekers"))
-        found = found.union(closest_residents(visitors.join(cells.drop("seekers"), _CELL), wanted))
+        found = found.union(closest_residents(_with_residents(materialize(visitors), cells), wanted))
     best = _first_few(found, _POINT, ["distance", "other_id"], wanted).groupBy(*_POINT)
     nearest = best.agg(F.sort_array(F.collect_list(F.struct("distance", "other_id"))).alias("nearest"))
     return seekers.join(nearest, _POINT).select("group", "vector", "nearest")
 
 
+def _with_residents(visitors: DataFrame, cells: DataFrame) -> DataFrame:
+    """Give each block of visitors its cell's ``residents``. Several tasks share a much-visited cell."""
+    needed = visitors.groupBy(*_CELL).agg(F.ceil(F.sum(F.size("seekers")) / VISITORS_PER_TASK).alias("tasks"))
+    busy, tasks = Lookup(needed.where(F.col("tasks") > 1), _CELL), F.coalesce("tasks", F.lit(1))
+    blocks = busy.attach(visitors, "left").select(*_CELL, "seekers", F.pmod(F.xxhash64("home"), tasks).alias("task"))
+    every_task = F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")
+    return blocks.join(busy.attach(cells, "left").select(*_CELL, "residents", every_task), [*_CELL, "task"])
+
+
 def _safe_reach() -> Column:
     """``reach`` with a margin, so that a neighbour exactly that far is not lost to floating-point error."""
     return F.col("reach") * (1 + 1e-9) + 1e-12

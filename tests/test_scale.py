@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rooftally.operators.cleaning import clean_typed
 from rooftally.operators.components import connected_components
-from rooftally.operators.neighbours import nearest_neighbours
+from rooftally.operators.neighbours import VISITORS_PER_TASK, nearest_neighbours
 from rooftally.operators.ordered import Groups, SlicedGroups, over_groups
 from rooftally.operators.skew import BROADCAST_BYTES_SETTING, Lookup, find_hot_keys
 from rooftally.plans import extracts, reports, stage
@@ -81,7 +81,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(map(tuple, result)) == sorted((node, group[0], len(group)) for group in groups for node in group)
 
 
-def test_neighbours_across_many_cells_are_exact(spark):
+@pytest.mark.parametrize("visitors_per_task", [VISITORS_PER_TASK, 20])
+def test_neighbours_across_many_cells_are_exact(spark, monkeypatch, visitors_per_task):
+    monkeypatch.setattr("rooftally.operators.neighbours.VISITORS_PER_TASK", visitors_per_task)
     dice = random.Random(3)
     groups = {
         "cloud": [[dice.gauss(0, 1) ** 3 for _ in range(3)] for _ in range(900)],
