@@ -28,16 +28,16 @@ _IRREGULAR_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 def label_exact_duplicates(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the normalised text's ``text_sha256``."""
     digests, winners = _digests_and_winners(docs, counters)
-    tagged = digests.join(F.broadcast(winners), "digest", "left")
     group = Window.partitionBy("digest")
-    shuffled = tagged.where(~_beaten(F.col("doc_id"))).withColumns(
+    shuffled = digests.join(F.broadcast(winners), "digest", "left_anti").withColumns(
         {
             "keep_id": F.min("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": F.row_number().over(group.orderBy(F.asc_nulls_last("doc_id"))) == 1,
         }
     )
-    settled = tagged.where(_beaten(F.col("doc_id"))).withColumn("kept", F.lit(False))
+    is_winner = F.col("serial") == F.col("keep_serial")
+    settled = digests.join(F.broadcast(winners), "digest").withColumn("kept", is_winner).drop("keep_serial")
     return shuffled.unionByName(settled).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
@@ -48,7 +48,9 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = DEFAULT_COUNTERS) ->
     _, winners = _digests_and_winners(docs, counters)
     tagged = docs.select(whole_row(), _digest()).join(F.broadcast(winners), "digest", "left")
     place = F.row_number().over(Window.partitionBy("digest").orderBy(F.asc_nulls_last("row.doc_id")))
-    return tagged.where(~_beaten(F.col("row.doc_id"))).withColumn("place", place).where("place = 1").select("row.*")
+    contending = F.col("group_size").isNull() | F.col("row.doc_id").eqNullSafe(F.col("keep_id"))
+    # Spark cuts the rows that tie with a winner to one in each task, before the shuffle.
+    return tagged.where(contending).withColumn("place", place).where("place = 1").select("row.*")
 
 
 def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
@@ -73,25 +75,25 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " "), 256)).alias("digest")
 
 
-def _beaten(doc_id: Column) -> Column:
-    """Whether a row has met a broadcast winner other than itself."""
-    return F.col("group_size").isNotNull() & ~doc_id.eqNullSafe(F.col("keep_id"))
-
-
 def _digests_and_winners(docs: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``digest``, and the ``keep_id`` and ``group_size`` of at most ``counters`` frequent digests."""
+    """Each row's ``digest``, and the ``keep_id`` and ``group_size`` of at most ``counters`` frequent digests.
+
+    A stored ``serial`` tells apart even repeated rows, and ``keep_serial`` is that of the one that stays.
+    """
     if counters < 1:
         raise ValueError("counters must be at least 1")
-    digests, size = materialize_measured(docs.select("doc_id", _digest()), rows=F.count("*"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    digests, size = materialize_measured(docs.select("doc_id", _digest(), serial), rows=F.count("*"))
     summaries = digests.select("digest").mapInArrow(
         lambda batches: misra_gries(batches, counters), "digest binary, weight bigint"
     )
     merged = summaries.groupBy("digest").agg(F.sum("weight").alias("weight"))
     candidates = merged.orderBy(F.desc("weight"), "digest").limit(counters)
+    keep_serial = F.coalesce(F.min_by("serial", "doc_id"), F.min("serial")).alias("keep_serial")
     verified = (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.min("doc_id").alias("keep_id"), keep_serial, F.count("*").alias("group_size"))
         .where(F.col("group_size") > max(1, size["rows"] // (counters + 1)))
     )
     return digests, materialize(verified)

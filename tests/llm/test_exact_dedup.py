@@ -9,6 +9,7 @@ import pytest
 from rooftally.llm import queries
 from rooftally.llm.exact_dedup import drop_exact_duplicates, label_exact_duplicates, misra_gries
 from rooftally.llm.statements import EXACT_DUPLICATES_SQL
+from tests.event_log import measured
 from tests.llm.support import bag, run_sql
 from tests.support import assert_same_rows
 
@@ -38,6 +39,16 @@ def test_dropping_keeps_one_whole_row_per_text(documents, counters):
     assert bag(kept.select("doc_id")) == bag(zip([3, 9, 8, 6, 4, None]))
 
 
+@pytest.mark.parametrize("doc_id", ["7", "NULL"])
+def test_a_much_repeated_row_is_not_shuffled(spark, doc_id):
+    docs = spark.range(6000, numPartitions=4).selectExpr(f"CAST({doc_id} AS bigint) AS doc_id", "'a b' AS text")
+    with measured(spark) as work:
+        labels = bag(label_exact_duplicates(docs).groupBy("group_size", "kept").count())
+        kept = drop_exact_duplicates(docs).collect()
+    assert labels == [(6000, False, 5999), (6000, True, 1)] and len(kept) == 1
+    assert work.records_shuffled < 100
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_summary_is_bounded_and_misses_no_frequent_digest(seed):
     rng = random.Random(seed)
