@@ -8,8 +8,8 @@ The running sum of words is distributed: keys are cut into ranges, each range is
 and the totals of the earlier ranges are added. A source of any size thus spreads over all tasks.
 Sources stay in tables throughout, so there may be any number of them.
 
-Only keys and sizes are sorted. That gives the key at which each source is cut, and the texts are
-then kept, repeated or dropped where they are read.
+Only keys and sizes are sorted, with those of repeated rows added up first. That gives the key at
+which each source is cut, and the texts are then kept, repeated or dropped where they are read.
 """
 
 from collections.abc import Sequence
@@ -61,8 +61,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     are its target, to the nearest word. Repeated rows and rows without an id each count as a
     document. The result depends on the seed, but not on the order or the partitioning of the rows.
     """
-    allotted = _allot(materialize(docs.select("doc_id", *_measures(recipe))), recipe)
-    taken = F.col("epochs") * F.col("size") + F.least("size", F.greatest("wanted", F.lit(0)))
+    rows = materialize(docs.select("doc_id", *_measures(recipe)))
+    allotted = _allot(rows, _cuts(rows, recipe), F.col("size"))
+    at_cut = F.least("size", F.greatest("wanted", F.lit(0)))
+    taken = F.col("epochs") * F.col("size") + F.when(F.col("key") < F.col("cut.key"), F.col("size")).otherwise(at_cut)
     return allotted.select("doc_id", "origin.source", "size", "source_size", "target", taken.alias("taken"))
 
 
@@ -73,19 +75,12 @@ def mix_documents(docs: DataFrame, recipe: Recipe, length_column: str | None = N
     Its ``length_column``, if one is named, gets the new number of code points. Rows without words
     are never taken.
     """
-    cuts = Lookup(_cuts(_allot(materialize(docs.select(*_measures(recipe))), recipe)), ["origin"])
-    rows = cuts.attach(docs.where(whole_text().rlike(WORD)).select(whole_row(), *_measures(recipe)))
-    at_cut = F.col("key") == F.col("cut.key")
-    rows = rows.withColumn("wanted", F.when(at_cut, F.col("cut.wanted"))).drop("size")
+    cuts = _cuts(materialize(docs.select(*_measures(recipe))), recipe)
+    keyed = docs.where(whole_text().rlike(WORD)).select(whole_row(), *_measures(recipe)).drop("size")
     size = _size(F.col("row.text"))
-    if not cuts.table.where("cut.shared").isEmpty():
-        # Repeated rows have the same key, so those at a cut must take their words in turn.
-        sharing = F.col("wanted").isNotNull() & F.col("cut.shared")
-        rest = F.col("wanted") - _sum_before("size", ["origin"], ["size"])
-        in_turn = rows.where(sharing).withColumn("size", size).withColumn("wanted", rest)
-        rows = rows.where(~sharing).unionByName(in_turn.drop("size"))
-
-    whole_again = (F.col("key") < F.col("cut.key")) | F.when(at_cut, F.col("wanted") >= size)
+    rows = _allot(keyed, cuts, size)
+
+    whole_again = (F.col("key") < F.col("cut.key")) | F.when(F.col("wanted").isNotNull(), F.col("wanted") >= size)
     shortened = _first_words(F.col("row.text"), F.col("wanted").cast("int"))
     last = F.col("row").withField("text", shortened)
     if length_column:
@@ -119,33 +114,45 @@ def _sum_before(value: str, keys: Sequence[str], order: Sequence[str]) -> Column
     return F.sum(value).over(earlier) - F.col(value)
 
 
-def _allot(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add ``source_size``, ``target``, the source's whole ``epochs``, and the words still ``wanted`` after them.
+def _range_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("origin", "range").agg(F.sum("size").alias("range_size"))
 
-    ``wanted`` is what the source lacks when the row's turn comes, and is not positive after the cut.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.withColumn("range", F.shiftright("key", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
-    ranges = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("range_size")))
-    targets = _targets(ranges.groupBy("origin").agg(F.sum("range_size").alias("source_size")), recipe)
-    starts = ranges.withColumn("start", _sum_before("range_size", ["origin"], ["range"])).join(targets, "origin")
 
-    budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+def _with_positions(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Join each row to its range, and add its ``position``: the words of its source that come before it."""
+    starts = ranges.withColumn("start", _sum_before("range_size", ["origin"], ["range"]))
     position = F.col("start") + _sum_before("size", ["origin", "range"], ["key", "size"])
-    return rows.join(starts, ["origin", "range"]).withColumns(
-        {"epochs": F.call_function("div", budget, source_size), "wanted": budget % source_size - position}
-    )
+    return rows.join(starts, ["origin", "range"]).withColumn("position", position)
 
 
-def _cuts(allotted: DataFrame) -> DataFrame:
-    """Each source's ``epochs`` and, unless those meet its budget, its ``cut``.
+def _cuts(rows: DataFrame, recipe: Recipe) -> Lookup:
+    """Each source's ``source_size``, ``target``, whole ``epochs`` and, unless those meet its budget, its ``cut``.
 
     That is the last ``key`` taken, the words still ``wanted`` there, and whether the key is ``shared`` by several rows.
     """
-    next_key = F.lead("key").over(Window.partitionBy("origin", "range").orderBy("key", "size"))
-    marked = allotted.withColumn("shared", next_key.eqNullSafe(F.col("key")))
-    cut = F.max(F.when(F.col("wanted") > 0, F.struct("key", "wanted", "shared")))
-    return marked.groupBy("origin").agg(F.max("epochs").alias("epochs"), cut.alias("cut"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("range", F.shiftright("key", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
+    ranges = materialize(_range_sizes(rows))
+    targets = _targets(ranges.groupBy("origin").agg(F.sum("range_size").alias("source_size")), recipe)
+    keys = rows.groupBy("origin", "range", "key").agg(F.sum("size").alias("size"), (F.count("*") > 1).alias("shared"))
+
+    budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    wanted = budget % source_size - F.col("position")
+    cut = F.max(F.when(wanted > 0, F.struct("key", wanted.alias("wanted"), "shared"))).alias("cut")
+    cuts = _with_positions(keys, ranges.join(targets, "origin")).groupBy("origin", "source_size", "target").agg(cut)
+    return Lookup(cuts.withColumn("epochs", F.call_function("div", budget, source_size)), ["origin"])
+
+
+def _allot(rows: DataFrame, cuts: Lookup, size: Column) -> DataFrame:
+    """Join each row to its source's cut. Rows at the cut get the words still ``wanted`` when their turn comes."""
+    rows = cuts.attach(rows).withColumn("wanted", F.when(F.col("key") == F.col("cut.key"), F.col("cut.wanted")))
+    if cuts.table.where("cut.shared").isEmpty():
+        return rows
+    # Repeated rows have the same key and may be any number, so each task's share of them is a range of its own.
+    sharing = F.col("wanted").isNotNull() & F.col("cut.shared")
+    tied = materialize(rows.where(sharing).withColumns({"size": size, "range": F.spark_partition_id()}))
+    in_turn = _with_positions(tied, _range_sizes(tied)).withColumn("wanted", F.col("wanted") - F.col("position"))
+    return rows.where(~sharing).unionByName(in_turn.select(*rows.columns))
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:

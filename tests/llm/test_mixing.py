@@ -110,6 +110,16 @@ def test_repeated_rows_at_the_cut_give_their_words_in_turn(documents, budget):
     assert bag(mixed.select("text")) == bag(zip(["one two three"] * whole + [[], ["one"], ["one two"]][rest]))
 
 
+def test_a_much_repeated_row_at_the_cut_is_shared_among_tasks(spark, request):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    docs = spark.range(3200, numPartitions=32).selectExpr("7L AS doc_id", "'one two three' AS text", "'web' AS source")
+    planned = plan_mix(docs, Recipe(cyclic_weights(docs, [1]), total_share=5000 / 9600))
+    rows = planned.select("taken", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row["taken"] for row in rows) == {3: 1666, 2: 1, 0: 1533}
+    assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 2
+
+
 def test_texts_are_mixed_where_they_are_read(spark, given_tables):
     docs = queries.read_documents(spark, given_tables)
     mixed = mix_documents(docs, queries.standard_recipe(docs))
