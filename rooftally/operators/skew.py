Count repeated observations with one shuffle instead of three

Symptom: repeated_observation_report wrote and read 229 MB of shuffle for 0.03 GB of input.
Evidence: Its two distinct counts tripled the rows (1.1 to 3.3 million) and moved the ten measures twice, in shuffles of 68, 110 and 51 MB.
Fix: Shuffle once by observation and take the distinct counts from dense ranks; observations of over 4,096 rows keep the grouped plan, so a hot key does not land in one task.
Effect: at 1 GB of input CPU 323 -> 204 s, shuffle 2.34 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.26 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 671 -> 218 MB; at 6 GB of input CPU 999 -> 481 s, shuffle 14.39 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.59 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 772 -> 218 MB; with hot keys, at 1 GB of input CPU 304 -> 228 s, shuffle 2.20 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 671 -> 218 MB.

@@ -40,13 +40,16 @@ class HotKeys:
     """How many tasks those rows call for."""
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, max_rows: int | None = None) -> HotKeys | None:
     """Estimate which keys are hot, or return None if there are none.
 
     The estimate comes from a thin sample. It only chooses between plans that give the same
-    result, so a key that is misjudged costs time and nothing else.
+    result, so a key that is misjudged costs time and nothing else. A plan that suits only small
+    groups can lower the session's limit to ``max_rows``.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    if max_rows is not None:
+        hot_rows = min(hot_rows, max_rows)
     probes = min(hot_rows, PROBES_PER_HOT_KEY)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     sizes = rows.sample(probes / hot_rows, seed=0).groupBy(F.expr(key_hash).alias("key_hash")).count()

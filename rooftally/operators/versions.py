@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from rooftally.functions.logic import all_of, present
 from rooftally.functions.measures import finite
+from rooftally.operators.skew import find_hot_keys
 from rooftally.schema import CORE_COLUMNS, MEASURES, OBSERVATION
 
 # The measures that decide whether an observation changed, with their short names.
 TRACKED_MEASURES = {"price": "median_sale_price", "homes_sold": "homes_sold", "inventory": "inventory"}
 
+# By default Spark holds so many rows of a window in a plain list. For more, every window takes memory pages of its own.
+WINDOW_ROWS = 4096
+
 
 def is_versioned() -> Column:
     """Whether a row names its observation and the time of its publication."""
@@ -82,15 +86,17 @@ def repeated_observations(rows: DataFrame) -> DataFrame:
     It is a ``conflict`` if one publication gives two sets of measures, else ``revised`` if the
     measures changed between publications, else ``resent`` if there were several publications, and
     else a plain ``copy``.
+
+    Rows are shuffled once, by observation. Only observations with thousands of rows are spread
+    over several tasks and counted in steps.
     """
-    values = F.struct(*MEASURES).alias("values")
-    variants = rows.where(is_versioned()).groupBy(*OBSERVATION, "last_updated", values).count()
-    counts = variants.groupBy(*OBSERVATION).agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("last_updated").alias("publications"),
-        F.count_distinct("values").alias("value_sets"),
-        F.count("*").alias("variants"),
-    )
+    versioned = rows.where(is_versioned())
+    hot = find_hot_keys(versioned, OBSERVATION, max_rows=WINDOW_ROWS)
+    if hot is None:
+        counts = _count_repeats(versioned)
+    else:
+        ordinary, crowded = versioned.where(~hot.condition), versioned.where(hot.condition)
+        counts = _count_repeats(ordinary).unionByName(_count_hot_repeats(crowded))
     # More variants than publications means that one publication has two sets of values.
     kind = (
         F.when(F.col("variants") > F.col("publications"), "conflict")
@@ -98,4 +104,42 @@ def repeated_observations(rows: DataFrame) -> DataFrame:
         .when(F.col("publications") > 1, "resent")
         .otherwise("copy")
     )
-    return counts.where(F.col("row_count") > 1).withColumn("kind", kind).drop("variants")
+    return counts.withColumn("kind", kind).drop("variants")
+
+
+def _count_repeats(rows: DataFrame) -> DataFrame:
+    """Per repeated observation: its rows, publications, value sets, and distinct pairs of the two (``variants``).
+
+    The last row's dense rank is the number of distinct values. Unlike distinct counts, ranks in several
+    orders share one shuffle. Single rows and the measures are left behind after the first sort.
+    """
+    observation = Window.partitionBy(*OBSERVATION)
+    numbered = rows.select(
+        *OBSERVATION,
+        "last_updated",
+        F.dense_rank().over(observation.orderBy(*MEASURES)).alias("value_set"),
+        F.count("*").over(observation).alias("row_count"),
+    )
+    by_variant = observation.orderBy("last_updated", "value_set")
+    running = numbered.where(F.col("row_count") > 1).select(
+        *OBSERVATION,
+        "row_count",
+        F.row_number().over(by_variant).alias("place"),
+        F.dense_rank().over(by_variant).cast("bigint").alias("variants"),
+        F.dense_rank().over(observation.orderBy("last_updated")).cast("bigint").alias("publications"),
+        F.max("value_set").over(by_variant).cast("bigint").alias("value_sets"),
+    )
+    return running.where(F.col("place") == F.col("row_count")).drop("place")
+
+
+def _count_hot_repeats(rows: DataFrame) -> DataFrame:
+    """The same counts with each observation spread over many tasks, at the price of three shuffles."""
+    values = F.struct(*MEASURES).alias("values")
+    variants = rows.groupBy(*OBSERVATION, "last_updated", values).count()
+    counts = variants.groupBy(*OBSERVATION).agg(
+        F.sum("count").alias("row_count"),
+        F.count_distinct("last_updated").alias("publications"),
+        F.count_distinct("values").alias("value_sets"),
+        F.count("*").alias("variants"),
+    )
+    return counts.where(F.col("row_count") > 1)

@@ -22,6 +22,7 @@ ADAPTIVE = [
     "load_stage_by_position",
     "metro_price_percentiles",
     "monthly_rerun_append",
+    "repeated_observation_report",
     "revision_history",
     "revision_size_by_age",
     "scan_extract_files",
