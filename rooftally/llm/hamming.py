Shuffle fewer rows per fingerprint in SimHash near-dedup

Symptom: The shuffle of simhash_dedup grew from 25 to 207 MB for five times the input, a power of 1.30.
Evidence: One exchange held 199 MB, 56 rows per fingerprint; its key widens with the corpus, and each pair of flipped key bits cost a row that carried a single variant.
Fix: Key the variants by three blocks of bits, with at most one flip in the first and none in the others; every variant is still emitted and matched, so the groups are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 316 s, shuffle 0.37 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 202 -> 84 MB; at 6 GB of input CPU 2279 -> 1702 s, shuffle 6.88 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 354 -> 320 s, shuffle 0.32 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 202 -> 85 MB.

@@ -4,19 +4,25 @@ Two fingerprints are within a distance exactly if some variant lies within half
 So every fingerprint emits all its variants within half the radius, and equal variants are brought
 together. At radius 4 those are 2,081 for each fingerprint.
 
-To keep the shuffle small, it is keyed by the variants' low bits, called a cell. One row stands for
-all variants of a fingerprint in one cell, and the receiving task spells out their other bits. Cells
-that would hold too many variants, as in a large group of near copies, are keyed by more bits, if
-need be by all 64. No task therefore gets more than a fixed number of variants at a time.
+To keep the shuffle small, it is keyed by a block of the variants' bits, whose value is called a cell.
+One row stands for all variants of a fingerprint in one cell, and the receiving task spells them out.
+Each way to flip bits within the block costs a row, and more fingerprints need a wider block. So there
+are several blocks, and a variant is sent only by those in which it flips few bits or none.
+
+Cells that would hold too many variants, as in a large group of near copies, are keyed by more bits,
+if need be by all 64. No task therefore gets more than a fixed number of variants at a time.
 """
 
 import math
+from collections import Counter
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.batches import runs
@@ -28,6 +34,23 @@ CELL_VARIANTS = 2**21
 # How many more bits key the parts of a crowded cell, and how far below the limit the average cell starts.
 SPLIT_BITS = 8
 HEADROOM = 4
+# More blocks would save a few more rows, but each spells out some variants again, which dense groups pay for.
+MAX_BLOCKS = 3
+
+
+class _Block(NamedTuple):
+    """Where the bits that key its cells begin, and the flips that make the variants which meet there."""
+
+    start: int
+    masks: np.ndarray
+
+    def key(self, depth: int) -> int:
+        """A mask of the bits that key a cell of that depth. After the highest bit they go on at the lowest."""
+        return _bit_range(self.start, depth)
+
+    def masks_by_cell(self, depth: int) -> np.ndarray:
+        """The masks, ordered by the bits that they flip in the key."""
+        return self.masks[np.argsort(self.masks & self.key(depth))]
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, cell_variants: int = CELL_VARIANTS) -> DataFrame:
@@ -39,84 +62,120 @@ def hamming_links(fingerprints: DataFrame, radius: int, cell_variants: int = CEL
     """
     if not 0 <= radius <= BITS:
         raise ValueError(f"the radius must be from 0 to {BITS}")
-    reach = math.ceil(radius / 2)
-    cells = fingerprints.count() * _ball_size(BITS, reach) * HEADROOM // cell_variants
+    ball = _flip_masks(math.ceil(radius / 2))
+    cells = fingerprints.count() * len(ball) * HEADROOM // cell_variants
     depth = min(cells.bit_length(), BITS)
-    pending = _deepen(fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("cell")), 0, depth, reach)
+    blocks = _blocks(ball, depth, radius)
+    each_block = F.explode(F.sequence(F.lit(0), F.lit(len(blocks) - 1))).alias("block")
+    unplaced = fingerprints.select("fingerprint", each_block, F.lit(0).cast("bigint").alias("flipped"))
+    pending = _deepen(unplaced, blocks, 0, depth)
     placed: dict[int, DataFrame] = {}
     while depth < BITS:
-        sizes = pending.groupBy("cell").agg(F.sum(_choices(depth, BITS - depth, reach)).alias("variants"))
-        crowded = Lookup(sizes.where(F.col("variants") > cell_variants).select("cell"), ["cell"])
+        sizes = pending.groupBy("block", "cell").agg(F.sum("variants").alias("variants"))
+        crowded = Lookup(sizes.where(F.col("variants") > cell_variants).drop("variants"), ["block", "cell"])
         if not crowded.row_count:
             break
         placed[depth] = crowded.attach(pending, "left_anti")
         deeper = min(depth + SPLIT_BITS, BITS)
-        pending, depth = _deepen(materialize(crowded.attach(pending, "left_semi")), depth, deeper, reach), deeper
+        pending, depth = _deepen(materialize(crowded.attach(pending, "left_semi")), blocks, depth, deeper), deeper
     placed[depth] = pending
 
-    masks = {depth: _flip_masks(depth, BITS, reach) for depth in placed}
+    # A grid is one block at one depth.
+    grids = [(block.key(depth), block.masks_by_cell(depth)) for depth in placed for block in blocks]
+    parts = [
+        part.select("fingerprint", "cell", (level * len(blocks) + F.col("block")).alias("grid"))
+        for level, part in enumerate(placed.values())
+    ]
 
     def link(cell: pa.Table) -> pa.Table:
-        own_depth = cell["depth"][0].as_py()
         members = np.sort(cell["fingerprint"].to_numpy())
-        variants, owners = _variants(members, cell["cell"][0].as_py(), own_depth, masks[own_depth], reach)
+        variants, owners = _variants(members, cell["cell"][0].as_py(), *grids[cell["grid"][0].as_py()])
         roots = _roots(len(members), *_verified_pairs(members, variants, owners, radius))
         linked = roots != np.arange(len(members))
         return pa.table({"fingerprint": members[linked], "other": members[roots[linked]]})
 
-    rows = reduce(DataFrame.unionByName, (part.withColumn("depth", F.lit(depth)) for depth, part in placed.items()))
-    return rows.groupBy("cell", "depth").applyInArrow(link, "fingerprint bigint, other bigint")
-
-
-def _ball_size(bits: int, flips: int) -> int:
-    return sum(math.comb(bits, count) for count in range(flips + 1))
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("cell", "grid").applyInArrow(link, "fingerprint bigint, other bigint")
 
 
-def _low_bits(count: int) -> int:
-    """A signed 64-bit mask of the lowest bits."""
-    return -1 if count == BITS else 2**count - 1
+def _bit_range(start: int, count: int) -> int:
+    """A signed 64-bit mask of consecutive bits, which go on at the lowest after the highest."""
+    beyond, within = divmod((2**count - 1) << start, 2**BITS)
+    return int(np.uint64(within | beyond).view(np.int64))
 
 
-def _flip_masks(first: int, stop: int, reach: int) -> np.ndarray:
-    """All masks of at most ``reach`` bits in a range. Those with fewer bits come first."""
-    choices = (bits for count in range(reach + 1) for bits in combinations(range(first, stop), count))
+def _flip_masks(reach: int) -> np.ndarray:
+    """All masks of at most ``reach`` bits."""
+    choices = (bits for count in range(reach + 1) for bits in combinations(range(BITS), count))
     return np.array([sum(1 << bit for bit in bits) for bits in choices], np.uint64).view(np.int64)
 
 
-def _choices(depth: int, bits: int, reach: int) -> Column:
-    """In how many ways a row can vary further bits, with the flips that its cell has not used up."""
-    used = F.bit_count(F.col("fingerprint").bitwiseAND(_low_bits(depth)).bitwiseXOR(F.col("cell")))
-    return F.lit([_ball_size(bits, reach - flips) for flips in range(reach + 1)])[used]
+def _blocks(ball: np.ndarray, width: int, radius: int) -> list[_Block]:
+    """Blocks side by side, such that any two fingerprints within the radius share a variant in one of them.
 
+    Let the two take turns, from the lowest bit up, at flipping the bits in which they differ. They meet
+    halfway, and have shared any range of bits evenly. A block that allows each some ``flips`` therefore
+    misses them only if they differ in over twice as many of its bits. Blocks are added until that would
+    take more bits than the radius. Each needs only the variants of pairs that the earlier ones missed.
 
-def _deepen(rows: DataFrame, depth: int, deeper: int, reach: int) -> DataFrame:
-    """Replace each row by one for every cell of ``deeper`` bits that holds some of its variants."""
-    masks = F.slice(F.lit(_flip_masks(depth, deeper, reach)), 1, _choices(depth, deeper - depth, reach))
-    new_bits = F.col("fingerprint").bitwiseXOR(F.col("mask")).bitwiseAND(_low_bits(deeper) ^ _low_bits(depth))
-    return rows.withColumn("mask", F.explode(masks)).select(
-        "fingerprint", F.col("cell").bitwiseOR(new_bits).alias("cell")
-    )
+    At radius 4 the first block allows one flip. A pair that it misses differs in three or four of its
+    bits, and so agrees in the second or the third block, which allow none.
+    """
+    room = min(MAX_BLOCKS, BITS // width) if width else 1
+    blocks: list[_Block] = []
+    spent = 0
+    while spent <= radius:
+        start = len(blocks) * width
+        flips = math.ceil((radius + 1 - spent) / (room - len(blocks))) // 2
+        ball = ball[_distance(ball & _bit_range(0, start), 0) >= spent // 2]
+        blocks.append(_Block(start, ball[_distance(ball & _bit_range(start, width), 0) <= flips]))
+        spent += 2 * flips + 1
+    return blocks
+
+
+def _deepen(rows: DataFrame, blocks: list[_Block], depth: int, deeper: int) -> DataFrame:
+    """Replace each row by one for every ``cell`` of ``deeper`` bits that holds some of its ``variants``.
+
+    ``flipped`` has the bits in which a row's cell differs from its fingerprint. The broadcast table has
+    at most a row for each block and mask, however many fingerprints there are.
+    """
+    steps = []
+    for number, block in enumerate(blocks):
+        old_key, key = block.key(depth), block.key(deeper)
+        for mask, count in Counter((block.masks & key).tolist()).items():
+            steps.append({"block": number, "flipped": mask & old_key, "mask": mask, "key": key, "variants": count})
+    table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(steps))
+    joined = rows.select("fingerprint", "block", "flipped").join(F.broadcast(table), ["block", "flipped"])
+    cell = F.col("fingerprint").bitwiseXOR(F.col("mask")).bitwiseAND(F.col("key"))
+    return joined.select("fingerprint", "block", cell.alias("cell"), F.col("mask").alias("flipped"), "variants")
 
 
 def _distance(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64))
 
 
-def _variants(
-    members: np.ndarray, cell: int, depth: int, masks: np.ndarray, reach: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """All variants in one cell, each with the index of the fingerprint that emits it."""
-    nearest = members & ~_low_bits(depth) | cell
-    used = _distance(members, nearest)
+def _variants(members: np.ndarray, cell: int, key: int, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All variants in one cell, each with the index of the fingerprint that emits it.
+
+    ``masks`` are ordered by their bits in the key, so those that take a member to the cell lie side by side.
+    """
+    first, stop = (np.searchsorted(masks & key, (members & key) ^ cell, side) for side in ("left", "right"))
     variants, owners = [], []
-    for flips in range(reach + 1):
-        chosen = np.flatnonzero(used == flips).astype(np.int32)
-        remaining = masks[: _ball_size(BITS - depth, reach - flips)]
-        variants.append((nearest[chosen, None] ^ remaining).ravel())
-        owners.append(np.repeat(chosen, len(remaining)))
+    for count in np.unique(stop - first):
+        chosen = np.flatnonzero(stop - first == count).astype(np.int32)
+        variants.append((members[chosen, None] ^ sliding_window_view(masks, count)[first[chosen]]).ravel())
+        owners.append(np.repeat(chosen, count))
     return np.concatenate(variants), np.concatenate(owners)
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The positions of the values that occur more than once, with those of equal values side by side."""
+    order = np.argsort(values)
+    ordered = values[order]
+    same = ordered[1:] == ordered[:-1]
+    return order[np.append(same, False) | np.append(False, same)]
+
+
 def _verified_pairs(
     members: np.ndarray, variants: np.ndarray, owners: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +184,7 @@ def _verified_pairs(
     Any two fingerprints within the radius share a variant halfway between them. Its nearest owner is
     within the radius of both, also for an odd radius, so they end up connected.
     """
-    order = np.argsort(variants)
-    _, sizes = runs(variants[order])
-    shared = order[np.repeat(sizes > 1, sizes)]
+    shared = _repeated(variants)
     variants, owners = variants[shared], owners[shared].astype(np.int64)
     starts, sizes = runs(variants)
     closeness = _distance(members[owners], variants).astype(np.int64) * len(members) + owners

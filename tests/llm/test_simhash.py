@@ -1,16 +1,19 @@
 """Fingerprints and their groups equal those of comparing all pairs."""
 
+import math
 import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rooftally.llm import queries
-from rooftally.llm.hamming import hamming_links
+from rooftally.llm.hamming import _blocks, _flip_masks, hamming_links
 from rooftally.llm.simhash import drop_near_duplicates, label_near_duplicates
 from tests.llm.support import bag, lower_ascii, prose, split_words
+from tests.event_log import measured
 
 
 def simhash(text):
@@ -69,6 +72,42 @@ def test_dense_group_is_split_and_never_expanded_into_pairs(spark, cell_variants
     assert links < pairs / 2
 
 
+def test_more_fingerprints_cost_few_more_shuffled_rows_each(spark):
+    def rows_each(count):
+        fingerprints = spark.range(count, numPartitions=2).select(F.xxhash64("id").alias("fingerprint"))
+        with measured(spark) as work:
+            assert hamming_links(fingerprints, 4).collect() == []
+        return work.records_shuffled / count
+
+    few, many = rows_each(3_000), rows_each(24_000)
+    assert many < 11 and many - few < 3.5
+
+
+@pytest.mark.parametrize("width", [0, 1, 10, 21, 22, 32, 33, 64])
+def test_blocks_leave_out_no_variant_and_no_difference(width):
+    ball = _flip_masks(2)
+    blocks = _blocks(ball, width, 4)
+    assert set(np.concatenate([block.masks for block in blocks])) == set(ball)
+    bridged = np.concatenate([np.bitwise_xor.outer(block.masks, block.masks).ravel() for block in blocks])
+    assert len(np.unique(bridged)) == sum(math.comb(64, bits) for bits in range(5))
+
+
+@pytest.mark.parametrize("radius", range(1, 6))
+def test_pairs_are_linked_wherever_their_bits_differ(spark, radius):
+    rng, values = random.Random(radius), []
+    for count in (radius, radius + 1):
+        for bits in combinations([0, 1, 2, 3, 6, 8, 11, 13, 17, 63], count):
+            values += [base := rng.getrandbits(64), base ^ sum(1 << bit for bit in bits)]
+    variants = len(values) * len(_flip_masks(math.ceil(radius / 2)))
+    assert_links_connect_close_pairs(spark, values, radius, cell_variants=variants // 10)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None)], [(1, ""), (1, ""), (None, None)]])
+def test_no_texts_or_only_empty_ones(documents, rows):
+    labels = label_near_duplicates(documents(rows)).select("doc_id", "fingerprint", "component_id", "group_size")
+    assert bag(labels) == bag([(doc_id, 0, rows[0][0], len(rows)) for doc_id, _ in rows])
+
+
 @pytest.mark.parametrize("plan", ["spark", "as_if_huge"])
 def test_one_row_of_each_group_stays(request, documents, plan):
     request.getfixturevalue(plan)
